@@ -134,8 +134,13 @@ def dated_demand(components: DataFrame, schedules: DataFrame, scope: Sequence[st
     return with_order_dates(demand, real_slots(schedules, scope), scope)
 
 
+def with_machine_slots(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each line once for every slot of its order on its own machine, or once without a date."""
+    keys = [*scope, "machine", "order_id"]
+    return join_matching_nulls(components, schedules.select(*keys, "sequenced_at"), keys, "left")
+
+
 def lines_per_slot(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each line with a positive need, once for every dated slot of its order on its own machine."""
-    keys = [*scope, "machine", "order_id"]
-    slots = with_values(schedules, "sequenced_at").select(*keys, "sequenced_at")
-    return join_matching_nulls(components.where(F.col("required_qty") > 0), slots, keys)
+    needed = components.where(F.col("required_qty") > 0)
+    return with_values(with_machine_slots(needed, schedules, scope), "sequenced_at")

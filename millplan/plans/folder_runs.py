@@ -76,7 +76,7 @@ class PlanStore:
         stored, *_ = concurrently(
             self.spark,
             partial(self._save_plans, plan),
-            partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER),
+            partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER, always_for=runs.valid_runs()),
             partial(self._report("missing_inputs").stage, call_no, runs.missing),
             *(partial(self._save_summary, call_no, summary, plan) for summary in summaries_for(plan)),
         )

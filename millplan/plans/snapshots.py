@@ -13,14 +13,14 @@ from millplan.sources.exports import Exports
 from millplan.sources.manifest import MACHINE_KINDS, Entry, Manifest
 
 
-def listed_exports(exports: Exports, manifest: Manifest) -> Exports:
-    """The exports without the rows of machines that the manifest does not list."""
+def listed_rows(table: DataFrame, manifest: Manifest, kind: str) -> DataFrame:
+    """The rows of the machines that the manifest lists for this kind of export."""
+    return table.where(F.col("machine").isin([entry.machine for entry in manifest.of_kind(kind).entries]))
 
-    def listed(kind: str) -> DataFrame:
-        machines = [entry.machine for entry in manifest.of_kind(kind).entries]
-        return getattr(exports, kind).where(F.col("machine").isin(machines))
 
-    return replace(exports, **{kind: listed(kind) for kind in MACHINE_KINDS})
+def listed_exports(exports: Exports, manifest: Manifest) -> Exports:
+    """The exports without the rows of machines that the manifest does not list."""
+    return replace(exports, **{kind: listed_rows(getattr(exports, kind), manifest, kind) for kind in MACHINE_KINDS})
 
 
 def absent_entries(exports: Exports, manifest: Manifest) -> list[Entry]:

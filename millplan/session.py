@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.millplan.taskRows"
 DEFAULT_TASK_ROWS = 50_000
 
+# Recording the Python call site of every column expression multiplies the time to build a query.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its
 # partitioning, which is exactly when one material would end up in one task.
 _DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -15,7 +18,7 @@ _DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 def get_session(app_name: str = "millplan") -> SparkSession:
     """Return the running session or start one. Master and resources are left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
 
 
 def apply_defaults(spark: SparkSession) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millplan.functions.quantities import TOTAL, total
 from millplan.functions.times import EPOCH
+from millplan.operators.joins import stack
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import numbered
 from millplan.session import parallelism
@@ -26,22 +27,29 @@ _OWN_FILE = r"\Aplan(_none|_[A-Za-z0-9-]*-[0-9a-f]{16})?(_[0-9]+)?\.xlsx\z"
 
 
 def write_workbooks(
-    plan: DataFrame, folder: str, name: Column, by: Sequence[str] = (), rows_per_book: int = MAX_DATA_ROWS
+    plan: DataFrame,
+    folder: str,
+    name: Column,
+    by: Sequence[str] = (),
+    rows_per_book: int = MAX_DATA_ROWS,
+    always_for: DataFrame | None = None,
 ) -> DataFrame:
     """Write each group of the plan in date order, cut into workbooks of ``rows_per_book`` rows.
 
     ``name`` makes a group's file name from its ``by`` columns; books after the first get their
-    number added. Returns the ``by`` columns, ``book_no`` and ``file_name`` of what was written.
+    number added. The groups in ``always_for`` get a workbook even without rows. Returns the ``by``
+    columns, ``book_no`` and ``file_name`` of what was written.
     """
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"A workbook holds 1 to {MAX_DATA_ROWS} rows, not {rows_per_book}.")
+    cells = [cell_xml(F.col(field.name), field.dataType) for field in plan.schema if field.name in HEADERS]
+    rows = numbered(plan, "row_no", report_order(plan), by).select(*by, "row_no", F.concat(*cells).alias("cells"))
+    if always_for is not None:
+        rows = stack(rows, always_for.select(*by, F.lit(1).alias("row_no")))
+
     book_no = (F.floor((F.col("row_no") - 1) / rows_per_book) + 1).cast("int")
     file_name = F.concat(F.concat_ws("_", name, F.when(book_no > 1, book_no.cast("string"))), F.lit(SUFFIX))
-    cells = [cell_xml(F.col(field.name), field.dataType) for field in plan.schema if field.name in HEADERS]
-    rows = numbered(plan, "row_no", report_order(plan), by).select(
-        *by, book_no.alias("book_no"), file_name.alias("file_name"), "row_no", F.concat(*cells).alias("cells")
-    )
-    return _write_books(rows, folder, plan.columns)
+    return _write_books(rows.withColumns({"book_no": book_no, "file_name": file_name}), folder, plan.columns)
 
 
 def replace_workbooks(
@@ -52,14 +60,16 @@ def replace_workbooks(
     No file is deleted. Workbooks of an earlier export that this one has no use for are rewritten
     with headers only, so that nobody plans from stale rows.
     """
-    is_rerun = exists(plan.sparkSession, folder)
-    name = F.concat(F.lit(f"{PREFIX}_"), safe_name(F.col(by))) if by else F.lit(PREFIX)
-    books = write_workbooks(plan, folder, name, [by] if by else [], rows_per_book)
+    spark = plan.sparkSession
+    is_rerun = exists(spark, folder)
+    if by:
+        books = write_workbooks(plan, folder, F.concat(F.lit(f"{PREFIX}_"), safe_name(F.col(by))), [by], rows_per_book)
+    else:
+        books = write_workbooks(plan, folder, F.lit(PREFIX), [], rows_per_book, always_for=spark.range(1))
     if is_rerun:
-        present = files_in_folders(single_folder(plan.sparkSession, folder, 0, EPOCH)).select("file_name")
-        ours = present.where(F.col("file_name").rlike(_OWN_FILE))
-        stale = ours.join(books, "file_name", "left_anti")
-        _write_books(stale.withColumns({"row_no": F.lit(0), "cells": F.lit(None).cast("string")}), folder, plan.columns)
+        present = files_in_folders(single_folder(spark, folder, 0, EPOCH)).select("file_name")
+        stale = present.where(F.col("file_name").rlike(_OWN_FILE)).join(books, "file_name", "left_anti")
+        _write_books(stale.withColumns({"row_no": F.lit(1), "cells": F.lit(None).cast("string")}), folder, plan.columns)
     return books
 
 

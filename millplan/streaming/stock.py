@@ -71,7 +71,7 @@ def status_changes(readings: DataFrame, balances: DataFrame) -> DataFrame:
     )
     compared = scan(judged, ["material_id"], ["exported_at", "update_id"], {"status_before": previous(F.col("status"))})
     changed = compared.where(F.col("status") != F.coalesce("status_before", "first_status"))
-    return changed.select(*readings.columns, "projected_balance", "status")
+    return changed.select("update_id", "material_id", "exported_at", "on_hand_qty", "projected_balance", "status")
 
 
 def follow_silences(stock_updates: DataFrame, folder: str, hours: int) -> DataFrame:
