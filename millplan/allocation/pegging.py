@@ -32,7 +32,7 @@ def peg_supply(exports: Exports) -> DataFrame:
             "lot": latest(F.when(~is_order, lot)),
             "start": following(F.col("end")),
         },
-        exports.material_bound,
+        exports.has_hot_material,
     )
     pegs = stretches.select(
         "material_id",
@@ -60,4 +60,4 @@ def _laid_end_to_end(exports: Exports) -> DataFrame:
     is_receipt = F.col("kind") == "receipt"
     order = [is_receipt, is_receipt & F.isnotnull("time"), "time", F.isnotnull("order_id"), "order_id"]
     running = {"end": running_sum("qty"), "lot_no": running_sum(is_receipt.cast("int"))}
-    return scan(pieces, ["material_id", "is_order"], order, running, exports.material_bound).drop("qty", "kind")
+    return scan(pieces, ["material_id", "is_order"], order, running, exports.has_hot_material).drop("qty", "kind")

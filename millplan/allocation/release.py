@@ -6,20 +6,19 @@ order can change. That settles most orders quickly. Where it stalls, and for the
 walks a bounded number of the earliest undecided orders, which depend on nothing after them.
 """
 
-import decimal
 from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millplan.functions.quantities import TOTAL
+from millplan.functions.quantities import to_thousandths
 from millplan.operators.balance import opening_balances
 from millplan.operators.demand import ORDER_TURN, order_needs, with_values
 from millplan.operators.joins import lookup
-from millplan.operators.sequence import largest_group, running_sum, scan, sort_key
+from millplan.operators.sequence import Slicing, running_sum, scan
 from millplan.session import ship_with_tasks, task_rows
 from millplan.sources.exports import Exports
 from millplan.storage.scratch import Accumulated, materialize
@@ -28,51 +27,52 @@ ship_with_tasks(__name__)
 
 # A walk takes as many rows as this many ordinary tasks, since it saves whole passes.
 WALK_TASKS = 4
+# A pass has stalled if it settles less than this share of the rows that a walk would.
+STALLED_SHARE = 0.5
 
 _NEED = ["order_id", "material_id", "sequenced_at", "pending_qty", "available"]
 
 
 def release_complete_orders(exports: Exports) -> DataFrame:
     """Tell for each order that needs strip whether it is ``released``, or else its ``blocking_material_id``."""
+    keys = ["material_id"]
     strips = opening_balances(exports.stock, exports.receipts).where(F.col("stock_rows") > 0)
-    needs = lookup(order_needs(exports.components, exports.schedules), strips, ["material_id"], "inner")
+    needs = lookup(order_needs(exports.components, exports.schedules), strips, keys, "inner")
     needs = materialize(needs.withColumnRenamed("opening_balance", "available").select(*_NEED))
+    slicing = Slicing.fit(needs, keys, ORDER_TURN) if exports.has_hot_material else Slicing(keys, ORDER_TURN)
 
     does_not_fit = ~F.col("released") & (F.col("pending_qty") > F.col("available"))
     return (
-        _after_decisions(needs, _decide_all(needs))
+        _after_releases(needs.join(_decide_all(needs, slicing), "order_id"), slicing)
         .groupBy("order_id", "sequenced_at", "released")
         .agg(F.min(F.when(does_not_fit, F.col("material_id"))).alias("blocking_material_id"))
     )
 
 
-def _decide_all(needs: DataFrame) -> DataFrame:
+def _decide_all(needs: DataFrame, slicing: Slicing) -> DataFrame:
     walk_rows = WALK_TASKS * task_rows(needs.sparkSession)
     decisions = Accumulated()
-    undecided, remaining, stalled = _after_decisions(needs), needs.count(), False
+    undecided = _after_releases(needs.withColumn("released", F.lit(None).cast("boolean")), slicing)
+    remaining, stalled = needs.count(), False
     while True:
         fresh = decisions.add(_walk(_earliest(undecided, walk_rows)) if stalled else _certain(undecided))
-        undecided = materialize(_after_decisions(needs, fresh).where(F.isnull("released")))
+        not_refused = needs.join(fresh, "order_id", "left").where("released IS NOT FALSE")
+        undecided = materialize(_after_releases(not_refused, slicing).where(F.isnull("released")))
         needs, before, remaining = undecided.select(*_NEED), remaining, undecided.count()
         if remaining <= walk_rows:
             decisions.add(_walk(undecided))
             return decisions.read()
-        stalled = not stalled and before - remaining < walk_rows
+        stalled = not stalled and before - remaining < STALLED_SHARE * walk_rows
 
 
-def _after_decisions(needs: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
+def _after_releases(needs: DataFrame, slicing: Slicing) -> DataFrame:
     """Take what released orders use from ``available``, and add what undecided ones have ``claimed``."""
-    if decisions is None:
-        rows = needs.withColumn("released", F.lit(None).cast("boolean"))
-    else:
-        rows = needs.join(decisions, "order_id", "left")
     quantity, released = F.col("pending_qty"), F.col("released")
     running = {
         "taken": running_sum(F.when(released, quantity)),
         "claimed": running_sum(F.when(released.isNull(), quantity)),
     }
-    rows = scan(rows, ["material_id"], ORDER_TURN, running, largest_group(needs, ["material_id"]))
-    return rows.withColumn("available", F.col("available") - F.col("taken")).drop("taken")
+    return slicing.scan(needs, running).withColumn("available", F.col("available") - F.col("taken")).drop("taken")
 
 
 def _certain(undecided: DataFrame) -> DataFrame:
@@ -84,26 +84,23 @@ def _certain(undecided: DataFrame) -> DataFrame:
 
 
 def _earliest(undecided: DataFrame, row_count: int) -> DataFrame:
-    """The needs of as many of the first orders as fit whole into fewer than ``row_count`` rows."""
-    turns = undecided.withColumn("turn", sort_key(*ORDER_TURN))
-    first = materialize(turns.orderBy("turn").limit(row_count))
-    return first.where(F.col("turn") < first.agg(F.max("turn")).scalar())
+    """The needs of as many of the first orders as fit whole into ``row_count`` rows."""
+    orders = scan(undecided.groupBy(*ORDER_TURN).count(), [], ORDER_TURN, {"rows_so_far": running_sum("count")})
+    return undecided.join(orders.where(F.col("rows_so_far") <= row_count), "order_id", "left_semi")
 
 
 def _walk(few_needs: DataFrame) -> DataFrame:
+    amounts = [to_thousandths(F.col(name)).alias(name) for name in ("pending_qty", "available")]
     schema = f"{few_needs.select('order_id').schema.toDDL()}, released boolean"
-    return few_needs.select(*_NEED).groupBy().applyInArrow(_take_in_turn, schema)
+    return few_needs.select(*ORDER_TURN, "material_id", *amounts).groupBy().applyInPandas(_take_in_turn, schema)
 
 
-def _take_in_turn(needs: pa.Table) -> pa.Table:
-    in_turn = needs.sort_by([(name, "ascending") for name in ORDER_TURN])
-    rows = zip(*(in_turn[name].to_pylist() for name in ("order_id", "material_id", "pending_qty", "available")))
+def _take_in_turn(needs: pd.DataFrame) -> pd.DataFrame:
+    in_turn = needs.sort_values(list(ORDER_TURN))[["order_id", "material_id", "pending_qty", "available"]]
     used, released = defaultdict(int), {}
-    with decimal.localcontext(prec=TOTAL.precision):
-        for order, wants in groupby(rows, itemgetter(0)):
-            after = [(material, used[material] + quantity, available) for _, material, quantity, available in wants]
-            released[order] = all(total <= available for _, total, available in after)
-            if released[order]:
-                used.update((material, total) for material, total, _ in after)
-    orders = pa.array(list(released), needs["order_id"].type)
-    return pa.table({"order_id": orders, "released": pa.array(list(released.values()), pa.bool_())})
+    for order, wants in groupby(in_turn.itertuples(index=False, name=None), itemgetter(0)):
+        after = [(material, used[material] + int(wanted), int(available)) for _, material, wanted, available in wants]
+        released[order] = all(total <= available for _, total, available in after)
+        if released[order]:
+            used.update((material, total) for material, total, _ in after)
+    return pd.DataFrame({"order_id": released.keys(), "released": released.values()})

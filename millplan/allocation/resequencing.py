@@ -17,7 +17,7 @@ from millplan.allocation.pegging import UNCOVERED_LOT, peg_supply
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
 from millplan.operators.demand import ORDER_TURN, machine_order_dates, pending_demand
 from millplan.operators.joins import stack
-from millplan.operators.sequence import largest_group, numbered
+from millplan.operators.sequence import has_hot_key, numbered
 from millplan.operators.supply import known_dies
 from millplan.reports.machines import main_die
 from millplan.sources.exports import Exports
@@ -46,13 +46,13 @@ def resequence(schedules: DataFrame, readiness: DataFrame, period_hours: int, ma
     Strip that is due more than ``max_wait_days`` after an order's start is not waited for. Orders
     that are not swapped move by less than ``period_hours``.
     """
-    most_slots = largest_group(schedules, ["machine"])
+    hot_machine = has_hot_key(schedules, ["machine"])
     orders = machine_order_dates(schedules).join(readiness, "order_id", "left").fillna({"covered": True})
-    orders = materialize(numbered(orders, "old_position", ORDER_TURN, ["machine"], most_slots))
+    orders = materialize(numbered(orders, "old_position", ORDER_TURN, ["machine"], hot_machine))
 
     slot = F.struct(F.col("old_position").alias("position"), F.col("sequenced_at").alias("start"))
-    swapped = _swap_late_orders(orders.withColumn("slot", slot), period_hours, max_wait_days, most_slots)
-    placed = _group_by_die(materialize(swapped), period_hours, most_slots)
+    swapped = _swap_late_orders(orders.withColumn("slot", slot), period_hours, max_wait_days, hot_machine)
+    placed = _group_by_die(materialize(swapped), period_hours, hot_machine)
 
     old_start, new_start = F.col("sequenced_at"), F.col("slot.start")
     return placed.select(
@@ -79,7 +79,7 @@ def _waits(start: Column) -> Column:
     return ~F.col("covered") | _is_late(start)
 
 
-def _swap_late_orders(orders: DataFrame, period_hours: int, max_wait_days: int, group_bound: int) -> DataFrame:
+def _swap_late_orders(orders: DataFrame, period_hours: int, max_wait_days: int, maybe_hot: bool) -> DataFrame:
     """Pair the n-th order that wants into a period with the n-th one there that can run at any time."""
     start, ready_at = F.col("sequenced_at"), F.col("ready_at")
     worth_waiting = _is_late(start) & (ready_at <= start + F.make_dt_interval(days=F.lit(max_wait_days)))
@@ -94,7 +94,7 @@ def _swap_late_orders(orders: DataFrame, period_hours: int, max_wait_days: int,
         F.when(worth_waiting, first_ready).otherwise(period_start(start, period_hours)).alias("period"),
     )
     pairs = (
-        numbered(candidates, "pair_no", ["slot.position"], ["machine", "period", "late"], group_bound)
+        numbered(candidates, "pair_no", ["slot.position"], ["machine", "period", "late"], maybe_hot)
         .groupBy("machine", "period", "pair_no")
         .agg(F.min("slot").alias("earlier"), F.max("slot").alias("later"))
         .where(F.col("earlier") != F.col("later"))
@@ -105,7 +105,7 @@ def _swap_late_orders(orders: DataFrame, period_hours: int, max_wait_days: int,
     return moved.withColumn("slot", F.coalesce("new_slot", "slot")).drop("new_slot")
 
 
-def _group_by_die(orders: DataFrame, period_hours: int, group_bound: int) -> DataFrame:
+def _group_by_die(orders: DataFrame, period_hours: int, maybe_hot: bool) -> DataFrame:
     """Deal each period's slots to its orders die by die, with the orders that wait last on their die.
 
     An order whose strip arrives within the period, in time for its slot, keeps that slot.
@@ -115,7 +115,7 @@ def _group_by_die(orders: DataFrame, period_hours: int, group_bound: int) -> Dat
     is_pinned = _is_late(period) & ~_is_late(start)
     movable, keys = orders.where(~is_pinned).withColumn("period", period), ["machine", "period"]
 
-    slots = numbered(movable.select(*keys, "slot"), "turn", ["slot.position"], keys, group_bound)
-    queue = numbered(movable, "turn", ["forming_die", _waits(start), "slot.position"], keys, group_bound)
+    slots = numbered(movable.select(*keys, "slot"), "turn", ["slot.position"], keys, maybe_hot)
+    queue = numbered(movable, "turn", ["forming_die", _waits(start), "slot.position"], keys, maybe_hot)
     dealt = queue.drop("slot").join(slots, [*keys, "turn"]).drop("period", "turn")
     return stack(dealt, orders.where(is_pinned))

@@ -4,25 +4,24 @@ Each decision depends on all earlier ones of its material, so tasks walk the sor
 that is too large for one task is cut into slices, whose starting balances are worked out first.
 """
 
-import decimal
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.functions.quantities import TOTAL, or_zero, total
+from millplan.functions.quantities import TOTAL, from_thousandths, or_zero, to_thousandths, total
 from millplan.operators.balance import opening_balances
 from millplan.operators.demand import ORDER_TURN, order_needs
 from millplan.operators.joins import lookup
-from millplan.operators.sequence import slice_groups
+from millplan.operators.sequence import WHOLE, Slicing
 from millplan.session import ship_with_tasks
 from millplan.sources.exports import Exports
-from millplan.storage.scratch import Accumulated
+from millplan.storage.scratch import Accumulated, materialize
 
 ship_with_tasks(__name__)
 
-_SLICE = ["material_id", "_slice"]
+_SLICE = ["material_id", "slice_no"]
 
 
 def allocate_skipping_short(exports: Exports) -> DataFrame:
@@ -33,12 +32,17 @@ def allocate_skipping_short(exports: Exports) -> DataFrame:
         ["material_id"],
     ).select("order_id", "material_id", "sequenced_at", "pending_qty", or_zero("opening_balance").alias("opening"))
 
-    needs, any_cut = slice_groups(needs, ["material_id"], ORDER_TURN, exports.material_bound)
-    if any_cut:
-        needs = needs.join(F.broadcast(_slice_starts(needs.where("_is_cut"))), _SLICE, "left")
-        needs = needs.withColumn("start", F.coalesce("start", "opening"))
+    slice_no = None
+    if exports.has_hot_material:
+        needs = materialize(needs)
+        slice_no = Slicing.fit(needs, ["material_id"], ORDER_TURN).slice_no
+
+    if slice_no is None:
+        needs = needs.withColumns({"slice_no": F.lit(WHOLE), "start": F.col("opening")})
     else:
-        needs = needs.withColumns({"_slice": F.lit(0), "start": F.col("opening")})
+        needs = needs.withColumn("slice_no", slice_no)
+        starts = _slice_starts(materialize(needs.where(F.col("slice_no") != WHOLE)))
+        needs = needs.join(F.broadcast(starts), _SLICE, "left").withColumn("start", F.coalesce("start", "opening"))
     return _walk(needs).select("order_id", "material_id", "sequenced_at", "pending_qty", "served", "balance_after")
 
 
@@ -50,12 +54,12 @@ def _slice_starts(needs: DataFrame) -> DataFrame:
     the next pass goes on from what it leaves.
     """
     front = needs.select("material_id", F.lit(-1).alias("done"), F.col("opening").alias("balance")).distinct()
-    so_far = Window.partitionBy("material_id").orderBy("_slice")
+    so_far = Window.partitionBy("material_id").orderBy("slice_no")
     starts = Accumulated()
     while True:
         settled = starts.add(
             needs.join(F.broadcast(front), "material_id")
-            .where(F.col("_slice") > F.col("done"))
+            .where(F.col("slice_no") > F.col("done"))
             .groupBy(*_SLICE, "balance")
             .agg(total(F.when(F.col("pending_qty") <= F.col("balance"), F.col("pending_qty"))).alias("claim"))
             .withColumn("start", (F.col("balance") - F.sum("claim").over(so_far) + F.col("claim")).cast(TOTAL))
@@ -66,27 +70,28 @@ def _slice_starts(needs: DataFrame) -> DataFrame:
         if overdrawn.isEmpty():
             return starts.read().drop("claim")
         walked = _walk(needs.join(F.broadcast(overdrawn), _SLICE)).groupBy("material_id")
-        front = walked.agg(F.max("_slice").alias("done"), F.min("balance_after").alias("balance"))
+        front = walked.agg(F.max("slice_no").alias("done"), F.min("balance_after").alias("balance"))
 
 
 def _walk(needs: DataFrame) -> DataFrame:
-    rows = needs.select(*_SLICE, *ORDER_TURN, "pending_qty", "start")
-    in_turn = rows.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *map(F.asc_nulls_last, ORDER_TURN))
-    return in_turn.mapInArrow(_serve, f"{rows.schema.toDDL()}, served boolean, balance_after {TOTAL.simpleString()}")
+    in_turn = needs.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *map(F.asc_nulls_last, ORDER_TURN))
+    amounts = [to_thousandths(F.col(name)).alias(f"{name}_digits") for name in ("pending_qty", "start")]
+    rows = in_turn.select(*_SLICE, *ORDER_TURN, "pending_qty", *amounts)
+    walked = rows.mapInArrow(_serve, f"{rows.schema.toDDL()}, served boolean, balance_digits string")
+    return walked.withColumn("balance_after", from_thousandths(F.col("balance_digits")))
 
 
 def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    exact = decimal.Context(prec=TOTAL.precision)
-    current, balance = None, None
+    current, balance = None, 0
     for batch in batches:
         served, balances = [], []
-        slices = zip(*(batch[name].to_pylist() for name in _SLICE))
-        for place, (key, quantity) in enumerate(zip(slices, batch["pending_qty"].to_pylist())):
+        columns = batch.select([*_SLICE, "pending_qty_digits", "start_digits"]).to_pandas()
+        for *key, quantity, start in columns.itertuples(index=False, name=None):
             if key != current:
-                current, balance = key, batch["start"][place].as_py()
-            served.append(quantity <= balance)
+                current, balance = key, int(start)
+            served.append(int(quantity) <= balance)
             if served[-1]:
-                balance = exact.subtract(balance, quantity)
-            balances.append(balance)
-        after = pa.array(balances, pa.decimal128(TOTAL.precision, TOTAL.scale))
-        yield batch.append_column("served", pa.array(served, pa.bool_())).append_column("balance_after", after)
+                balance -= int(quantity)
+            balances.append(str(balance))
+        decided = batch.append_column("served", pa.array(served, pa.bool_()))
+        yield decided.append_column("balance_digits", pa.array(balances, pa.string()))

@@ -17,14 +17,14 @@ VALID = "ok"
 
 def is_delivered(manifest: Manifest) -> Column:
     """Whether a file is a listed one and has any content."""
-    return manifest.lists(F.col("file_name")) & (F.col("file_size") > 0)
+    return manifest.lists_file & (F.col("file_size") > 0)
 
 
 def missing_inputs(files: DataFrame, manifest: Manifest) -> DataFrame:
     """Every listed file that a folder lacks or holds empty, found without opening a workbook."""
     name = F.col("file_name")
     folders = files.groupBy(*FOLDER).agg(
-        F.collect_set(F.when(manifest.lists(name), name)).alias("seen"),
+        F.collect_set(F.when(manifest.lists_file, name)).alias("seen"),
         F.collect_set(F.when(is_delivered(manifest), name)).alias("delivered"),
     )
     missing = F.filter(manifest.as_array(), lambda entry: ~F.array_contains("delivered", entry["file_name"]))
@@ -43,7 +43,7 @@ def folder_verdicts(files: DataFrame, export_rows: DataFrame, manifest: Manifest
     """
     name = F.col("file_name")
     listing = files.select(
-        *FOLDER, F.when(is_delivered(manifest), name).alias("delivered"), (~manifest.lists(name)).alias("unlisted")
+        *FOLDER, F.when(is_delivered(manifest), name).alias("delivered"), (~manifest.lists_file).alias("unlisted")
     )
     sheets = export_rows.where(is_header_row() & (F.col("file_size") > 0)).select(
         *FOLDER,
@@ -76,7 +76,7 @@ def header_audit(export_rows: DataFrame, manifest: Manifest) -> DataFrame:
     sheets = export_rows.groupBy(*file).agg(
         F.count_if(~is_header_row()).alias("data_rows"), F.max("headers").alias("headers")
     )
-    lacking = F.array_except(manifest.entry_for(F.col("file_name"))["headers"], "headers")
+    lacking = F.array_except(manifest.file_entry["headers"], "headers")
     return sheets.where(F.col("headers").isNotNull()).select(
         *file,
         "data_rows",

@@ -8,7 +8,7 @@ from millplan.functions.quantities import floor_at_zero, or_zero
 from millplan.operators.demand import order_needs, with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import lookup, stack
-from millplan.operators.sequence import following, largest_group, latest, previous, scan
+from millplan.operators.sequence import following, has_hot_key, latest, previous, scan
 from millplan.operators.supply import typed_stock
 
 _STOCK_STATE = ("on_hand_qty", "material_group", "forming_die", "thickness_mm")
@@ -24,10 +24,10 @@ def reported_stock(stock_updates: DataFrame) -> DataFrame:
 def stock_periods(stock_updates: DataFrame) -> DataFrame:
     """Each material's stock as gapless periods from ``valid_from`` to ``valid_to``, which is null for the last."""
     keys, time, state = ["material_id"], F.col("exported_at"), F.struct(*_STOCK_STATE)
-    most_updates = largest_group(stock_updates, keys)
-    compared = scan(reported_stock(stock_updates), keys, [time], {"state_before": previous(state)}, most_updates)
+    hot_material = has_hot_key(stock_updates, keys)
+    compared = scan(reported_stock(stock_updates), keys, [time], {"state_before": previous(state)}, hot_material)
     changes = compared.where(~state.eqNullSafe(F.col("state_before"))).drop("state_before")
-    periods = scan(changes, keys, [time], {"valid_to": following(time)}, most_updates)
+    periods = scan(changes, keys, [time], {"valid_to": following(time)}, hot_material)
     return periods.select(*keys, time.alias("valid_from"), "valid_to", *_STOCK_STATE)
 
 
@@ -37,9 +37,9 @@ def stock_at_order_date(components: DataFrame, schedules: DataFrame, stock_updat
     needs = with_values(order_needs(components, schedules), "sequenced_at")
     reports = reported_stock(stock_updates).select(*keys, F.col("exported_at").alias("sequenced_at"), report)
     is_need = F.isnull("report")
-    most_rows = largest_group(stack(components.select(*keys), stock_updates.select(*keys)), keys)
+    hot_material = has_hot_key(stack(components.select(*keys), stock_updates.select(*keys)), keys)
     known = {"known": latest(F.col("report"))}
-    timeline = scan(stack(needs, reports), keys, ["sequenced_at", is_need], known, most_rows)
+    timeline = scan(stack(needs, reports), keys, ["sequenced_at", is_need], known, hot_material)
     enough = F.col("known.on_hand_qty") >= F.col("pending_qty")
     return timeline.where(is_need).select(
         "order_id", "material_id", "sequenced_at", "pending_qty", "known.*", enough.alias("enough")
@@ -59,7 +59,7 @@ def daily_withdrawals(components: DataFrame, component_changes: DataFrame) -> Da
         LINE_KEY,
         ["changed_at", "change_id"],
         {"qty_before": previous(F.col("withdrawn_qty"))},
-        largest_group(changes, LINE_KEY),
+        has_hot_key(changes, LINE_KEY),
     )
     movement = F.col("withdrawn_qty") - or_zero(F.coalesce("qty_before", "exported_qty"))
     return steps.groupBy("material_id", F.col("changed_at").cast("date").alias("work_date")).agg(

@@ -1 +1,5 @@
-"""Column expressions for the quantities, times and raw cell text of the exports."""
+"""Column expressions for the quantities, times and raw cell text of the exports.
+
+Building an expression takes calls into the JVM for each of its parts. Expressions are immutable, so
+the library caches the large or much-used ones.
+"""

@@ -14,7 +14,7 @@ TOTAL = DecimalType(38, 3)
 
 def or_zero(quantity: Column | str) -> Column:
     """The quantity, or 0 where it is null."""
-    return F.coalesce(quantity, F.lit(0))
+    return F.zeroifnull(quantity)
 
 
 def total(quantity: Column | str) -> Column:
@@ -40,4 +40,14 @@ def is_real_size(size: Column) -> Column:
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Convert every decimal column to double, the type in which results are reported."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals}) if decimals else rows
+
+
+def to_thousandths(quantity: Column) -> Column:
+    """A quantity as the digits of its thousandths, which Python reads fast and adds up exactly."""
+    return F.translate(quantity.cast(TOTAL).cast("string"), ".", "")
+
+
+def from_thousandths(digits: Column) -> Column:
+    """The quantity that :func:`to_thousandths` gives these digits for."""
+    return F.concat(digits, F.lit(f"e-{TOTAL.scale}")).cast(TOTAL)

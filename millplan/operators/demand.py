@@ -5,6 +5,7 @@ Rows of different scopes never meet.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,19 @@ ORDER_TURN = ("sequenced_at", "order_id")
 MIN_REQUIRED_QTY = 1
 
 
+@cache
 def is_productive() -> Column:
     """Whether a component line is a real need rather than a by-product."""
     return F.col("required_qty") >= MIN_REQUIRED_QTY
 
 
+@cache
 def signed_pending() -> Column:
     """What a line has yet to withdraw: negative if it took too much, null if the withdrawal is unknown."""
     return F.col("required_qty") - F.col("withdrawn_qty")
 
 
+@cache
 def line_pending() -> Column:
     """What a line has yet to withdraw, such that one line's excess never offsets another line."""
     return floor_at_zero(signed_pending())

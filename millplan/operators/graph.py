@@ -4,8 +4,6 @@ Each runs to its end without a depth limit, and stores every pass, so that neith
 the cost of losing an executor grows with the number of passes.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,20 +55,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a stored table of edges with its ``component``, named by one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the least hash, which shrinks the graph by a constant share per pass whatever its
-    shape. A hub's neighbours are only ever aggregated, never gathered.
+    neighbour with the least hash, which shrinks even a long path by a constant share per pass. The
+    hash stays the same between passes, so that a large merged node keeps attracting its neighbours.
+    A hub's neighbours are only ever aggregated, never gathered.
     """
+    least_end = F.least(*(F.struct(F.xxhash64(end), F.col(end).alias("id")) for end in ENDS))
     merges = []
-    for pass_no in count():
-        ends = edges.select(F.explode(F.array(*ENDS)).alias("node"), *ENDS)
-        least = F.least(*(F.struct(F.xxhash64(end, F.lit(pass_no)), F.col(end).alias("id")) for end in ENDS))
-        merges.append(materialize(ends.groupBy("node").agg(F.min(least)["id"].alias("component"))))
-        for end in ENDS:
-            edges = edges.join(merges[-1].toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        between = edges.where(F.col("source") != F.col("target"))
-        edges = materialize(between.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct())
-        if edges.isEmpty():
-            break
+    while not merges or not edges.isEmpty():
+        ends = edges.selectExpr("explode(array(source, target)) AS node", *ENDS)
+        merges.append(materialize(ends.groupBy("node").agg(F.min(least_end)["id"].alias("component"))))
+        merged = edges.join(merges[-1].toDF("source", "one"), "source").join(merges[-1].toDF("target", "other"), "target")
+        between = merged.where("one != other").select(F.least("one", "other"), F.greatest("one", "other"))
+        edges = materialize(between.toDF(*ENDS).distinct())
 
     components = merges.pop()
     for merge in reversed(merges):

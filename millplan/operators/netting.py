@@ -1,6 +1,7 @@
 """First-in-first-out netting of dated demand against supply."""
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +34,13 @@ def coverage_status(balance: Column, labels: Labels = ACTION_LABELS) -> Column:
     return F.when(balance >= 0, labels.covered).otherwise(labels.short)
 
 
+@cache
 def is_short() -> Column:
     """Whether a plan row needs production."""
     return F.col("status").isin(ACTION_LABELS.short, COVERAGE_LABELS.short)
 
 
+@cache
 def short_quantity() -> Column:
     """How much of a plan row's own demand is not covered; null for a covered row."""
     return F.when(is_short(), F.least("pending_qty", -F.col("projected_balance")))
@@ -71,10 +74,10 @@ def with_cumulative_demand(
     quantity: str = "pending_qty",
     order: Sequence[str] = SERVING_ORDER,
     scope: Sequence[str] = (),
-    group_bound: int | None = None,
+    maybe_hot: bool | None = None,
 ) -> DataFrame:
     """Add ``cumulative_demand``: what the material's rows up to and including this one take."""
-    return scan(demand, [*scope, "material_id"], order, {"cumulative_demand": running_sum(quantity)}, group_bound)
+    return scan(demand, [*scope, "material_id"], order, {"cumulative_demand": running_sum(quantity)}, maybe_hot)
 
 
 def with_projection(rows: DataFrame, labels: Labels = ACTION_LABELS) -> DataFrame:
@@ -91,8 +94,8 @@ def net_requirements(
     quantity: str = "pending_qty",
     labels: Labels = ACTION_LABELS,
     scope: Sequence[str] = (),
-    group_bound: int | None = None,
+    maybe_hot: bool | None = None,
 ) -> DataFrame:
     """Consume each material's opening balance with its dated demand and tell which rows are covered."""
     supplied = with_supply(demand, stock, inbound, scope)
-    return with_projection(with_cumulative_demand(supplied, quantity, SERVING_ORDER, scope, group_bound), labels)
+    return with_projection(with_cumulative_demand(supplied, quantity, SERVING_ORDER, scope, maybe_hot), labels)

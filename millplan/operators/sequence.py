@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millplan.functions.quantities import or_zero
 from millplan.operators.joins import join_matching_nulls
@@ -21,6 +22,9 @@ from millplan.storage.scratch import materialize
 MAX_SLICES = 16_384
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
+WHOLE = -1
+
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,10 @@ class Running:
     combine: Callable[[Column, Column], Column]
     """The final value, from ``within`` and ``carried``; the latter is null if nothing is carried."""
 
+    def alone(self, window: WindowSpec) -> Column:
+        """The final value in a group that is not cut."""
+        return self.combine(self.within(window), F.lit(None))
+
 
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -93,38 +101,94 @@ def _neighbour(value: Column, shift, edge) -> Running:
 def sort_key(*order: Column | str) -> Column:
     """One comparable value for an ascending order with nulls last."""
     fields = []
-    for place, column in enumerate(_columns(order)):
-        fields += [column.isNull().alias(f"missing_{place}"), column.alias(f"value_{place}")]
-    return F.struct(*fields)
+    for place, column in enumerate(order):
+        fields += [F.lit(f"missing_{place}"), F.isnull(column), F.lit(f"value_{place}"), column]
+    return F.named_struct(*fields)
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key."""
-    return rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+def has_hot_key(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> bool:
+    """Whether some key's ``size`` is both large and more than an even share of one wave of tasks."""
+    sizes = rows.groupBy(*keys).agg(F.expr(size).alias("size"))
+    largest, everything = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    return largest > max(task_rows(rows.sparkSession), everything / parallelism(rows.sparkSession))
 
 
-def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], group_bound: int | None = None
-) -> tuple[DataFrame, bool]:
-    """Cut the groups that are too large for a task, and tell whether there were any.
+@dataclass(frozen=True)
+class Slicing:
+    """An order within groups, with the places at which the large groups are cut."""
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    slice_no: Column | None = None
+    """Rises along the order in a group that is cut, and is ``WHOLE`` in the others. None if nothing is cut."""
+
+    @classmethod
+    def fit(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slicing":
+        """Place at most ``2 * MAX_SLICES`` cuts from a sample of a stored table.
+
+        Rows that tie in the order always share a slice. The cuts are valid for any rows with these columns.
+        """
+        spark, row_count = stored.sparkSession, stored.count()
+        if row_count <= task_rows(spark):
+            return cls(keys, order)
+
+        slice_count = min(SLICES_PER_TASK * min(parallelism(spark), row_count // task_rows(spark) + 1), MAX_SLICES)
+        samples_per_slice = min(SAMPLES_PER_SLICE, math.ceil(row_count / slice_count))
+        group, position = F.xxhash64(F.lit(0), *keys), sort_key(*keys, *order)
+        sample = (
+            stored.sample(min(samples_per_slice * slice_count / row_count, 1.0), seed=0)
+            .select(group.alias("group"), position.alias("position"))
+            .limit(2 * samples_per_slice * slice_count)
+        )
+        cuts = (
+            sample.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("position")))
+            .where(F.col("place") % samples_per_slice == 0)
+            .agg(F.collect_set("group"), F.to_json(F.collect_list("position"), _EXACT_JSON))
+        )
+        cut_groups, cuts_json = cuts.first()
+        if not cut_groups:
+            return cls(keys, order)
+
+        positions = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
+        cuts_before = _count_below(F.sort_array(positions), 2 * slice_count, position)
+        return cls(keys, order, F.when(group.isin(cut_groups), cuts_before).otherwise(WHOLE))
+
+    def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Add the running columns. If anything is cut, the rows are read twice and must come out the same."""
+        if self.slice_no is None:
+            window = self._window(self.keys)
+            return rows.withColumns({name: column.alone(window) for name, column in columns.items()})
+
+        sliced, slice_keys = rows.withColumn("_slice", self.slice_no), [*self.keys, "_slice"]
+        slices, position = Window.partitionBy(*self.keys).orderBy("_slice"), sort_key(*self.order)
+        # A row per slice of the groups that are cut, so at most two rows per cut.
+        carried = (
+            sliced.where(F.col("_slice") != WHOLE)
+            .groupBy(*slice_keys)
+            .agg(*(column.handover(position).alias(name) for name, column in columns.items()))
+            .withColumns({f"_carried_{name}": column.carried(F.col(name), slices) for name, column in columns.items()})
+            .drop(*columns)
+        )
+        window = self._window(slice_keys)
+        within = sliced.withColumns({name: column.within(window) for name, column in columns.items()})
+        whole = [column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, column in columns.items()]
+        return join_matching_nulls(within, F.broadcast(carried), slice_keys, "left").select(*rows.columns, *whole)
 
-    If so, the rows gain ``_slice``, which rises along the order within each group, ``_is_cut``,
-    which marks the few groups with several slices, and ``_position``, their unique sort key.
+    def _window(self, keys: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, self.order))
 
-    Group sizes are measured on a stored copy of the rows, unless ``group_bound``, a known upper
-    bound on them, shows that every group fits a task.
-    """
-    spark = rows.sparkSession
-    if group_bound is not None and group_bound <= task_rows(spark):
-        return rows, False
 
-    # The stored row id lets a cut fall between rows that are otherwise copies of each other.
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    row_count = rows.count()
-    slice_rows = max(task_rows(spark), math.ceil(row_count / min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)))
-    if row_count <= slice_rows or largest_group(rows, keys) <= slice_rows:
-        return rows.drop("_row"), False
-    return _with_slices(rows, keys, sort_key(*order, "_row"), row_count, slice_rows), True
+def _count_below(ascending: Column, max_size: int, value: Column) -> Column:
+    """How many elements of a sorted array are less than the value, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
+
+    def search(sought: Column) -> Column:
+        return F.aggregate(
+            steps, F.lit(0), lambda low, step: F.when(F.get(ascending, low + step - 1) < sought, low + step).otherwise(low)
+        )
+
+    # Passing the value in as a lambda's argument has it computed once rather than at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def scan(
@@ -132,80 +196,22 @@ def scan(
     keys: Sequence[str],
     order: Sequence[Column | str],
     columns: Mapping[str, Running],
-    group_bound: int | None = None,
+    maybe_hot: bool = True,
 ) -> DataFrame:
     """Add running columns per key, along an ascending order with nulls last.
 
-    Without keys, all rows form one group. ``group_bound`` is as in :func:`slice_groups`.
+    Without keys, all rows form one group. The rows are stored and sampled to find the large groups,
+    unless ``maybe_hot`` is false because :func:`has_hot_key` found none in the table they come from.
     """
-    kept = rows.columns
-    if not keys:
-        rows, keys = rows.withColumn("_group", F.lit(0)), ["_group"]
-    rows, any_cut = slice_groups(rows, keys, order, group_bound)
-    if any_cut:
-        return _scan_slices(rows, keys, [*order, "_row"], columns).select(*kept, *columns)
-
-    window = _window(keys, order)
-    values = [column.combine(column.within(window), F.lit(None)).alias(name) for name, column in columns.items()]
-    return rows.select(*kept, *values)
+    if not maybe_hot:
+        return Slicing(keys, order).scan(rows, columns)
+    # The stored row id lets a cut fall between rows that are otherwise copies of each other.
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return Slicing.fit(stored, keys, [*order, "_row"]).scan(stored, columns).drop("_row")
 
 
 def numbered(
-    rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = (), group_bound: int | None = None
+    rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = (), maybe_hot: bool = True
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 1 without gaps."""
-    return scan(rows, keys, order, {name: row_number()}, group_bound)
-
-
-def _columns(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(column) if isinstance(column, str) else column for column in order]
-
-
-def _window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column, row_count: int, slice_rows: int) -> DataFrame:
-    """Add ``_slice``, which rises along the order about every ``slice_rows`` rows, and ``_is_cut``."""
-    samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    # Twice the expected number of cuts, so at most 2 * MAX_SLICES. This bounds both broadcasts.
-    max_cuts = 2 * math.ceil(row_count / slice_rows)
-    cuts = materialize(
-        rows.sample(samples_per_slice / slice_rows, seed=0)
-        .select(*keys, position.alias("_position"))
-        .limit(max_cuts * samples_per_slice)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-        .where(F.col("_place") % samples_per_slice == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
-    rows = join_matching_nulls(rows, F.broadcast(cuts), keys, "left").withColumns(
-        {"_position": position, "_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
-    )
-    # A binary search for the number of cuts before the row, unrolled to stay in generated code.
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", further - 1) < F.col("_position")
-        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")
-
-
-def _scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
-) -> DataFrame:
-    slice_keys = [*keys, "_slice"]
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carried = (
-        sliced.where("_is_cut")
-        .groupBy(*slice_keys)
-        .agg(*(column.handover(F.col("_position")).alias(name) for name, column in columns.items()))
-        .select(
-            *slice_keys,
-            *(column.carried(F.col(name), slices).alias(f"_carried_{name}") for name, column in columns.items()),
-        )
-    )
-    window = _window(slice_keys, order)
-    within = sliced.withColumns({name: column.within(window) for name, column in columns.items()})
-    return join_matching_nulls(within, F.broadcast(carried), slice_keys, "left").withColumns(
-        {name: column.combine(F.col(name), F.col(f"_carried_{name}")) for name, column in columns.items()}
-    )
+    return scan(rows, keys, order, {name: row_number()}, maybe_hot)

@@ -1,6 +1,7 @@
 """What is there to cover demand: free stock, and production orders that have yet to deliver."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,15 @@ STRIP_GROUP = "IN - FITA SLITTER"
 COIL_GROUP = "MP - BOBINA"
 
 
+@cache
+def _read(parse: Callable[[Column], Column], name: str) -> Column:
+    return parse(F.col(name))
+
+
 def typed_stock(stock: DataFrame) -> DataFrame:
     """Add ``on_hand_qty``, null where the cell text is no number, and blank out NaN thicknesses."""
     return stock.withColumns(
-        {"on_hand_qty": parse_quantity(F.col("on_hand_raw")), "thickness_mm": nan_to_null(F.col("thickness_mm"))}
+        {"on_hand_qty": _read(parse_quantity, "on_hand_raw"), "thickness_mm": _read(nan_to_null, "thickness_mm")}
     )
 
 
@@ -26,9 +32,9 @@ def typed_receipts(receipts: DataFrame) -> DataFrame:
     return receipts.select(
         "material_id",
         "order_id",
-        parse_quantity(F.col("ordered_raw")).alias("ordered_qty"),
-        parse_quantity(F.col("delivered_raw")).alias("delivered_qty"),
-        parse_time(F.col("due_raw")).alias("due_at"),
+        _read(parse_quantity, "ordered_raw").alias("ordered_qty"),
+        _read(parse_quantity, "delivered_raw").alias("delivered_qty"),
+        _read(parse_time, "due_raw").alias("due_at"),
     )
 
 
@@ -55,6 +61,7 @@ def known_dies(stock: DataFrame) -> DataFrame:
     return strips.groupBy("material_id").agg(F.min("forming_die").alias("forming_die"))
 
 
+@cache
 def open_quantity() -> Column:
     """What a supply order has yet to deliver. An unknown delivery leaves the whole order open."""
     return floor_at_zero(or_zero("ordered_qty") - or_zero("delivered_qty"))

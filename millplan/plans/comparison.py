@@ -29,7 +29,7 @@ def compare_rules(exports: Exports) -> DataFrame:
         ["material_id"],
         SERVING_ORDER,
         {f"{name}_so_far": running_sum(name) for name in measures},
-        exports.material_bound,
+        exports.has_hot_material,
     )
 
     def verdict(measure: str, supply: str) -> Column:

@@ -80,5 +80,5 @@ def _net(exports: Exports, rows: DataFrame, group: str, inbound: DataFrame | Non
     dated = demand.with_order_dates(rows, exports.schedules, exports.scope)
     stock = available_stock(exports.stock, group, exports.scope)
     return netting.net_requirements(
-        dated, stock, inbound, scope=exports.scope, group_bound=exports.material_bound, **options
+        dated, stock, inbound, scope=exports.scope, maybe_hot=exports.has_hot_material, **options
     )

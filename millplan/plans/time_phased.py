@@ -29,6 +29,6 @@ def time_phased(exports: Exports) -> DataFrame:
         ["material_id"],
         [is_demand | F.isnotnull("sequenced_at"), "sequenced_at", is_demand, *netting.SERVING_ORDER[1:]],
         {"cumulative_demand": running_sum("pending_qty"), "inbound_qty": running_sum("due_qty")},
-        exports.material_bound,
+        exports.has_hot_material,
     )
     return netting.with_projection(netting.with_opening_balance(timeline.where(is_demand))).select(*PLAN_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millplan.operators.demand import ORDER_TURN, machine_order_dates, with_values
 from millplan.operators.joins import lookup
 from millplan.operators.netting import is_short
-from millplan.operators.sequence import largest_group, previous, running_sum, scan
+from millplan.operators.sequence import has_hot_key, previous, running_sum, scan
 
 LOOK_AHEAD_DAYS = 7
 
@@ -37,11 +37,11 @@ def die_campaigns(plan: DataFrame, schedules: DataFrame) -> DataFrame:
     orders = plan.groupBy("order_id").agg(main_die().alias("forming_die"), F.bool_or(is_short()).alias("short"))
     line_up = machine_order_dates(schedules).join(with_values(orders, "forming_die"), "order_id")
 
-    most_slots = largest_group(schedules, ["machine"])
-    compared = scan(line_up, ["machine"], ORDER_TURN, {"die_before": previous(F.col("forming_die"))}, most_slots)
+    hot_machine = has_hot_key(schedules, ["machine"])
+    compared = scan(line_up, ["machine"], ORDER_TURN, {"die_before": previous(F.col("forming_die"))}, hot_machine)
     starts_campaign = (~F.col("forming_die").eqNullSafe(F.col("die_before"))).cast("int")
     return (
-        scan(compared, ["machine"], ORDER_TURN, {"campaign_no": running_sum(starts_campaign)}, most_slots)
+        scan(compared, ["machine"], ORDER_TURN, {"campaign_no": running_sum(starts_campaign)}, hot_machine)
         .groupBy("machine", "campaign_no", "forming_die")
         .agg(
             F.min("sequenced_at").alias("starts_at"),

@@ -42,7 +42,7 @@ def date_tie_risk(exports: Exports) -> DataFrame:
         .agg(F.count("*").alias("tied_rows"), F.sum(quantity).alias("tied_qty"), F.min(quantity).alias("least"))
     )
     supplied = lookup(ties, opening_balances(exports.stock, exports.receipts), ["material_id"])
-    rows = scan(supplied, ["material_id"], ["sequenced_at"], {"up_to": running_sum("tied_qty")}, exports.material_bound)
+    rows = scan(supplied, ["material_id"], ["sequenced_at"], {"up_to": running_sum("tied_qty")}, exports.has_hot_material)
     available = or_zero("opening_balance") - F.col("up_to") + F.col("tied_qty")
     at_risk = rows.where((available >= F.col("least")) & (available < F.col("tied_qty")))
     return at_risk.select("material_id", "sequenced_at", "tied_rows", "tied_qty", available.alias("available_qty"))

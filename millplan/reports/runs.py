@@ -7,16 +7,16 @@ from millplan.functions.quantities import total
 from millplan.operators.demand import order_dates, with_values
 from millplan.operators.joins import lookup
 from millplan.operators.netting import is_short
-from millplan.operators.sequence import following, largest_group, numbered, previous, row_number, scan
+from millplan.operators.sequence import following, has_hot_key, numbered, previous, row_number, scan
 from millplan.sources.folders import FOLDER
 
 _SIDES = ("old", "new")
 
 
-def _in_sequence(runs: DataFrame, most_runs: int) -> DataFrame:
+def _in_sequence(runs: DataFrame, hot_plant: bool) -> DataFrame:
     run_at = F.col("run_at")
     neighbours = {"run_no": row_number(), "run_before": previous(run_at), "run_after": following(run_at)}
-    return scan(runs, ["plant_id"], [run_at], neighbours, most_runs)
+    return scan(runs, ["plant_id"], [run_at], neighbours, hot_plant)
 
 
 def run_differences(plans: DataFrame, runs: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def run_differences(plans: DataFrame, runs: DataFrame) -> DataFrame:
 
     # Each demand is the new side of the pair that ends at its run, and the old side of the next pair.
     pairs = F.inline(F.array(pair("new", "run_before", "run_at"), pair("old", "run_at", "run_after")))
-    sides = lookup(demands, _in_sequence(runs, largest_group(runs, ["plant_id"])), FOLDER).select(
+    sides = lookup(demands, _in_sequence(runs, has_hot_key(runs, ["plant_id"])), FOLDER).select(
         "plant_id", "order_id", "material_id", "state", "qty", pairs
     )
     return (
@@ -52,10 +52,10 @@ def run_differences(plans: DataFrame, runs: DataFrame) -> DataFrame:
 
 def shortage_spells(plans: DataFrame, runs: DataFrame) -> DataFrame:
     """Each plant's stretches of consecutive runs in which a material is short."""
-    most_runs = largest_group(runs, ["plant_id"])
+    hot_plant = has_hot_key(runs, ["plant_id"])
     short = plans.where(is_short()).groupBy(*FOLDER, "material_id").agg(F.min("projected_balance").alias("balance"))
-    in_runs = lookup(short, _in_sequence(runs, most_runs), FOLDER)
-    counted = numbered(in_runs, "short_no", ["run_no"], ["plant_id", "material_id"], most_runs)
+    in_runs = lookup(short, _in_sequence(runs, hot_plant), FOLDER)
+    counted = numbered(in_runs, "short_no", ["run_no"], ["plant_id", "material_id"], hot_plant)
     runs_without_shortage = (F.col("run_no") - F.col("short_no")).alias("spell")
     return (
         counted.groupBy("plant_id", "material_id", runs_without_shortage)

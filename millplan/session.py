@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.millplan.taskRows"
-DEFAULT_TASK_ROWS = 50_000
+DEFAULT_TASK_ROWS = 100_000
 
 # Recording the Python call site of every column expression multiplies the time to build a query.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}

@@ -42,7 +42,7 @@ def write_workbooks(
     """
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"A workbook holds 1 to {MAX_DATA_ROWS} rows, not {rows_per_book}.")
-    cells = [cell_xml(F.col(field.name), field.dataType) for field in plan.schema if field.name in HEADERS]
+    cells = [cell_xml(field.name, field.dataType) for field in plan.schema if field.name in HEADERS]
     rows = numbered(plan, "row_no", report_order(plan), by).select(*by, "row_no", F.concat(*cells).alias("cells"))
     if always_for is not None:
         rows = stack(rows, always_for.select(*by, F.lit(1).alias("row_no")))

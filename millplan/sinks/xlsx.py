@@ -1,9 +1,10 @@
 """The xlsx encoding: Spark expressions render the rows, and a task zips them into a workbook."""
 
 import io
+import json
 import zipfile
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache
 from xml.sax.saxutils import escape
 
 from pyspark.sql import Column
@@ -12,11 +13,11 @@ from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from millplan.functions.times import plant_time, seconds_between
 from millplan.session import ship_with_tasks
-from millplan.sources.xlsx import EPOCH_1900, PHANTOM_LEAP_DAY, SECONDS_PER_DAY
+from millplan.sources.xlsx import EPOCH_1900, MAX_ROWS, PHANTOM_LEAP_DAY, SECONDS_PER_DAY
 
 ship_with_tasks(__name__)
 
-MAX_DATA_ROWS = 1_048_575
+MAX_DATA_ROWS = MAX_ROWS - 1
 
 # The parts of a minimal ECMA-376 package with one sheet. Cell style 1 shows a date and time.
 _OOXML = "http://schemas.openxmlformats.org"
@@ -62,8 +63,10 @@ _ESCAPES = _ENTITIES | {chr(code): f"_x{code:04X}_" for code in _NOT_IN_XML}
 _NEEDS_ESCAPE = r"[&<>\x00-\x08\x0B-\x1F\uFFFE\uFFFF]|_x"
 
 
-def cell_xml(value: Column, data_type: DataType) -> Column:
-    """The value as a typed cell without an address, or as a blank cell if it is null."""
+@cache
+def cell_xml(name: str, data_type: DataType) -> Column:
+    """A column's value as a typed cell without an address, or as a blank cell if it is null."""
+    value = F.col(name)
     text = value.cast("string")
     if isinstance(data_type, TimestampNTZType):
         days = seconds_between(plant_time(EPOCH_1900), value).cast("double") / SECONDS_PER_DAY
@@ -73,7 +76,7 @@ def cell_xml(value: Column, data_type: DataType) -> Column:
         is_finite = F.abs(value.cast("double")) < float("inf")
         cell = F.when(is_finite, _wrap("<c><v>", text, "</v></c>")).otherwise(_text_cell(text))
     else:
-        cell = _text_cell(_escape(text))
+        cell = _text_cell(_escaped(text))
     return F.coalesce(cell, F.lit("<c/>"))
 
 
@@ -85,10 +88,11 @@ def _text_cell(text: Column) -> Column:
     return _wrap('<c t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
 
 
-def _escape(text: Column) -> Column:
+def _escaped(text: Column) -> Column:
     # Text that merely looks like an _xHHHH_ escape gets its underscore escaped.
     protected = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
-    escaped = reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), _ESCAPES.items(), protected)
+    pairs = F.from_json(F.lit(json.dumps(list(_ESCAPES.items()))), "array<array<string>>")
+    escaped = F.aggregate(pairs, protected, lambda done, pair: F.replace(done, pair[0], pair[1]))
     return F.when(text.rlike(_NEEDS_ESCAPE), escaped).otherwise(text)
 
 

@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millplan.functions.quantities import or_zero
 from millplan.operators.joins import stack
+from millplan.operators.sequence import has_hot_key
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,12 @@ class Exports:
     scope: tuple[str, ...] = ()
 
     @cached_property
-    def material_bound(self) -> int:
-        """An upper bound on the rows of one material once its demand and supply are put together.
+    def has_hot_material(self) -> bool:
+        """Whether one material has too many rows for one task once its demand and supply are put together.
 
-        It costs a scan of the material column, and spares ordered steps from measuring their input.
+        It costs a scan of the material column. Without such a material, ordered steps are plain windows.
         """
         keys = [*self.scope, "material_id"]
         flows = [table.select(*keys) for table in (self.components, self.receipts) if table is not None]
         rows = stack(*flows, self.stock.select(*keys, F.lit(1).alias("stock_row")))
-        sizes = rows.groupBy(*keys).agg((F.count("*") * F.greatest(F.count("stock_row"), F.lit(1))).alias("size"))
-        return sizes.agg(or_zero(F.max("size"))).first()[0]
+        return has_hot_key(rows, keys, "count(*) * greatest(count(stock_row), 1)")

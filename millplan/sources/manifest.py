@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -97,18 +98,20 @@ class Manifest:
         """The distinct pairs of export kind and header."""
         return {(entry.export_kind, header) for entry in self.entries for header in entry.headers}
 
-    def lists(self, file_name: Column) -> Column:
-        """Whether the name is exactly that of an entry."""
-        return file_name.isin([entry.file_name for entry in self.entries])
+    @cached_property
+    def lists_file(self) -> Column:
+        """Whether a row's ``file_name`` is exactly that of an entry."""
+        return F.col("file_name").isin([entry.file_name for entry in self.entries])
 
     def as_array(self) -> Column:
         """All entries as a constant array of structs."""
         return _constant([entry._asdict() for entry in self.entries], f"array<{_ENTRY_TYPE}>")
 
-    def entry_for(self, file_name: Column) -> Column:
-        """The entry of that name as a struct, or null if there is none."""
+    @cached_property
+    def file_entry(self) -> Column:
+        """The entry of a row's ``file_name`` as a struct, or null if there is none."""
         by_name = {entry.file_name: entry._asdict() for entry in self.entries}
-        return F.try_element_at(_constant(by_name, f"map<string,{_ENTRY_TYPE}>"), file_name)
+        return F.try_element_at(_constant(by_name, f"map<string,{_ENTRY_TYPE}>"), "file_name")
 
 
 def _constant(value: object, data_type: str) -> Column:

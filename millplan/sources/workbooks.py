@@ -1,7 +1,7 @@
 """Bulk decoding of workbooks. Tasks unpack the files; Spark expressions type the cells."""
 
 from collections.abc import Collection, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import islice
 
 import pyarrow as pa
@@ -37,6 +37,7 @@ def sheet_rows(files: DataFrame, headers: Collection[str] | None = None) -> Data
     return files.mapInArrow(partial(_decode_batches, headers=headers), schema)
 
 
+@cache
 def is_header_row() -> Column:
     """Whether a sheet row is the one row that every file has."""
     return F.col("row_no") == HEADER_ROW
@@ -63,6 +64,7 @@ def cell_value(column: str, *kinds: str) -> Column:
     return F.when(cell["kind"].isin(*kinds), cell["value"])
 
 
+@cache
 def typed_column(name: str) -> Column:
     """An export column, read from the cells of a sheet row. Ids are text, however they were stored."""
     if name == "thickness_mm":
@@ -81,12 +83,11 @@ def export_rows(files: DataFrame, manifest: Manifest) -> DataFrame:
     """
     columns = dict.fromkeys(name for names in EXPORT_COLUMNS.values() for name in names)
     wanted = {HEADERS[name] for name in columns} | {header for _, header in manifest.needed_headers()}
-    entry = manifest.entry_for(F.col("file_name"))
-    rows = sheet_rows(files.where(manifest.lists(F.col("file_name"))), wanted)
+    rows = sheet_rows(files.where(manifest.lists_file), wanted)
     return rows.withColumns(
         {
-            "export_kind": entry["export_kind"],
-            "machine": entry["machine"],
+            "export_kind": manifest.file_entry["export_kind"],
+            "machine": manifest.file_entry["machine"],
             "headers": F.when(is_header_row(), F.col("cells.header")),
             **{name: typed_column(name) for name in columns},
         }

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 from millplan.session import ship_with_tasks
@@ -28,12 +29,16 @@ EPOCH_1904 = datetime(1904, 1, 1)
 # The 1900 date system counts a 29 February 1900 that never was, as this day.
 PHANTOM_LEAP_DAY = 60
 SECONDS_PER_DAY = 86_400
+MAX_ROWS = 1_048_576
 
 # The built-in number formats that ECMA-376 defines as dates or times.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+# Plain decimals of so few digits that a double holds them unchanged.
+_SHORT_DECIMAL = re.compile(r"(?=.{1,15}\Z)-?[1-9][0-9]*(?:\.[0-9]*[1-9])?")
 
+_CHUNK_BYTES = 1 << 16
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
@@ -54,6 +59,8 @@ class _FirstSheet:
         relations = self._relations(workbook_part)
         parts = dict(relations.values())
         self.namespace = workbook.tag[: workbook.tag.find("}") + 1]
+        self.value_tag, self.inline_tag = self.namespace + "v", self.namespace + "is"
+        self.text_tag, self.run_tag = self.namespace + "t", self.namespace + "r"
 
         sheet_ids = [
             value for sheet in workbook.iter(self.namespace + "sheet") for key, value in sheet.items() if "}id" in key
@@ -65,7 +72,7 @@ class _FirstSheet:
         self.date_styles = _date_styles(package.read(parts["styles"])) if "styles" in parts else frozenset()
         self.strings = []
         if "sharedStrings" in parts:
-            self.strings = [self._joined_text(item) for item in self._elements(parts["sharedStrings"], "si")]
+            self.strings = [self._joined_text(item) for item in self._children(parts["sharedStrings"], "sst")]
 
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and the path of each existing part that ``part`` refers to, by relation id."""
@@ -79,40 +86,50 @@ class _FirstSheet:
                 relations[relation.attrib["Id"]] = (kind, target)
         return relations
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self.namespace + name
+    def _children(self, part: str, parent: str) -> Iterator[ElementTree.Element]:
+        """The children of a part's ``parent`` element. Only a chunk's worth of them is in memory at a time."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        children = []
         with self.package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                children = next(document.iter(self.namespace + parent), [])
+                # The last child may continue in the next chunk.
+                yield from children[:-1]
+                del children[:-1]
+        parser.close()
+        yield from children
 
     def _joined_text(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self.namespace + "r")]
-        return _unescape("".join(run.findtext(self.namespace + "t", "") for run in runs))
+        text = item.findtext(self.text_tag, "")
+        for run in item.findall(self.run_tag):
+            text += run.findtext(self.text_tag, "")
+        return _unescape(text)
 
     def rows(self) -> Iterator[tuple[int, list[Cell]]]:
         row_no = 0
-        for row in self._elements(self.part, "row"):
+        for row in self._children(self.part, "sheetData"):
             row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, []
-            for cell in row.findall(self.namespace + "c"):
+            if not 1 <= row_no <= MAX_ROWS:
+                raise ValueError(f"No sheet has a row {row_no}.")
+            for cell in row:
                 address = cell.get("r")
-                col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
+                col_no = _column_number(address) if address else col_no + 1
                 kind, value = self._value(cell)
                 if value not in NULL_TEXTS:
                     cells.append((col_no, kind, value))
             yield row_no, cells
 
     def _value(self, cell: ElementTree.Element) -> tuple[str, str]:
-        cell_type, stored = cell.get("t", "n"), cell.findtext(self.namespace + "v")
-        if cell_type == "inlineStr":
-            return TEXT, "".join(map(self._joined_text, cell.findall(self.namespace + "is")))
+        cell_type, stored = cell.get("t", "n"), cell.findtext(self.value_tag)
         if not stored or cell_type == "e":
-            return TEXT, ""
+            inline = cell.find(self.inline_tag)
+            return TEXT, "" if inline is None else self._joined_text(inline)
         if cell_type == "n":
             if cell.get("s", "0") in self.date_styles:
                 return TIME, _serial_time(float(stored), self.from_1904)
-            return NUMBER, _plain_decimal(float(stored))
+            return NUMBER, _plain_decimal(stored)
         if cell_type == "s":
             return TEXT, self.strings[int(stored)]
         if cell_type == "b":
@@ -134,10 +151,10 @@ def _date_styles(styles_xml: bytes) -> frozenset[str]:
     return frozenset(str(place) for place, format_id in enumerate(formats) if shows_date.get(format_id))
 
 
-def _column_number(letters: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address[:3].rstrip("0123456789"):
+        number = number * 26 + ascii_uppercase.index(letter) + 1
     return number
 
 
@@ -145,7 +162,10 @@ def _unescape(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _plain_decimal(number: float) -> str:
+def _plain_decimal(stored: str) -> str:
+    if _SHORT_DECIMAL.fullmatch(stored):
+        return stored
+    number = float(stored)
     if not math.isfinite(number):
         return ""
     text = repr(number + 0.0)

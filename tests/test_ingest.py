@@ -48,6 +48,12 @@ def test_every_kind_of_cell():
     assert sheet[5] == [(28, "number", "7")]
 
 
+def test_a_sheet_that_spans_many_chunks():
+    rows = [[f"ação {number}", number + 0.25] for number in range(5_000)]
+    sheet = read_first_sheet(workbook(rows))
+    assert [[value for _, _, value in cells] for cells in sheet.values()] == [list(map(str, row)) for row in rows]
+
+
 def test_the_1904_date_system():
     sheet = read_first_sheet(package('<row><c s="1"><v>44257.5</v></c></row>', from_1904=True))
     assert sheet == {1: [(1, "time", "2025-03-03 12:00:00")]}

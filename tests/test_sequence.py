@@ -1,13 +1,25 @@
 """Running columns come out the same however a group is cut, and large groups really are cut."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millplan.operators.sequence import following, latest, previous, row_number, running_sum, scan, slice_groups
+from millplan.operators.sequence import (
+    WHOLE,
+    Slicing,
+    following,
+    has_hot_key,
+    latest,
+    numbered,
+    previous,
+    row_number,
+    running_sum,
+    scan,
+)
 from millplan.session import TASK_ROWS_SETTING
 from tests.support import assert_same_rows, configured
 
@@ -49,16 +61,28 @@ def test_running_columns_match_a_row_by_row_walk(spark, keys, task_rows):
     assert_same_rows(result, list(one_by_one(rows, by_key=bool(keys))))
 
 
-def test_a_third_of_all_rows_is_spread_evenly_even_if_they_are_copies(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.lit(1).alias("day"))
+def test_a_third_of_all_rows_is_spread_evenly_and_the_other_groups_stay_whole(spark):
+    rows = spark.range(90_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     with configured(spark, {TASK_ROWS_SETTING: "3000"}):
-        sliced, any_cut = slice_groups(rows, ["key"], ["day"])
-    assert any_cut
-    sizes = [row["count"] for row in sliced.where(F.isnull("key")).groupBy("_slice").count().collect()]
-    assert sum(sizes) == 30_000
-    assert max(sizes) < 6_000
+        assert has_hot_key(rows, ["key"]) and not has_hot_key(rows, ["id"])
+        slice_no = Slicing.fit(rows, ["key"], ["id"]).slice_no
+    sizes = dict(rows.groupBy(slice_no).count().collect())
+    assert sizes.pop(WHOLE) == 60_000
+    assert max(sizes.values()) < 6_000
 
 
-def test_groups_known_to_be_small_are_neither_stored_nor_measured(spark):
-    rows = spark.range(10)
-    assert slice_groups(rows, ["id"], ["id"], group_bound=10) == (rows, False)
+def test_exact_copies_are_spread_over_tasks_too(spark):
+    copies = spark.range(40_000).select(F.lit("same").alias("key"), F.lit(1).alias("day"))
+    with configured(spark, {TASK_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = numbered(copies, "place", ["day"], ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert sorted(counted["place"].to_pylist()) == list(range(1, 40_001))
+    assert max(Counter(counted["task"].to_pylist()).values()) < 15_000
+
+
+def test_cuts_for_thousands_of_tasks_are_no_harder_to_plan(spark):
+    rows = spark.range(300_000)
+    with configured(spark, {TASK_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": "2000"}):
+        slice_no = Slicing.fit(rows, [], ["id"]).slice_no
+    slices = rows.groupBy(slice_no.alias("no")).agg(F.min("id"), F.max("id")).where("no >= 0").orderBy("no").collect()
+    assert len(slices) > 7_000
+    assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(slices))
