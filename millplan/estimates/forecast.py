@@ -1,38 +1,36 @@
 """A forecast of each material's demand over the next four weeks.
 
 Many strips run in a four-weekly rhythm, so the history is cut into periods of that length. The model
-forecasts a material's number of lines and multiplies it by the material's typical line, because a
-single mistyped quantity would otherwise dominate. Its settings are shared by all materials, and are
-those that would have forecast the last known period best.
+forecasts a material's number of lines from a smoothed level and trend, and multiplies it by the
+material's typical line, because a single mistyped quantity would otherwise dominate. Its settings are
+shared by all materials, and are those that would have forecast the last known period best.
 """
 
 from datetime import date
 from itertools import product
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.estimates.weekly_demand import lines_by_week
+from millplan.functions.constants import constant
 from millplan.functions.quantities import TOTAL, or_zero, total
 from millplan.storage.scratch import materialize
 
 PERIOD_WEEKS = 4
 LOOK_BACK_PERIODS = 4
+# A line is not typical if its quantity is more than this many doublings above the material's average.
+TYPICAL_DOUBLINGS = 3
 
+# The settings to choose from. The weight of each period relative to the one after it:
+DECAYS = (0.35, 0.5)
+# The number of lines per period at which a trend is half believed:
+TREND_LINES = (30, 100)
+# Lines taken off, since the absolute error is least at the median, which lies below the mean:
+DISCOUNTS = (0.5, 1.0, 1.5)
 
-class Settings(NamedTuple):
-    """How the forecast weighs the past."""
-
-    decay: float
-    """The weight of each period relative to the one after it."""
-    trend: float
-    """The share of the recent change per period that is expected to continue."""
-    scale: float
-    """A factor for the skew of the quantities and for a change in overall volume."""
-
-
-CANDIDATES = [Settings(*values) for values in product((0.2, 0.4, 0.6, 0.8), (0.0, 0.3, 0.6), (0.8, 0.9, 1.0, 1.1, 1.2))]
+_SETTINGS_TYPE = "struct<level:array<double>,trend:array<double>,trend_lines:double,discount:double>"
 
 
 def forecast_demand(components: DataFrame, schedules: DataFrame, first_monday: date, history_weeks: int) -> DataFrame:
@@ -40,38 +38,63 @@ def forecast_demand(components: DataFrame, schedules: DataFrame, first_monday: d
 
     ``actual_qty`` is what is scheduled for that period; it is shown for comparison and not learnt from.
     """
-    lines = lines_by_week(components, schedules, first_monday, history_weeks + PERIOD_WEEKS)
-    # Period 0 is the one to forecast, period 1 the last of the history, and so on backwards.
-    period = F.floor((history_weeks + PERIOD_WEEKS - 1 - F.col("week")) / PERIOD_WEEKS)
-    quantity = F.col("required_qty")
+    weeks = history_weeks + PERIOD_WEEKS
+    materials = materialize(_histories(lines_by_week(components, schedules, first_monday, weeks), weeks))
+    forecast = _forecast(constant(_best_settings(materials), _SETTINGS_TYPE), period=0)
+    return materials.select("material_id", "last_period_qty", "actual_qty", forecast.alias("forecast_qty"))
+
 
-    def typical_line(before: int) -> Column:
-        return or_zero(F.exp(F.avg(F.when(period > before, F.log(quantity).cast("decimal(11,8)")))))
+def _histories(lines: DataFrame, weeks: int) -> DataFrame:
+    """Each material's ``lines`` per period, and its ``typical_line`` as known before periods 0 and 1.
 
-    materials = lines.groupBy("material_id").agg(
-        F.array(*(F.count_if(period == back) for back in range(LOOK_BACK_PERIODS + 2))).alias("lines"),
-        F.array(typical_line(before=0), typical_line(before=1)).alias("typical_line"),
+    Period 0 is the one to forecast, period 1 the last of the history, and so on backwards.
+    """
+    period, size, count, quantity = map(F.col, ("period", "size", "count", "qty"))
+    # A few hundred cells at most are left of each material, which bounds the window.
+    cells = lines.groupBy(
+        "material_id",
+        F.floor((weeks - 1 - F.col("week")) / PERIOD_WEEKS).alias("period"),
+        F.floor(F.log2("required_qty")).alias("size"),
+    ).agg(F.count("*").alias("count"), F.sum("required_qty").alias("qty"))
+
+    material, typical_lines = Window.partitionBy("material_id"), []
+    for target in (0, 1):
+        known = F.when(period > target, count)
+        usual_size = F.sum(known * size).over(material) / F.sum(known).over(material)
+        cells = cells.withColumn(f"typical_{target}", (period > target) & (size <= usual_size + TYPICAL_DOUBLINGS))
+        is_typical = F.col(f"typical_{target}")
+        typical_lines.append(F.sum(F.when(is_typical, quantity)).cast("double") / F.sum(F.when(is_typical, count)))
+
+    materials = cells.groupBy("material_id").agg(
+        F.array(*(total(F.when(period == back, count)) for back in range(LOOK_BACK_PERIODS + 2))).alias("lines"),
+        F.array(*map(or_zero, typical_lines)).alias("typical_line"),
         total(F.when(period == 1, quantity)).alias("last_period_qty"),
         total(F.when(period == 0, quantity)).alias("actual_qty"),
     )
-    materials = materialize(materials.where(F.col("typical_line")[0] > 0))
-    forecast = _forecast(Settings(*map(F.lit, best_settings(materials))), period=0)
-    return materials.select("material_id", "last_period_qty", "actual_qty", forecast.alias("forecast_qty"))
+    return materials.where(F.col("typical_line")[0] > 0)
+
+
+def _settings(decay: float, trend_lines: float, discount: float) -> dict:
+    """A weighted straight line through the past periods, as their weights in its mean and in its rise from there."""
+    ages = np.arange(1, LOOK_BACK_PERIODS + 1)
+    level = decay**ages / (decay**ages).sum()
+    mean_age = level @ ages
+    trend = level * (mean_age - ages) / (level @ (mean_age - ages) ** 2) * mean_age
+    return {"level": level.tolist(), "trend": trend.tolist(), "trend_lines": trend_lines, "discount": discount}
 
 
-def best_settings(materials: DataFrame) -> Settings:
+def _best_settings(materials: DataFrame) -> dict:
     """The candidate with the least absolute error on the last known period, all tried in one pass."""
-    trials = materials.withColumn("trial", F.explode(F.lit([list(settings) for settings in CANDIDATES])))
-    settings = Settings(*(F.col("trial")[place] for place in range(len(Settings._fields))))
-    error = F.abs(_forecast(settings, period=1) - F.col("last_period_qty")).cast(TOTAL)
-    best = trials.groupBy("trial").agg(F.sum(error).alias("error")).orderBy("error", "trial").first()
-    return Settings(*best.trial) if best else CANDIDATES[0]
-
-
-def _forecast(settings: Settings, period: int) -> Column:
-    """The forecast for a period from the periods before it, given the settings as columns."""
-    past = [F.col("lines")[period + back] for back in range(1, LOOK_BACK_PERIODS + 1)]
-    weights = [F.pow(settings.decay, age) for age in range(LOOK_BACK_PERIODS)]
-    level = sum(weight * lines for weight, lines in zip(weights, past)) / sum(weights)
-    change = (past[0] - past[2]) / 2
-    return F.greatest(level + settings.trend * change, F.lit(0.0)) * settings.scale * F.col("typical_line")[period]
+    candidates = [_settings(*values) for values in product(DECAYS, TREND_LINES, DISCOUNTS)]
+    trials = materials.select("*", F.posexplode(constant(candidates, f"array<{_SETTINGS_TYPE}>")).alias("no", "trial"))
+    error = F.abs(_forecast(F.col("trial"), period=1) - F.col("last_period_qty"))
+    best = trials.groupBy("no").agg(F.sum(error).cast(TOTAL).alias("error")).orderBy("error", "no").first()
+    return candidates[best.no if best else 0]
+
+
+def _forecast(settings: Column, period: int) -> Column:
+    """The forecast for a period from the periods before it."""
+    past = [F.col("lines")[period + age] for age in range(1, LOOK_BACK_PERIODS + 1)]
+    level, trend = (sum(settings[part][place] * lines for place, lines in enumerate(past)) for part in ("level", "trend"))
+    lines = level + trend * level / (level + settings["trend_lines"]) - settings["discount"]
+    return F.greatest(lines, F.lit(0.0)) * F.col("typical_line")[period]

@@ -30,7 +30,7 @@ def demand_curves(components: DataFrame, schedules: DataFrame, first_monday: dat
         so_far = F.aggregate(due, F.lit(0).cast(TOTAL), lambda total, active: total + active["qty"])
         return so_far.cast("double") / F.col("total_qty")
 
-    curve = F.transform(F.lit(list(range(weeks))), share_by)
+    curve = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), share_by)
     return materials.select("material_id", F.size("weeks").alias("active_weeks"), "total_qty", curve.alias("curve"))
 
 

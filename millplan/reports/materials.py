@@ -75,7 +75,7 @@ def weekly_balances(exports: Exports, first_monday: date, weeks: int) -> DataFra
             F.count("demand_qty").alias("demand_weeks"),
         )
         .where(F.col("demand_weeks") > 0)
-        .select("material_id", "by_week", F.explode(F.lit(list(range(weeks)))).alias("week"))
+        .select("material_id", "by_week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
         .withColumns({name: or_zero(F.try_element_at("by_week", F.col("week"))[name]) for name in amounts})
     )
     change = F.col("on_hand_qty") + F.col("supply_qty") - F.col("demand_qty")

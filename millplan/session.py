@@ -11,9 +11,17 @@ DEFAULT_TASK_ROWS = 100_000
 # Recording the Python call site of every column expression multiplies the time to build a query.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
-# Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its
-# partitioning, which is exactly when one material would end up in one task.
-_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    # Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its
+    # partitioning, which is exactly when one material would end up in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams accept rows of any lateness, so their state has to live on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def get_session(app_name: str = "millplan") -> SparkSession:

@@ -1,7 +1,6 @@
 """The xlsx encoding: Spark expressions render the rows, and a task zips them into a workbook."""
 
 import io
-import json
 import zipfile
 from collections.abc import Iterable
 from functools import cache
@@ -11,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
+from millplan.functions.constants import constant
 from millplan.functions.times import plant_time, seconds_between
 from millplan.session import ship_with_tasks
 from millplan.sources.xlsx import EPOCH_1900, MAX_ROWS, PHANTOM_LEAP_DAY, SECONDS_PER_DAY
@@ -91,7 +91,7 @@ def _text_cell(text: Column) -> Column:
 def _escaped(text: Column) -> Column:
     # Text that merely looks like an _xHHHH_ escape gets its underscore escaped.
     protected = F.regexp_replace(text, "_(?=x[0-9a-fA-F]{4})", "_x005F_")
-    pairs = F.from_json(F.lit(json.dumps(list(_ESCAPES.items()))), "array<array<string>>")
+    pairs = constant(list(_ESCAPES.items()), "array<array<string>>")
     escaped = F.aggregate(pairs, protected, lambda done, pair: F.replace(done, pair[0], pair[1]))
     return F.when(text.rlike(_NEEDS_ESCAPE), escaped).otherwise(text)
 

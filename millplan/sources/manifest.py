@@ -1,6 +1,5 @@
 """The list of workbooks that a planning run requires, and the columns in them."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millplan.functions.constants import constant
+
 MAX_ENTRIES = 1_000
 
 # The header that each column has in the exported and in the delivered workbooks.
@@ -105,14 +106,10 @@ class Manifest:
 
     def as_array(self) -> Column:
         """All entries as a constant array of structs."""
-        return _constant([entry._asdict() for entry in self.entries], f"array<{_ENTRY_TYPE}>")
+        return constant([entry._asdict() for entry in self.entries], f"array<{_ENTRY_TYPE}>")
 
     @cached_property
     def file_entry(self) -> Column:
         """The entry of a row's ``file_name`` as a struct, or null if there is none."""
         by_name = {entry.file_name: entry._asdict() for entry in self.entries}
-        return F.try_element_at(_constant(by_name, f"map<string,{_ENTRY_TYPE}>"), "file_name")
-
-
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+        return F.try_element_at(constant(by_name, f"map<string,{_ENTRY_TYPE}>"), "file_name")
