@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millplan.allocation import coil_cuts, pegging, release, resequencing, skip_short, substitutes
+from millplan.allocation import actions, coil_cuts, pegging, release, resequencing, skip_short, substitutes
 from millplan.job import job
 from millplan.operators.balance import material_balance
+from millplan.plans.rules import with_inbound
 from millplan.sources.tables import Tables
 
 
@@ -14,6 +15,25 @@ def supply_pegging(spark: SparkSession, source: str) -> DataFrame:
     return pegging.peg_supply(Tables(spark, source).exports())
 
 
+@job
+def order_promise_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Tell when each order can really start, given the due dates of the strip that is pegged to it."""
+    return actions.promise_dates(Tables(spark, source).exports())
+
+
+@job
+def supply_order_actions(spark: SparkSession, source: str, slack_days: int = 14) -> DataFrame:
+    """Tell for each open supply order whether to expedite, keep, defer or cancel it."""
+    return actions.supply_actions(Tables(spark, source).exports(), slack_days)
+
+
+@job
+def plan_slitting_orders(spark: SparkSession, source: str, lot_qty: int = 500, lead_days: int = 7) -> DataFrame:
+    """Turn the plan's strip shortages into weekly production orders of whole lots."""
+    exports = Tables(spark, source).exports()
+    return actions.slitting_orders(with_inbound(exports), exports.stock, lot_qty, lead_days)
+
+
 @job
 def plan_skip_short(spark: SparkSession, source: str) -> DataFrame:
     """Allocate so that an order that does not fit takes nothing and later, smaller ones still run."""

@@ -1,5 +1,7 @@
 """Tracing which stock or supply order covers each production order, first in, first out."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def peg_supply(exports: Exports) -> DataFrame:
     return with_values(pegs, "order_id").where(F.col("pegged_qty") > 0)
 
 
+def strip_arrivals(exports: Exports) -> DataFrame:
+    """Whether all strip of each order is ``covered``, and when the last of it is due.
+
+    ``ready_at`` is null for an order that draws on stock and undated supply alone.
+    """
+    strip_lines = exports.components.join(available_stock(exports.stock), "material_id", "left_semi")
+    return (
+        peg_supply(replace(exports, components=strip_lines))
+        .groupBy("order_id")
+        .agg(F.bool_and(F.col("lot_no") != UNCOVERED_LOT).alias("covered"), F.max("due_at").alias("ready_at"))
+    )
+
+
 def _laid_end_to_end(exports: Exports) -> DataFrame:
     """Where each order and each lot ends. Negative stock moves the supply orders down."""
     orders = order_needs(exports.components, exports.schedules)

@@ -8,15 +8,13 @@ order wait that did not wait before:
 2. Within each period, the orders are grouped by die.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millplan.allocation.pegging import UNCOVERED_LOT, peg_supply
+from millplan.allocation.pegging import strip_arrivals
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
 from millplan.operators.demand import ORDER_TURN, machine_order_dates, pending_demand
-from millplan.operators.joins import stack
+from millplan.operators.joins import lookup, stack
 from millplan.operators.sequence import has_hot_key, numbered
 from millplan.operators.supply import known_dies
 from millplan.reports.machines import main_die
@@ -25,19 +23,9 @@ from millplan.storage.scratch import materialize
 
 
 def strip_readiness(exports: Exports) -> DataFrame:
-    """Each order's ``forming_die``, whether all its strip is ``covered``, and when the last of it is due.
-
-    ``ready_at`` is null for an order that stock and undated supply cover.
-    """
-    strips = materialize(known_dies(exports.stock))
-    lines = exports.components.join(strips, "material_id", "left_semi")
-    dies = pending_demand(lines).join(strips, "material_id").groupBy("order_id").agg(main_die().alias("forming_die"))
-    arrivals = (
-        peg_supply(replace(exports, components=lines))
-        .groupBy("order_id")
-        .agg(F.bool_and(F.col("lot_no") != UNCOVERED_LOT).alias("covered"), F.max("due_at").alias("ready_at"))
-    )
-    return dies.join(arrivals, "order_id")
+    """The :func:`strip_arrivals` of each order, with the ``forming_die`` of its largest strip."""
+    dies = lookup(pending_demand(exports.components), known_dies(exports.stock), ["material_id"], "inner")
+    return dies.groupBy("order_id").agg(main_die().alias("forming_die")).join(strip_arrivals(exports), "order_id")
 
 
 def resequence(schedules: DataFrame, readiness: DataFrame, period_hours: int, max_wait_days: int) -> DataFrame:

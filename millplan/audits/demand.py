@@ -97,7 +97,8 @@ def order_findings(components: DataFrame, schedules: DataFrame) -> DataFrame:
         .when(F.col("dates") == 0, "undated")
         .when(F.col("one_sided"), "machine_mismatch")
     )
-    return with_values(orders.select("order_id", finding.alias("finding"), "component_rows", "schedule_rows"), "finding")
+    findings = orders.select("order_id", finding.alias("finding"), "component_rows", "schedule_rows")
+    return with_values(findings, "finding")
 
 
 def repeated_lines(components: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from millplan.operators.demand import with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import stack
 from millplan.storage.batches import KeyedTable
+from millplan.storage.scratch import concurrently
 
 LINE_KEY = ("machine", "order_id", "item_no")
 
@@ -57,12 +59,16 @@ class MergedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are, or as they were at a version."""
-        return self._table.read(version).drop(self.event_id)
+        return self._shown(self._table.read(version))
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that later versions replaced and, marked ``is_new``, those that stand in their place."""
-        old, new = (self.read(at).withColumn("is_new", F.lit(at is None)) for at in (version, None))
-        return stack(old, new).join(self._table.changed_keys(version), list(self.keys), "left_semi")
+        old = self.read(version).join(self._table.changed_keys(version), list(self.keys), "left_semi")
+        new = self._shown(self._table.changed_rows(version))
+        return stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(self.event_id)
 
 
 class StockTable(MergedTable):
@@ -71,8 +77,8 @@ class StockTable(MergedTable):
     keys = ("material_id",)
     event_time, event_id = "exported_at", "update_id"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return super().read(version).withColumn("thickness_mm", nan_to_null(F.col("thickness_mm")))
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        return super()._shown(stored).withColumn("thickness_mm", nan_to_null(F.col("thickness_mm")))
 
 
 class ComponentTable(MergedTable):
@@ -94,8 +100,11 @@ class ComponentTable(MergedTable):
 
     def merge(self, version: int, events: DataFrame) -> None:
         nameless = events.where(F.isnull("order_id") | F.isnull("item_no"))
-        self.quarantine.upsert(self.quarantine.version() + 1, nameless.distinct())
-        super().merge(version, events)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return super().read(version).where(~F.col("removed")).drop("removed")
+        concurrently(
+            events.sparkSession,
+            partial(self.quarantine.upsert, self.quarantine.version() + 1, nameless.distinct()),
+            partial(super().merge, version, events),
+        )
+
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        return super()._shown(stored).where(~F.col("removed")).drop("removed")

@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millplan", description="Material requirements planning on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     # An operator at the command line means a run made now, and wants to be told if it lacked inputs.
-    defaults = {"run_at": datetime.now().replace(microsecond=0), "fail_on_missing": True}
+    defaults = {"run_at": datetime.now().replace(microsecond=0), "fail_if_invalid": True}
 
     for name, run in all_jobs().items():
         description = inspect.getdoc(run)

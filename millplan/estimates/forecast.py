@@ -95,6 +95,6 @@ def _best_settings(materials: DataFrame) -> dict:
 def _forecast(settings: Column, period: int) -> Column:
     """The forecast for a period from the periods before it."""
     past = [F.col("lines")[period + age] for age in range(1, LOOK_BACK_PERIODS + 1)]
-    level, trend = (sum(settings[part][place] * lines for place, lines in enumerate(past)) for part in ("level", "trend"))
+    level, trend = (sum(settings[part][age] * lines for age, lines in enumerate(past)) for part in ("level", "trend"))
     lines = level + trend * level / (level + settings["trend_lines"]) - settings["discount"]
     return F.greatest(lines, F.lit(0.0)) * F.col("typical_line")[period]

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from millplan.estimates import dies, forecast, patterns, sketches
+from millplan.estimates.safety_stock import safety_stock
+from millplan.estimates.weekly_demand import lines_by_week
 from millplan.estimates.withdrawal_rates import withdrawal_rates
 from millplan.functions.times import HORIZON_START, HORIZON_WEEKS
 from millplan.job import job
@@ -39,6 +41,21 @@ def forecast_material_demand(
     return forecast.forecast_demand(tables.components, tables.schedules, first_monday, history_weeks)
 
 
+@job
+def safety_stock_levels(
+    spark: SparkSession,
+    source: str,
+    first_monday: date = HORIZON_START,
+    weeks: int = HORIZON_WEEKS,
+    lead_weeks: float = 2,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """Size each strip's safety stock and reorder point from how much its weekly demand varies."""
+    tables = Tables(spark, source)
+    lines = lines_by_week(tables.components, tables.schedules, first_monday, weeks)
+    return safety_stock(lines, tables.stock, weeks, lead_weeks, service_level)
+
+
 @job
 def predict_forming_die(spark: SparkSession, source: str) -> DataFrame:
     """Learn the forming die from descriptions, to fill it in where the stock export gives none."""

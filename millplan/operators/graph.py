@@ -63,8 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("explode(array(source, target)) AS node", *ENDS)
-        merges.append(materialize(ends.groupBy("node").agg(F.min(least_end)["id"].alias("component"))))
-        merged = edges.join(merges[-1].toDF("source", "one"), "source").join(merges[-1].toDF("target", "other"), "target")
+        merge = materialize(ends.groupBy("node").agg(F.min(least_end)["id"].alias("component")))
+        merges.append(merge)
+        merged = edges.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
         between = merged.where("one != other").select(F.least("one", "other"), F.greatest("one", "other"))
         edges = materialize(between.toDF(*ENDS).distinct())
 

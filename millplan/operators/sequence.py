@@ -183,9 +183,10 @@ def _count_below(ascending: Column, max_size: int, value: Column) -> Column:
     steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
 
     def search(sought: Column) -> Column:
-        return F.aggregate(
-            steps, F.lit(0), lambda low, step: F.when(F.get(ascending, low + step - 1) < sought, low + step).otherwise(low)
-        )
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, below + step - 1) < sought, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     # Passing the value in as a lambda's argument has it computed once rather than at every step.
     return F.transform(F.array(value), search)[0]

@@ -122,7 +122,7 @@ class PlanStore:
         path, partition = f"{self.folder}/plans", ["plant_id", "run"]
         rows = plan.withColumn("run", run_stamp(F.col("run_at"))).hint("rebalance", *partition)
         ordered = rows.sortWithinPartitions(*partition, *map(F.asc_nulls_last, report_order(plan)))
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=partition)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     @staticmethod

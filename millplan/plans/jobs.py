@@ -5,20 +5,23 @@
 
 import logging
 from datetime import datetime
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.audits.folders import VALID, missing_inputs
 from millplan.functions.times import plant_time
 from millplan.job import InputError, job
 from millplan.plans import rules, snapshots
 from millplan.plans.comparison import compare_rules
 from millplan.plans.folder_runs import PlanStore, plan_folders
 from millplan.plans.publishing import publish
-from millplan.plans.strict_stock import NAMED_IN_ERROR, hold_back_ambiguous
+from millplan.plans.strict_stock import hold_back_ambiguous
 from millplan.plans.time_phased import time_phased
-from millplan.sources.folders import FOLDER, files_in_folders, single_folder
-from millplan.sources.manifest import MACHINES, Manifest
+from millplan.sources.folders import DEFAULT_PLANT, FOLDER, files_in_folders, single_folder
+from millplan.sources.manifest import MACHINES, MAX_ENTRIES, Manifest
 from millplan.sources.tables import Tables
 from millplan.storage.scratch import output_folder
 
@@ -112,7 +115,7 @@ def plan_validated_run(
     output: str | None = None,
     run_at: datetime = DEFAULT_RUN_AT,
     report_format: str = "parquet",
-    fail_on_missing: bool = False,
+    fail_if_invalid: bool = False,
 ) -> DataFrame:
     """Check that every listed export is in the tables, plan from them, and keep a timestamped snapshot.
 
@@ -122,7 +125,7 @@ def plan_validated_run(
     absent = snapshots.absent_entries(tables.exports(), tables.manifest)
     if absent:
         names = ", ".join(entry.file_name for entry in absent)
-        _report_missing(f"{len(absent)} required exports are absent from {source}: {names}", fail_on_missing)
+        _complain(f"{len(absent)} required exports are absent from {source}: {names}", fail_if_invalid)
 
     plan = rules.with_inbound(snapshots.listed_exports(tables.exports(), tables.manifest))
     if absent:
@@ -136,14 +139,15 @@ def plan_from_workbooks(
     source: str,
     output: str | None = None,
     rule: str = "with_inbound",
-    fail_on_missing: bool = False,
+    fail_if_invalid: bool = False,
 ) -> DataFrame:
     """Validate every folder of exported workbooks, and store and deliver a plan for each valid one.
 
-    A folder that fails does not stop the others; ``fail_on_missing`` raises once they are done.
+    A folder that fails does not stop the others; ``fail_if_invalid`` raises once they are done.
     """
     tables = Tables(spark, source)
-    return _plan_files(tables.files, tables.manifest, output, rule, fail_on_missing)
+    _check_complete(tables.files, tables.manifest, fail=False)
+    return _plan_files(tables.files, tables.manifest, output, rule, fail_if_invalid)
 
 
 @job
@@ -151,32 +155,43 @@ def plan_folder(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    plant_id: int = 1,
+    plant_id: int = DEFAULT_PLANT,
     run_at: datetime | None = None,
     machines: tuple[str, ...] = MACHINES,
     rule: str = "with_inbound",
-    fail_on_missing: bool = True,
 ) -> DataFrame:
-    """Plan the one folder of workbooks that a planner has just exported, as a run made now."""
+    """Plan the one folder of workbooks that a planner has just exported, or fail and say what it lacks."""
     files = files_in_folders(single_folder(spark, source, plant_id, run_at or datetime.now().replace(microsecond=0)))
     manifest = Manifest.for_machines(machines)
     if rules.rule_named(rule) is not rules.with_inbound:
         manifest = manifest.of_kind("schedules", "components", "stock")
-    return _plan_files(files, manifest, output, rule, fail_on_missing)
+    _check_complete(files, manifest, fail=True)
+    return _plan_files(files, manifest, output, rule, fail=True)
+
+
+def _check_complete(files: DataFrame, manifest: Manifest, fail: bool) -> None:
+    """Name the missing files of the first incomplete folders. The store's reports list them for all."""
+    missing = missing_inputs(files, manifest).orderBy(*FOLDER, "list_no").take(MAX_ENTRIES)
+    complaints = [
+        f"{count} required files are missing for plant {plant_id} at {run_at}:"
+        + "".join(f"\n  {row.file_name} is {row.reason}" for row in rows)
+        for (plant_id, run_at, count), rows in groupby(missing, attrgetter(*FOLDER, "missing_count"))
+    ]
+    if complaints:
+        _complain("\n".join(complaints), fail)
 
 
 def _plan_files(files: DataFrame, manifest: Manifest, output: str | None, rule: str, fail: bool) -> DataFrame:
     store = PlanStore(files.sparkSession, output_folder(files.sparkSession, output))
     runs = plan_folders(files, manifest, rules.rule_named(rule))
     plans = store.save(runs)
-    if count := runs.missing.count():
-        first = runs.missing.orderBy(*FOLDER, "list_no").take(NAMED_IN_ERROR)
-        names = "".join(f"\n  plant {row.plant_id}, {row.run_at}: {row.file_name} is {row.reason}" for row in first)
-        _report_missing(f"{count} required files are missing, see {store.folder}/reports/missing_inputs:{names}", fail)
+    if fail and (rejected := runs.verdicts.where(F.col("verdict") != VALID).groupBy("verdict").count().collect()):
+        counts = ", ".join(f"{count} as {verdict}" for verdict, count in sorted(rejected))
+        raise InputError(f"Folders were rejected: {counts}. They are recorded in {store.folder}/runs.")
     return plans
 
 
-def _report_missing(message: str, fail: bool) -> None:
+def _complain(message: str, fail: bool) -> None:
     if fail:
         raise InputError(message)
     log.warning(message)

@@ -97,6 +97,15 @@ def weekly_balance_grid(
     return materials.weekly_balances(Tables(spark, source).exports(), first_monday, weeks)
 
 
+@job
+def available_to_promise(
+    spark: SparkSession, source: str, first_monday: date = HORIZON_START, weeks: int = HORIZON_WEEKS
+) -> DataFrame:
+    """Tell how much of each material a new order could take in each week without hurting a planned one."""
+    weekly = materials.weekly_balances(Tables(spark, source).exports(), first_monday, weeks)
+    return materials.available_to_promise(weekly).drop("demand_qty", "supply_qty")
+
+
 @job
 def plan_run_diff(spark: SparkSession, source: str) -> DataFrame:
     """Show what changed between a plant's consecutive plans: new, solved and vanished shortages."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.functions.quantities import or_zero, total
+from millplan.functions.quantities import floor_at_zero, or_zero
 from millplan.functions.times import week_number
 from millplan.operators.balance import opening_balances
 from millplan.operators.demand import order_needs, pending_demand, pending_totals, with_order_dates
@@ -42,7 +42,8 @@ def date_tie_risk(exports: Exports) -> DataFrame:
         .agg(F.count("*").alias("tied_rows"), F.sum(quantity).alias("tied_qty"), F.min(quantity).alias("least"))
     )
     supplied = lookup(ties, opening_balances(exports.stock, exports.receipts), ["material_id"])
-    rows = scan(supplied, ["material_id"], ["sequenced_at"], {"up_to": running_sum("tied_qty")}, exports.has_hot_material)
+    running = {"up_to": running_sum("tied_qty")}
+    rows = scan(supplied, ["material_id"], ["sequenced_at"], running, exports.has_hot_material)
     available = or_zero("opening_balance") - F.col("up_to") + F.col("tied_qty")
     at_risk = rows.where((available >= F.col("least")) & (available < F.col("tied_qty")))
     return at_risk.select("material_id", "sequenced_at", "tied_rows", "tied_qty", available.alias("available_qty"))
@@ -86,3 +87,9 @@ def weekly_balances(exports: Exports, first_monday: date, weeks: int) -> DataFra
         "supply_qty",
         F.sum(change).over(Window.partitionBy("material_id").orderBy("week")).alias("closing_balance"),
     )
+
+
+def available_to_promise(weekly: DataFrame) -> DataFrame:
+    """Add ``promisable_qty`` to weekly balances: what a new order can take without shorting a later week."""
+    from_here_on = Window.partitionBy("material_id").orderBy(F.desc("week_start"))
+    return weekly.withColumn("promisable_qty", floor_at_zero(F.min("closing_balance").over(from_here_on)))

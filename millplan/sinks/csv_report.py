@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from millplan.operators.sequence import numbered
 from millplan.sinks.ordering import report_order
+from millplan.storage.filesystem import claim
 
 REPORT_NAME = "plan_csv"
 
@@ -24,7 +25,8 @@ _DIALECT = {
 def write_csv_report(plan: DataFrame, folder: str) -> DataFrame:
     """Replace the folder's CSV report with the plan, numbered in date order, and read it back."""
     report = numbered(plan, "row_no", report_order(plan)).select("row_no", *plan.columns)
-    report.orderBy("row_no").write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{REPORT_NAME}")
+    path = claim(plan.sparkSession, folder, REPORT_NAME)
+    report.orderBy("row_no").write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_csv_report(plan.sparkSession, folder, report.schema)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import TOTAL, total
-from millplan.functions.times import EPOCH
 from millplan.operators.joins import stack
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import numbered
@@ -67,7 +66,7 @@ def replace_workbooks(
     else:
         books = write_workbooks(plan, folder, F.lit(PREFIX), [], rows_per_book, always_for=spark.range(1))
     if is_rerun:
-        present = files_in_folders(single_folder(spark, folder, 0, EPOCH)).select("file_name")
+        present = files_in_folders(single_folder(spark, folder)).select("file_name")
         stale = present.where(F.col("file_name").rlike(_OWN_FILE)).join(books, "file_name", "left_anti")
         _write_books(stale.withColumns({"row_no": F.lit(1), "cells": F.lit(None).cast("string")}), folder, plan.columns)
     return books

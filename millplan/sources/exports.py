@@ -15,7 +15,8 @@ class Exports:
     """Component lines, schedules, stock and supply orders, with quantities already typed.
 
     Ids may be numbers or text. ``receipts`` may be left out for rules that ignore inbound supply.
-    ``scope`` names the columns that keep several independent sets of exports apart.
+    ``scope`` names the columns that keep several independent sets of exports apart. Tables that
+    are not ``cheap_to_scan``, such as the results of joins, are not read just to measure them.
     """
 
     components: DataFrame
@@ -23,13 +24,16 @@ class Exports:
     stock: DataFrame
     receipts: DataFrame | None = None
     scope: tuple[str, ...] = ()
+    cheap_to_scan: bool = True
 
     @cached_property
     def has_hot_material(self) -> bool:
-        """Whether one material has too many rows for one task once its demand and supply are put together.
+        """Whether one material may be too much for one task once its demand and supply are put together.
 
         It costs a scan of the material column. Without such a material, ordered steps are plain windows.
         """
+        if not self.cheap_to_scan:
+            return True
         keys = [*self.scope, "material_id"]
         flows = [table.select(*keys) for table in (self.components, self.receipts) if table is not None]
         rows = stack(*flows, self.stock.select(*keys, F.lit(1).alias("stock_row")))

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millplan.functions.times import parse_run_id, plant_time
+from millplan.functions.times import EPOCH, parse_run_id, plant_time
 from millplan.session import parallelism, ship_with_tasks
 from millplan.storage.filesystem import qualified
 from millplan.storage.scratch import materialize
@@ -24,6 +24,7 @@ from millplan.storage.task_files import list_folder
 ship_with_tasks(__name__)
 
 FOLDER = ("plant_id", "run_at")
+DEFAULT_PLANT = 1
 
 _ENTRY = pa.struct(
     [("name", pa.string()), ("is_file", pa.bool_()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))]
@@ -44,25 +45,40 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
 
 
+def files_below(spark: SparkSession, path: str) -> DataFrame:
+    """The files of the archive at the path or, if it is no archive, of the path as a single folder."""
+    archived = materialize(archived_folders(spark, path))
+    return files_in_folders(single_folder(spark, path) if archived.isEmpty() else archived)
+
+
 def files_in_folders(folders: DataFrame) -> DataFrame:
-    """The files in the folders given by ``plant_id``, ``run_at`` and a ``path`` with its scheme."""
-    name = F.when(F.col("entry.is_file"), F.col("entry.name"))
-    listing = _entries(folders.select(*FOLDER, "path")).select(
+    """The files in the folders given by ``plant_id``, ``run_at`` and a ``path`` with its scheme.
+
+    A folder without a ``run_at`` is dated by its newest file.
+    """
+    tasks = parallelism(folders.sparkSession)
+    name, modified_at = F.when(F.col("entry.is_file"), F.col("entry.name")), F.col("entry.modified_at")
+    run_at = F.coalesce("run_at", F.max(modified_at).over(Window.partitionBy("path")), plant_time(EPOCH))
+    entries = _entries(folders.select(*FOLDER, "path").repartition(tasks)).withColumn("run_at", run_at)
+    listing = entries.select(
         F.xxhash64(*FOLDER, name).alias("file_id"),
         *FOLDER,
         name.alias("file_name"),
-        F.col("entry.modified_at").alias("arrived_at"),
+        modified_at.alias("arrived_at"),
         F.lit(None).cast("binary").alias("file_bytes"),
         F.col("entry.size").alias("file_size"),
         F.concat("path", F.lit("/"), name).alias("file_path"),
     )
     # Stored, so that every later step sees the same files even while more are arriving.
-    return materialize(listing).repartition(parallelism(folders.sparkSession), "file_id")
+    return materialize(listing).repartition(tasks, "file_id")
 
 
-def single_folder(spark: SparkSession, path: str, plant_id: int, run_at: datetime) -> DataFrame:
+def single_folder(
+    spark: SparkSession, path: str, plant_id: int = DEFAULT_PLANT, run_at: datetime | None = None
+) -> DataFrame:
     """One folder that holds the exports of the given plant and run."""
-    return _root(spark, path).withColumns({"plant_id": F.lit(plant_id).cast("bigint"), "run_at": plant_time(run_at)})
+    time = plant_time(run_at) if run_at else F.lit(None).cast("timestamp_ntz")
+    return _root(spark, path).withColumns({"plant_id": F.lit(plant_id).cast("bigint"), "run_at": time})
 
 
 def archived_folders(spark: SparkSession, archive: str) -> DataFrame:
@@ -70,8 +86,8 @@ def archived_folders(spark: SparkSession, archive: str) -> DataFrame:
     name = F.col("entry.name")
     below = F.concat("path", F.lit("/"), name).alias("path")
     plants = _subfolders(_root(spark, archive)).select(name.try_cast("bigint").alias("plant_id"), below)
-    runs = _subfolders(plants.dropna()).select("plant_id", parse_run_id(name).alias("run_at"), below)
-    return runs.dropna()
+    runs = _subfolders(plants.dropna().repartition(parallelism(spark)))
+    return runs.select("plant_id", parse_run_id(name).alias("run_at"), below).dropna()
 
 
 def _root(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +95,7 @@ def _root(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _subfolders(folders: DataFrame) -> DataFrame:
-    return _entries(folders).where(~F.col("entry.is_file")).repartition(parallelism(folders.sparkSession))
+    return _entries(folders).where(~F.col("entry.is_file"))
 
 
 def _entries(folders: DataFrame) -> DataFrame:

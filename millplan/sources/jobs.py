@@ -1,7 +1,7 @@
 """Jobs that turn exported workbooks into tables.
 
-The source folder holds either an ``export_files`` table or the workbooks themselves, archived as
-``<plant id>/<yyyyMMdd_HHmmss>/<file>``.
+The source folder holds an ``export_files`` table, an archive of workbooks laid out as
+``<plant id>/<yyyyMMdd_HHmmss>/<file>``, or just the workbooks of one run.
 """
 
 from pyspark.sql import DataFrame, SparkSession

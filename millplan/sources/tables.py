@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millplan.operators.supply import typed_receipts, typed_stock
 from millplan.sources.exports import Exports
-from millplan.sources.folders import archived_folders, files_in_folders, files_in_table, spread
+from millplan.sources.folders import files_below, files_in_table, spread
 from millplan.sources.manifest import Manifest
 from millplan.sources.schemas import SCHEMAS
 from millplan.storage.filesystem import exists
@@ -74,7 +74,7 @@ class Tables:
 
     @cached_property
     def files(self) -> DataFrame:
-        """The folder's ``export_files`` table or, without one, the workbooks archived below it."""
+        """The folder's ``export_files`` table or, without one, the workbooks in or below it."""
         if self.has("export_files"):
             return spread(files_in_table(self.read("export_files")))
-        return files_in_folders(archived_folders(self.spark, self.source))
+        return files_below(self.spark, self.source)

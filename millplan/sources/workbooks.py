@@ -1,6 +1,6 @@
 """Bulk decoding of workbooks. Tasks unpack the files; Spark expressions type the cells."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from functools import cache, partial
 from itertools import islice
 

@@ -91,18 +91,24 @@ class KeyedTable:
         version = self.version() if version is None else version
         base = max(batch for batch in self._snapshots.batches() if batch <= version)
         snapshot, later = self._snapshots.read([base]), self._change_batches(base, version)
-        columns = snapshot.drop("batch_no").columns
         if not later:
-            return snapshot.select(*columns)
-
+            return snapshot.drop("batch_no")
         changes = self._changes.read(later)
-        newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
-        rows = lookup(stack(snapshot.withColumn("_live", F.lit(True)), changes), newest, self.keys)
-        return rows.where(F.col("_live") & (F.col("batch_no") == F.coalesce("_newest", "batch_no"))).select(*columns)
+        return self._merged(stack(snapshot.withColumn("_live", F.lit(True)), changes), changes)
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys named by the versions after ``since``, which must not be the newest version."""
         return self._changes.read(self._change_batches(since, self.version())).select(*self.keys)
 
+    def changed_rows(self, since: int) -> DataFrame:
+        """The present rows of those keys, read from the changes alone."""
+        changes = self._changes.read(self._change_batches(since, self.version()))
+        return self._merged(changes, changes)
+
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
+        current = lookup(rows, newest, self.keys).where("_live AND batch_no = coalesce(_newest, batch_no)")
+        return current.select(*rows.drop("_live", "batch_no").columns)
+
     def _change_batches(self, after: int, up_to: int) -> list[int]:
         return [batch for batch in self._changes.batches() if after < batch <= up_to]

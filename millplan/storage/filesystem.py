@@ -34,6 +34,16 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that jobs may write over, refusing anything of that name which no job made."""
+    path, marker = f"{folder}/{name}", f"{folder}/_{name}.millplan"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not made by a job and will not be replaced.")
+        touch(spark, marker)
+    return path
+
+
 def create_until_exit(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     filesystem, location = _open(spark, folder)

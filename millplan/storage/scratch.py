@@ -46,7 +46,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the Parquet table ``name`` in a folder, in place of its last version, and read it back."""
-    path = f"{folder}/{name}"
+    path = filesystem.claim(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -29,15 +29,21 @@ def follow_export_folders(files: DataFrame, manifest: Manifest, folder: str) ->
     def plan_completed(arrivals: DataFrame, batch_no: int) -> None:
         held.append(batch_no, arrivals)
         complete = materialize(store.unrecorded(_complete_folders(held.read(), manifest)))
-        store.catch_up(spread(held.read()).join(complete, list(FOLDER), "left_semi").drop("batch_no"), manifest)
+        # Only the batches that brought these folders' files are read with their bytes.
+        since = complete.agg(F.coalesce(F.min("first_batch"), F.lit(batch_no))).first()[0]
+        recent = held.read(batch for batch in held.batches() if batch >= since).drop("batch_no")
+        store.catch_up(spread(recent).join(complete, list(FOLDER), "left_semi"), manifest)
 
     for_each_batch(files.where(is_delivered(manifest)), folder, plan_completed)
     if not held.batches():
         return spark.createDataFrame([], _RUNS)
-    return _complete_folders(held.read(), manifest).join(store.runs(), list(FOLDER)).drop("call_no")
+    return _complete_folders(held.read(), manifest).join(store.runs(), list(FOLDER)).drop("first_batch", "call_no")
 
 
 def _complete_folders(files: DataFrame, manifest: Manifest) -> DataFrame:
-    names = F.size(F.collect_set("file_name"))
-    folders = files.groupBy(*FOLDER).agg(F.max("arrived_at").alias("ready_at"), names.alias("names"))
+    folders = files.groupBy(*FOLDER).agg(
+        F.max("arrived_at").alias("ready_at"),
+        F.min("batch_no").alias("first_batch"),
+        F.size(F.collect_set("file_name")).alias("names"),
+    )
     return folders.where(F.col("names") == len(manifest.entries)).drop("names")

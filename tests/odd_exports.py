@@ -63,7 +63,8 @@ def odd_tables(seed=7):
         return material(), rarely(ODD_NUMBERS, ordered, 0.15), rarely(ODD_NUMBERS, delivered, 0.15), supply_order, due
 
     def event_times():
-        happened = at("03-03") + timedelta(days=chance.choice([0, 1, 6, 7, 14, 27, 28, 40]), hours=chance.choice([0, 6]))
+        days = chance.choice([0, 1, 6, 7, 14, 27, 28, 40])
+        happened = at("03-03") + timedelta(days=days, hours=chance.choice([0, 6]))
         return happened, happened + timedelta(hours=chance.choice([0, 1, 24, 25, 700]))
 
     def with_repeats(rows):

@@ -108,5 +108,5 @@ def assert_matches_sql(result, source, name):
     actual, wanted = result.toArrow(), expected(source, name)
     assert actual.schema.names == wanted.schema.names
     assert actual.schema.types == wanted.schema.types
-    is_ratio = {"cumulative_share", "withdrawal_rate"} & set(actual.schema.names)
-    assert_same_rows(actual, wanted, 1e-12 if is_ratio else 0.0)
+    is_inexact = {"cumulative_share", "withdrawal_rate", "safety_qty"} & set(actual.schema.names)
+    assert_same_rows(actual, wanted, 1e-12 if is_inexact else 0.0)

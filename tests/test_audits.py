@@ -5,7 +5,7 @@ import pytest
 
 from millplan.audits import jobs
 from millplan.catalog import equivalent_sql
-from tests.support import assert_same_rows, query, records, tuples, write_tables
+from tests.support import assert_same_rows, query, tuples, write_tables
 
 
 def test_lines_lost_through_a_missing_value_are_quarantined(spark, tmp_path):

@@ -61,4 +61,5 @@ def test_only_the_materials_that_a_swap_touches_are_replanned(spark, tmp_path):
     )
     plan = jobs.incremental_replan(spark, source, tmp_path, cutoffs=())
     assert tuples(plan.select("order_id", "material_id")) == [(1, 8), (2, 9)]
-    assert tuples(LivePlan(Tables(spark, source), f"{tmp_path}/live_plan").result.changed_keys(0).distinct()) == [(7,), (8,)]
+    stored = LivePlan(Tables(spark, source), f"{tmp_path}/live_plan").result
+    assert tuples(stored.changed_keys(0).distinct()) == [(7,), (8,)]

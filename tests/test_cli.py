@@ -12,8 +12,9 @@ from tests.support import assert_same_rows, expected
 def test_every_job_is_a_command_with_typed_options():
     parser = build_parser()
     assert all(parser.parse_args([name, "in", "--output", "out"]).job == name for name in all_jobs())
-    assert parser.parse_args(["weekly_balance_grid", "in", "--first-monday", "2026-01-05"]).first_monday == date(2026, 1, 5)
-    merging = parser.parse_args(["upsert_stock", "in", "--output", "out", "--cutoffs", "2025-04-01", "2025-05-01 06:00"])
+    grid = parser.parse_args(["weekly_balance_grid", "in", "--first-monday", "2026-01-05"])
+    assert grid.first_monday == date(2026, 1, 5)
+    merging = parser.parse_args(["upsert_stock", "in", "--output=out", "--cutoffs", "2025-04-01", "2025-05-01 06:00"])
     assert merging.cutoffs == [datetime(2025, 4, 1), datetime(2025, 5, 1, 6)]
 
 

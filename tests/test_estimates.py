@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, at, expected, query, records, tuples
 
 DATED_LINES = """
     (SELECT *, floor(date_diff('day', DATE '2025-01-06', start) / 7)::INTEGER AS week
-     FROM components LEFT JOIN (SELECT order_id, min(sequenced_at) AS start FROM schedules GROUP BY ALL) USING (order_id)
+     FROM components
+     LEFT JOIN (SELECT order_id, min(sequenced_at) AS start FROM schedules GROUP BY ALL) USING (order_id)
      WHERE required_qty >= 1)
 """
 
@@ -107,7 +108,8 @@ def test_demand_patterns_are_tighter_than_equal_groups_by_average(spark, source)
     in_horizon = f"FROM {DATED_LINES} WHERE material_id IS NOT NULL AND week BETWEEN 0 AND 25"
     for line in records(query(source, in_horizon)):
         weekly[line["material_id"]][line["week"]] += float(line["required_qty"])
-    regular = sorted((key, np.count_nonzero(qty), qty.sum()) for key, qty in weekly.items() if np.count_nonzero(qty) > 3)
+    totals = [(material, np.count_nonzero(qty), qty.sum()) for material, qty in weekly.items()]
+    regular = sorted(row for row in totals if row[1] >= 4)
     rows = tuples(jobs.demand_pattern_clusters(spark, source))
     assert_same_rows([row[:3] for row in rows], regular, tolerance=1e-9)
     if not rows:

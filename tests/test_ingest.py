@@ -21,7 +21,8 @@ def source_of(folder, files):
 
 
 def test_every_kind_of_cell():
-    shared = '<si><t>plain</t></si><si><r><t xml:space="preserve">rich </t></r><r><t>text</t></r><rPh><t>x</t></rPh></si>'
+    shared = "<si><t>plain</t></si>"
+    shared += '<si><r><t xml:space="preserve">rich </t></r><r><t>text</t></r><rPh><t>x</t></rPh></si>'
     cells = {
         '<c t="s"><v>0</v></c>': ("text", "plain"),
         '<c t="s"><v>1</v></c>': ("text", "rich text"),
@@ -139,7 +140,8 @@ def values_by_pattern(archive):
         return html.unescape(re.sub("<f>.*?</f>|<[^>]*>", "", xml))
 
     values = {}
-    for letter, row_no, attributes, inner in re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', parts[sheet], re.DOTALL):
+    cells = re.findall(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', parts[sheet], re.DOTALL)
+    for letter, row_no, attributes, inner in cells:
         if 't="s"' in attributes:
             value = bare(shared[int(bare(inner))])
         elif "t=" in attributes:

@@ -114,10 +114,10 @@ def test_a_balance_of_exactly_zero_is_covered_despite_binary_fractions(spark, tm
     assert {row["status"] for row in records(rules.with_inbound(Tables(spark, source).exports()))} == {"Ok"}
 
 
-@given(
-    lines=st.lists(st.tuples(st.integers(1, 5), st.integers(1, 2), st.integers(1, 40), st.integers(0, 30)), max_size=12),
-    supply=st.integers(0, 80),
-)
+ANY_LINE = st.tuples(st.integers(1, 5), st.integers(1, 2), st.integers(1, 40), st.integers(0, 30))
+
+
+@given(lines=st.lists(ANY_LINE, max_size=12), supply=st.integers(0, 80))
 def test_balances_only_fall_and_supply_never_causes_a_shortage(spark, tmp_path_factory, lines, supply):
     source = write_tables(
         tmp_path_factory.mktemp("property"),
@@ -150,6 +150,14 @@ def test_publishing_replaces_the_report_and_leaves_other_files_alone(spark, sour
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, source, tmp_path):
+    (tmp_path / "plan").mkdir()
+    (tmp_path / "plan" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        jobs.plan_with_inbound(spark, source, tmp_path)
+    assert (tmp_path / "plan" / "notes.txt").read_text() == "kept"
+
+
 def test_runs_coexist_and_a_retry_replaces_only_its_own(spark, source, tmp_path):
     for run_at in (datetime(2025, 3, 3, 6, 30), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30)):
         jobs.plan_validated_run(spark, source, tmp_path, run_at)
@@ -162,7 +170,7 @@ def test_absent_exports_are_all_named_and_nothing_is_written(spark, tmp_path):
     source, output = write_tables(tmp_path / "source", **lacking), tmp_path / "output"
     assert jobs.plan_validated_run(spark, source, output).count() == 0
     with pytest.raises(InputError, match=r"2 required exports .*: CR-ITL75-1-EXPORT.xlsx, PROG-EXPORT.xlsx"):
-        jobs.plan_validated_run(spark, source, output, fail_on_missing=True)
+        jobs.plan_validated_run(spark, source, output, fail_if_invalid=True)
     assert not output.exists()
 
 
@@ -176,6 +184,7 @@ def test_strict_stock_quarantines_a_repeated_material_or_fails_on_it(spark, tmp_
     source, output = write_tables(tmp_path / "source", **REPEATED_STOCK), tmp_path / "output"
     assert_same_rows(jobs.plan_strict_stock(spark, source, output), [row for row in WORKED_PLAN if row[1] != A])
     assert tuples(pq.read_table(output / "quarantine" / "stock")) == [(A, 100, "D1", 1.5)] * 2
-    assert_same_rows(pq.read_table(output / "quarantine" / "demand"), [(*r[:3], r[6]) for r in WORKED_PLAN if r[1] == A])
+    held_demand = [(*row[:3], row[6]) for row in WORKED_PLAN if row[1] == A]
+    assert_same_rows(pq.read_table(output / "quarantine" / "demand"), held_demand)
     with pytest.raises(InputError, match=f"several stock rows: {A}"):
         jobs.plan_strict_stock(spark, source, output, fail_on_ambiguous=True)

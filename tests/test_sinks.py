@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, expected, records
 
 SCHEMA = "order_id bigint, description string, thickness_mm double, sequenced_at timestamp_ntz"
 # Deliberately awkward texts, made up for the tests.
-TEXTS = [*ODD_TEXTS, '"', '""', '\\"', "\r", "\n", "\t", "null", "\x00\x1b", "_x0041_", "_x0041\x01", "﻿", "x" * 9000]
+TEXTS = [*ODD_TEXTS, '"', '""', '\\"', "\r", "\n", "\t", "null", "\x00\x1b"]
+TEXTS += ["_x0041_", "_x0041\x01", "\ufeff", "x" * 9000]
 
 
 def sheet_values(path):
@@ -60,7 +61,8 @@ def test_each_die_is_cut_into_workbooks_in_date_order(spark, odd_source, tmp_pat
         rows = by_die[book["forming_die"]][(book["book_no"] - 1) * 25 :][:25]
         headers, *written = sheet_values(tmp_path / "workbooks_by_die" / book["file_name"])
         assert headers == [HEADERS[name] for name in PLAN_COLUMNS]
-        assert [(int(row[0]), float(row[-2])) for row in written] == [(r["order_id"], r["projected_balance"]) for r in rows]
+        in_order = [(row["order_id"], row["projected_balance"]) for row in rows]
+        assert [(int(row[0]), float(row[-2])) for row in written] == in_order
         times = [row["sequenced_at"] for row in rows if row["sequenced_at"]]
         assert (book["first_at"], book["last_at"]) == (min(times, default=None), max(times, default=None))
         assert (book["row_count"], book["short_rows"]) == (len(rows), sum(row["status"] == "Programar" for row in rows))

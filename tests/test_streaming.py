@@ -67,7 +67,9 @@ def test_late_changes_are_set_aside_once(spark, odd_source, tmp_path):
     assert_same_rows(BatchLog(spark, f"{tmp_path}/shift_changes/late_changes").read().drop("batch_no"), late)
 
 
-@pytest.mark.parametrize("name", ["stream_pending_demand", "stream_dated_lines", "stream_shift_changes", "stream_stale_stock"])
+@pytest.mark.parametrize(
+    "name", ["stream_pending_demand", "stream_dated_lines", "stream_shift_changes", "stream_stale_stock"]
+)
 def test_nothing_has_arrived_yet(spark, tmp_path, name):
     for table in STREAMED_TABLES[name]:
         Path(tmp_path, f"{table}.parquet").mkdir()
