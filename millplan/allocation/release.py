@@ -10,7 +10,7 @@ from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,15 +92,15 @@ def _earliest(undecided: DataFrame, row_count: int) -> DataFrame:
 def _walk(few_needs: DataFrame) -> DataFrame:
     amounts = [to_thousandths(F.col(name)).alias(name) for name in ("pending_qty", "available")]
     schema = f"{few_needs.select('order_id').schema.toDDL()}, released boolean"
-    return few_needs.select(*ORDER_TURN, "material_id", *amounts).groupBy().applyInPandas(_take_in_turn, schema)
+    return few_needs.select(*ORDER_TURN, "material_id", *amounts).groupBy().applyInArrow(_take_in_turn, schema)
 
 
-def _take_in_turn(needs: pd.DataFrame) -> pd.DataFrame:
-    in_turn = needs.sort_values(list(ORDER_TURN))[["order_id", "material_id", "pending_qty", "available"]]
+def _take_in_turn(needs: pa.Table) -> pa.Table:
+    in_turn = needs.sort_by([(name, "ascending") for name in ORDER_TURN]).drop_columns("sequenced_at").to_pandas()
     used, released = defaultdict(int), {}
     for order, wants in groupby(in_turn.itertuples(index=False, name=None), itemgetter(0)):
         after = [(material, used[material] + int(wanted), int(available)) for _, material, wanted, available in wants]
         released[order] = all(total <= available for _, total, available in after)
         if released[order]:
             used.update((material, total) for material, total, _ in after)
-    return pd.DataFrame({"order_id": released.keys(), "released": released.values()})
+    return pa.table({"order_id": pa.array(list(released), needs["order_id"].type), "released": list(released.values())})

@@ -1,5 +1,6 @@
 """Planning from folders of workbooks. All folders are planned in one pass, each on its own."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -10,9 +11,11 @@ from millplan.audits.folders import VALID, folder_verdicts, missing_inputs
 from millplan.functions.quantities import as_doubles, or_zero
 from millplan.functions.times import run_id, run_stamp
 from millplan.operators.grouping import last_per_key
+from millplan.operators.joins import lookup
 from millplan.plans.publishing import log_summary
 from millplan.plans.rules import Rule, with_inbound
 from millplan.reports.summaries import Summary, summaries_for
+from millplan.session import parallelism
 from millplan.sinks.ordering import report_order
 from millplan.sinks.workbooks import PREFIX, write_workbooks
 from millplan.sources.exports import Exports
@@ -35,11 +38,22 @@ class FolderRuns(NamedTuple):
         return self.verdicts.where(F.col("verdict") == VALID).select(*FOLDER)
 
 
-def plan_folders(files: DataFrame, manifest: Manifest, rule: Rule = with_inbound) -> FolderRuns:
-    """Validate every folder and plan the valid ones. An incomplete folder's workbooks are not opened."""
-    missing = materialize(missing_inputs(files, manifest))
-    rows = materialize(export_rows(files.join(missing, list(FOLDER), "left_anti"), manifest))
-    verdicts = materialize(folder_verdicts(files, rows, manifest).select(*FOLDER, "verdict"))
+def plan_folders(
+    files: DataFrame,
+    manifest: Manifest,
+    rule: Rule = with_inbound,
+    check_missing: Callable[[DataFrame], None] | None = None,
+) -> FolderRuns:
+    """Validate every folder and plan the valid ones. An incomplete folder's workbooks are not opened.
+
+    ``check_missing`` is shown the missing files before any workbook is opened.
+    """
+    listing = materialize(files.select(*FOLDER, "file_name", "file_size"))
+    missing = missing_inputs(listing, manifest)
+    if check_missing:
+        check_missing(missing)
+    rows = materialize(export_rows(lookup(files, missing, FOLDER, "left_anti"), manifest))
+    verdicts = materialize(folder_verdicts(listing, rows, manifest).select(*FOLDER, "verdict"))
 
     data = rows.where(~is_header_row()).join(verdicts.where(F.col("verdict") != VALID), list(FOLDER), "left_anti")
     tables = {
@@ -120,8 +134,10 @@ class PlanStore:
 
     def _save_plans(self, plan: DataFrame) -> DataFrame:
         path, partition = f"{self.folder}/plans", ["plant_id", "run"]
-        rows = plan.withColumn("run", run_stamp(F.col("run_at"))).hint("rebalance", *partition)
-        ordered = rows.sortWithinPartitions(*partition, *map(F.asc_nulls_last, report_order(plan)))
+        rows = plan.withColumn("run", run_stamp(F.col("run_at")))
+        # Ranges keep a small plan in one file and spread a large one over many tasks.
+        order = [*partition, *map(F.asc_nulls_last, report_order(plan))]
+        ordered = rows.repartitionByRange(parallelism(self.spark), *order).sortWithinPartitions(*order)
         ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=partition)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -5,18 +5,19 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millplan.audits.folders import VALID, missing_inputs
+from millplan.audits.folders import VALID
 from millplan.functions.times import plant_time
 from millplan.job import InputError, job
 from millplan.plans import rules, snapshots
 from millplan.plans.comparison import compare_rules
-from millplan.plans.folder_runs import PlanStore, plan_folders
+from millplan.plans.folder_runs import FolderRuns, PlanStore, plan_folders
 from millplan.plans.publishing import publish
 from millplan.plans.strict_stock import hold_back_ambiguous
 from millplan.plans.time_phased import time_phased
@@ -146,8 +147,8 @@ def plan_from_workbooks(
     A folder that fails does not stop the others; ``fail_if_invalid`` raises once they are done.
     """
     tables = Tables(spark, source)
-    _check_complete(tables.files, tables.manifest, fail=False)
-    return _plan_files(tables.files, tables.manifest, output, rule, fail_if_invalid)
+    runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), partial(_name_missing, fail=False))
+    return _store(runs, PlanStore(spark, output_folder(spark, output)), fail_if_invalid)
 
 
 @job
@@ -165,25 +166,23 @@ def plan_folder(
     manifest = Manifest.for_machines(machines)
     if rules.rule_named(rule) is not rules.with_inbound:
         manifest = manifest.of_kind("schedules", "components", "stock")
-    _check_complete(files, manifest, fail=True)
-    return _plan_files(files, manifest, output, rule, fail=True)
+    runs = plan_folders(files, manifest, rules.rule_named(rule), partial(_name_missing, fail=True))
+    return _store(runs, PlanStore(spark, output_folder(spark, output)), fail=True)
 
 
-def _check_complete(files: DataFrame, manifest: Manifest, fail: bool) -> None:
+def _name_missing(missing: DataFrame, fail: bool) -> None:
     """Name the missing files of the first incomplete folders. The store's reports list them for all."""
-    missing = missing_inputs(files, manifest).orderBy(*FOLDER, "list_no").take(MAX_ENTRIES)
+    first = missing.orderBy(*FOLDER, "list_no").take(MAX_ENTRIES)
     complaints = [
         f"{count} required files are missing for plant {plant_id} at {run_at}:"
         + "".join(f"\n  {row.file_name} is {row.reason}" for row in rows)
-        for (plant_id, run_at, count), rows in groupby(missing, attrgetter(*FOLDER, "missing_count"))
+        for (plant_id, run_at, count), rows in groupby(first, attrgetter(*FOLDER, "missing_count"))
     ]
     if complaints:
         _complain("\n".join(complaints), fail)
 
 
-def _plan_files(files: DataFrame, manifest: Manifest, output: str | None, rule: str, fail: bool) -> DataFrame:
-    store = PlanStore(files.sparkSession, output_folder(files.sparkSession, output))
-    runs = plan_folders(files, manifest, rules.rule_named(rule))
+def _store(runs: FolderRuns, store: PlanStore, fail: bool) -> DataFrame:
     plans = store.save(runs)
     if fail and (rejected := runs.verdicts.where(F.col("verdict") != VALID).groupBy("verdict").count().collect()):
         counts = ", ".join(f"{count} as {verdict}" for verdict, count in sorted(rejected))

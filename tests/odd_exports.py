@@ -4,7 +4,7 @@ One material has about a third of all rows.
 """
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from millplan.operators.supply import COIL_GROUP, STRIP_GROUP
 from millplan.sources.manifest import MACHINES
@@ -36,7 +36,7 @@ def odd_tables(seed=7):
 
     def time():
         usual = at("03-03") + timedelta(days=chance.randint(0, 12), hours=chance.choice([0, 0, 2.5, 22]))
-        return rarely([None, at("01-01"), at("12-31"), at("03-09 02:30")], usual)
+        return rarely([None, at("01-01"), datetime(9999, 12, 20), at("03-09 02:30")], usual)
 
     def line():
         order_id, material_id = order(), material()
