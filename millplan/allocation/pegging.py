@@ -1,7 +1,5 @@
 """Tracing which stock or supply order covers each production order, first in, first out."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +50,9 @@ def strip_arrivals(exports: Exports) -> DataFrame:
 
     ``ready_at`` is null for an order that draws on stock and undated supply alone.
     """
-    strip_lines = exports.components.join(available_stock(exports.stock), "material_id", "left_semi")
     return (
-        peg_supply(replace(exports, components=strip_lines))
+        peg_supply(exports)
+        .join(available_stock(exports.stock), "material_id", "left_semi")
         .groupBy("order_id")
         .agg(F.bool_and(F.col("lot_no") != UNCOVERED_LOT).alias("covered"), F.max("due_at").alias("ready_at"))
     )

@@ -85,7 +85,7 @@ class LivePlan(LiveResult):
             schedules=self.tables.schedules,
             stock=typed_stock(of_touched(self.stock.read())),
             receipts=of_touched(self.tables.receipts),
-            cheap_to_scan=False,
+            maybe_hot=True,
         )
         self.result.upsert(version, as_doubles(with_inbound(exports)), cleared=touched)
 

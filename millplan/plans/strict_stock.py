@@ -1,7 +1,5 @@
 """Planning when the stock export repeats a material, which would otherwise multiply its demand."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +36,4 @@ def hold_back_ambiguous(exports: Exports, quarantine: str, fail: bool = False) -
         lambda: save_table(held(available_stock(exports.stock)), quarantine, "stock"),
         lambda: save_table(pending_demand(held(exports.components)), quarantine, "demand"),
     )
-    return replace(
-        exports,
-        components=exports.components.join(ambiguous, "material_id", "left_anti"),
-        stock=exports.stock.join(ambiguous, "material_id", "left_anti"),
-    )
+    return exports.without(ambiguous)

@@ -1,6 +1,6 @@
 """The four typed exports that a plan is made from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,19 +12,17 @@ from millplan.operators.sequence import has_hot_key
 
 @dataclass(frozen=True)
 class Exports:
-    """Component lines, schedules, stock and supply orders, with quantities already typed.
-
-    Ids may be numbers or text. ``receipts`` may be left out for rules that ignore inbound supply.
-    ``scope`` names the columns that keep several independent sets of exports apart. Tables that
-    are not ``cheap_to_scan``, such as the results of joins, are not read just to measure them.
-    """
+    """Component lines, schedules, stock and supply orders, with typed quantities. Ids may be numbers or text."""
 
     components: DataFrame
     schedules: DataFrame
     stock: DataFrame
     receipts: DataFrame | None = None
+    """May be left out for rules that ignore inbound supply."""
     scope: tuple[str, ...] = ()
-    cheap_to_scan: bool = True
+    """The columns that keep several independent sets of exports apart in the planning rules."""
+    maybe_hot: bool | None = None
+    """The answer to :attr:`has_hot_material`, where it is known or would be costly to measure."""
 
     @cached_property
     def has_hot_material(self) -> bool:
@@ -32,9 +30,18 @@ class Exports:
 
         It costs a scan of the material column. Without such a material, ordered steps are plain windows.
         """
-        if not self.cheap_to_scan:
-            return True
+        if self.maybe_hot is not None:
+            return self.maybe_hot
         keys = [*self.scope, "material_id"]
         flows = [table.select(*keys) for table in (self.components, self.receipts) if table is not None]
         rows = stack(*flows, self.stock.select(*keys, F.lit(1).alias("stock_row")))
         return has_hot_key(rows, keys, "count(*) * greatest(count(stock_row), 1)")
+
+    def without(self, materials: DataFrame) -> "Exports":
+        """The exports without the demand and the stock of some materials."""
+        return replace(
+            self,
+            components=self.components.join(materials, "material_id", "left_anti"),
+            stock=self.stock.join(materials, "material_id", "left_anti"),
+            maybe_hot=self.has_hot_material,
+        )

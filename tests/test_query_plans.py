@@ -1,14 +1,23 @@
 """The physical plans have the shape that large exports need."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from millplan.allocation.pegging import peg_supply
+from millplan.allocation.skip_short import allocate_skipping_short
 from millplan.catalog import all_jobs
 from millplan.operators.supply import STRIP_GROUP
-from tests.support import configured, write_tables
+from millplan.plans.rules import RULES
+from millplan.plans.time_phased import time_phased
+from millplan.session import TASK_ROWS_SETTING
+from millplan.sources.tables import Tables
+from tests.support import configured, records, write_tables
 
 JOBS = all_jobs()
+HOT = -1
 
 # Makes a few kilobytes too much to broadcast, and enough to count as a skewed partition.
 LIKE_A_LARGE_CLUSTER = {
@@ -40,14 +49,38 @@ def test_scans_read_only_what_the_plan_needs(spark, odd_source, capsys):
     assert not re.search("machine|item_no|scheduled_qty|due_raw", read)
 
 
-@pytest.mark.parametrize("hot_key", ["order_id", "material_id"])
-def test_a_key_with_a_third_of_the_demand_is_split_in_its_join(spark, tmp_path, capsys, hot_key):
+def with_hot_key(folder, hot_key):
+    """Exports in which one order or one material has a third of 30,000 lines."""
+
     def line(number):
-        ids = {"order_id": number, "material_id": number} | ({hot_key: 1} if number % 3 == 0 else {})
+        ids = {"order_id": number, "material_id": number} | ({hot_key: HOT} if number % 3 == 0 else {})
         return "M", *ids.values(), f"strip {hash(number / 7)}", "10", 5, 0
 
-    tables = {"schedules": [("M", 1, "03-03", 1)], "stock": [(1, "5", STRIP_GROUP, "D1", 1.0)]}
-    tables |= {"components": [line(number) for number in range(30_000)], "receipts": [(1, "5", "0", None, None)]}
+    return write_tables(
+        folder,
+        components=[line(number) for number in range(30_000)],
+        schedules=[("M", order, "03-03", 1) for order in range(HOT, 30_000)],
+        stock=[(HOT, "5", STRIP_GROUP, "D1", 1.0)],
+        receipts=[(HOT, "5", "0", None, None)],
+    )
+
+
+@pytest.fixture(scope="module")
+def hot_material(spark, tmp_path_factory):
+    return Tables(spark, with_hot_key(tmp_path_factory.mktemp("hot"), "material_id"))
+
+
+@pytest.mark.parametrize("operator", [*RULES.values(), time_phased, peg_supply, allocate_skipping_short])
+def test_a_material_with_a_third_of_the_demand_is_netted_by_many_tasks(spark, hot_material, operator):
+    with configured(spark, {TASK_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = operator(hot_material.exports()).withColumn("task", F.spark_partition_id()).toArrow()
+    tasks = Counter(row["task"] for row in records(result.select(["material_id", "task"])) if row["material_id"] == HOT)
+    assert tasks.total() == 10_000
+    assert max(tasks.values()) < 6_000
+
+
+@pytest.mark.parametrize("hot_key", ["order_id", "material_id"])
+def test_a_key_with_a_third_of_the_demand_is_split_in_its_join(spark, tmp_path, capsys, hot_key):
     with configured(spark, LIKE_A_LARGE_CLUSTER):
-        plan = final_plan(JOBS["join_inbound"](spark, write_tables(tmp_path, **tables)), capsys)
+        plan = final_plan(JOBS["join_inbound"](spark, with_hot_key(tmp_path, hot_key)), capsys)
     assert f"Join(skew=true) [{hot_key}" in plan
