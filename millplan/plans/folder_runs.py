@@ -23,6 +23,7 @@ from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS, Manifest
 from millplan.sources.workbooks import export_rows, is_header_row
 from millplan.storage.batches import BatchLog
+from millplan.storage.filesystem import claim
 from millplan.storage.scratch import concurrently, materialize
 
 
@@ -78,16 +79,17 @@ class PlanStore:
         self.spark = spark
         self.folder = folder
         self._record = BatchLog(spark, f"{folder}/runs")
+        self._plan_reader = spark.read
 
-    def save(self, runs: FolderRuns) -> DataFrame:
+    def save(self, runs: FolderRuns) -> int:
         """Store, deliver and record the runs, in place of any earlier results for the same folders.
 
-        Returns their plans as stored.
+        Returns the number of this call.
         """
         call_no = max(self._record.last_batch(), 0) + 1
         plan = materialize(as_doubles(runs.plan))
         name = F.concat(F.col("plant_id").cast("string"), F.lit(f"/{PREFIX}_"), run_stamp(F.col("run_at")))
-        stored, *_ = concurrently(
+        concurrently(
             self.spark,
             partial(self._save_plans, plan),
             partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER, always_for=runs.valid_runs()),
@@ -98,7 +100,7 @@ class PlanStore:
         figures = runs.verdicts.join(self._report("shortage_summary").read([call_no]), list(FOLDER), "left")
         counts = [or_zero(name).alias(name) for name in ("plan_rows", "short_rows", "short_materials")]
         self._record.append(call_no, figures.select(*runs.verdicts.columns, *counts))
-        return self._recorded_plans(stored, self._record.read([call_no]))
+        return call_no
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to folders which have not been handled yet."""
@@ -115,9 +117,13 @@ class PlanStore:
         record = last_per_key(self._record.read(), FOLDER, F.col("batch_no"))
         return record.withColumn("call_no", F.col("batch_no").cast("int")).drop("batch_no")
 
-    def plans(self) -> DataFrame:
-        """The plans of all recorded runs."""
-        return self._recorded_plans(self.spark.read.parquet(f"{self.folder}/plans"), self.runs())
+    def plans(self, call_no: int | None = None) -> DataFrame:
+        """The stored plans of all recorded runs, or of those of one call."""
+        runs = self.runs() if call_no is None else self._record.read([call_no])
+        stored = self._plan_reader.parquet(f"{self.folder}/plans")
+        plans = stored.join(runs.where(F.col("plan_rows") > 0), list(FOLDER), "left_semi")
+        shown = stored.drop(*FOLDER, "run").columns
+        return plans.select(F.col("plant_id").cast("bigint"), run_id(F.col("run_at")).alias("run_id"), *shown)
 
     def report(self, name: str) -> DataFrame:
         """``missing_inputs`` or a summary, such as ``status_counts``, for all recorded folders."""
@@ -133,16 +139,11 @@ class PlanStore:
         log_summary(summary, report.read([call_no]).drop("batch_no"))
 
     def _save_plans(self, plan: DataFrame) -> DataFrame:
-        path, partition = f"{self.folder}/plans", ["plant_id", "run"]
+        path, partition = claim(self.spark, self.folder, "plans"), ["plant_id", "run"]
         rows = plan.withColumn("run", run_stamp(F.col("run_at")))
         # Ranges keep a small plan in one file and spread a large one over many tasks.
         order = [*partition, *map(F.asc_nulls_last, report_order(plan))]
         ordered = rows.repartitionByRange(parallelism(self.spark), *order).sortWithinPartitions(*order)
         ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=partition)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    @staticmethod
-    def _recorded_plans(stored: DataFrame, record: DataFrame) -> DataFrame:
-        plans = stored.join(record.where(F.col("plan_rows") > 0), list(FOLDER), "left_semi")
-        shown = stored.drop(*FOLDER, "run").columns
-        return plans.select(F.col("plant_id").cast("bigint"), run_id(F.col("run_at")).alias("run_id"), *shown)
+        # Spark cannot infer the columns of a store in which all plans are empty.
+        self._plan_reader = self.spark.read.schema(rows.schema)

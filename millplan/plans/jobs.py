@@ -28,6 +28,7 @@ from millplan.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
+STANDARD_RULE = "with_inbound"
 DEFAULT_RUN_AT = datetime(2025, 3, 3, 6, 30)
 DEFAULT_BACKFILL_STOPS = (datetime(2025, 3, 8), datetime.max)
 
@@ -139,7 +140,7 @@ def plan_from_workbooks(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    rule: str = "with_inbound",
+    rule: str = STANDARD_RULE,
     fail_if_invalid: bool = False,
 ) -> DataFrame:
     """Validate every folder of exported workbooks, and store and deliver a plan for each valid one.
@@ -148,7 +149,7 @@ def plan_from_workbooks(
     """
     tables = Tables(spark, source)
     runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), partial(_name_missing, fail=False))
-    return _store(runs, PlanStore(spark, output_folder(spark, output)), fail_if_invalid)
+    return _store(runs, output_folder(spark, output), rule, fail_if_invalid)
 
 
 @job
@@ -159,15 +160,15 @@ def plan_folder(
     plant_id: int = DEFAULT_PLANT,
     run_at: datetime | None = None,
     machines: tuple[str, ...] = MACHINES,
-    rule: str = "with_inbound",
+    rule: str = STANDARD_RULE,
 ) -> DataFrame:
     """Plan the one folder of workbooks that a planner has just exported, or fail and say what it lacks."""
     files = files_in_folders(single_folder(spark, source, plant_id, run_at or datetime.now().replace(microsecond=0)))
     manifest = Manifest.for_machines(machines)
-    if rules.rule_named(rule) is not rules.with_inbound:
+    if rule != STANDARD_RULE:
         manifest = manifest.of_kind("schedules", "components", "stock")
     runs = plan_folders(files, manifest, rules.rule_named(rule), partial(_name_missing, fail=True))
-    return _store(runs, PlanStore(spark, output_folder(spark, output)), fail=True)
+    return _store(runs, output_folder(spark, output), rule, fail=True)
 
 
 def _name_missing(missing: DataFrame, fail: bool) -> None:
@@ -182,12 +183,14 @@ def _name_missing(missing: DataFrame, fail: bool) -> None:
         _complain("\n".join(complaints), fail)
 
 
-def _store(runs: FolderRuns, store: PlanStore, fail: bool) -> DataFrame:
-    plans = store.save(runs)
+def _store(runs: FolderRuns, folder: str, rule: str, fail: bool) -> DataFrame:
+    # The rules differ in their columns, so each but the standard one has a store of its own.
+    store = PlanStore(runs.plan.sparkSession, folder if rule == STANDARD_RULE else f"{folder}/{rule}")
+    call_no = store.save(runs)
     if fail and (rejected := runs.verdicts.where(F.col("verdict") != VALID).groupBy("verdict").count().collect()):
         counts = ", ".join(f"{count} as {verdict}" for verdict, count in sorted(rejected))
         raise InputError(f"Folders were rejected: {counts}. They are recorded in {store.folder}/runs.")
-    return plans
+    return store.plans(call_no)
 
 
 def _complain(message: str, fail: bool) -> None:

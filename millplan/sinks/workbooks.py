@@ -12,10 +12,10 @@ from millplan.operators.netting import is_short
 from millplan.operators.sequence import numbered
 from millplan.session import parallelism
 from millplan.sinks.ordering import report_order
-from millplan.sinks.xlsx import MAX_DATA_ROWS, cell_xml, header_xml, workbook_bytes
+from millplan.sinks.xlsx import MAX_DATA_ROWS, header_xml, row_xml, workbook_bytes
 from millplan.sources.folders import files_in_folders, single_folder
 from millplan.sources.manifest import HEADERS
-from millplan.sources.workbooks import cell_value, is_header_row, sheet_rows, typed_column
+from millplan.sources.workbooks import HEADER_ROW, cell_value, is_header_row, sheet_rows, typed_column
 from millplan.sources.xlsx import NUMBER
 from millplan.storage.filesystem import exists, qualified
 from millplan.storage.scratch import materialize
@@ -41,8 +41,11 @@ def write_workbooks(
     """
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"A workbook holds 1 to {MAX_DATA_ROWS} rows, not {rows_per_book}.")
-    cells = [cell_xml(field.name, field.dataType) for field in plan.schema if field.name in HEADERS]
-    rows = numbered(plan, "row_no", report_order(plan), by).select(*by, "row_no", F.concat(*cells).alias("cells"))
+    rows = (
+        numbered(plan, "row_no", report_order(plan), by)
+        .withColumn("sheet_row", (F.col("row_no") - 1) % rows_per_book + HEADER_ROW + 1)
+        .select(*by, "row_no", row_xml(field for field in plan.schema if field.name in HEADERS).alias("cells"))
+    )
     if always_for is not None:
         rows = stack(rows, always_for.select(*by, F.lit(1).alias("row_no")))
 

@@ -2,13 +2,14 @@
 
 import io
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType
 
 from millplan.functions.constants import constant
 from millplan.functions.times import plant_time, seconds_between
@@ -63,29 +64,38 @@ _ESCAPES = _ENTITIES | {chr(code): f"_x{code:04X}_" for code in _NOT_IN_XML}
 _NEEDS_ESCAPE = r"[&<>\x00-\x08\x0B-\x1F\uFFFE\uFFFF]|_x"
 
 
+def row_xml(fields: Iterable[StructField]) -> Column:
+    """The fields' values as typed cells of the sheet row whose number is in the column ``sheet_row``."""
+    return F.concat_ws("", *(_cell(letter, field.name, field.dataType) for letter, field in _lettered(fields)))
+
+
+def _lettered(items: Iterable) -> Iterator[tuple]:
+    return ((ascii_uppercase[place], item) for place, item in enumerate(items))
+
+
 @cache
-def cell_xml(name: str, data_type: DataType) -> Column:
-    """A column's value as a typed cell without an address, or as a blank cell if it is null."""
+def _cell(letter: str, name: str, data_type: DataType) -> Column:
+    """Null, and so left blank, for a null value."""
     value = F.col(name)
     text = value.cast("string")
     if isinstance(data_type, TimestampNTZType):
         days = seconds_between(plant_time(EPOCH_1900), value).cast("double") / SECONDS_PER_DAY
         serial = F.when((days > 1) & (days < PHANTOM_LEAP_DAY + 1), days - 1).otherwise(days)
-        cell = _wrap('<c s="1"><v>', serial.cast("string"), "</v></c>")
+        content = _wrap(' s="1"><v>', serial.cast("string"), "</v>")
     elif isinstance(data_type, NumericType):
         is_finite = F.abs(value.cast("double")) < float("inf")
-        cell = F.when(is_finite, _wrap("<c><v>", text, "</v></c>")).otherwise(_text_cell(text))
+        content = F.when(is_finite, _wrap("><v>", text, "</v>")).otherwise(_inline_text(text))
     else:
-        cell = _text_cell(_escaped(text))
-    return F.coalesce(cell, F.lit("<c/>"))
+        content = _inline_text(_escaped(text))
+    return F.concat(_wrap(f'<c r="{letter}', F.col("sheet_row").cast("string"), '"'), content, F.lit("</c>"))
 
 
 def _wrap(before: str, content: Column, after: str) -> Column:
     return F.concat(F.lit(before), content, F.lit(after))
 
 
-def _text_cell(text: Column) -> Column:
-    return _wrap('<c t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+def _inline_text(text: Column) -> Column:
+    return _wrap(' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is>")
 
 
 def _escaped(text: Column) -> Column:
@@ -98,7 +108,9 @@ def _escaped(text: Column) -> Column:
 
 def header_xml(headers: Iterable[str]) -> str:
     """The cells of a header row."""
-    return "".join(f'<c t="inlineStr"><is><t>{escape(header)}</t></is></c>' for header in headers)
+    return "".join(
+        f'<c r="{letter}1" t="inlineStr"><is><t>{escape(header)}</t></is></c>' for letter, header in _lettered(headers)
+    )
 
 
 def workbook_bytes(rows: Iterable[str]) -> bytes:

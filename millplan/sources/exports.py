@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millplan.operators.demand import with_values
 from millplan.operators.joins import stack
 from millplan.operators.sequence import has_hot_key
 
@@ -35,7 +36,7 @@ class Exports:
         keys = [*self.scope, "material_id"]
         flows = [table.select(*keys) for table in (self.components, self.receipts) if table is not None]
         rows = stack(*flows, self.stock.select(*keys, F.lit(1).alias("stock_row")))
-        return has_hot_key(rows, keys, "count(*) * greatest(count(stock_row), 1)")
+        return has_hot_key(with_values(rows, "material_id"), keys, "count(*) * greatest(count(stock_row), 1)")
 
     def without(self, materials: DataFrame) -> "Exports":
         """The exports without the demand and the stock of some materials."""

@@ -91,15 +91,15 @@ def test_dies_are_predicted_far_better_than_by_the_commonest(spark, source):
         assert (correct - guessed) / len(held_out) > 0.5
 
 
-def test_held_out_dies_are_never_learnt(spark, tmp_path):
+def test_held_out_dies_are_never_learnt_and_an_empty_name_is_a_die(spark, tmp_path):
     lines = [("M", material, material, text, "10", 5, 0) for material, text in [(5, "RD25"), (7, ""), (8, "QD40")]]
-    stock = [(5, "1", STRIP_GROUP, "held out", 1.0), (8, "1", STRIP_GROUP, "trained", 1.0)]
+    stock = [(5, "1", STRIP_GROUP, "held out", 1.0), (8, "1", STRIP_GROUP, "", 1.0)]
     untrained = jobs.predict_forming_die(spark, write_tables(tmp_path / "a", components=lines, stock=stock[:1]))
     assert {row["predicted_die"] for row in records(untrained)} == {None}
     assert tuples(jobs.predict_forming_die(spark, write_tables(tmp_path / "b", components=lines, stock=stock))) == [
-        (5, "test", "held out", "trained"),
-        (7, "unknown", None, "trained"),
-        (8, "train", "trained", "trained"),
+        (5, "test", "held out", ""),
+        (7, "unknown", None, ""),
+        (8, "train", "", ""),
     ]
 
 
