@@ -20,8 +20,10 @@ from millplan.session import parallelism, task_rows
 from millplan.storage.scratch import materialize
 
 MAX_SLICES = 16_384
+# Slices reach their tasks by hash, so several small ones per task even out better than one large one.
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
+# The slice number of a group that is not cut.
 WHOLE = -1
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -87,7 +89,7 @@ def following(value: Column) -> Running:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def _neighbour(value: Column, shift, edge) -> Running:
+def _neighbour(value: Column, shift: Callable[..., Column], edge: Callable[..., Column]) -> Running:
     # The struct tells a neighbour whose value is null from having no neighbour in the slice.
     boxed = F.struct(value.alias("value"))
     return Running(
@@ -124,9 +126,10 @@ class Slicing:
 
     @classmethod
     def fit(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slicing":
-        """Place at most ``2 * MAX_SLICES`` cuts from a sample of a stored table.
+        """Cut the groups of a stored table that hold more than an even share of one wave of tasks.
 
-        Rows that tie in the order always share a slice. The cuts are valid for any rows with these columns.
+        At most ``2 * MAX_SLICES`` cuts are placed, from a sample of bounded size. They are valid for
+        any rows with these columns. Rows that tie in the order always share a slice.
         """
         spark, row_count = stored.sparkSession, stored.count()
         if row_count <= task_rows(spark):
@@ -134,15 +137,19 @@ class Slicing:
 
         slice_count = min(SLICES_PER_TASK * min(parallelism(spark), row_count // task_rows(spark) + 1), MAX_SLICES)
         samples_per_slice = min(SAMPLES_PER_SLICE, math.ceil(row_count / slice_count))
+        sample_size = samples_per_slice * slice_count
         group, position = F.xxhash64(F.lit(0), *keys), sort_key(*keys, *order)
         sample = (
-            stored.sample(min(samples_per_slice * slice_count / row_count, 1.0), seed=0)
+            stored.sample(min(sample_size / row_count, 1.0), seed=0)
             .select(group.alias("group"), position.alias("position"))
-            .limit(2 * samples_per_slice * slice_count)
+            .limit(2 * sample_size)
         )
+        in_group = Window.partitionBy("group")
+        is_large = F.count("*").over(in_group) > sample_size / parallelism(spark)
+        ends_slice = F.row_number().over(in_group.orderBy("position")) % samples_per_slice == 0
         cuts = (
-            sample.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("position")))
-            .where(F.col("place") % samples_per_slice == 0)
+            sample.withColumn("is_cut", is_large & ends_slice)
+            .where("is_cut")
             .agg(F.collect_set("group"), F.to_json(F.collect_list("position"), _EXACT_JSON))
         )
         cut_groups, cuts_json = cuts.first()

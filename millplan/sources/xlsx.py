@@ -52,6 +52,8 @@ def read_first_sheet(content: bytes) -> dict[int, list[Cell]] | None:
 
 
 class _FirstSheet:
+    """The first sheet in workbook order, with the shared strings and date styles that its cells refer to."""
+
     def __init__(self, package: zipfile.ZipFile):
         self.package = package
         workbook_part = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")

@@ -2,6 +2,7 @@
 
 import html
 import io
+import random
 import re
 import zipfile
 from datetime import datetime, timedelta
@@ -60,6 +61,14 @@ def test_the_1904_date_system():
     assert sheet == {1: [(1, "time", "2025-03-03 12:00:00")]}
 
 
+def test_a_changed_byte_never_raises_or_gives_other_values():
+    whole, chance = workbook([["a", "b"], [1, "x"]]), random.Random(0)
+    # The damage is made up for the test.
+    for place in chance.choices(range(len(whole)), k=2_000):
+        damaged = whole[:place] + chance.randbytes(1) + whole[place + 1 :]
+        assert read_first_sheet(damaged) in (None, read_first_sheet(whole))
+
+
 def test_damaged_files_give_no_rows_and_are_listed(spark, tmp_path):
     whole = workbook([["Name", 5, None], ["a", "under a number", "under nothing"]])
     # The damage is made up for the test.
