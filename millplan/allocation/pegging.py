@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import or_zero
-from millplan.operators.demand import order_needs, with_values
+from millplan.operators.demand import order_needs
+from millplan.operators.filters import with_values
 from millplan.operators.joins import stack
 from millplan.operators.sequence import following, latest, running_sum, scan
 from millplan.operators.supply import available_stock, open_supply

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from millplan.functions.quantities import to_thousandths
 from millplan.operators.balance import opening_balances
-from millplan.operators.demand import ORDER_TURN, order_needs, with_values
+from millplan.operators.demand import ORDER_TURN, order_needs
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup
 from millplan.operators.sequence import Slicing, running_sum, scan
 from millplan.session import ship_with_tasks, task_rows

@@ -13,8 +13,8 @@ from millplan.operators.demand import (
     line_pending,
     material_lines,
     signed_pending,
-    with_values,
 )
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup, stack
 from millplan.operators.sequence import running_sum, scan
 

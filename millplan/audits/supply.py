@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from millplan.functions.parsing import parse_quantity
 from millplan.functions.quantities import or_zero
-from millplan.operators.demand import pending_totals, with_values
+from millplan.operators.demand import pending_totals
+from millplan.operators.filters import with_values
 from millplan.operators.joins import stack
 from millplan.operators.supply import STRIP_GROUP, available_stock
 

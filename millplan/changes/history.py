@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millplan.changes.merging import LINE_KEY
 from millplan.functions.quantities import floor_at_zero, or_zero
-from millplan.operators.demand import order_needs, with_values
+from millplan.operators.demand import order_needs
+from millplan.operators.filters import with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import lookup, stack
 from millplan.operators.sequence import following, has_hot_key, latest, previous, scan

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millplan.functions.quantities import nan_to_null
 from millplan.functions.times import plant_time
-from millplan.operators.demand import with_values
+from millplan.operators.filters import with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import stack
 from millplan.storage.batches import KeyedTable

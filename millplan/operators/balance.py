@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import floor_at_zero, total
-from millplan.operators.demand import open_lines, signed_pending, with_values
+from millplan.operators.demand import open_lines, signed_pending
+from millplan.operators.filters import with_values
 from millplan.operators.joins import stack
 from millplan.operators.netting import with_opening_balance
 from millplan.operators.supply import available_stock, open_quantity

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import floor_at_zero, total
+from millplan.operators.filters import with_values
 from millplan.operators.joins import join_matching_nulls, lookup
 
 DEMAND_KEY = ("order_id", "material_id", "description")
@@ -38,11 +39,6 @@ def line_pending() -> Column:
     return floor_at_zero(signed_pending())
 
 
-def with_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def material_lines(components: DataFrame) -> DataFrame:
     """The productive lines that name a material."""
     return with_values(components, "material_id").where(is_productive())

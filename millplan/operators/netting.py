@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import or_zero
-from millplan.operators.demand import ORDER_TURN, with_values
+from millplan.operators.demand import ORDER_TURN
+from millplan.operators.filters import with_values
 from millplan.operators.sequence import running_sum, scan
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millplan.functions.parsing import parse_quantity, parse_time
 from millplan.functions.quantities import floor_at_zero, nan_to_null, or_zero
-from millplan.operators.demand import with_values
+from millplan.operators.filters import with_values
 
 # The material groups under which the stock export files slit strip and uncut coils.
 STRIP_GROUP = "IN - FITA SLITTER"

@@ -11,6 +11,7 @@ from millplan.functions.quantities import or_zero
 from millplan.functions.times import run_id
 from millplan.job import job
 from millplan.operators import balance, demand, netting, supply
+from millplan.operators.filters import with_values
 from millplan.operators.sequence import numbered
 from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.plans.snapshots import listed_rows
@@ -63,7 +64,7 @@ def sum_demand(spark: SparkSession, source: str) -> DataFrame:
 @job
 def filter_dated(spark: SparkSession, source: str) -> DataFrame:
     """Keep the schedule slots that have a date."""
-    return demand.with_values(Tables(spark, source).schedules, "sequenced_at")
+    return with_values(Tables(spark, source).schedules, "sequenced_at")
 
 
 @job

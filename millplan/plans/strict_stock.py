@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.job import InputError
-from millplan.operators.demand import pending_demand, with_values
+from millplan.operators.demand import pending_demand
+from millplan.operators.filters import with_values
 from millplan.operators.supply import available_stock
 from millplan.sources.exports import Exports
 from millplan.storage.scratch import concurrently, save_table

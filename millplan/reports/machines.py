@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.operators.demand import ORDER_TURN, machine_order_dates, with_values
+from millplan.operators.demand import ORDER_TURN, machine_order_dates
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import has_hot_key, previous, running_sum, scan

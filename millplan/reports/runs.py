@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import total
-from millplan.operators.demand import order_dates, with_values
+from millplan.operators.demand import order_dates
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import following, has_hot_key, numbered, previous, row_number, scan

@@ -31,11 +31,20 @@ def get_session(app_name: str = "millplan") -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set what the jobs rely on, unless the session states a value of its own."""
-    for name, value in _DEFAULTS.items():
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        # Streams cannot coalesce partitions, and one machine is slow with Spark's 200 state stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_rows(spark: SparkSession) -> int:
     """The number of rows up to which ordered work is not worth splitting between tasks."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millplan.operators.demand import with_values
+from millplan.operators.filters import with_values
 from millplan.operators.joins import stack
 from millplan.operators.sequence import has_hot_key
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millplan.functions.quantities import total
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
-from millplan.operators.demand import DEMAND_KEY, demand_lines, line_pending, with_values
+from millplan.operators.demand import DEMAND_KEY, demand_lines, line_pending
+from millplan.operators.filters import with_values
 from millplan.storage.batches import BatchLog
 from millplan.streaming.runner import append_to_table, drain, for_each_batch, no_rows_like, upsert_into_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millplan.changes.live import LiveBalance
 from millplan.functions.quantities import or_zero
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
-from millplan.operators.demand import with_values
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup, stack
 from millplan.operators.netting import coverage_status
 from millplan.operators.sequence import previous, scan

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import floor_at_zero, or_zero, total
-from millplan.operators.demand import material_lines, pending_totals, with_values
+from millplan.operators.demand import material_lines, pending_totals
+from millplan.operators.filters import with_values
 from millplan.operators.graph import longest_path_levels, shortest_paths
 from millplan.operators.joins import lookup, stack
 from millplan.operators.supply import open_quantity

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import or_zero
-from millplan.operators.demand import with_values
+from millplan.operators.filters import with_values
 from millplan.operators.graph import connected_components
 from millplan.operators.joins import lookup
 from millplan.operators.netting import is_short
