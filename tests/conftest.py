@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         # The tests run many tiny queries, which gain nothing from optimising compilation or large pages.
         .config("spark.driver.extraJavaOptions", "-Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,6 +1,7 @@
 """Helpers for building small export tables and for comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -33,6 +34,18 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def side_by_side(action, cases):
+    """The finished future of the action for each case. Small Spark jobs leave most cores idle when run in turn."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
+def run_all(spark, source, *jobs):
+    """Run jobs side by side, and return a function that gives one's rows or raises its error."""
+    futures = side_by_side(lambda job: job(spark, source).toArrow(), jobs)
+    return lambda job: futures[job].result()
+
+
 def at(text):
     """A time in 2025, from text such as ``03-05`` or ``03-05 14:00``."""
     return None if text is None else datetime.fromisoformat(f"2025-{text}")

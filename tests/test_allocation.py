@@ -1,6 +1,7 @@
 """Allocations match taking the orders one at a time, and proposals keep their promises."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import groupby, pairwise, product
 from operator import itemgetter
 
@@ -10,7 +11,10 @@ from millplan.allocation import jobs
 from millplan.allocation.coil_cuts import best_layout, plan_cuts
 from millplan.operators.supply import COIL_GROUP, STRIP_GROUP
 from millplan.session import TASK_ROWS_SETTING
-from tests.support import assert_same_rows, at, configured, expected, records, tuples, write_tables
+from tests.support import assert_same_rows, at, configured, expected, records, run_all, tuples, write_tables
+
+RESEQUENCE = partial(jobs.resequence_orders, period_hours=48, max_wait_days=14)
+CUT_COILS = partial(jobs.plan_coil_cuts, edge_trim_mm=10, max_trim_share=0.1)
 
 
 def needs_in_turn(source):
@@ -46,21 +50,26 @@ def release_by_hand(source):
         yield *order, not blocking, min(blocking, default=None)
 
 
-@pytest.fixture(params=["samples", "odd rows in small tasks", "no rows"])
-def source(request, spark, samples, odd_source, empty_source):
-    if request.param == "odd rows in small tasks":
-        with configured(spark, {TASK_ROWS_SETTING: "6"}):
-            yield odd_source
-    else:
-        yield samples / "sf0.01" if request.param == "samples" else empty_source
+@pytest.fixture(scope="module", params=["samples", "odd_source", "empty_source"])
+def source(request):
+    folder = request.getfixturevalue(request.param)
+    return folder / "sf0.01" if request.param == "samples" else folder
 
 
-def test_skipping_short_orders(spark, source):
-    assert_same_rows(jobs.plan_skip_short(spark, source), list(skip_short_by_hand(source)))
+@pytest.fixture(scope="module")
+def result_of(spark, source, odd_source):
+    """The jobs' results. The odd rows take the paths of huge tables."""
+    allocations = jobs.plan_skip_short, jobs.release_complete_orders, RESEQUENCE, CUT_COILS
+    with configured(spark, {TASK_ROWS_SETTING: "6"} if source == odd_source else {}):
+        return run_all(spark, source, *allocations)
+
+
+def test_skipping_short_orders(source, result_of):
+    assert_same_rows(result_of(jobs.plan_skip_short), list(skip_short_by_hand(source)))
 
 
-def test_releasing_complete_orders(spark, source):
-    assert_same_rows(jobs.release_complete_orders(spark, source), list(release_by_hand(source)))
+def test_releasing_complete_orders(source, result_of):
+    assert_same_rows(result_of(jobs.release_complete_orders), list(release_by_hand(source)))
 
 
 def test_skipping_when_many_slices_are_served_in_part(spark, tmp_path, tiny_tasks):
@@ -83,8 +92,8 @@ def die_changes(orders, position):
     return sum(one["forming_die"] != other["forming_die"] for one, other in pairwise(with_die))
 
 
-def test_resequencing_only_permutes_slots_and_makes_no_order_wait(spark, source):
-    orders = records(jobs.resequence_orders(spark, source, period_hours=48, max_wait_days=14))
+def test_resequencing_only_permutes_slots_and_makes_no_order_wait(source, result_of):
+    orders = records(result_of(RESEQUENCE))
     old_slots, new_slots = (
         sorted(map(itemgetter("machine", f"{when}_position", f"{when}_start"), orders)) for when in ("old", "new")
     )
@@ -125,8 +134,8 @@ def test_no_layout_fills_the_coil_better(usable_mm):
     assert filled == max(fill for fill in fills if fill <= usable_mm)
 
 
-def test_coil_cuts_account_for_every_missing_strip_and_stay_within_each_coil(spark, source):
-    rows = records(jobs.plan_coil_cuts(spark, source, edge_trim_mm=10, max_trim_share=0.1))
+def test_coil_cuts_account_for_every_missing_strip_and_stay_within_each_coil(source, result_of):
+    rows = records(result_of(CUT_COILS))
     stock, balances = records(expected(source, "typed_stock")), records(expected(source, "material_balance"))
     strips = {row["material_id"] for row in stock if row["material_group"] == STRIP_GROUP}
     missing = {row["material_id"]: row["to_produce_qty"] for row in balances if row["material_id"] in strips}

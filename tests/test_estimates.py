@@ -10,7 +10,7 @@ import pytest
 
 from millplan.estimates import jobs
 from millplan.operators.supply import STRIP_GROUP
-from tests.support import assert_same_rows, at, expected, query, records, tuples, write_tables
+from tests.support import assert_same_rows, at, expected, query, records, run_all, tuples, write_tables
 
 DATED_LINES = """
     (SELECT *, floor(date_diff('day', DATE '2025-01-06', start) / 7)::INTEGER AS week
@@ -20,13 +20,26 @@ DATED_LINES = """
 """
 
 
-@pytest.fixture(params=["samples", "odd_source", "empty_source"])
+@pytest.fixture(scope="module", params=["samples", "odd_source", "empty_source"])
 def source(request):
     folder = request.getfixturevalue(request.param)
     return folder / "sf0.01" if request.param == "samples" else folder
 
 
-def test_distinct_counts_are_within_five_percent(spark, source):
+@pytest.fixture(scope="module")
+def result_of(spark, source):
+    return run_all(
+        spark,
+        source,
+        jobs.approx_demand_breadth,
+        jobs.approx_pending_quantiles,
+        jobs.forecast_material_demand,
+        jobs.predict_forming_die,
+        jobs.demand_pattern_clusters,
+    )
+
+
+def test_distinct_counts_are_within_five_percent(source, result_of):
     exact = query(
         source,
         f"""SELECT ['machine_week', 'machine', 'week', 'all'][grouping(machine, monday) + 1], machine, monday,
@@ -34,16 +47,16 @@ def test_distinct_counts_are_within_five_percent(spark, source):
             FROM (SELECT *, date_trunc('week', start)::DATE AS monday FROM {DATED_LINES})
             GROUP BY CUBE (machine, monday)""",
     )
-    for estimated, counted in zip(tuples(jobs.approx_demand_breadth(spark, source)), tuples(exact), strict=True):
+    for estimated, counted in zip(tuples(result_of(jobs.approx_demand_breadth)), tuples(exact), strict=True):
         assert estimated[:4] == counted[:4]
         assert estimated[4:] == pytest.approx(counted[4:], rel=0.05, abs=2)
 
 
-def test_quantiles_are_own_values_of_about_the_right_rank(spark, source):
+def test_quantiles_are_own_values_of_about_the_right_rank(source, result_of):
     quantities = defaultdict(list)
     for row in records(expected(source, "pending_demand")):
         quantities[row["material_id"]].append(row["pending_qty"])
-    rows = tuples(jobs.approx_pending_quantiles(spark, source))
+    rows = tuples(result_of(jobs.approx_pending_quantiles))
     assert [row[:2] for row in rows] == sorted((material, len(values)) for material, values in quantities.items())
     for material, size, *estimates in rows:
         values, slack = sorted(quantities[material]), 0.005 * size + 1
@@ -52,8 +65,8 @@ def test_quantiles_are_own_values_of_about_the_right_rank(spark, source):
             assert bisect_left(values, estimate) + 1 - slack <= share * size <= bisect_right(values, estimate) + slack
 
 
-def test_the_forecast_beats_repeating_the_last_period_and_forecasting_nothing(spark, source):
-    rows = tuples(jobs.forecast_material_demand(spark, source))
+def test_the_forecast_beats_repeating_the_last_period_and_forecasting_nothing(source, result_of):
+    rows = tuples(result_of(jobs.forecast_material_demand))
     known = query(
         source,
         f"""SELECT material_id, coalesce(sum(required_qty) FILTER (week BETWEEN 18 AND 21), 0),
@@ -77,8 +90,8 @@ def test_the_forecast_does_not_see_the_weeks_it_forecasts(spark, tmp_path):
     assert forecast(0) == forecast(5000) > 0
 
 
-def test_dies_are_predicted_far_better_than_by_the_commonest(spark, source):
-    rows = records(jobs.predict_forming_die(spark, source))
+def test_dies_are_predicted_far_better_than_by_the_commonest(source, result_of):
+    rows = records(result_of(jobs.predict_forming_die))
     described = "SELECT DISTINCT material_id FROM components WHERE material_id IS NOT NULL AND description IS NOT NULL"
     assert_same_rows([(row["material_id"],) for row in rows], query(source, described))
     trained = Counter(row["known_die"] for row in rows if row["data_role"] == "train")
@@ -103,14 +116,14 @@ def test_held_out_dies_are_never_learnt_and_an_empty_name_is_a_die(spark, tmp_pa
     ]
 
 
-def test_demand_patterns_are_tighter_than_equal_groups_by_average(spark, source):
+def test_demand_patterns_are_tighter_than_equal_groups_by_average(source, result_of):
     weekly = defaultdict(lambda: np.zeros(26))
     in_horizon = f"FROM {DATED_LINES} WHERE material_id IS NOT NULL AND week BETWEEN 0 AND 25"
     for line in records(query(source, in_horizon)):
         weekly[line["material_id"]][line["week"]] += float(line["required_qty"])
     totals = [(material, np.count_nonzero(qty), qty.sum()) for material, qty in weekly.items()]
     regular = sorted(row for row in totals if row[1] >= 4)
-    rows = tuples(jobs.demand_pattern_clusters(spark, source))
+    rows = tuples(result_of(jobs.demand_pattern_clusters))
     assert_same_rows([row[:3] for row in rows], regular, tolerance=1e-9)
     if not rows:
         return

@@ -14,9 +14,10 @@ from millplan.plans.rules import RULES
 from millplan.plans.time_phased import time_phased
 from millplan.session import TASK_ROWS_SETTING
 from millplan.sources.tables import Tables
-from tests.support import configured, records, write_tables
+from tests.support import configured, records, side_by_side, write_tables
 
 JOBS = all_jobs()
+ORDERED_OPERATORS = [*RULES.values(), time_phased, peg_supply, allocate_skipping_short]
 HOT = -1
 
 # Makes a few kilobytes too much to broadcast, and enough to count as a skewed partition.
@@ -66,15 +67,20 @@ def with_hot_key(folder, hot_key):
 
 
 @pytest.fixture(scope="module")
-def hot_material(spark, tmp_path_factory):
-    return Tables(spark, with_hot_key(tmp_path_factory.mktemp("hot"), "material_id"))
+def hot_rows_per_task(spark, tmp_path_factory):
+    exports = Tables(spark, with_hot_key(tmp_path_factory.mktemp("hot"), "material_id")).exports()
 
+    def count(operator):
+        rows = operator(exports).withColumn("task", F.spark_partition_id()).toArrow().select(["material_id", "task"])
+        return Counter(row["task"] for row in records(rows) if row["material_id"] == HOT)
 
-@pytest.mark.parametrize("operator", [*RULES.values(), time_phased, peg_supply, allocate_skipping_short])
-def test_a_material_with_a_third_of_the_demand_is_netted_by_many_tasks(spark, hot_material, operator):
     with configured(spark, {TASK_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        result = operator(hot_material.exports()).withColumn("task", F.spark_partition_id()).toArrow()
-    tasks = Counter(row["task"] for row in records(result.select(["material_id", "task"])) if row["material_id"] == HOT)
+        return side_by_side(count, ORDERED_OPERATORS)
+
+
+@pytest.mark.parametrize("operator", ORDERED_OPERATORS)
+def test_a_material_with_a_third_of_the_demand_is_netted_by_many_tasks(hot_rows_per_task, operator):
+    tasks = hot_rows_per_task[operator].result()
     assert tasks.total() == 10_000
     assert max(tasks.values()) < 6_000
 

@@ -14,7 +14,9 @@ from millplan.plans.rules import PLAN_COLUMNS
 from millplan.reports import jobs as reports
 from millplan.sources import jobs as ingest
 from millplan.sources.manifest import EXPORT_COLUMNS
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, run_all, tuples
+
+INGEST = {kind: getattr(ingest, f"ingest_{kind}") for kind in EXPORT_COLUMNS}
 
 
 @pytest.fixture(scope="module")
@@ -23,19 +25,33 @@ def source(samples):
 
 
 @pytest.fixture(scope="module")
-def folders(spark, source):
+def result_of(spark, source):
+    return run_all(
+        spark,
+        source,
+        *INGEST.values(),
+        validate_export_folders,
+        plan_from_workbooks,
+        reports.plan_run_diff,
+        reports.shortage_aging,
+        reports.schedule_slippage,
+    )
+
+
+@pytest.fixture(scope="module")
+def folders(result_of):
     """The ingested rows of each kind, by plant and run time."""
     rows = defaultdict(lambda: defaultdict(list))
-    for kind in EXPORT_COLUMNS:
-        for row in records(getattr(ingest, f"ingest_{kind}")(spark, source)):
+    for kind, load in INGEST.items():
+        for row in records(result_of(load)):
             rows[row["plant_id"], row["run_at"]][kind].append(row)
     return rows
 
 
 @pytest.fixture(scope="module")
-def plans(spark, source, folders):
+def plans(result_of, folders):
     """The plan rows of each valid folder, in order of plant and run time."""
-    valid = [row[:2] for row in tuples(validate_export_folders(spark, source)) if row[-1] == "ok"]
+    valid = [row[:2] for row in tuples(result_of(validate_export_folders)) if row[-1] == "ok"]
     return {folder: [dict(zip(PLAN_COLUMNS, row)) for row in plan_by_hand(folders[folder])] for folder in valid}
 
 
@@ -73,12 +89,12 @@ def plan_by_hand(exports):
         yield order, material, description, thickness, die, time, *amounts, "Ok" if amounts[-1] >= 0 else "Programar"
 
 
-def test_plans(spark, source, plans):
+def test_plans(plans, result_of):
     wanted = [(plant, f"{run:%Y%m%d_%H%M%S}", *row.values()) for (plant, run), rows in plans.items() for row in rows]
-    assert_same_rows(plan_from_workbooks(spark, source), wanted)
+    assert_same_rows(result_of(plan_from_workbooks), wanted)
 
 
-def test_differences_between_runs(spark, source, plans):
+def test_differences_between_runs(plans, result_of):
     def states(rows):
         by_demand = defaultdict(lambda: ("absent", 0))
         for row in rows:
@@ -92,10 +108,10 @@ def test_differences_between_runs(spark, source, plans):
         old, new = states(plans[earlier]), states(plans[later])
         changed = [demand for demand in {*old, *new} if old[demand] != new[demand]]
         wanted += [(*later, *key, earlier[1], old[key][0], new[key][0], old[key][1], new[key][1]) for key in changed]
-    assert_same_rows(reports.plan_run_diff(spark, source), wanted)
+    assert_same_rows(result_of(reports.plan_run_diff), wanted)
 
 
-def test_aging_of_shortages(spark, source, plans):
+def test_aging_of_shortages(plans, result_of):
     balances = defaultdict(lambda: defaultdict(list))
     for (plant, run), rows in plans.items():
         for row in (row for row in rows if row["status"] == "Programar"):
@@ -107,10 +123,10 @@ def test_aging_of_shortages(spark, source, plans):
         for spell in (list(stretch) for is_short, stretch in groupby(runs, short.__contains__) if is_short):
             lowest = min(balance for run in spell for balance in short[run])
             wanted.append((plant, material, spell[0], spell[-1], len(spell), lowest, spell[-1] == runs[-1]))
-    assert_same_rows(reports.shortage_aging(spark, source), wanted)
+    assert_same_rows(result_of(reports.shortage_aging), wanted)
 
 
-def test_slippage(spark, source, folders):
+def test_slippage(folders, result_of):
     dates = defaultdict(list)
     for (plant, _), exports in sorted(folders.items()):
         for order, time in first_dates(exports["schedules"]).items():
@@ -123,4 +139,4 @@ def test_slippage(spark, source, folders):
             earlier = sum(old > new for old, new in pairwise(times))
             slip = times[-1].date() - times[0].date()
             wanted.append((*order, len(times), times[0], times[-1], later, earlier, slip.days))
-    assert_same_rows(reports.schedule_slippage(spark, source), wanted)
+    assert_same_rows(result_of(reports.schedule_slippage), wanted)

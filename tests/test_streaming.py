@@ -9,7 +9,7 @@ from millplan.storage import batches
 from millplan.storage.batches import BatchLog
 from millplan.streaming import jobs
 from tests.odd_exports import odd_tables
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, query, write_tables
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, query, side_by_side, write_tables
 
 STREAMED_TABLES = {
     "stream_pending_demand": ["components"],
@@ -21,11 +21,10 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_rows_arriving_out_of_order_over_several_batches_and_runs(spark, tmp_path, name):
-    run, tables, output = getattr(jobs, name), odd_tables(), tmp_path / "output"
+def follow_in_two_runs(spark, folder, name):
+    run, tables, output = getattr(jobs, name), odd_tables(), folder / "output"
     streamed = {table: tables[table] for table in STREAMED_TABLES[name]}
-    source = write_tables(tmp_path / "source", **tables | {table: rows[::3] for table, rows in streamed.items()})
+    source = write_tables(folder / "source", **tables | {table: rows[::3] for table, rows in streamed.items()})
     assert_matches_sql(run(spark, source, output), source, name)
 
     for table, rows in streamed.items():
@@ -34,6 +33,17 @@ def test_rows_arriving_out_of_order_over_several_batches_and_runs(spark, tmp_pat
     assert_matches_sql(run(spark, source, output, files_per_batch=1), source, name)
 
 
+@pytest.fixture(scope="module")
+def followed(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return side_by_side(lambda name: follow_in_two_runs(spark, folder / name, name), STREAMED_TABLES)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_rows_arriving_out_of_order_over_several_batches_and_runs(followed, name):
+    followed[name].result()
+
+
 @pytest.mark.parametrize(
     ("name", "last_write"),
     [

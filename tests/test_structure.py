@@ -10,7 +10,7 @@ from millplan.catalog import equivalent_sql
 from millplan.operators.graph import connected_components
 from millplan.operators.supply import STRIP_GROUP
 from millplan.structure import jobs
-from tests.support import assert_matches_sql, assert_same_rows, expected, query, records, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, expected, query, records, run_all, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,18 +25,23 @@ def chained(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["chained", "odd_source", "empty_source", "samples"])
+@pytest.fixture(scope="module", params=["chained", "odd_source", "empty_source", "samples"])
 def source(request):
     folder = request.getfixturevalue(request.param)
     return folder / "sf0.01" if request.param == "samples" else folder
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, source):
+    return run_all(spark, source, jobs.multi_level_requirements, jobs.shortage_propagation, jobs.shortage_clusters)
+
+
 @pytest.mark.parametrize("name", ["material_levels", "material_where_used"])
 def test_a_chain_with_a_shortcut_and_a_loop(spark, chained, name):
     assert_matches_sql(getattr(jobs, name)(spark, chained), chained, name)
 
 
-def test_requirements_are_carried_upstream_level_by_level(spark, source):
+def test_requirements_are_carried_upstream_level_by_level(source, result_of):
     pending = {row["material_id"]: row["pending_qty"] for row in records(expected(source, "material_needs"))}
     lines, opening, ordered, orders = defaultdict(list), Counter(), Counter(), defaultdict(set)
     for line in records(query(source, "FROM components WHERE order_id IS NOT NULL")):
@@ -58,10 +63,10 @@ def test_requirements_are_carried_upstream_level_by_level(spark, source):
         for line in (line for order in orders[material] for line in lines[order]):
             if (line["required_qty"] or 0) >= 1 and line["material_id"] != material and ordered[material] > 0:
                 dependent[line["material_id"]] += float(line["required_qty"]) / ordered[material] * planned
-    assert_same_rows(jobs.multi_level_requirements(spark, source), wanted, tolerance=1e-9)
+    assert_same_rows(result_of(jobs.multi_level_requirements), wanted, tolerance=1e-9)
 
 
-def test_knock_on_shortages_match_planning_again_and_again(spark, source):
+def test_knock_on_shortages_match_planning_again_and_again(source, result_of):
     blocked = {}
     for wave in count():
         delivering = f"FROM receipts WHERE order_id IS NULL OR NOT list_contains({list(blocked)}, order_id)"
@@ -75,10 +80,10 @@ def test_knock_on_shortages_match_planning_again_and_again(spark, source):
     for receipt in records(expected(source, "subtract_quantities")):
         lost[receipt["order_id"]] += receipt["open_qty"] if receipt["material_id"] is not None else 0
     wanted = [(order, wave, float(lost[order])) for order, wave in blocked.items()]
-    assert_same_rows(jobs.shortage_propagation(spark, source), wanted, tolerance=1e-12)
+    assert_same_rows(result_of(jobs.shortage_propagation), wanted, tolerance=1e-12)
 
 
-def test_clusters_match_merging_sets(spark, source):
+def test_clusters_match_merging_sets(source, result_of):
     short = defaultdict(set)
     for row in records(expected(source, "shortage_list")):
         short[row["order_id"]].add(row["material_id"])
@@ -88,7 +93,7 @@ def test_clusters_match_merging_sets(spark, source):
         merged = materials.union(*(cluster[0] for cluster in touching)), 1 + sum(cluster[1] for cluster in touching)
         clusters = [cluster for cluster in clusters if not cluster[0] & materials] + [merged]
     wanted = [(material, min(members), len(members), orders) for members, orders in clusters for material in members]
-    assert_same_rows(jobs.shortage_clusters(spark, source), wanted)
+    assert_same_rows(result_of(jobs.shortage_clusters), wanted)
 
 
 def test_long_paths_are_found_to_be_connected(spark):
