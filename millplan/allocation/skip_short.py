@@ -32,16 +32,16 @@ def allocate_skipping_short(exports: Exports) -> DataFrame:
         ["material_id"],
     ).select("order_id", "material_id", "sequenced_at", "pending_qty", or_zero("opening_balance").alias("opening"))
 
-    slice_no = None
+    slicing = Slicing(["material_id"], ORDER_TURN)
     if exports.has_hot_material:
         needs = materialize(needs)
-        slice_no = Slicing.fit(needs, ["material_id"], ORDER_TURN).slice_no
+        slicing = Slicing.fit(needs, slicing.keys, slicing.order)
 
-    if slice_no is None:
+    if slicing.slice_no is None:
         needs = needs.withColumns({"slice_no": F.lit(WHOLE), "start": F.col("opening")})
     else:
-        needs = needs.withColumn("slice_no", slice_no)
-        starts = _slice_starts(materialize(needs.where(F.col("slice_no") != WHOLE)))
+        needs = needs.withColumn("slice_no", slicing.slice_no)
+        starts = _slice_starts(materialize(needs.where(slicing.is_cut)))
         needs = needs.join(F.broadcast(starts), _SLICE, "left").withColumn("start", F.coalesce("start", "opening"))
     return _walk(needs).select("order_id", "material_id", "sequenced_at", "pending_qty", "served", "balance_after")
 

@@ -123,6 +123,8 @@ class Slicing:
     order: Sequence[Column | str]
     slice_no: Column | None = None
     """Rises along the order in a group that is cut, and is ``WHOLE`` in the others. None if nothing is cut."""
+    is_cut: Column | None = None
+    """Whether the row's group is cut, which is cheaper to tell than its slice."""
 
     @classmethod
     def fit(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slicing":
@@ -148,8 +150,8 @@ class Slicing:
         is_large = F.count("*").over(in_group) > sample_size / parallelism(spark)
         ends_slice = F.row_number().over(in_group.orderBy("position")) % samples_per_slice == 0
         cuts = (
-            sample.withColumn("is_cut", is_large & ends_slice)
-            .where("is_cut")
+            sample.withColumn("cut_here", is_large & ends_slice)
+            .where("cut_here")
             .agg(F.collect_set("group"), F.to_json(F.collect_list("position"), _EXACT_JSON))
         )
         cut_groups, cuts_json = cuts.first()
@@ -158,7 +160,8 @@ class Slicing:
 
         positions = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
         cuts_before = _count_below(F.sort_array(positions), 2 * slice_count, position)
-        return cls(keys, order, F.when(group.isin(cut_groups), cuts_before).otherwise(WHOLE))
+        is_cut = group.isin(cut_groups)
+        return cls(keys, order, F.when(is_cut, cuts_before).otherwise(WHOLE), is_cut)
 
     def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add the running columns. If anything is cut, the rows are read twice and must come out the same."""
@@ -170,7 +173,7 @@ class Slicing:
         slices, position = Window.partitionBy(*self.keys).orderBy("_slice"), sort_key(*self.order)
         # A row per slice of the groups that are cut, so at most two rows per cut.
         carried = (
-            sliced.where(F.col("_slice") != WHOLE)
+            sliced.where(self.is_cut)
             .groupBy(*slice_keys)
             .agg(*(column.handover(position).alias(name) for name, column in columns.items()))
             .withColumns({f"_carried_{name}": column.carried(F.col(name), slices) for name, column in columns.items()})
