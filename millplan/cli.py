@@ -13,16 +13,19 @@ from datetime import date, datetime
 
 from millplan.catalog import all_jobs
 from millplan.job import InputError, Job
+from millplan.plans.publishing import REPORT_FORMATS
+from millplan.plans.rules import RULES
 from millplan.session import get_session
 from millplan.storage.scratch import save_table
 
 EXIT_BAD_INPUT = 1
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+_CHOICES = {"rule": list(RULES), "report_format": list(REPORT_FORMATS)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code, which is not 0 if its inputs are missing or unfit."""
+    """Run one job and return the exit code, which is not 0 if its inputs or its output folder are unfit."""
     options = vars(build_parser().parse_args(arguments))
     name, save_result, shown_rows = options.pop("job"), options.pop("save_result"), options.pop("show")
     run, output = all_jobs()[name], options["output"]
@@ -33,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("millplan").setLevel(logging.INFO)
     try:
         result = run(get_session(f"millplan {name}"), **options)
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return EXIT_BAD_INPUT
 
@@ -74,6 +77,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         reading = {"action": argparse.BooleanOptionalAction}
     else:
         is_list = typing.get_origin(parameter.annotation) is tuple
-        reading = {"type": _PARSERS.get(value_type, value_type), "nargs": "*" if is_list else None}
+        reading = {
+            "type": _PARSERS.get(value_type, value_type),
+            "nargs": "*" if is_list else None,
+            "choices": _CHOICES.get(parameter.name),
+        }
     flag = f"--{parameter.name.replace('_', '-')}"
     command.add_argument(flag, default=default, help="default: %(default)s", **reading)

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 LOGGED_ROWS = 20
 
 # What each report format writes besides the Parquet table.
-_COPIES = {
+REPORT_FORMATS = {
     "parquet": lambda plan, folder: None,
     "csv": write_csv_report,
     "xlsx": lambda plan, folder: replace_workbooks(plan, f"{folder}/plan_xlsx"),
@@ -30,8 +30,8 @@ def publish(plan: DataFrame, folder: str, report_format: str = "parquet") -> Dat
     The plan is computed once and stored in date order. The summaries, and a copy as ``csv`` or
     ``xlsx`` if that is the report format, are made from the stored table.
     """
-    if report_format not in _COPIES:
-        raise ValueError(f"Unknown report format {report_format!r}; choose one of {', '.join(_COPIES)}.")
+    if report_format not in REPORT_FORMATS:
+        raise ValueError(f"Unknown report format {report_format!r}; choose one of {', '.join(REPORT_FORMATS)}.")
     stored = save_table(in_date_order(as_doubles(plan)), folder, "plan")
     log.info("Wrote the plan to %s/plan", folder)
 
@@ -39,7 +39,7 @@ def publish(plan: DataFrame, folder: str, report_format: str = "parquet") -> Dat
         log_summary(summary, save_table(summary(stored, ()), folder, summary.__name__))
 
     summaries = [partial(save_summary, summary) for summary in summaries_for(stored)]
-    concurrently(plan.sparkSession, partial(_COPIES[report_format], stored, folder), *summaries)
+    concurrently(plan.sparkSession, partial(REPORT_FORMATS[report_format], stored, folder), *summaries)
     return stored
 
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from millplan.catalog import all_jobs
 from millplan.cli import build_parser, main
@@ -18,6 +19,12 @@ def test_every_job_is_a_command_with_typed_options():
     assert merging.cutoffs == [datetime(2025, 4, 1), datetime(2025, 5, 1, 6)]
 
 
+def test_an_unknown_rule_is_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["plan_folder", "in", "--output", "out", "--rule", "cheapest"])
+    assert "with_inbound" in capsys.readouterr().err
+
+
 def test_a_plan_is_published_and_its_summaries_are_shown(spark, odd_source, tmp_path, caplog):
     assert main(["plan_with_inbound", odd_source, "--output", str(tmp_path), "--report-format", "csv"]) == 0
     assert_same_rows(pq.read_table(tmp_path / "plan"), expected(odd_source, "plan_with_inbound"))
