@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.job import job
-from millplan.llm import bpe, language, lm_scoring, packing, pii, simhash
+from millplan.llm import (
+    bpe,
+    curve_search,
+    exact_search,
+    language,
+    licences,
+    lm_scoring,
+    main_text,
+    packing,
+    pii,
+    simhash,
+)
 from millplan.llm.pii_mentions import KINDS
 from millplan.llm.word_cache import read_tokenizer
 
@@ -22,6 +33,28 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+@job
+def exact_top_scores(spark: SparkSession, source: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The exact best matches of every fiftieth embedding, by the inner product of quantised vectors."""
+    vectors = read_table(spark, source, "embeddings").withColumn("embedding", exact_search.quantised("embedding"))
+    return exact_search.top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+@job
+def licence_scan(spark: SparkSession, source: str, catalogue: str | None = None) -> DataFrame:
+    """The licences that every document states, by the built-in wordings or a Parquet table of them."""
+    wordings = spark.read.parquet(catalogue) if catalogue else None
+    scanned = licences.scan_licences(read_table(spark, source, "documents"), wordings)
+    return scanned.withColumn("licences", F.array_join("licences", ","))
+
+
+@job
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(read_table(spark, source, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "by_consensus")
+
+
 @job
 def language_model_scores(spark: SparkSession, source: str, order: int = lm_scoring.ORDER) -> DataFrame:
     """The log10 probability of every document under an n-gram model of six sevenths of them."""
@@ -57,6 +90,15 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer: str = WORD_TOKEN
     )
 
 
+@job
+def nearest_neighbours(
+    spark: SparkSession, source: str, k: int = 20, query_every: int = 20, recall: float = curve_search.RECALL
+) -> DataFrame:
+    """The approximate nearest neighbours of every twentieth embedding, by inner product."""
+    vectors = read_table(spark, source, "embeddings")
+    return curve_search.approximate_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k, recall)
+
+
 @job
 def identify_languages(spark: SparkSession, source: str, sample_size: int = language.SAMPLE_SIZE) -> DataFrame:
     """The language of every document, by a model for which a third of them are held out."""
