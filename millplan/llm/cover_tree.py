@@ -3,8 +3,10 @@
 The search follows Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014).
 """
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 
@@ -81,7 +83,7 @@ def build_tree(vectors: np.ndarray) -> Node:
 
     def grow(members: np.ndarray, centre: int) -> Node:
         node = leaf(members, centre)
-        if len(members) <= LEAF_SIZE or not node.radius:
+        if len(members) < 2 * SMALLEST_NODE or not node.radius:
             return node
         steps = farthest_first(points[members] - node.centre, np.searchsorted(members, centre))
         owners = next(owners for _, owners, nearest in steps if nearest.max() <= node.radius / BASE)
@@ -105,22 +107,25 @@ class DualTreeSearch:
     def run(self, ids: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Search the data, and give the query id, data id and score of each hit."""
 
-        def visit(group: Node, node: Node, bound: float) -> None:
-            if bound < self._floors[group.members].min():
-                return
-            if node.children and (not group.children or node.radius >= group.radius):
-                bounds = [score_bound(group, child) for child in node.children]
-                for place in np.argsort(bounds)[::-1]:
-                    visit(group, node.children[place], bounds[place])
-            elif group.children:
-                for child in group.children:
-                    visit(child, node, score_bound(child, node))
-            else:
-                for first in range(0, len(group.members), LEAF_SIZE):
-                    self._score(group.members[first : first + LEAF_SIZE], ids[node.members], data[node.members])
-
+        def visit(group: Node, nodes: list[Node]) -> None:
+            """Take the nodes best first, opening those wider than the group and handing the rest to its children."""
+            queue, handed_down = sorted((-score_bound(group, node), next(turns), node) for node in nodes), []
+            while queue and -queue[0][0] >= self._floors[group.members].min():
+                node = heapq.heappop(queue)[-1]
+                if node.children and (not group.children or node.radius >= group.radius):
+                    for child in node.children:
+                        heapq.heappush(queue, (-score_bound(group, child), next(turns), child))
+                elif group.children:
+                    handed_down.append(node)
+                else:
+                    for first in range(0, len(group.members), LEAF_SIZE):
+                        self._score(group.members[first : first + LEAF_SIZE], ids[node.members], data[node.members])
+            for child in group.children:
+                visit(child, handed_down)
+
+        turns = count()
         if len(data) and len(self._queries):
-            visit(build_tree(self._queries), build_tree(data), np.inf)
+            visit(build_tree(self._queries), [build_tree(data)])
         rows, places = np.nonzero(self._scores > NO_SCORE)
         return self._query_ids[rows], self._ids[rows, places], self._scores[rows, places]
 
