@@ -19,7 +19,8 @@ SAMPLE_NOTICES = {
 
 def restyled(text):
     """The same licence as a wrapped comment in capitals, with British spellings, bullets and a copyright line."""
-    for old, new in (("icense", "icence"), ("copyright holder", "copyright owner"), (" and ", " & "), ("\n1. ", "\n* ")):
+    changes = {"icense": "icence", "copyright holder": "copyright owner", " and ": " & ", "\n1. ": "\n* "}
+    for old, new in changes.items():
         text = text.replace(old, new)
     lines = [line for paragraph in text.upper().split("\n\n") for line in textwrap.wrap(paragraph, 47)]
     return "\r\n".join(f" // {line}" for line in ["Copyright (c) 2031 Acme, Inc.", "All rights reserved.", *lines])

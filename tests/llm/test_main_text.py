@@ -60,7 +60,7 @@ def test_endless_markup_takes_linear_time(unit):
 @pytest.mark.parametrize("limit", ["0", "1000000"])
 def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark, limit):
     def page(number, article, remarks):
-        return f"<div id=p{number}><div class='k1'><p>{article}</div></div><div><div class='zz'><p>{remarks}</div></div>"
+        return f"<div id=p{number}><div class=k1><p>{article}</div></div><div><div class=zz><p>{remarks}</div></div>"
 
     odd_one = page(77, "Short news.", NOISE)
     cases = [(n, f"https://news.example/{n}", page(n, prose(n, 80), "Nice."), prose(n, 80), True) for n in range(4)]

@@ -112,6 +112,7 @@ def test_clustered_vectors_need_only_narrow_windows(spark):
 
 
 def test_recall_on_the_sample_embeddings(spark, samples):
-    wanted = brute_force({row["vec_id"]: row["embedding"] for row in sample_rows(samples, "embeddings", "sf0.1")}, 20, 20)
+    by_id = {row["vec_id"]: row["embedding"] for row in sample_rows(samples, "embeddings", "sf0.1")}
+    wanted = brute_force(by_id, 20, 20)
     found = tuples(jobs.nearest_neighbours(spark, samples / "sf0.1"))
     assert len(found) == len(wanted) and recall(found, wanted) >= 0.9
