@@ -4,25 +4,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.allocation.pegging import peg_supply, strip_arrivals
-from millplan.functions.quantities import or_zero
+from millplan.functions.quantities import floor_at_zero, or_zero
 from millplan.functions.times import week_start
-from millplan.operators.demand import with_order_dates
+from millplan.operators.balance import opening_balances
+from millplan.operators.demand import order_needs, with_order_dates
 from millplan.operators.joins import join_matching_nulls
-from millplan.operators.supply import available_stock, open_supply
-from millplan.reports.shortages import shortage_list
+from millplan.operators.supply import maybe_strip, open_supply, supply_terms
 from millplan.sources.exports import Exports
 
 
-def promise_dates(exports: Exports) -> DataFrame:
+def promise_dates(exports: Exports, master: DataFrame) -> DataFrame:
     """Each order's ``outlook`` for its strip, and its planned start or the later time that supply allows.
 
-    The outlook is ``uncovered`` if supply falls short, ``late`` if it is due after the planned
-    start, and otherwise ``on_time``. Nothing is promised for an uncovered order.
+    The outlook is ``uncovered`` if supply falls short, else ``unscheduled`` without a planned start, else
+    ``late`` if supply is due after that start, and otherwise ``on_time``. Nothing is promised for an
+    uncovered order, and an unscheduled one can start once its last strip is due.
     """
     planned, covered = F.col("sequenced_at"), F.col("covered")
     promised = F.when(covered, F.greatest(planned, "ready_at"))
-    outlook = F.when(~covered, "uncovered").when(promised > planned, "late").otherwise("on_time")
-    return with_order_dates(strip_arrivals(exports), exports.schedules).select(
+    outlook = (
+        F.when(~covered, "uncovered")
+        .when(planned.isNull(), "unscheduled")
+        .when(promised > planned, "late")
+        .otherwise("on_time")
+    )
+    return with_order_dates(strip_arrivals(exports, master), exports.schedules).select(
         "order_id",
         planned,
         outlook.alias("outlook"),
@@ -55,26 +61,29 @@ def supply_actions(exports: Exports, slack_days: int) -> DataFrame:
     )
 
 
-def slitting_orders(plan: DataFrame, stock: DataFrame, lot_qty: int, lead_days: int) -> DataFrame:
+def slitting_orders(exports: Exports, master: DataFrame, lot_qty: int, lead_days: int) -> DataFrame:
     """One order of whole lots per strip and week in which its shortage outgrows the lots ordered before.
 
-    An order is due on its week's Monday and starts ``lead_days`` earlier. Undated shortages come
-    last and get no dates. ``spare_qty`` is what the rounding to lots leaves for later weeks.
+    An order is due on its week's Monday and starts its lead time earlier. ``lot_qty`` and ``lead_days``
+    hold for materials that the master has none for. Undated shortages come last and get no dates.
+    ``spare_qty`` is what the rounding to lots leaves for later weeks. Repeated stock rows add up.
     """
-    weeks = (
-        shortage_list(plan)
-        .groupBy("material_id", week_start(F.col("sequenced_at")).alias("due_on"))
-        .agg(F.sum("short_qty").alias("short_qty"))
-        .join(available_stock(stock), "material_id", "left_semi")
+    needs = order_needs(exports.components, exports.schedules)
+    weeks = needs.groupBy("material_id", week_start(F.col("sequenced_at")).alias("due_on"))
+    strips = (
+        maybe_strip(weeks.agg(F.sum("pending_qty").alias("pending_qty")), exports.stock, master)
+        .join(opening_balances(exports.stock, exports.receipts), "material_id", "left")
+        .join(supply_terms(master), "material_id", "left")
     )
     # One row per week is left of each material.
-    short_so_far = F.sum("short_qty").over(Window.partitionBy("material_id").orderBy(F.asc_nulls_last("due_on")))
-    spare_after, spare_before = (F.pmod(-short, lot_qty) for short in (short_so_far, short_so_far - F.col("short_qty")))
-    orders = weeks.select(
+    by_week = Window.partitionBy("material_id").orderBy(F.asc_nulls_last("due_on"))
+    short = floor_at_zero(F.sum("pending_qty").over(by_week) - or_zero("opening_balance"))
+    spare = F.pmod(-short, F.coalesce("lot_size", F.lit(lot_qty)))
+    orders = strips.withColumns({"spare_qty": spare, "ordered_so_far": short + spare}).select(
         "material_id",
-        F.date_sub("due_on", lead_days).alias("start_on"),
+        F.date_sub("due_on", F.coalesce("lead_days", F.lit(lead_days))).alias("start_on"),
         "due_on",
-        (F.col("short_qty") - spare_before + spare_after).alias("order_qty"),
-        spare_after.alias("spare_qty"),
+        (F.col("ordered_so_far") - or_zero(F.lag("ordered_so_far").over(by_week))).alias("order_qty"),
+        "spare_qty",
     )
     return orders.where(F.col("order_qty") > 0)

@@ -2,27 +2,29 @@
 
 A layout is a set of strip widths side by side across a coil. Every strip gets the share of the coil's
 weight that its cuts have of the width, and the rest is trim. Strips and coils of one thickness are
-dealt into pools of bounded size with a similar mix of widths, and the pools are planned in parallel.
+dealt into pools with a similar mix of widths, and the pools are planned in parallel. What they leave
+over is dealt anew until no coil can serve any strip.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millplan.functions.parsing import parse_thickness, parse_width
-from millplan.functions.quantities import is_real_size, or_zero, total
+from millplan.functions.quantities import is_real_size, or_zero
 from millplan.operators.demand import spellings
 from millplan.operators.joins import lookup, stack
-from millplan.operators.sequence import numbered
-from millplan.operators.supply import COIL_GROUP, STRIP_GROUP
+from millplan.operators.sequence import previous, row_number, scan
+from millplan.operators.supply import COIL_GROUP, maybe_strip
 from millplan.session import ship_with_tasks
-from millplan.storage.scratch import materialize
+from millplan.storage.scratch import Accumulated, materialize
 
 ship_with_tasks(__name__)
 
@@ -34,36 +36,38 @@ _LAYOUT = (
     "thickness_mm double, coil_id {id}, layout_no int, coil_width_mm double, trim_mm double, coil_qty double, "
     "material_id {id}, width_mm double, cuts int, strip_qty double, outcome string"
 )
+_POOL_COLUMNS = "pool bigint, pools bigint, is_coil boolean, qty double"
+_PIECE = ("material_id", "is_coil", "thickness_mm", "width_mm")
 
 
-def cutting_stock(balances: DataFrame, components: DataFrame, stock: DataFrame) -> DataFrame:
+def cutting_stock(balances: DataFrame, components: DataFrame, stock: DataFrame, master: DataFrame) -> DataFrame:
     """The missing strips and the free coils, with their ``qty``, ``thickness_mm`` and ``width_mm``.
 
-    A coil is free as far as open orders do not need it. The exports have no width column, so widths
-    come from the descriptions, as do thicknesses that the stock export lacks.
+    A coil is free as far as open orders do not need it. Sizes that the stock export and the material
+    master lack are read from the descriptions.
     """
-    group, thickness = F.col("material_group"), F.col("thickness_mm")
-    stocked = (
-        stock.where(group.isin(STRIP_GROUP, COIL_GROUP) & F.isnotnull("material_id"))
-        .groupBy("material_id")
-        .agg(
-            F.bool_and(group == COIL_GROUP).alias("is_coil"),
-            total("on_hand_qty").alias("stock_qty"),
-            F.min(F.when(is_real_size(thickness), thickness)).alias("thickness_mm"),
-        )
+    thickness, width, description = F.col("thickness_mm"), F.col("width_mm"), F.col("usual_description")
+    stocked = stock.groupBy("material_id").agg(
+        F.sum(F.when(F.col("material_group") == COIL_GROUP, F.col("on_hand_qty"))).alias("coil_qty"),
+        F.min(F.when(is_real_size(thickness), thickness)).alias("thickness_mm"),
+    )
+    strips = maybe_strip(balances.where(F.col("to_produce_qty") > 0), stock, master)
+    coils = stocked.where(F.isnotnull("material_id")).join(balances, "material_id", "left")
+    free = F.col("coil_qty") - or_zero("pending_qty")
+    pieces = stack(
+        strips.select("material_id", F.lit(False).alias("is_coil"), F.col("to_produce_qty").alias("qty")),
+        coils.where(free > 0).select("material_id", F.lit(True).alias("is_coil"), free.alias("qty")),
     )
-    quantity = F.when(F.col("is_coil"), F.col("stock_qty") - or_zero("pending_qty")).otherwise(F.col("to_produce_qty"))
-    description = F.col("usual_description")
     return (
-        stocked.join(balances, "material_id", "left")
+        pieces.join(stocked, "material_id", "left")
+        .join(master, "material_id", "left")
         .join(spellings(components), "material_id", "left")
-        .where(quantity > 0)
         .select(
             "material_id",
             "is_coil",
-            quantity.cast("double").alias("qty"),
+            F.col("qty").cast("double"),
             F.coalesce(thickness, parse_thickness(description)).alias("thickness_mm"),
-            parse_width(description).alias("width_mm"),
+            F.coalesce(F.when(is_real_size(width), width), parse_width(description)).alias("width_mm"),
         )
     )
 
@@ -72,38 +76,76 @@ def plan_cuts(pieces: DataFrame, edge_trim_mm: float, max_trim_share: float, poo
     """One row per layout and strip in it, and one for what is left of each strip that stays short.
 
     A strip's ``strip_qty`` adds up to its missing quantity. ``outcome`` is ``cut``, or ``no_coil``
-    or ``no_size`` for the rest. A layout leaves at least ``edge_trim_mm`` of the coil's width and is
-    used only if it leaves at most ``max_trim_share`` of it.
+    or ``no_size`` for the rest; a coil of unknown size has a ``no_size`` row too. A layout leaves at
+    least ``edge_trim_mm`` of the coil's width and is used only if it leaves at most ``max_trim_share``
+    of it. Whatever the ``pool_size``, no coil that is left has such a layout of the strips that are left.
     """
-    pieces = materialize(pieces)
+    pieces, is_coil = materialize(pieces), F.col("is_coil")
     has_size = F.isnotnull("thickness_mm") & F.isnotnull("width_mm")
-    sized = pieces.where(has_size)
-    larger_side = F.greatest(F.count_if("is_coil"), F.count_if(~F.col("is_coil")))
-    pool_counts = sized.groupBy("thickness_mm").agg(F.ceil(larger_side / pool_size).alias("pools"))
-    in_turn = numbered(sized, "turn", ["width_mm", "material_id"], ["thickness_mm", "is_coil"])
-    dealt = lookup(in_turn, pool_counts, ["thickness_mm"]).withColumn("pool", F.col("turn") % F.col("pools"))
-
-    schema = StructType.fromDDL(_LAYOUT.format(id=pieces.schema["material_id"].dataType.simpleString()))
+    layout = _LAYOUT.format(id=pieces.schema["material_id"].dataType.simpleString())
+    schema = StructType.fromDDL(f"{layout}, {_POOL_COLUMNS}")
     arrow_schema = to_arrow_schema(schema)
 
     def plan_pool(pool: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_cut_pool(pool.to_pylist(), edge_trim_mm, max_trim_share)), arrow_schema)
 
-    unsized = pieces.where(~has_size & ~F.col("is_coil")).select(
-        "thickness_mm", "material_id", "width_mm", F.col("qty").alias("strip_qty"), F.lit("no_size").alias("outcome")
-    )
-    return stack(dealt.groupBy("thickness_mm", "pool").applyInArrow(plan_pool, schema), unsized)
+    passes, leftovers, left = Accumulated(), Accumulated(), pieces.where(has_size)
+    for pass_no in count():
+        in_shares = pass_no % 2 == 1
+        pools = _deal(left, pool_size, in_shares).groupBy("thickness_mm", "pool")
+        planned = passes.add(pools.applyInArrow(plan_pool, schema).withColumn("pass_no", F.lit(pass_no)))
+        left = leftovers.add(_left_over(planned, not in_shares)).where(~F.col("settled")).drop("settled")
+        if left.isEmpty():
+            break
+
+    in_turn = Window.partitionBy("coil_id").orderBy("pass_no", "pool", "layout_no")
+    cuts = passes.read().where(F.col("outcome") == "cut").withColumn("layout_no", F.dense_rank().over(in_turn))
+    short = leftovers.read().where(F.col("settled") & ~is_coil).withColumn("outcome", F.lit("no_coil"))
+    unsized = pieces.where(~has_size).withColumn("outcome", F.lit("no_size"))
+    as_coil = {"material_id": "coil_id", "width_mm": "coil_width_mm", "qty": "coil_qty"}
+    strips = stack(short, unsized.where(~is_coil)).withColumnRenamed("qty", "strip_qty")
+    rows = stack(cuts, strips, unsized.where(is_coil).withColumnsRenamed(as_coil))
+    return rows.select(*StructType.fromDDL(layout).names)
+
+
+def _deal(pieces: DataFrame, pool_size: int, in_shares: bool) -> DataFrame:
+    """Give each piece a ``pool`` among the ``pools`` of its thickness.
+
+    Dealt whole, the first pool also gets the largest piece of each width, so it finds a layout if any exists.
+    Dealt in shares, coils or strips that are fewer than the pools are divided so that every pool has some.
+    """
+    side, turn, pools = ["thickness_mm", "is_coil"], F.col("turn") - 1, F.col("pools")
+    sizes = pieces.groupBy(*side).agg(F.count("*").alias("peers"))
+    sizes = sizes.withColumn("pools", F.ceil(F.max("peers").over(Window.partitionBy("thickness_mm")) / pool_size))
+    running = {"turn": row_number(), "width_before": previous(F.col("width_mm"))}
+    dealt = lookup(scan(pieces, side, ["width_mm", -F.col("qty"), "material_id"], running), sizes, side)
+    if not in_shares:
+        return dealt.withColumn("pool", F.when(F.col("width_mm") == F.col("width_before"), turn % pools).otherwise(0))
+    own_pools = F.when(F.col("peers") < pools, F.sequence(turn, pools - 1, "peers")).otherwise(F.array(turn % pools))
+    return dealt.withColumn("qty", F.col("qty") / F.size(own_pools)).withColumn("pool", F.explode(own_pools))
+
+
+def _left_over(planned: DataFrame, dealt_whole: bool) -> DataFrame:
+    """What a pass left of each piece, and whether that is ``settled`` because its thickness has no layout left."""
+    is_left, is_coil = F.isnull("outcome"), F.col("is_coil")
+    has_both = F.bool_or(is_left & is_coil) & F.bool_or(is_left & ~is_coil)
+    settled = ~has_both | (F.max("pools") == 1) | (F.bool_and(is_left) & F.lit(dealt_whole))
+    pieces = planned.where(is_left).groupBy(*_PIECE).agg(F.sum("qty").alias("qty"))
+    return lookup(pieces, planned.groupBy("thickness_mm").agg(settled.alias("settled")), ["thickness_mm"])
 
 
 def _cut_pool(pieces: list[dict], edge_trim_mm: float, max_trim_share: float) -> Iterator[dict]:
-    """Run each layout until its coil or one of its strips is used up, so nothing is overproduced."""
+    """Run each layout until its coil or one of its strips is used up, so nothing is overproduced.
+
+    The pieces that are left follow the cuts, without an ``outcome``.
+    """
     pieces.sort(key=_largest_first)
     strips = [piece for piece in pieces if not piece["is_coil"]]
     for coil in (piece for piece in pieces if piece["is_coil"]):
         layout_no = 0
         while coil["qty"] > NEGLIGIBLE_QTY:
             cuts = best_layout([strip["width_mm"] for strip in strips], coil["width_mm"] - edge_trim_mm)
-            shares = {place: count * strips[place]["width_mm"] / coil["width_mm"] for place, count in cuts.items()}
+            shares = {place: times * strips[place]["width_mm"] / coil["width_mm"] for place, times in cuts.items()}
             trim_share = 1 - sum(shares.values())
             if not cuts or trim_share > max_trim_share:
                 break
@@ -124,8 +166,9 @@ def _cut_pool(pieces: list[dict], edge_trim_mm: float, max_trim_share: float) ->
                     "outcome": "cut",
                 }
             strips = sorted((strip for strip in strips if strip["qty"] > NEGLIGIBLE_QTY), key=_largest_first)
-    for strip in strips:
-        yield strip | {"strip_qty": strip["qty"], "outcome": "no_coil"}
+        if coil["qty"] > NEGLIGIBLE_QTY:
+            yield coil
+    yield from strips
 
 
 def _largest_first(piece: dict) -> tuple:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from millplan.allocation import actions, coil_cuts, pegging, release, resequencing, skip_short, substitutes
 from millplan.job import job
 from millplan.operators.balance import material_balance
-from millplan.plans.rules import with_inbound
 from millplan.sources.tables import Tables
 
 
@@ -18,7 +17,8 @@ def supply_pegging(spark: SparkSession, source: str) -> DataFrame:
 @job
 def order_promise_dates(spark: SparkSession, source: str) -> DataFrame:
     """Tell when each order can really start, given the due dates of the strip that is pegged to it."""
-    return actions.promise_dates(Tables(spark, source).exports())
+    tables = Tables(spark, source)
+    return actions.promise_dates(tables.exports(), tables.master)
 
 
 @job
@@ -29,9 +29,9 @@ def supply_order_actions(spark: SparkSession, source: str, slack_days: int = 14)
 
 @job
 def plan_slitting_orders(spark: SparkSession, source: str, lot_qty: int = 500, lead_days: int = 7) -> DataFrame:
-    """Turn the plan's strip shortages into weekly production orders of whole lots."""
-    exports = Tables(spark, source).exports()
-    return actions.slitting_orders(with_inbound(exports), exports.stock, lot_qty, lead_days)
+    """Turn strip shortages into weekly production orders, with each material's lot size and lead time."""
+    tables = Tables(spark, source)
+    return actions.slitting_orders(tables.exports(), tables.master, lot_qty, lead_days)
 
 
 @job
@@ -57,9 +57,9 @@ def substitute_strip(spark: SparkSession, source: str, max_thickness_ratio: floa
 @job
 def resequence_orders(spark: SparkSession, source: str, period_hours: int = 48, max_wait_days: int = 14) -> DataFrame:
     """Reorder each machine's schedule so that fewer orders wait for strip and dies change less often."""
-    exports = Tables(spark, source).exports()
-    readiness = resequencing.strip_readiness(exports)
-    return resequencing.resequence(exports.schedules, readiness, period_hours, max_wait_days)
+    tables = Tables(spark, source)
+    readiness = resequencing.strip_readiness(tables.exports(), tables.master)
+    return resequencing.resequence(tables.schedules, readiness, period_hours, max_wait_days)
 
 
 @job
@@ -69,5 +69,5 @@ def plan_coil_cuts(
     """Combine the missing strips of one thickness into cutting layouts for the free coils in stock."""
     tables = Tables(spark, source)
     balances = material_balance(tables.components, tables.stock, tables.receipts)
-    pieces = coil_cuts.cutting_stock(balances, tables.components, tables.stock)
+    pieces = coil_cuts.cutting_stock(balances, tables.components, tables.stock, tables.master)
     return coil_cuts.plan_cuts(pieces, edge_trim_mm, max_trim_share)

@@ -8,7 +8,7 @@ from millplan.operators.demand import order_needs
 from millplan.operators.filters import with_values
 from millplan.operators.joins import stack
 from millplan.operators.sequence import following, latest, running_sum, scan
-from millplan.operators.supply import available_stock, open_supply
+from millplan.operators.supply import available_stock, maybe_strip, open_supply
 from millplan.sources.exports import Exports
 
 UNCOVERED_LOT = -1
@@ -46,14 +46,14 @@ def peg_supply(exports: Exports) -> DataFrame:
     return with_values(pegs, "order_id").where(F.col("pegged_qty") > 0)
 
 
-def strip_arrivals(exports: Exports) -> DataFrame:
+def strip_arrivals(exports: Exports, master: DataFrame) -> DataFrame:
     """Whether all strip of each order is ``covered``, and when the last of it is due.
 
-    ``ready_at`` is null for an order that draws on stock and undated supply alone.
+    ``ready_at`` is null for an order that draws on stock and undated supply alone. Strip without a
+    stock row has none in stock.
     """
     return (
-        peg_supply(exports)
-        .join(available_stock(exports.stock), "material_id", "left_semi")
+        maybe_strip(peg_supply(exports), exports.stock, master)
         .groupBy("order_id")
         .agg(F.bool_and(F.col("lot_no") != UNCOVERED_LOT).alias("covered"), F.max("due_at").alias("ready_at"))
     )

@@ -2,34 +2,36 @@
 
 Orders are decided as if one at a time, and a decision on one material frees or uses up others. The
 work is spread over the cluster by deciding, pass after pass, every order whose fate no undecided
-order can change. That settles most orders quickly. Where it stalls, and for the last few, one task
-walks a bounded number of the earliest undecided orders, which depend on nothing after them.
+order can change. Once passes gain little, the rest falls into groups that share no contested material.
+Each group is streamed in turn through a task of its own, which holds only one total per material.
 """
 
 from collections import defaultdict
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millplan.functions.quantities import to_thousandths
 from millplan.operators.balance import opening_balances
 from millplan.operators.demand import ORDER_TURN, order_needs
 from millplan.operators.filters import with_values
+from millplan.operators.graph import connected_components
 from millplan.operators.joins import lookup
-from millplan.operators.sequence import Slicing, running_sum, scan
-from millplan.session import ship_with_tasks, task_rows
+from millplan.operators.sequence import Slicing, running_sum
+from millplan.session import parallelism, ship_with_tasks
 from millplan.sources.exports import Exports
 from millplan.storage.scratch import Accumulated, materialize
 
 ship_with_tasks(__name__)
 
-# A walk takes as many rows as this many ordinary tasks, since it saves whole passes.
-WALK_TASKS = 4
-# A pass has stalled if it settles less than this share of the rows that a walk would.
-STALLED_SHARE = 0.5
+# Passes go on while each settles at least this share of the undecided needs.
+USEFUL_SHARE = 0.1
+DECISIONS_PER_BATCH = 10_000
 
 _NEED = ["order_id", "material_id", "sequenced_at", "pending_qty", "available"]
 
@@ -51,19 +53,44 @@ def release_complete_orders(exports: Exports) -> DataFrame:
 
 
 def _decide_all(needs: DataFrame, slicing: Slicing) -> DataFrame:
-    walk_rows = WALK_TASKS * task_rows(needs.sparkSession)
     decisions = Accumulated()
     undecided = _after_releases(needs.withColumn("released", F.lit(None).cast("boolean")), slicing)
-    remaining, stalled = needs.count(), False
-    while True:
-        fresh = decisions.add(_walk(_earliest(undecided, walk_rows)) if stalled else _certain(undecided))
-        not_refused = needs.join(fresh, "order_id", "left").where("released IS NOT FALSE")
+    remaining, useful = needs.count(), True
+    while useful:
+        not_refused = needs.join(decisions.add(_certain(undecided)), "order_id", "left").where("released IS NOT FALSE")
         undecided = materialize(_after_releases(not_refused, slicing).where(F.isnull("released")))
         needs, before, remaining = undecided.select(*_NEED), remaining, undecided.count()
-        if remaining <= walk_rows:
-            decisions.add(_walk(undecided))
-            return decisions.read()
-        stalled = not stalled and before - remaining < STALLED_SHARE * walk_rows
+        useful = 0 < remaining <= (1 - USEFUL_SHARE) * before
+    if remaining:
+        walked = decisions.add(walk_groups(rival_groups(undecided)))
+        decisions.add(_certain(undecided.join(walked, "order_id", "left_anti")))
+    return decisions.read()
+
+
+def rival_groups(undecided: DataFrame) -> DataFrame:
+    """The needs for materials that cannot serve all their claims, each with the ``group`` that orders tie it to."""
+    keys = ["material_id"]
+    contested = undecided.where(F.col("claimed") > F.col("available")).select(*keys).distinct()
+    needs = materialize(lookup(undecided, contested, keys, "left_semi").select(*_NEED))
+    firsts = needs.groupBy("order_id").agg(F.min("material_id").alias("target"))
+    ties = lookup(needs, firsts, ["order_id"]).select(F.col("material_id").alias("source"), "target").distinct()
+    return lookup(needs, connected_components(materialize(ties)).toDF(*keys, "group"), keys)
+
+
+def walk_groups(needs: DataFrame) -> DataFrame:
+    """Whether each order is ``released`` when those of its ``group`` take their turns."""
+    amounts = [to_thousandths(F.col(name)).alias(name) for name in ("pending_qty", "available")]
+    schema = needs.select("order_id", F.lit(True).alias("released")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decided = _take_in_turn(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(decided, DECISIONS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    dealt = needs.repartition(parallelism(needs.sparkSession), "group")
+    in_turn = dealt.sortWithinPartitions("group", *map(F.asc_nulls_last, ORDER_TURN))
+    return in_turn.select("group", "order_id", "material_id", *amounts).mapInArrow(walk, schema)
 
 
 def _after_releases(needs: DataFrame, slicing: Slicing) -> DataFrame:
@@ -84,24 +111,12 @@ def _certain(undecided: DataFrame) -> DataFrame:
     return with_values(orders, "released")
 
 
-def _earliest(undecided: DataFrame, row_count: int) -> DataFrame:
-    """The needs of as many of the first orders as fit whole into ``row_count`` rows."""
-    orders = scan(undecided.groupBy(*ORDER_TURN).count(), [], ORDER_TURN, {"rows_so_far": running_sum("count")})
-    return undecided.join(orders.where(F.col("rows_so_far") <= row_count), "order_id", "left_semi")
-
-
-def _walk(few_needs: DataFrame) -> DataFrame:
-    amounts = [to_thousandths(F.col(name)).alias(name) for name in ("pending_qty", "available")]
-    schema = f"{few_needs.select('order_id').schema.toDDL()}, released boolean"
-    return few_needs.select(*ORDER_TURN, "material_id", *amounts).groupBy().applyInArrow(_take_in_turn, schema)
-
-
-def _take_in_turn(needs: pa.Table) -> pa.Table:
-    in_turn = needs.sort_by([(name, "ascending") for name in ORDER_TURN]).drop_columns("sequenced_at").to_pandas()
-    used, released = defaultdict(int), {}
-    for order, wants in groupby(in_turn.itertuples(index=False, name=None), itemgetter(0)):
-        after = [(material, used[material] + int(wanted), int(available)) for _, material, wanted, available in wants]
-        released[order] = all(total <= available for _, total, available in after)
-        if released[order]:
-            used.update((material, total) for material, total, _ in after)
-    return pa.table({"order_id": pa.array(list(released), needs["order_id"].type), "released": list(released.values())})
+def _take_in_turn(needs: Iterator[tuple]) -> Iterator[tuple]:
+    for _, group in groupby(needs, itemgetter(0)):
+        used = defaultdict(int)
+        for order, wants in groupby(group, itemgetter(1)):
+            after = [(material, used[material] + int(wanted), int(there)) for _, _, material, wanted, there in wants]
+            released = all(total <= there for _, total, there in after)
+            if released:
+                used.update((material, total) for material, total, _ in after)
+            yield order, released

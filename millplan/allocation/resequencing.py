@@ -22,17 +22,18 @@ from millplan.sources.exports import Exports
 from millplan.storage.scratch import materialize
 
 
-def strip_readiness(exports: Exports) -> DataFrame:
+def strip_readiness(exports: Exports, master: DataFrame) -> DataFrame:
     """The :func:`strip_arrivals` of each order, with the ``forming_die`` of its largest strip."""
     dies = lookup(pending_demand(exports.components), known_dies(exports.stock), ["material_id"], "inner")
-    return dies.groupBy("order_id").agg(main_die().alias("forming_die")).join(strip_arrivals(exports), "order_id")
+    main_dies = dies.groupBy("order_id").agg(main_die().alias("forming_die"))
+    return strip_arrivals(exports, master).join(main_dies, "order_id", "left")
 
 
 def resequence(schedules: DataFrame, readiness: DataFrame, period_hours: int, max_wait_days: int) -> DataFrame:
     """One row per machine and dated order, with its old and its new place and start.
 
     Strip that is due more than ``max_wait_days`` after an order's start is not waited for. Orders
-    that are not swapped move by less than ``period_hours``.
+    that are not swapped move by less than ``period_hours``. An order that needs no strip is covered.
     """
     hot_machine = has_hot_key(schedules, ["machine"])
     orders = machine_order_dates(schedules).join(readiness, "order_id", "left").fillna({"covered": True})

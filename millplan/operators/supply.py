@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from millplan.functions.parsing import parse_quantity, parse_time
 from millplan.functions.quantities import floor_at_zero, nan_to_null, or_zero
 from millplan.operators.filters import with_values
+from millplan.operators.joins import lookup
 
 # The material groups under which the stock export files slit strip and uncut coils.
 STRIP_GROUP = "IN - FITA SLITTER"
 COIL_GROUP = "MP - BOBINA"
+# What the material master holds in place of a lead time that nobody has entered.
+UNKNOWN_LEAD_DAYS = 999
 
 
 @cache
@@ -55,6 +58,29 @@ def positive_stock(stock: DataFrame, group: str = STRIP_GROUP, scope: Sequence[s
     return available_stock(stock, group, scope).where(F.col("on_hand_qty") > 0)
 
 
+def maybe_strip(rows: DataFrame, stock: DataFrame, master: DataFrame) -> DataFrame:
+    """The rows without those whose material is known not to be strip.
+
+    That is known if the stock export or the material master files it, and neither under strip, however
+    that group's name is spaced, cased or dashed. A material that they do not know may be strip that is out.
+    """
+    letters = F.regexp_replace(F.upper("material_group"), "[^A-Z]", "")
+    filed = stock.select("material_id", "material_group").unionByName(master.select("material_id", "material_group"))
+    is_strip = F.bool_or(letters == "".join(filter(str.isalpha, STRIP_GROUP)))
+    others = filed.where(letters != "").groupBy("material_id").agg(is_strip.alias("is_strip")).where("NOT is_strip")
+    return lookup(rows, others, ["material_id"], "left_anti")
+
+
+def supply_terms(master: DataFrame) -> DataFrame:
+    """Each material's ``lot_size`` and ``lead_days``, null where the master's value cannot be meant."""
+    lot_size, lead_days = F.col("lot_size"), F.col("lead_days")
+    return master.select(
+        "material_id",
+        F.when(lot_size > 0, lot_size).alias("lot_size"),
+        F.when((lead_days >= 0) & (lead_days < UNKNOWN_LEAD_DAYS), lead_days).alias("lead_days"),
+    )
+
+
 def known_dies(stock: DataFrame) -> DataFrame:
     """One row per strip material with its ``forming_die``: the least if its stock rows name several."""
     strips = with_values(available_stock(stock), "material_id")

@@ -8,21 +8,25 @@ Folders are listed by executors rather than through Spark's ``binaryFile`` sourc
 files, fails on an absent folder and keeps the whole listing in one process.
 """
 
+import hashlib
+import logging
 from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millplan.functions.times import EPOCH, parse_run_id, plant_time
 from millplan.session import parallelism, ship_with_tasks
 from millplan.storage.filesystem import qualified
 from millplan.storage.scratch import materialize
-from millplan.storage.task_files import list_folder
+from millplan.storage.task_files import list_folder, read_file
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 FOLDER = ("plant_id", "run_at")
 DEFAULT_PLANT = 1
 
@@ -45,25 +49,39 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
 
 
-def files_below(spark: SparkSession, path: str) -> DataFrame:
-    """The files of the archive at the path or, if it is no archive, of the path as a single folder."""
-    archived = materialize(archived_folders(spark, path))
-    return files_in_folders(single_folder(spark, path) if archived.isEmpty() else archived)
+def files_below(spark: SparkSession, path: str, is_export: Column, by_content: bool = False) -> DataFrame:
+    """The files of the archive at the path or, if it is no archive, of the path as a single folder.
+
+    A single folder's date moves as exports arrive. With ``by_content``, only its exports are given, each
+    with an id made from its path and its bytes, which stays the same however the folder changes.
+    """
+    found = materialize(archived_folders(spark, path))
+    archived = found.dropna()
+    if not archived.isEmpty():
+        for stray in found.where(F.isnull("plant_id") | F.isnull("run_at")).coalesce(1).toLocalIterator():
+            log.warning("%s is not named <plant id>/<yyyyMMdd_HHmmss>, and is passed over.", stray.path)
+        return files_in_folders(archived)
+
+    files = files_in_folders(single_folder(spark, path), is_export)
+    if not by_content:
+        return files
+    digest = F.arrow_udf(_content_digests, "binary")("file_path")
+    return materialize(files.where(is_export).withColumn("file_id", F.xxhash64("file_path", digest)))
 
 
-def files_in_folders(folders: DataFrame) -> DataFrame:
+def files_in_folders(folders: DataFrame, is_export: Column | bool = True) -> DataFrame:
     """The files in the folders given by ``plant_id``, ``run_at`` and a ``path`` with its scheme.
 
-    A folder without a ``run_at`` is dated by its newest file.
+    A folder without a ``run_at`` is dated by the newest file whose ``file_name`` says that it ``is_export``.
     """
     tasks = parallelism(folders.sparkSession)
     name, modified_at = F.when(F.col("entry.is_file"), F.col("entry.name")), F.col("entry.modified_at")
-    run_at = F.coalesce("run_at", F.max(modified_at).over(Window.partitionBy("path")), plant_time(EPOCH))
-    entries = _entries(folders.select(*FOLDER, "path").repartition(tasks)).withColumn("run_at", run_at)
-    listing = entries.select(
+    newest = F.max(F.when(F.lit(is_export), modified_at)).over(Window.partitionBy("path"))
+    entries = _entries(folders.select(*FOLDER, "path").repartition(tasks)).withColumn("file_name", name)
+    listing = entries.withColumn("run_at", F.coalesce("run_at", newest, plant_time(EPOCH))).select(
         F.xxhash64(*FOLDER, name).alias("file_id"),
         *FOLDER,
-        name.alias("file_name"),
+        "file_name",
         modified_at.alias("arrived_at"),
         F.lit(None).cast("binary").alias("file_bytes"),
         F.col("entry.size").alias("file_size"),
@@ -82,12 +100,16 @@ def single_folder(
 
 
 def archived_folders(spark: SparkSession, archive: str) -> DataFrame:
-    """The folders of an archive laid out as ``<plant id>/<yyyyMMdd_HHmmss>``. Other names are passed over."""
+    """The folders of an archive laid out as ``<plant id>/<yyyyMMdd_HHmmss>``, with nulls for other names."""
     name = F.col("entry.name")
     below = F.concat("path", F.lit("/"), name).alias("path")
     plants = _subfolders(_root(spark, archive)).select(name.try_cast("bigint").alias("plant_id"), below)
-    runs = _subfolders(plants.dropna().repartition(parallelism(spark)))
-    return runs.select("plant_id", parse_run_id(name).alias("run_at"), below).dropna()
+    runs = _subfolders(plants.repartition(parallelism(spark)))
+    return runs.select("plant_id", parse_run_id(name).alias("run_at"), below).dropna("all", subset=list(FOLDER))
+
+
+def _content_digests(paths: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(read_file(path)).digest() for path in paths.to_pylist()], pa.binary())
 
 
 def _root(spark: SparkSession, path: str) -> DataFrame:

@@ -19,5 +19,8 @@ SCHEMAS = {
         "file_id bigint, plant_id bigint, run_at timestamp_ntz, file_name string, arrived_at timestamp_ntz, "
         "file_bytes binary"
     ),
+    "material_master": (
+        "material_id bigint, material_group string, width_mm double, lot_size decimal(18,3), lead_days int"
+    ),
     "export_manifest": "file_name string, list_no int, export_kind string, machine string, headers array<string>",
 }

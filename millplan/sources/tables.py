@@ -61,6 +61,13 @@ class Tables:
         """The supply orders, typed."""
         return typed_receipts(self.read("receipts"))
 
+    @cached_property
+    def master(self) -> DataFrame:
+        """The planning settings of the materials. The table is optional, and has no rows if it is absent."""
+        if self.has("material_master"):
+            return self.read("material_master")
+        return self.spark.createDataFrame([], SCHEMAS["material_master"])
+
     def exports(self, with_receipts: bool = True) -> Exports:
         """The inputs of a plan."""
         return Exports(self.components, self.schedules, self.stock, self.receipts if with_receipts else None)
@@ -75,6 +82,10 @@ class Tables:
     @cached_property
     def files(self) -> DataFrame:
         """The folder's ``export_files`` table or, without one, the workbooks in or below it."""
+        return self.find_files()
+
+    def find_files(self, lasting_ids: bool = False) -> DataFrame:
+        """The :attr:`files`, if need be with ids by which a later run knows them again."""
         if self.has("export_files"):
             return spread(files_in_table(self.read("export_files")))
-        return files_below(self.spark, self.source)
+        return files_below(self.spark, self.source, self.manifest.lists_file, by_content=lasting_ids)

@@ -1,5 +1,6 @@
 """Allocations match taking the orders one at a time, and proposals keep their promises."""
 
+import random
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import groupby, pairwise, product
@@ -7,13 +8,14 @@ from operator import itemgetter
 
 import pytest
 
-from millplan.allocation import jobs
+from millplan.allocation import jobs, release
 from millplan.allocation.coil_cuts import best_layout, plan_cuts
 from millplan.operators.supply import COIL_GROUP, STRIP_GROUP
 from millplan.session import TASK_ROWS_SETTING
 from tests.support import assert_same_rows, at, configured, expected, records, run_all, tuples, write_tables
 
 RESEQUENCE = partial(jobs.resequence_orders, period_hours=48, max_wait_days=14)
+PIECES = "material_id bigint, is_coil boolean, qty double, thickness_mm double, width_mm double"
 CUT_COILS = partial(jobs.plan_coil_cuts, edge_trim_mm=10, max_trim_share=0.1)
 
 
@@ -87,6 +89,16 @@ def test_releasing_a_chain_in_which_every_order_hangs_on_the_one_before(spark, t
     assert tuples(released) == [(order, None, order % 2 == 0, order if order % 2 else None) for order in range(50)]
 
 
+def test_orders_that_share_no_contested_material_are_walked_by_different_tasks(spark):
+    ample = [(order, 0, None, 1, 1000, order + 1) for order in range(40)]
+    contested = [(order, 1 + order // 2, None, 1, 1, 1 + order % 2) for order in range(40)]
+    schema = "order_id int, material_id int, sequenced_at timestamp_ntz, pending_qty int, available int, claimed int"
+    groups = release.rival_groups(spark.createDataFrame(ample + contested, schema))
+    decisions = tuples(release.walk_groups(groups).selectExpr("*", "spark_partition_id()"))
+    assert [decision[:2] for decision in decisions] == [(order, order % 2 == 0) for order in range(40)]
+    assert groups.select("group").distinct().count() == 20 and len({task for _, _, task in decisions}) > 4
+
+
 def die_changes(orders, position):
     with_die = sorted((order for order in orders if order["forming_die"]), key=itemgetter("machine", position))
     return sum(one["forming_die"] != other["forming_die"] for one, other in pairwise(with_die))
@@ -137,11 +149,11 @@ def test_no_layout_fills_the_coil_better(usable_mm):
 def test_coil_cuts_account_for_every_missing_strip_and_stay_within_each_coil(source, result_of):
     rows = records(result_of(CUT_COILS))
     stock, balances = records(expected(source, "typed_stock")), records(expected(source, "material_balance"))
-    strips = {row["material_id"] for row in stock if row["material_group"] == STRIP_GROUP}
-    missing = {row["material_id"]: row["to_produce_qty"] for row in balances if row["material_id"] in strips}
+    others = {row["material_id"] for row in records(expected(source, "other_materials"))}
+    missing = {row["material_id"]: row["to_produce_qty"] for row in balances if row["material_id"] not in others}
 
     planned, layouts, coils = Counter(), defaultdict(list), Counter()
-    for row in rows:
+    for row in (row for row in rows if row["material_id"] is not None):
         planned[row["material_id"]] += row["strip_qty"]
         if row["outcome"] == "cut":
             layouts[row["coil_id"], row["layout_no"]].append(row)
@@ -160,6 +172,34 @@ def test_coil_cuts_account_for_every_missing_strip_and_stay_within_each_coil(sou
 def test_one_common_thickness_is_planned_in_several_pools(spark):
     strips = [(material, False, 10.0, 1.5, 99.0) for material in range(12)]
     coils = [(material, True, 50.0, 1.5, 1000.0) for material in range(100, 104)]
-    schema = "material_id bigint, is_coil boolean, qty double, thickness_mm double, width_mm double"
-    rows = records(plan_cuts(spark.createDataFrame(strips + coils, schema), 10, 0.1, pool_size=3))
+    rows = records(plan_cuts(spark.createDataFrame(strips + coils, PIECES), 10, 0.1, pool_size=3))
     assert Counter((row["coil_id"], row["outcome"]) for row in rows) == {(coil[0], "cut"): 3 for coil in coils}
+
+
+def test_one_ample_coil_serves_more_strips_than_a_pool_holds(spark):
+    strips = [(material, False, 10.0, 1.5, 99.0) for material in range(201)]
+    coils = [(900, True, 1e6, 1.5, 1000.0), (901, True, 70.0, 1.5, None)]
+    rows = records(plan_cuts(spark.createDataFrame(strips + coils, PIECES), 10, 0.1))
+    assert Counter((row["coil_id"], row["outcome"]) for row in rows) == {(900, "cut"): 201, (901, "no_size"): 1}
+    assert sorted(row["layout_no"] for row in rows if row["coil_id"] == 900) == list(range(1, 202))
+
+
+def test_no_coil_is_left_that_could_serve_the_strips_that_are_left(spark):
+    draw = random.Random(3)
+    # No width fills a coil by itself, so strips must find partners beyond their first pool.
+    strips = [(n, False, 1.0 * draw.randint(5, 60), 1.0 + n % 3, draw.choice([380.0, 590.0, 720.0])) for n in range(30)]
+    coils = [(n, True, float(draw.randint(50, 400)), 1.0 + n % 3, draw.choice([1000.0, 500.0])) for n in range(90, 99)]
+    left = {piece[0]: piece[2] for piece in strips + coils}
+    rows = records(plan_cuts(spark.createDataFrame(strips + coils, PIECES), 10, 0.1, pool_size=3))
+    cuts = [row for row in rows if row["outcome"] == "cut"]
+    for row in cuts:
+        left[row["material_id"]] -= row["strip_qty"]
+    for coil, _, quantity in {(row["coil_id"], row["layout_no"], row["coil_qty"]) for row in cuts}:
+        left[coil] -= quantity
+
+    assert cuts and min(left.values()) > -1e-5
+    short = {row["material_id"]: row["strip_qty"] for row in rows if row["outcome"] == "no_coil"}
+    assert short == pytest.approx({strip[0]: left[strip[0]] for strip in strips if left[strip[0]] > 1e-5})
+    for _, _, _, thickness, width in (coil for coil in coils if left[coil[0]] > 1e-5):
+        widths = [strip[4] for strip in strips if strip[0] in short and strip[3] == thickness]
+        assert sum(widths[place] * times for place, times in best_layout(widths, width - 10).items()) < 0.9 * width
