@@ -13,6 +13,7 @@ from millplan.operators.demand import (
     line_pending,
     material_lines,
     signed_pending,
+    spellings,
 )
 from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup, stack
@@ -50,27 +51,16 @@ def outcome_counts(components: DataFrame) -> DataFrame:
 
 def description_variants(components: DataFrame) -> DataFrame:
     """The materials with several spellings, their usual one, and the orders that the others split."""
-    lines = with_values(components, "material_id", "description")
-    spellings = (
-        lines.groupBy("material_id", "description")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("material_id")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.min_by("description", F.struct(-F.col("lines"), "description")).alias("usual_description"),
-            (F.sum("lines") - F.max("lines")).alias("other_lines"),
-        )
-        .where(F.col("spellings") > 1)
-    )
     splits = (
-        with_values(lines, "order_id")
+        with_values(components, *DEMAND_KEY)
         .groupBy("material_id", "order_id")
         .agg(F.count_distinct("description").alias("used"))
         .where(F.col("used") > 1)
         .groupBy("material_id")
         .agg(F.count("*").alias("split_orders"))
     )
-    return spellings.join(splits, "material_id", "left").withColumn("split_orders", or_zero("split_orders"))
+    variants = spellings(components).where(F.col("spellings") > 1)
+    return variants.join(splits, "material_id", "left").withColumn("split_orders", or_zero("split_orders"))
 
 
 def order_findings(components: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def safety_stock_levels(
     """Size each strip's safety stock and reorder point from how much its weekly demand varies."""
     tables = Tables(spark, source)
     lines = lines_by_week(tables.components, tables.schedules, first_monday, weeks)
-    return safety_stock(lines, tables.stock, weeks, lead_weeks, service_level)
+    return safety_stock(lines, tables.exports(), tables.master, weeks, lead_weeks, service_level)
 
 
 @job

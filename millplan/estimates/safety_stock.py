@@ -1,19 +1,24 @@
 """How much strip to hold against demand that varies from week to week."""
 
-import math
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millplan.operators.supply import available_stock
+from millplan.functions.quantities import or_zero
+from millplan.operators.balance import ledger, ledger_balance
+from millplan.operators.supply import maybe_strip, supply_terms
+from millplan.sources.exports import Exports
 
 
-def safety_stock(lines: DataFrame, stock: DataFrame, weeks: int, lead_weeks: float, service_level: float) -> DataFrame:
-    """Each demanded strip's safety stock and reorder point, and whether its stock is below the latter.
+def safety_stock(
+    lines: DataFrame, exports: Exports, master: DataFrame, weeks: int, lead_weeks: float, service_level: float
+) -> DataFrame:
+    """Each demanded strip's safety stock and reorder point, and whether stock plus open supply is below the latter.
 
     Weeks are taken as independent and normally distributed, quiet ones included, so the reorder
-    point covers the demand of ``lead_weeks`` with a probability of ``service_level``.
+    point covers the demand of the lead time with a probability of ``service_level``. ``lead_weeks``
+    holds for materials that the master has no lead time for.
     """
     # The variance among the active weeks, plus that between them and the quiet ones.
     active_share, active_mean = F.count("*") / weeks, F.avg("qty")
@@ -24,10 +29,17 @@ def safety_stock(lines: DataFrame, stock: DataFrame, weeks: int, lead_weeks: flo
         .groupBy("material_id")
         .agg((F.sum("qty") / weeks).alias("weekly_mean_qty"), F.sqrt(variance).alias("weekly_deviation_qty"))
     )
-    strips = available_stock(stock).groupBy("material_id").agg(F.sum("on_hand_qty").alias("on_hand_qty"))
+    supply = ledger_balance(ledger(stock=exports.stock, receipts=exports.receipts))
+    strips = maybe_strip(demand, exports.stock, master).join(supply, "material_id", "left")
 
-    safety = F.col("weekly_deviation_qty") * (NormalDist().inv_cdf(service_level) * math.sqrt(lead_weeks))
-    reorder_point = F.col("weekly_mean_qty") * lead_weeks + safety
-    return demand.join(strips, "material_id").withColumns(
-        {"safety_qty": safety, "reorder_point_qty": reorder_point, "reorder": F.col("on_hand_qty") < reorder_point}
+    lead = F.coalesce(F.col("lead_days") / 7, F.lit(float(lead_weeks)))
+    safety = F.col("weekly_deviation_qty") * NormalDist().inv_cdf(service_level) * F.sqrt(lead)
+    reorder_point = F.col("weekly_mean_qty") * lead + safety
+    return strips.join(supply_terms(master), "material_id", "left").select(
+        *demand.columns,
+        *(or_zero(name).alias(name) for name in ("on_hand_qty", "inbound_qty")),
+        lead.alias("lead_weeks"),
+        safety.alias("safety_qty"),
+        reorder_point.alias("reorder_point_qty"),
+        (or_zero("opening_balance") < reorder_point).alias("reorder"),
     )

@@ -1,5 +1,5 @@
--- uses: earliest_order_date, available_stock
--- quantities: on_hand_qty
+-- uses: earliest_order_date, material_balance, other_materials, supply_terms
+-- quantities: on_hand_qty, inbound_qty
 WITH lines AS (
   SELECT material_id, (sequenced_at::DATE - DATE '2025-01-06') // 7 AS week, required_qty
   FROM components JOIN earliest_order_date USING (order_id)
@@ -12,7 +12,11 @@ WITH lines AS (
   SELECT material_id, avg(qty) AS weekly_mean_qty, stddev_pop(qty) AS weekly_deviation_qty FROM weeks GROUP BY ALL
 )
 -- The factor is the 95% quantile of the standard normal distribution.
-SELECT *, 1.6448536269514722 * weekly_deviation_qty * sqrt(2) AS safety_qty,
-       2 * weekly_mean_qty + safety_qty AS reorder_point_qty, on_hand_qty < reorder_point_qty AS reorder
-FROM demand
-JOIN (SELECT material_id, sum(on_hand_qty) AS on_hand_qty FROM available_stock GROUP BY ALL) USING (material_id)
+SELECT demand.*, coalesce(on_hand_qty, 0) AS on_hand_qty, coalesce(inbound_qty, 0) AS inbound_qty,
+       coalesce(lead_days / 7, 2) AS lead_weeks,
+       1.6448536269514722 * weekly_deviation_qty * sqrt(lead_weeks) AS safety_qty,
+       lead_weeks * weekly_mean_qty + safety_qty AS reorder_point_qty,
+       coalesce(opening_balance, 0) < reorder_point_qty AS reorder
+FROM demand ANTI JOIN other_materials USING (material_id)
+LEFT JOIN material_balance USING (material_id) LEFT JOIN supply_terms USING (material_id)
+WHERE material_id IS NOT NULL

@@ -102,7 +102,7 @@ def available_to_promise(
     spark: SparkSession, source: str, first_monday: date = HORIZON_START, weeks: int = HORIZON_WEEKS
 ) -> DataFrame:
     """Tell how much of each material a new order could take in each week without hurting a planned one."""
-    weekly = materials.weekly_balances(Tables(spark, source).exports(), first_monday, weeks)
+    weekly = materials.weekly_balances(Tables(spark, source).exports(), first_monday, weeks, demanded_only=False)
     return materials.available_to_promise(weekly).drop("demand_qty", "supply_qty")
 
 

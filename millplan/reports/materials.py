@@ -9,6 +9,7 @@ from millplan.functions.quantities import floor_at_zero, or_zero
 from millplan.functions.times import week_number
 from millplan.operators.balance import opening_balances
 from millplan.operators.demand import order_needs, pending_demand, pending_totals, with_order_dates
+from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup, stack
 from millplan.operators.sequence import row_number, running_sum, scan
 from millplan.operators.supply import available_stock, open_quantity
@@ -49,8 +50,8 @@ def date_tie_risk(exports: Exports) -> DataFrame:
     return at_risk.select("material_id", "sequenced_at", "tied_rows", "tied_qty", available.alias("available_qty"))
 
 
-def weekly_balances(exports: Exports, first_monday: date, weeks: int) -> DataFrame:
-    """Demand, supply and closing balance of each demanded material in every week of the horizon.
+def weekly_balances(exports: Exports, first_monday: date, weeks: int, demanded_only: bool = True) -> DataFrame:
+    """Demand, supply and closing balance in every week of the horizon, for the demanded materials or for all.
 
     What lies before the horizon, and undated supply, counts in the first week. What lies after it,
     and undated demand, counts in the last.
@@ -68,14 +69,15 @@ def weekly_balances(exports: Exports, first_monday: date, weeks: int) -> DataFra
     )
     amounts = ("demand_qty", "supply_qty", "on_hand_qty")
     grid = (
-        movements.groupBy("material_id", "week")
+        with_values(movements, "material_id")
+        .groupBy("material_id", "week")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .groupBy("material_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("week", F.struct(*amounts)))).alias("by_week"),
             F.count("demand_qty").alias("demand_weeks"),
         )
-        .where(F.col("demand_weeks") > 0)
+        .where(F.col("demand_weeks") > 0 if demanded_only else F.lit(True))
         .select("material_id", "by_week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
         .withColumns({name: or_zero(F.try_element_at("by_week", F.col("week"))[name]) for name in amounts})
     )
