@@ -26,7 +26,10 @@ class IngestedExport:
         """Add the listed files that are not in the table yet. Unreadable ones are tried again next time."""
         if self._log.batches():
             loaded = self._log.read().where(is_header_row() & F.col("readable"))
-            files = files.join(loaded, ["file_id", *FOLDER], "left_anti")
+            # A file on disk is known by its id alone, as the date of a plain folder moves with each new export.
+            same_run = files["file_path"].isNotNull() | (files["run_at"] == loaded["run_at"])
+            same_file = [files[name] == loaded[name] for name in ("file_id", "plant_id")]
+            files = files.join(loaded, [*same_file, same_run], "left_anti")
         rows = export_rows(files, manifest.of_kind(self.kind))
         readable = (~is_header_row() | F.col("headers").isNotNull()).alias("readable")
         self._log.append(self._log.last_batch() + 1, rows.select(*self._columns, "file_name", readable))

@@ -51,6 +51,6 @@ def ingest_receipts(spark: SparkSession, source: str, output: str | None = None)
 def _ingest(spark: SparkSession, source: str, output: str | None, kind: str) -> DataFrame:
     tables, folder = Tables(spark, source), output_folder(spark, output)
     table = IngestedExport(spark, folder, kind)
-    table.load(tables.files, tables.manifest)
+    table.load(tables.find_files(lasting_ids=True), tables.manifest)
     save_table(table.unreadable_files(), folder, f"unreadable_{kind}")
     return table.rows()

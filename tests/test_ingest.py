@@ -2,6 +2,7 @@
 
 import html
 import io
+import os
 import random
 import re
 import zipfile
@@ -10,6 +11,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 
 from millplan.sources import jobs
+from millplan.sources.tables import Tables
 from millplan.sources.xlsx import NULL_TEXTS, read_first_sheet
 from tests.support import add_rows, assert_same_rows, at, records, tuples, write_tables
 from tests.workbook_builder import file_rows, package, sheet_xml, workbook
@@ -125,6 +127,24 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     assert tuples(pq.read_table(output / "unreadable_receipts")) == [(2, 2, at("03-10"), name)]
 
 
+def test_a_plain_folder_is_loaded_once_however_it_changes(spark, tmp_path):
+    source, output = tmp_path / "exports", tmp_path / "output"
+    source.mkdir()
+
+    def load_with(name, content, modified):
+        (source / name).write_bytes(content)
+        os.utime(source / name, (modified, modified))
+        return sorted(row["material_id"] for row in records(jobs.ingest_components(spark, source, output)))
+
+    first = workbook([["Material"], ["a"]])
+    assert load_with("ITENS-ITL50-1-EXPORT.xlsx", first, 1000) == ["a"]
+    assert load_with("notes.txt", b"a stray file", 2000) == ["a"]
+    assert tuples(Tables(spark, str(source)).files.select("run_at").distinct()) == [(datetime(1970, 1, 1, 0, 16, 40),)]
+    os.utime(source / "ITENS-ITL50-1-EXPORT.xlsx", (2500, 2500))
+    assert load_with("ITENS-ITL50-2-EXPORT.xlsx", first, 3000) == ["a", "a"]
+    assert load_with("ITENS-ITL50-1-EXPORT.xlsx", workbook([["Material"], ["b"]]), 4000) == ["a", "a", "b"]
+
+
 def test_the_sample_workbooks_match_a_pattern_based_decoding(spark, samples):
     source = samples / "sf0.01"
     wanted = []
