@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millplan.functions.quantities import floor_at_zero, total
 from millplan.operators.filters import with_values
-from millplan.operators.joins import join_matching_nulls, lookup
+from millplan.operators.joins import join_spreading_nulls, lookup
 
 DEMAND_KEY = ("order_id", "material_id", "description")
 ORDER_TURN = ("sequenced_at", "order_id")
@@ -137,7 +137,8 @@ def dated_demand(components: DataFrame, schedules: DataFrame, scope: Sequence[st
 def with_machine_slots(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each line once for every slot of its order on its own machine, or once without a date."""
     keys = [*scope, "machine", "order_id"]
-    return join_matching_nulls(components, schedules.select(*keys, "sequenced_at"), keys, "left")
+    slots = schedules.select(*keys, "sequenced_at")
+    return join_spreading_nulls(components, slots, keys, ["material_id", "item_no", "required_qty"], "left")
 
 
 def lines_per_slot(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millplan.session import parallelism
+
+MAX_SALTS = 256
+
 
 def lookup(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was just aggregated by the same keys.
@@ -23,6 +27,20 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_spreading_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As :func:`join_matching_nulls`, where both sides can have many rows whose last key is null.
+
+    Those multiply, which adaptive execution cannot foresee from their size. The left ones are therefore
+    salted by their ``spread_by`` columns, and the right ones repeated for every salt.
+    """
+    is_null, salts = F.isnull(keys[-1]), min(parallelism(left.sparkSession), MAX_SALTS)
+    salted = left.withColumn("_salt", F.when(is_null, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_null, salts - 1).otherwise(0))))
+    return join_matching_nulls(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

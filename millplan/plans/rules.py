@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.operators import demand, netting
-from millplan.operators.joins import join_matching_nulls
+from millplan.operators.joins import join_spreading_nulls
 from millplan.operators.supply import STRIP_GROUP, available_stock, open_supply, positive_stock
 from millplan.sources.exports import Exports
 
@@ -55,7 +55,8 @@ def line_level(exports: Exports, group: str = STRIP_GROUP) -> DataFrame:
     """
     scope = exports.scope
     lines = demand.lines_per_slot(exports.components, exports.schedules, scope).drop("machine", "withdrawn_qty")
-    stocked = join_matching_nulls(lines, positive_stock(exports.stock, group, scope), [*scope, "material_id"], "left")
+    stock = positive_stock(exports.stock, group, scope)
+    stocked = join_spreading_nulls(lines, stock, [*scope, "material_id"], [*demand.ORDER_TURN, "required_qty"], "left")
     order = [*netting.PRIORITY, "item_no", "required_qty", *netting.STOCK_TIE_BREAK]
     rows = netting.with_cumulative_demand(stocked, "required_qty", order, scope).withColumns(
         {

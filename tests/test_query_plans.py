@@ -90,3 +90,15 @@ def test_a_key_with_a_third_of_the_demand_is_split_in_its_join(spark, tmp_path,
     with configured(spark, LIKE_A_LARGE_CLUSTER):
         plan = final_plan(JOBS["join_inbound"](spark, with_hot_key(tmp_path, hot_key)), capsys)
     assert f"Join(skew=true) [{hot_key}" in plan
+
+
+def test_the_pairs_of_one_machines_null_orders_are_made_by_many_tasks(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        components=[("M", None, material, "x", "10", 5, 0) for material in range(200)],
+        schedules=[("M", None, "03-03", slot) for slot in range(50)],
+    )
+    with configured(spark, LIKE_A_LARGE_CLUSTER):
+        pairs = JOBS["join_machine_schedule"](spark, source).select(F.spark_partition_id())
+        tasks = Counter(pairs.toArrow()[0].to_pylist())
+    assert tasks.total() == 200 * 50 and max(tasks.values()) < 200 * 50 / 4
