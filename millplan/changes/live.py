@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.changes.merging import ComponentTable, StockTable
-from millplan.functions.quantities import TOTAL, as_doubles
+from millplan.functions.quantities import as_totals
 from millplan.operators.balance import BALANCE_COLUMNS, ledger, ledger_balance, reversal
+from millplan.operators.demand import DEMAND_KEY, open_lines, order_dates, signed_pending
 from millplan.operators.joins import stack
-from millplan.operators.supply import typed_stock
-from millplan.plans.rules import with_inbound
-from millplan.sources.exports import Exports
+from millplan.operators.netting import net_requirements
+from millplan.operators.supply import available_stock, open_supply, typed_stock
+from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.sources.tables import Tables
 from millplan.storage.batches import KeyedTable
 from millplan.storage.scratch import concurrently, materialize
@@ -63,31 +64,50 @@ class LiveResult(ABC):
 
 
 class LivePlan(LiveResult):
-    """The standard plan. Materials are independent, so only the touched ones are planned again."""
+    """The standard plan. Materials are independent, so only the touched ones are planned again.
+
+    Their demand is that of their stored plan rows plus the changed lines. Order dates and inbound supply
+    are stored by key at the start, so a delivery reads no export.
+    """
 
     name = "plan"
 
+    def __init__(self, tables: Tables, folder: str):
+        super().__init__(tables, folder)
+        self._dates = KeyedTable(tables.spark, f"{folder}/order_dates", ["order_id"])
+        self._inbound = KeyedTable(tables.spark, f"{folder}/inbound", ["material_id"])
+
+    def start(self) -> None:
+        concurrently(
+            self.tables.spark,
+            super().start,
+            lambda: self._dates.upsert(0, order_dates(self.tables.schedules)),
+            lambda: self._inbound.upsert(0, open_supply(self.tables.receipts)),
+        )
+
     def read(self) -> DataFrame:
         """The plan as it stands."""
         return self.result.read()
 
     def _initial(self) -> DataFrame:
-        return as_doubles(with_inbound(self.tables.exports()))
+        return as_totals(with_inbound(self.tables.exports()))
 
     def _refresh(self, version: int, lines: DataFrame, stock: DataFrame) -> None:
+        lines = materialize(lines)
         touched = materialize(stack(lines.select("material_id"), stock.select("material_id")).distinct())
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "material_id", "left_semi")
-
-        exports = Exports(
-            components=of_touched(self.components.read()),
-            schedules=self.tables.schedules,
-            stock=typed_stock(of_touched(self.stock.read())),
-            receipts=of_touched(self.tables.receipts),
-            maybe_hot=True,
+        booked = F.when(F.col("is_new"), signed_pending()).otherwise(-signed_pending())
+        changed = open_lines(lines).select(*DEMAND_KEY, booked.alias("pending_qty"))
+        # A material with several stock rows has each demand in the plan several times.
+        before = self.result.rows_of(touched).select(*DEMAND_KEY, "pending_qty", "sequenced_at").distinct()
+        demand = (
+            stack(before, changed.join(self._dates.read(near=changed), "order_id", "left"))
+            .groupBy(*DEMAND_KEY, "sequenced_at")
+            .agg(F.sum("pending_qty").alias("pending_qty"))
+            .where(F.col("pending_qty") > 0)
         )
-        self.result.upsert(version, as_doubles(with_inbound(exports)), cleared=touched)
+        strips = available_stock(typed_stock(self.stock.rows_of(touched)))
+        plan = net_requirements(demand, strips, self._inbound.rows_of(touched)).select(*PLAN_COLUMNS)
+        self.result.upsert(version, as_totals(plan), cleared=touched)
 
 
 class LiveBalance(LiveResult):
@@ -105,10 +125,8 @@ class LiveBalance(LiveResult):
     def _refresh(self, version: int, lines: DataFrame, stock: DataFrame) -> None:
         old, new = (ledger(lines.where(side), stock.where(side)) for side in (~F.col("is_new"), F.col("is_new")))
         bookings = materialize(self._totals(stack(reversal(old), new)))
-        before = self.result.read().join(bookings, "material_id", "left_semi")
-        self.result.upsert(version, self._totals(stack(before, bookings)))
+        self.result.upsert(version, self._totals(stack(self.result.rows_of(bookings), bookings)))
 
     @staticmethod
     def _totals(entries: DataFrame) -> DataFrame:
-        # Every version must store its quantities in the same type.
-        return ledger_balance(entries).withColumns({name: F.col(name).cast(TOTAL) for name in BALANCE_COLUMNS[1:]})
+        return as_totals(ledger_balance(entries))

@@ -50,7 +50,7 @@ class MergedTable:
 
     def merge(self, version: int, events: DataFrame) -> None:
         """Store the effect of a delivery as that version. Events that lack part of the key have none."""
-        stored = self._table.read()
+        stored = self._table.read(near=events)
         recency = F.struct(self.event_time, self.event_id)
         held = with_values(stored, self.event_id).select(*self.keys, recency.alias("held"))
         winners = last_per_key(with_values(events, *self.keys).select(*stored.columns), self.keys, recency)
@@ -61,9 +61,13 @@ class MergedTable:
         """The rows as they are, or as they were at a version."""
         return self._shown(self._table.read(version))
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The present rows of some keys, read from their buckets alone."""
+        return self._shown(self._table.rows_of(keys))
+
     def changes_since(self, version: int) -> DataFrame:
         """The rows that later versions replaced and, marked ``is_new``, those that stand in their place."""
-        old = self.read(version).join(self._table.changed_keys(version), list(self.keys), "left_semi")
+        old = self._shown(self._table.rows_of(self._table.changed_keys(version), version))
         new = self._shown(self._table.changed_rows(version))
         return stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
 

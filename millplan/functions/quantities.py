@@ -39,8 +39,17 @@ def is_real_size(size: Column) -> Column:
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Convert every decimal column to double, the type in which results are reported."""
+    return _cast_decimals(rows, "double")
+
+
+def as_totals(rows: DataFrame) -> DataFrame:
+    """Widen every decimal column to one type, so that all versions of a stored table agree."""
+    return _cast_decimals(rows, TOTAL.simpleString())
+
+
+def _cast_decimals(rows: DataFrame, to: str) -> DataFrame:
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals}) if decimals else rows
+    return rows.withColumns({name: F.expr(f"CAST(`{name}` AS {to})") for name in decimals}) if decimals else rows
 
 
 def to_thousandths(quantity: Column) -> Column:

@@ -5,22 +5,31 @@ retention policy.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.functions.constants import constant
 from millplan.operators.joins import lookup, stack
+from millplan.session import parallelism
 from millplan.storage.filesystem import child_names, touch
 
 NO_BATCH = -1
 
+_BUCKET = "_bucket"
+# A bucket of the first snapshot whose one dead row keeps the table's columns known even if it is empty.
+_LAYOUT_BUCKET = -1
+
 
 class BatchLog:
     """An append-only table. A batch is visible only once it is whole, and is never written twice."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._partition_by = partition_by
         self._schema = None
 
     def batches(self) -> list[int]:
@@ -34,7 +43,8 @@ class BatchLog:
     def stage(self, batch_no: int, rows: DataFrame) -> None:
         """Write a batch, in place of any unfinished attempt at it, without making it visible."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        rows.write.mode("overwrite").parquet(self._path(batch_no))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(batch_no), "overwrite", self._partition_by)
         self._schema = rows.schema
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
@@ -46,27 +56,40 @@ class BatchLog:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, each with its ``batch_no``."""
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*map(self._path, self.batches() if batches is None else batches))
+        rows = reader.parquet(*map(self.path, self.batches() if batches is None else batches))
         self._schema = rows.schema
         return rows
 
-    def _path(self, batch_no: int) -> str:
+    def path(self, batch_no: int) -> str:
+        """The folder of a batch."""
         return f"{self.folder}/batch-{batch_no:08d}"
 
 
 class KeyedTable:
     """A table in which each version replaces all rows of the keys that it names.
 
-    A version writes only its own keys' rows, so its cost follows the change rather than the table.
-    Reading merges the changes into the last full snapshot, and a new snapshot is taken after every
-    ``compact_after`` versions. Rows with a null key are never replaced.
+    Rows lie in hash buckets of the key, or of its ``bucket_by`` columns. A version writes only its own keys'
+    rows, a read can be narrowed to the buckets of some keys, and a bucket gets a new snapshot once
+    ``compact_after`` versions have changed it. All three therefore cost what they touch. There are as many
+    buckets as the session that started the table had shuffle partitions. Rows with a null key are never replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        bucket_by: Sequence[str] = (),
+    ):
         self.keys = list(keys)
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots")
-        self._changes = BatchLog(spark, f"{folder}/changes")
+        self._spark, self._folder = spark, folder
+        self._bucket_by = list(bucket_by or keys)
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots", _BUCKET)
+        self._changes = BatchLog(spark, f"{folder}/changes", _BUCKET)
         self._compact_after = compact_after
+        self._listed: dict[str, set[int]] = {}
+        self._schema = None
 
     def version(self) -> int:
         """The newest version, or ``NO_BATCH`` before the first."""
@@ -79,36 +102,97 @@ class KeyedTable:
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows`` and in ``cleared``. A version that exists is skipped."""
         if not self.exists():
-            self._snapshots.append(version, rows)
+            self._write_snapshot(version, rows, [_LAYOUT_BUCKET])
         elif version > self.version():
             change = rows.withColumn("_live", F.lit(True))
-            self._changes.append(version, change if cleared is None else stack(change, cleared.select(*self.keys)))
-            if len(self._change_batches(self._snapshots.last_batch(), version)) >= self._compact_after:
-                self._snapshots.append(version, self.read())
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was at a version."""
+            change = change if cleared is None else stack(change, cleared.select(*self.keys))
+            self._write(self._changes, version, change.withColumn(_BUCKET, self._bucket()))
+            sources = self._sources(version, self._buckets_in(self._changes, version))
+            if due := [bucket for bucket, (_, later) in sources.items() if len(later) >= self._compact_after]:
+                self._write_snapshot(version, self._read(version, due), due)
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was at a version. ``near`` narrows it to the buckets of those rows' keys."""
         version = self.version() if version is None else version
-        base = max(batch for batch in self._snapshots.batches() if batch <= version)
-        snapshot, later = self._snapshots.read([base]), self._change_batches(base, version)
-        if not later:
-            return snapshot.drop("batch_no")
-        changes = self._changes.read(later)
-        return self._merged(stack(snapshot.withColumn("_live", F.lit(True)), changes), changes)
+        if near is None:
+            return self._read(version, range(self._bucket_count))
+        return self._read(version, [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()])
+
+    def rows_of(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in the columns that decide the bucket."""
+        return self.read(version, wanted).join(wanted.select(*self._bucket_by), self._bucket_by, "left_semi")
 
     def changed_keys(self, since: int) -> DataFrame:
-        """The keys named by the versions after ``since``, which must not be the newest version."""
-        return self._changes.read(self._change_batches(since, self.version())).select(*self.keys)
+        """The keys named by the versions after ``since``."""
+        return self._changes_after(since).select(*self.keys)
 
     def changed_rows(self, since: int) -> DataFrame:
         """The present rows of those keys, read from the changes alone."""
-        changes = self._changes.read(self._change_batches(since, self.version()))
+        changes = self._changes_after(since)
         return self._merged(changes, changes)
 
+    @cached_property
+    def _bucket_count(self) -> int:
+        if not child_names(self._spark, f"{self._folder}/_buckets"):
+            touch(self._spark, f"{self._folder}/_buckets/{parallelism(self._spark)}")
+        return int(child_names(self._spark, f"{self._folder}/_buckets")[0])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count))
+
+    def _write(self, log: BatchLog, version: int, rows: DataFrame) -> None:
+        log.append(version, rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.keys))
+
+    def _write_snapshot(self, version: int, rows: DataFrame, marked: list[int]) -> None:
+        """Store rows as a snapshot, which holds the ``marked`` buckets even if they have no rows."""
+        marks = self._spark.range(1, numPartitions=1).select(F.explode(constant(marked, "array<int>")).alias(_BUCKET))
+        live = rows.withColumns({"_live": F.lit(True), _BUCKET: self._bucket()})
+        self._write(self._snapshots, version, stack(live, marks))
+
+    def _buckets_in(self, log: BatchLog, batch_no: int) -> set[int]:
+        """The buckets that a whole batch has rows in. Such a batch never changes, so it is listed once."""
+        path = log.path(batch_no)
+        if path not in self._listed:
+            names = child_names(self._spark, path)
+            self._listed[path] = {int(name.split("=")[1]) for name in names if name.startswith(_BUCKET)}
+        return self._listed[path]
+
+    def _sources(self, version: int, buckets: Iterable[int]) -> dict[int, tuple[int, list[int]]]:
+        """For each bucket, its last snapshot up to a version, and the later versions that change it."""
+        first, *later = (batch for batch in self._snapshots.batches() if batch <= version)
+        sources = {bucket: (first, []) for bucket in buckets}
+        for batch in later:
+            sources |= {bucket: (batch, []) for bucket in self._buckets_in(self._snapshots, batch) & sources.keys()}
+        oldest = min((base for base, _ in sources.values()), default=version)
+        for batch in (batch for batch in self._changes.batches() if oldest < batch <= version):
+            for bucket in self._buckets_in(self._changes, batch) & sources.keys():
+                if batch > sources[bucket][0]:
+                    sources[bucket][1].append(batch)
+        return sources
+
+    def _read(self, version: int, buckets: Iterable[int]) -> DataFrame:
+        sources = self._sources(version, buckets).items()
+        snapshot = self._scan(self._snapshots, [(base, bucket) for bucket, (base, _) in sources])
+        changed = [(batch, bucket) for bucket, (_, later) in sources for batch in later]
+        if not changed:
+            return snapshot.where("_live").drop("_live", "batch_no")
+        changes = self._scan(self._changes, changed)
+        return self._merged(stack(snapshot, changes), changes)
+
+    def _changes_after(self, since: int) -> DataFrame:
+        batches = [batch for batch in self._changes.batches() if batch > since]
+        return self._scan(self._changes, list(product(batches, range(self._bucket_count))))
+
+    def _scan(self, log: BatchLog, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        """The stored rows of some pairs of batch and bucket."""
+        layout = f"{self._snapshots.path(self._snapshots.batches()[0])}/{_BUCKET}={_LAYOUT_BUCKET}"
+        self._schema = self._schema or self._spark.read.parquet(layout).schema
+        held = [(batch, bucket) for batch, bucket in parts if bucket in self._buckets_in(log, batch)]
+        paths = [f"{log.path(batch)}/{_BUCKET}={bucket}" for batch, bucket in held]
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*paths) if paths else reader.parquet(layout).limit(0)
+
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
         current = lookup(rows, newest, self.keys).where("_live AND batch_no = coalesce(_newest, batch_no)")
         return current.select(*rows.drop("_live", "batch_no").columns)
-
-    def _change_batches(self, after: int, up_to: int) -> list[int]:
-        return [batch for batch in self._changes.batches() if after < batch <= up_to]

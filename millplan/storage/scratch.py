@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable
@@ -19,12 +18,14 @@ _roots_lock = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, in a session without one, its warehouse if all executors can reach that."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse or (filesystem.qualified(spark, warehouse).startswith("file:") and not is_local(spark)):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return f"file:{tempfile.gettempdir()}"
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:

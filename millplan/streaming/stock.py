@@ -7,13 +7,16 @@ from millplan.changes.live import LiveBalance
 from millplan.functions.quantities import or_zero
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
 from millplan.operators.filters import with_values
-from millplan.operators.joins import lookup, stack
+from millplan.operators.joins import stack
 from millplan.operators.netting import coverage_status
 from millplan.operators.sequence import previous, scan
 from millplan.operators.supply import STRIP_GROUP, typed_stock
-from millplan.storage.batches import BatchLog, KeyedTable
+from millplan.storage.batches import KeyedTable
+from millplan.storage.scratch import materialize
 from millplan.streaming.runner import for_each_batch, no_rows_like, upsert_into_table
 
+_READING_ORDER = ("exported_at", "update_id")
+
 
 def follow_balance(balance: LiveBalance, stock_updates: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Book both streams into the balance. They run as one query, so the table has a single writer."""
@@ -32,19 +35,31 @@ def follow_balance(balance: LiveBalance, stock_updates: DataFrame, changes: Data
 def follow_shortage_alerts(stock_updates: DataFrame, balances: DataFrame, folder: str) -> DataFrame:
     """Keep the updates at which a demanded material tips into shortage or out of it.
 
-    A late update can turn a later one into an alert or take one back, so each batch replaces the
-    alerts of the materials that it touches. ``balances`` is stored on the first run and then held.
+    A late update can turn a later one into an alert or take one back. Each batch therefore replays a
+    material from its earliest new reading on, starting with the status of its last alert before that. Only the
+    touched buckets of the history are read, and only from that time. ``balances`` is stored once and then held.
     """
-    spark = balances.sparkSession
-    baseline, history = BatchLog(spark, f"{folder}/baseline"), BatchLog(spark, f"{folder}/readings")
-    alerts = KeyedTable(spark, f"{folder}/alerts", ["material_id"])
-    baseline.append(0, balances.where(F.col("pending_qty") > 0))
-
-    def raise_alerts(new_readings: DataFrame, batch_no: int) -> None:
-        history.append(batch_no, new_readings)
-        touched = history.read([batch_no]).select("material_id").distinct()
-        readings = lookup(history.read(), touched, ["material_id"], "left_semi").drop("batch_no").distinct()
-        alerts.upsert(batch_no, status_changes(readings, baseline.read()), cleared=touched)
+    spark, material, reading = balances.sparkSession, ["material_id"], [*_READING_ORDER, "material_id"]
+    baseline = KeyedTable(spark, f"{folder}/baseline", material)
+    history = KeyedTable(spark, f"{folder}/readings", reading, bucket_by=material)
+    alerts = KeyedTable(spark, f"{folder}/alerts", reading, bucket_by=material)
+    baseline.upsert(0, starting_points(balances))
+    position = F.struct(*_READING_ORDER)
+
+    def raise_alerts(arrived: DataFrame, batch_no: int) -> None:
+        history.upsert(batch_no, arrived.distinct())
+        starts = materialize(arrived.groupBy(*material).agg(F.min(position).alias("start")))
+        earliest = F.lit(starts.selectExpr("string(min(start.exported_at))").first()[0]).cast("timestamp_ntz")
+        recent = history.read(near=starts).where(F.col("exported_at") >= earliest)
+        is_replayed = position >= F.col("start")
+        points, withdrawn = baseline.read(near=starts), None
+        if alerts.exists():
+            known = alerts.read(near=starts).join(starts, material)
+            last = known.where(~is_replayed).groupBy(*material).agg(F.max_by("status", position).alias("last_status"))
+            points = points.join(last, material, "left").withColumn("status", F.coalesce("last_status", "status"))
+            withdrawn = known.where(is_replayed)
+        replayed = recent.join(starts, material).where(is_replayed).drop("start")
+        alerts.upsert(batch_no, status_changes(replayed, points), cleared=withdrawn)
 
     stream = strip_readings(stock_updates)
     for_each_batch(stream, folder, raise_alerts)
@@ -58,18 +73,23 @@ def strip_readings(stock_updates: DataFrame) -> DataFrame:
     return updates.select("update_id", "material_id", "exported_at", on_hand.alias("on_hand_qty"))
 
 
-def status_changes(readings: DataFrame, balances: DataFrame) -> DataFrame:
-    """The readings that give their material another status than it had, starting from its balance."""
-    fixed = balances.select(
+def starting_points(balances: DataFrame) -> DataFrame:
+    """Each demanded material's ``status`` before any update, and the ``net_flow`` that no update changes."""
+    return balances.where(F.col("pending_qty") > 0).select(
         "material_id",
         (F.col("inbound_qty") - F.col("pending_qty")).alias("net_flow"),
-        coverage_status(-F.col("to_produce_qty")).alias("first_status"),
+        coverage_status(-F.col("to_produce_qty")).alias("status"),
     )
+
+
+def status_changes(readings: DataFrame, points: DataFrame) -> DataFrame:
+    """The readings that give their material another status than it had, from its starting point on."""
+    fixed = points.select("material_id", "net_flow", F.col("status").alias("first_status"))
     projected = F.col("on_hand_qty") + F.col("net_flow")
     judged = readings.join(fixed, "material_id").withColumns(
         {"projected_balance": projected, "status": coverage_status(projected)}
     )
-    compared = scan(judged, ["material_id"], ["exported_at", "update_id"], {"status_before": previous(F.col("status"))})
+    compared = scan(judged, ["material_id"], _READING_ORDER, {"status_before": previous(F.col("status"))})
     changed = compared.where(F.col("status") != F.coalesce("status_before", "first_status"))
     return changed.select("update_id", "material_id", "exported_at", "on_hand_qty", "projected_balance", "status")
 

@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,20 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def parquet_reads():
+    """Collect the paths of all Parquet tables that are opened within a block."""
+    paths, read = [], DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", lambda reader, *more: paths.extend(more) or read(reader, *more)):
+        yield paths
+
+
+def rows_in(paths, below):
+    """How many rows lie in those of the paths that are below a folder."""
+    files = {file for path in paths if str(path).startswith(str(below)) for file in Path(path).rglob("part-*.parquet")}
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def side_by_side(action, cases):
     """The finished future of the action for each case. Small Spark jobs leave most cores idle when run in turn."""
     with ThreadPoolExecutor(6) as pool:

@@ -5,10 +5,20 @@ from datetime import datetime
 import pytest
 
 from millplan.changes import jobs
-from millplan.changes.live import LivePlan
+from millplan.changes.live import LiveBalance, LivePlan
 from millplan.changes.merging import ComponentTable, deliveries
 from millplan.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_same_rows, at, expected, query, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    expected,
+    parquet_reads,
+    query,
+    rows_in,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("name", ["upsert_stock", "merge_component_changes"])
@@ -63,3 +73,21 @@ def test_only_the_materials_that_a_swap_touches_are_replanned(spark, tmp_path):
     assert tuples(plan.select("order_id", "material_id")) == [(1, 8), (2, 9)]
     stored = LivePlan(Tables(spark, source), f"{tmp_path}/live_plan").result
     assert tuples(stored.changed_keys(0).distinct()) == [(7,), (8,)]
+
+
+@pytest.mark.parametrize(("kind", "name"), [(LivePlan, "incremental_replan"), (LiveBalance, "stream_material_balance")])
+def test_a_delivery_of_one_row_reads_a_small_part_of_what_is_stored(spark, tmp_path, kind, name):
+    source = write_tables(
+        tmp_path / "source",
+        components=[("M", order, order % 500, "x", "10", 5, 0) for order in range(2000)],
+        schedules=[("M", order, "03-03", 1) for order in range(2000)],
+        component_changes=[(1, "M", 1, 1, "x", "10", 9, 0, False, "03-05", "03-05")],
+    )
+    store, tables = tmp_path / "store", Tables(spark, source)
+    kind(tables, str(store)).start()
+    live = kind(Tables(spark, source), str(store))
+    delivery = tables.read("stock_updates"), tables.read("component_changes")
+    with parquet_reads() as paths:
+        live.apply(*delivery)
+    assert rows_in(paths, source) == 0 and 0 < rows_in(paths, store) < rows_in([store], store) / 5
+    assert_same_rows(live.read(), expected(source, name))

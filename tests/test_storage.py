@@ -26,7 +26,25 @@ def test_versions_replace_whole_keys_before_and_after_compaction(spark, tmp_path
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert tuples(reopened.read(1)) == [(1, "f"), (3, "d"), (None, "e")]
     assert tuples(reopened.read()) == [(1, "f"), (2, "i"), (3, "d"), (4, "j"), (None, "e")]
-    assert not any("batch-00000000" in path or "batch-00000001" in path for path in reopened.read().inputFiles())
+    compacted = reopened.read(near=rows(spark, (2, None), (4, None))).inputFiles()
+    assert compacted and not any("batch-00000000" in path or "batch-00000001" in path for path in compacted)
+
+
+def test_only_the_touched_bucket_is_read_and_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table.upsert(0, rows(spark, *((key, "old") for key in range(800))))
+    for version in (1, 2):
+        table.upsert(version, rows(spark, (5, f"new {version}")))
+    assert tuples(table.rows_of(rows(spark, (5, None)))) == [(5, "new 2")]
+    assert table.read(near=rows(spark, (5, None))).count() < 200 and table.read().count() == 800
+    assert len(list(tmp_path.glob("snapshots/batch-00000002/_bucket=*"))) == 1
+
+
+def test_a_bucket_stays_empty_when_it_is_compacted_to_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
+    table.upsert(0, rows(spark, (1, "only")))
+    table.upsert(1, rows(spark), cleared=rows(spark, (1, None)))
+    assert table.read().count() == 0
 
 
 def test_a_failed_write_leaves_the_last_version_readable_and_can_be_repeated(spark, tmp_path):
@@ -49,3 +67,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_without_a_checkpoint_folder_only_a_warehouse_that_executors_share_will_do(spark, tmp_path):
+    def session(master):
+        context = SimpleNamespace(master=master, applicationId="test", getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert scratch_folder(session("local[2]")).startswith(str(tmp_path))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(session("yarn"))

@@ -5,11 +5,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millplan.operators.supply import STRIP_GROUP
 from millplan.storage import batches
 from millplan.storage.batches import BatchLog
 from millplan.streaming import jobs
 from tests.odd_exports import odd_tables
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, query, side_by_side, write_tables
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    parquet_reads,
+    query,
+    rows_in,
+    side_by_side,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_pending_demand": ["components"],
@@ -71,6 +81,23 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, monk
     assert_matches_sql(run(spark, source, output), source, name)
 
 
+def test_one_late_update_replays_a_small_part_of_the_history(spark, tmp_path):
+    def update(number, material, day, on_hand):
+        return number, material, str(on_hand), STRIP_GROUP, None, None, f"03-{day}", f"03-{day}"
+
+    source = write_tables(
+        tmp_path / "source",
+        components=[("M", 1, material, "x", "10", 5, 0) for material in range(200)],
+        stock_updates=[update(n, n % 200, 10 + n // 200, 9 * (n >= 1000)) for n in range(2000)],
+    )
+    jobs.stream_shortage_alerts(spark, source, tmp_path)
+    add_rows(source, "stock_updates", [update(5000, 7, 14, 9)])
+    with parquet_reads() as paths:
+        alerts = jobs.stream_shortage_alerts(spark, source, tmp_path)
+    assert 0 < rows_in(paths, tmp_path / "shortage_alerts" / "readings") < 2000 / 4
+    assert_matches_sql(alerts, source, "stream_shortage_alerts")
+
+
 def test_late_changes_are_set_aside_once(spark, odd_source, tmp_path):
     jobs.stream_shift_changes(spark, odd_source, tmp_path)
     late = query(odd_source, "SELECT DISTINCT * FROM component_changes WHERE arrived_at > changed_at + INTERVAL 1 DAY")
