@@ -125,6 +125,7 @@ class Slicing:
     """Rises along the order in a group that is cut, and is ``WHOLE`` in the others. None if nothing is cut."""
     is_cut: Column | None = None
     """Whether the row's group is cut, which is cheaper to tell than its slice."""
+    slice_count: int = 1
 
     @classmethod
     def fit(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Slicing":
@@ -152,19 +153,22 @@ class Slicing:
         cuts = (
             sample.withColumn("cut_here", is_large & ends_slice)
             .where("cut_here")
-            .agg(F.collect_set("group"), F.to_json(F.collect_list("position"), _EXACT_JSON))
+            .agg(F.collect_set("group"), F.to_json(F.collect_list("position"), _EXACT_JSON), F.count("*"))
         )
-        cut_groups, cuts_json = cuts.first()
+        cut_groups, cuts_json, cut_count = cuts.first()
         if not cut_groups:
             return cls(keys, order)
 
         positions = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
-        cuts_before = _count_below(F.sort_array(positions), 2 * slice_count, position)
+        cuts_before = _count_below(F.sort_array(positions), cut_count, position)
         is_cut = group.isin(cut_groups)
-        return cls(keys, order, F.when(is_cut, cuts_before).otherwise(WHOLE), is_cut)
+        return cls(keys, order, F.when(is_cut, cuts_before).otherwise(WHOLE), is_cut, cut_count + 1)
 
     def scan(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        """Add the running columns. If anything is cut, the rows are read twice and must come out the same."""
+        """Add the running columns. If anything is cut, the rows are read twice and must come out the same.
+
+        Without keys, the result's partitions and the rows in them follow the order, so it needs no further sort.
+        """
         if self.slice_no is None:
             window = self._window(self.keys)
             return rows.withColumns({name: column.alone(window) for name, column in columns.items()})
@@ -180,6 +184,8 @@ class Slicing:
             .drop(*columns)
         )
         window = self._window(slice_keys)
+        if not self.keys:
+            sliced = sliced.repartitionById(self.slice_count, "_slice")
         within = sliced.withColumns({name: column.within(window) for name, column in columns.items()})
         whole = [column.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, column in columns.items()]
         return join_matching_nulls(within, F.broadcast(carried), slice_keys, "left").select(*rows.columns, *whole)

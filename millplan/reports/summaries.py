@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millplan.functions.quantities import total
 from millplan.operators.grouping import first_per_key
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import numbered
@@ -21,13 +22,20 @@ def status_counts(plan: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def shortage_summary(plan: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The plan's rows, materials and, if it names them, orders, and how many of them run short."""
-    orders = [F.count_distinct("order_id").alias("order_count")] if "order_id" in plan.columns else []
-    return plan.groupBy(*scope).agg(
-        F.count("*").alias("plan_rows"),
-        F.count_distinct("material_id").alias("material_count"),
-        *orders,
-        F.count_if(is_short()).alias("short_rows"),
-        F.count_distinct(F.when(is_short(), F.col("material_id"))).alias("short_materials"),
+    has_orders = "order_id" in plan.columns
+    # Each row counts once for its material and once for its order, in a single pass over the plan.
+    keys = ["material_id", "order_id"] if has_orders else ["material_id"]
+    grouped = plan.groupingSets([[*scope, key] for key in keys], *scope, *keys)
+    parts = grouped.agg(
+        F.when(F.grouping("material_id") == 0, F.count("*")).alias("all"),
+        F.when(F.grouping("material_id") == 0, F.count_if(is_short())).alias("short"),
+    )
+    return parts.groupBy(*scope).agg(
+        total("all").alias("plan_rows"),
+        F.count("material_id").alias("material_count"),
+        *([F.count("order_id").alias("order_count")] if has_orders else []),
+        total("short").alias("short_rows"),
+        F.count(F.when(F.col("short") > 0, F.col("material_id"))).alias("short_materials"),
     )
 
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millplan.operators.sequence import numbered
+from millplan.operators.sequence import Slicing, row_number
 from millplan.sinks.ordering import report_order
 from millplan.storage.filesystem import claim
 
@@ -23,10 +23,11 @@ _DIALECT = {
 
 
 def write_csv_report(plan: DataFrame, folder: str) -> DataFrame:
-    """Replace the folder's CSV report with the plan, numbered in date order, and read it back."""
-    report = numbered(plan, "row_no", report_order(plan)).select("row_no", *plan.columns)
+    """Replace the folder's CSV report with a stored plan, numbered in date order, and read it back."""
+    in_order = Slicing.fit(plan, [], report_order(plan)).scan(plan, {"row_no": row_number()})
+    report = in_order.select("row_no", *plan.columns)
     path = claim(plan.sparkSession, folder, REPORT_NAME)
-    report.orderBy("row_no").write.mode("overwrite").options(**_DIALECT).csv(path)
+    report.write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_csv_report(plan.sparkSession, folder, report.schema)
 
 

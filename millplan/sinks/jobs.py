@@ -6,16 +6,15 @@ from millplan.functions.quantities import as_doubles
 from millplan.job import job
 from millplan.plans.rules import with_inbound
 from millplan.sinks.csv_report import write_csv_report
-from millplan.sinks.workbooks import replace_workbooks, workbook_figures
+from millplan.sinks.workbooks import export_by_group, workbook_figures
 from millplan.sources.tables import Tables
-from millplan.storage.scratch import output_folder
+from millplan.storage.scratch import materialize, output_folder
 
 
 @job
 def write_plan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the plan in date order as a CSV report that replaces the last one, and read it back."""
-    plan = as_doubles(with_inbound(Tables(spark, source).exports()))
-    return write_csv_report(plan, output_folder(spark, output))
+    return write_csv_report(_stored_plan(spark, source), output_folder(spark, output))
 
 
 @job
@@ -24,5 +23,8 @@ def export_workbooks(
 ) -> DataFrame:
     """Deliver the plan as one set of workbooks per forming die, and describe each as read back."""
     folder = f"{output_folder(spark, output)}/workbooks_by_die"
-    plan = as_doubles(with_inbound(Tables(spark, source).exports()))
-    return workbook_figures(replace_workbooks(plan, folder, "forming_die", rows_per_book), folder)
+    return workbook_figures(*export_by_group(_stored_plan(spark, source), folder, "forming_die", rows_per_book))
+
+
+def _stored_plan(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(as_doubles(with_inbound(Tables(spark, source).exports())))

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from millplan.functions.quantities import TOTAL, total
 from millplan.operators.joins import stack
 from millplan.operators.netting import is_short
-from millplan.operators.sequence import numbered
+from millplan.operators.sequence import Slicing, row_number
 from millplan.session import parallelism
 from millplan.sinks.ordering import report_order
 from millplan.sinks.xlsx import MAX_DATA_ROWS, header_xml, row_xml, workbook_bytes
@@ -17,12 +18,13 @@ from millplan.sources.folders import files_in_folders, single_folder
 from millplan.sources.manifest import HEADERS
 from millplan.sources.workbooks import HEADER_ROW, cell_value, is_header_row, sheet_rows, typed_column
 from millplan.sources.xlsx import NUMBER
-from millplan.storage.filesystem import exists, qualified
+from millplan.storage.filesystem import child_names, create_folder, exists, qualified, write_text
 from millplan.storage.scratch import materialize
 from millplan.storage.task_files import write_file
 
 PREFIX, SUFFIX = "plan", ".xlsx"
-_OWN_FILE = r"\Aplan(_none|_[A-Za-z0-9-]*-[0-9a-f]{16})?(_[0-9]+)?\.xlsx\z"
+CURRENT_EXPORT = "CURRENT"
+_CONTINUATION = r"\Aplan_[0-9]+\.xlsx\z"
 
 
 def write_workbooks(
@@ -33,7 +35,7 @@ def write_workbooks(
     rows_per_book: int = MAX_DATA_ROWS,
     always_for: DataFrame | None = None,
 ) -> DataFrame:
-    """Write each group of the plan in date order, cut into workbooks of ``rows_per_book`` rows.
+    """Write each group of a stored plan in date order, cut into workbooks of ``rows_per_book`` rows.
 
     ``name`` makes a group's file name from its ``by`` columns; books after the first get their
     number added. The groups in ``always_for`` get a workbook even without rows. Returns the ``by``
@@ -41,37 +43,49 @@ def write_workbooks(
     """
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"A workbook holds 1 to {MAX_DATA_ROWS} rows, not {rows_per_book}.")
-    rows = (
-        numbered(plan, "row_no", report_order(plan), by)
-        .withColumn("sheet_row", (F.col("row_no") - 1) % rows_per_book + HEADER_ROW + 1)
-        .select(*by, "row_no", row_xml(field for field in plan.schema if field.name in HEADERS).alias("cells"))
-    )
+    shown = [field for field in plan.schema if field.name in HEADERS]
+    rows = Slicing.fit(plan, by, report_order(plan)).scan(plan, {"row_no": row_number()})
+    rows = rows.withColumn("sheet_row", (F.col("row_no") - 1) % rows_per_book + HEADER_ROW + 1)
     if always_for is not None:
         rows = stack(rows, always_for.select(*by, F.lit(1).alias("row_no")))
 
     book_no = (F.floor((F.col("row_no") - 1) / rows_per_book) + 1).cast("int")
     file_name = F.concat(F.concat_ws("_", name, F.when(book_no > 1, book_no.cast("string"))), F.lit(SUFFIX))
-    return _write_books(rows.withColumns({"book_no": book_no, "file_name": file_name}), folder, plan.columns)
+    named = rows.withColumns({"book_no": book_no, "file_name": file_name})
+    return _write_books(named, folder, shown, [*by, "book_no", "file_name"])
 
 
-def replace_workbooks(
-    plan: DataFrame, folder: str, by: str | None = None, rows_per_book: int = MAX_DATA_ROWS
-) -> DataFrame:
-    """Write the plan, in one set of workbooks per value of ``by``, in place of the folder's last export.
+def export_by_group(plan: DataFrame, folder: str, by: str, rows_per_book: int = MAX_DATA_ROWS) -> tuple[DataFrame, str]:
+    """Make a stored plan the folder's current export, in one set of workbooks per value of ``by``.
+
+    Each export gets a numbered subfolder, which holds its workbooks and nothing else. Once it is whole, the
+    file ``CURRENT`` names it in place of the last one, so nobody sees half an export or a mix of two, and no
+    file is deleted. Returns the books and the subfolder.
+    """
+    spark = plan.sparkSession
+    last = max((int(name) for name in child_names(spark, folder) if name.isdecimal()), default=0)
+    export = f"{last + 1:06d}"
+    name = F.concat(F.lit(f"{PREFIX}_"), safe_name(F.col(by)))
+    books = write_workbooks(plan, f"{folder}/{export}", name, [by], rows_per_book)
+    create_folder(spark, f"{folder}/{export}")
+    write_text(spark, f"{folder}/{CURRENT_EXPORT}", export)
+    return books, f"{folder}/{export}"
+
+
+def replace_workbooks(plan: DataFrame, folder: str, rows_per_book: int = MAX_DATA_ROWS) -> DataFrame:
+    """Write a stored plan over the folder's ``plan.xlsx``, and over its continuations if one sheet is too small.
 
-    No file is deleted. Workbooks of an earlier export that this one has no use for are rewritten
-    with headers only, so that nobody plans from stale rows.
+    No file is deleted. A continuation that is no longer needed is left with its headers only.
     """
     spark = plan.sparkSession
-    is_rerun = exists(spark, folder)
-    if by:
-        books = write_workbooks(plan, folder, F.concat(F.lit(f"{PREFIX}_"), safe_name(F.col(by))), [by], rows_per_book)
-    else:
-        books = write_workbooks(plan, folder, F.lit(PREFIX), [], rows_per_book, always_for=spark.range(1))
-    if is_rerun:
+    was_continued = exists(spark, f"{folder}/{PREFIX}_2{SUFFIX}")
+    books = write_workbooks(plan, folder, F.lit(PREFIX), [], rows_per_book, always_for=spark.range(1))
+    if was_continued:
         present = files_in_folders(single_folder(spark, folder)).select("file_name")
-        stale = present.where(F.col("file_name").rlike(_OWN_FILE)).join(books, "file_name", "left_anti")
-        _write_books(stale.withColumns({"row_no": F.lit(1), "cells": F.lit(None).cast("string")}), folder, plan.columns)
+        stale = present.where(F.col("file_name").rlike(_CONTINUATION)).join(books, "file_name", "left_anti")
+        no_rows = plan.limit(0).withColumn("sheet_row", F.lit(HEADER_ROW))
+        shown = [field for field in plan.schema if field.name in HEADERS]
+        _write_books(stack(no_rows, stale), folder, shown, ["file_name"])
     return books
 
 
@@ -103,15 +117,19 @@ def workbook_figures(books: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _write_books(rows: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Write the ``cells`` of each ``file_name`` by ``row_no``, and return the other columns per book."""
+def _write_books(rows: DataFrame, folder: str, shown: Sequence[StructField], book: Sequence[str]) -> DataFrame:
+    """Write the rows of each ``file_name`` by ``sheet_row``, and return the ``book`` columns of each file.
+
+    A row without a ``sheet_row`` only asks for its file. Rows become XML after the shuffle, as that is far larger.
+    """
     target = qualified(rows.sparkSession, folder)
-    headers = header_xml(HEADERS[name] for name in columns if name in HEADERS)
-    book = rows.drop("row_no", "cells").schema
+    headers = header_xml(HEADERS[field.name] for field in shown)
 
     def write_book(sheet: pa.Table) -> pa.Table:
-        cells = sheet.sort_by("row_no")["cells"].drop_null().to_pylist()
+        cells = sheet.sort_by("sheet_row")["cells"].drop_null().to_pylist()
         write_file(f"{target}/{sheet['file_name'][0].as_py()}", workbook_bytes([headers, *cells]))
-        return sheet.select(book.names).slice(0, 1)
+        return sheet.select(book).slice(0, 1)
 
-    return materialize(rows.groupBy(*book.names).applyInArrow(write_book, book.toNullable()))
+    by_book = rows.repartition(parallelism(rows.sparkSession), *book).sortWithinPartitions(*book)
+    rendered = by_book.select(*book, "sheet_row", F.when(F.isnotnull("sheet_row"), row_xml(shown)).alias("cells"))
+    return materialize(rendered.groupBy(*book).applyInArrow(write_book, rows.select(*book).schema.toNullable()))

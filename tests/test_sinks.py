@@ -1,15 +1,17 @@
 """CSV reports and workbooks hold exactly what was written."""
 
 import csv
+import zipfile
 from collections import defaultdict
 from datetime import datetime
+from xml.etree import ElementTree
 
 import pytest
 
 from millplan.plans.rules import PLAN_COLUMNS
 from millplan.sinks import jobs
 from millplan.sinks.csv_report import write_csv_report
-from millplan.sinks.workbooks import replace_workbooks
+from millplan.sinks.workbooks import export_by_group, replace_workbooks
 from millplan.sources.manifest import HEADERS
 from millplan.sources.xlsx import read_first_sheet
 from tests.odd_exports import ODD_TEXTS
@@ -25,7 +27,10 @@ def sheet_values(path):
     return [[value for _, _, value in cells] for cells in read_first_sheet(path.read_bytes()).values()]
 
 
-def test_csv_keeps_every_value_and_the_order(spark, tmp_path):
+@pytest.mark.parametrize("in_slices", [False, True])
+def test_csv_keeps_every_value_and_the_order(request, spark, tmp_path, in_slices):
+    if in_slices:
+        request.getfixturevalue("tiny_tasks")
     sizes = [None, 0.1 + 0.2, float("inf"), -1e-300]
     rows = [
         (number, text, sizes[number % 4], datetime(2025, 3, 9, 2, 30, 0, 999_999 - number) if number else None)
@@ -59,7 +64,7 @@ def test_each_die_is_cut_into_workbooks_in_date_order(spark, odd_source, tmp_pat
     assert len({book["file_name"].lower() for book in books}) == sum(-(-len(rows) // 25) for rows in by_die.values())
     for book in books:
         rows = by_die[book["forming_die"]][(book["book_no"] - 1) * 25 :][:25]
-        headers, *written = sheet_values(tmp_path / "workbooks_by_die" / book["file_name"])
+        headers, *written = sheet_values(tmp_path / "workbooks_by_die" / "000001" / book["file_name"])
         assert headers == [HEADERS[name] for name in PLAN_COLUMNS]
         in_order = [(row["order_id"], row["projected_balance"]) for row in rows]
         assert [(int(row[0]), float(row[-2])) for row in written] == in_order
@@ -69,16 +74,40 @@ def test_each_die_is_cut_into_workbooks_in_date_order(spark, odd_source, tmp_pat
         assert book["pending_qty"] == pytest.approx(sum(row["pending_qty"] for row in rows))
 
 
-def test_a_rerun_leaves_no_stale_rows_and_no_foreign_file_touched(spark, tmp_path):
+def test_after_a_smaller_rerun_the_current_export_holds_exactly_its_own_files(spark, tmp_path):
     (tmp_path / "plan_by_hand.xlsx").write_bytes(b"someone else's")
     rows = [(number, f"group {number % 2}", None, None) for number in range(6)]
-    replace_workbooks(spark.createDataFrame(rows, SCHEMA), str(tmp_path), "description", rows_per_book=2)
-    replace_workbooks(spark.createDataFrame(rows[:1], SCHEMA), str(tmp_path), "description", rows_per_book=2)
-
-    assert [row for path in tmp_path.glob("plan_group*") for row in sheet_values(path)[1:]] == [["0", "group 0"]]
+    for kept, book_count in ((6, 4), (1, 1), (0, 0)):
+        books, _ = export_by_group(spark.createDataFrame(rows[:kept], SCHEMA), str(tmp_path), "description", 2)
+        files = list((tmp_path / (tmp_path / "CURRENT").read_text()).iterdir())
+        assert sorted(file.name for file in files) == sorted(book["file_name"] for book in records(books))
+        assert (len(files), sum(len(sheet_values(file)) - 1 for file in files)) == (book_count, kept)
     assert (tmp_path / "plan_by_hand.xlsx").read_bytes() == b"someone else's"
 
 
+def test_a_shorter_report_leaves_no_stale_rows_in_its_continuations(spark, tmp_path):
+    rows = [(number, "strip", None, None) for number in range(5)]
+    for kept in (5, 1):
+        replace_workbooks(spark.createDataFrame(rows[:kept], SCHEMA), str(tmp_path), rows_per_book=2)
+    assert [row for path in tmp_path.glob("*.xlsx") for row in sheet_values(path)[1:]] == [["0", "strip"]]
+
+
+def test_a_workbook_is_sound_to_a_plain_xml_parser(spark, tmp_path):
+    rows = [(7, " a<b ", None, datetime(2025, 1, 1, 18))]
+    replace_workbooks(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "plan.xlsx") as package:
+        parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
+    assert {part.get("PartName")[1:] for part in parts["[Content_Types].xml"].findall("{*}Override")} <= set(parts)
+    targets = {link.get("Type").split("/")[-1]: link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
+    _, row = parts[f"xl/{targets['worksheet']}"].findall("{*}sheetData/{*}row")
+    assert [(cell.attrib, "".join(cell.itertext())) for cell in row] == [
+        ({"r": "A2"}, "7"),
+        ({"r": "B2", "t": "inlineStr"}, " a<b "),
+        ({"r": "D2", "s": "1"}, "45658.75"),
+    ]
+    assert parts[f"xl/{targets['styles']}"].findall("{*}cellXfs/{*}xf")[1].get("numFmtId") == "22"
+
+
 def test_a_workbook_cannot_be_larger_than_a_sheet(spark, tmp_path):
     with pytest.raises(ValueError, match="1048575"):
         replace_workbooks(spark.createDataFrame([], SCHEMA), str(tmp_path), rows_per_book=1_048_576)
