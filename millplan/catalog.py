@@ -4,6 +4,7 @@ import re
 from functools import cache
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from millplan.job import Job
 
@@ -24,8 +25,12 @@ JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library."""
-    modules = [import_module(f"millplan.{name}") for name in JOB_MODULES]
+    """Every planning job of the library."""
+    return jobs_in(*(import_module(f"millplan.{name}") for name in JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that the modules define, by name."""
     return {name: value for module in modules for name, value in vars(module).items() if hasattr(value, "is_job")}
 
 

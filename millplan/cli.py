@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from millplan.catalog import all_jobs
@@ -24,11 +24,12 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 _CHOICES = {"rule": list(RULES), "report_format": list(REPORT_FORMATS)}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code, which is not 0 if its inputs or its output folder are unfit."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the jobs and return the exit code, which is not 0 if its inputs or its output folder are unfit."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_result, shown_rows = options.pop("job"), options.pop("save_result"), options.pop("show")
-    run, output = all_jobs()[name], options["output"]
+    run, output = jobs[name], options["output"]
     if not _stores_itself(run):
         save_result = options.pop("output") is not None
 
@@ -47,14 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for all planning jobs."""
     parser = argparse.ArgumentParser(prog="millplan", description="Material requirements planning on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    # An operator at the command line means a run made now, and wants to be told if it lacked inputs.
-    defaults = {"run_at": datetime.now().replace(microsecond=0), "fail_if_invalid": True}
+    # An operator at the command line means a run made now, wants a workbook, and to be told of missing inputs.
+    defaults = {"run_at": datetime.now().replace(microsecond=0), "report_format": "xlsx", "fail_if_invalid": True}
 
-    for name, run in all_jobs().items():
+    for name, run in (jobs or all_jobs()).items():
         description = inspect.getdoc(run)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder with the export tables or workbooks")

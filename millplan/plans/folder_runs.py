@@ -80,26 +80,36 @@ class PlanStore:
         self.folder = folder
         self._record = BatchLog(spark, f"{folder}/runs")
         self._plan_reader = spark.read
+        self._staged_missing: DataFrame | None = None
+
+    def stage_missing(self, missing: DataFrame) -> tuple[DataFrame, str]:
+        """Store the missing files of the coming call ahead of it, and return them as stored, with their path."""
+        report, call_no = self._report("missing_inputs"), self._next_call()
+        if missing is not self._staged_missing:
+            report.stage(call_no, missing)
+            self._staged_missing = missing
+        return self.spark.read.schema(missing.schema).parquet(report.path(call_no)), report.path(call_no)
 
     def save(self, runs: FolderRuns) -> int:
         """Store, deliver and record the runs, in place of any earlier results for the same folders.
 
         Returns the number of this call.
         """
-        call_no = max(self._record.last_batch(), 0) + 1
+        call_no = self._next_call()
         plan = materialize(as_doubles(runs.plan))
         name = F.concat(F.col("plant_id").cast("string"), F.lit(f"/{PREFIX}_"), run_stamp(F.col("run_at")))
         concurrently(
             self.spark,
             partial(self._save_plans, plan),
             partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER, always_for=runs.valid_runs()),
-            partial(self._report("missing_inputs").stage, call_no, runs.missing),
+            partial(self.stage_missing, runs.missing),
             *(partial(self._save_summary, call_no, summary, plan) for summary in summaries_for(plan)),
         )
 
         figures = runs.verdicts.join(self._report("shortage_summary").read([call_no]), list(FOLDER), "left")
         counts = [or_zero(name).alias(name) for name in ("plan_rows", "short_rows", "short_materials")]
         self._record.append(call_no, figures.select(*runs.verdicts.columns, *counts))
+        self._staged_missing = None
         return call_no
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
@@ -130,15 +140,18 @@ class PlanStore:
         rows = self._report(name).read(self._record.batches()).withColumnRenamed("batch_no", "call_no")
         return rows.join(self.runs(), [*FOLDER, "call_no"], "left_semi").drop("call_no")
 
+    def _next_call(self) -> int:
+        return max(self._record.last_batch(), 0) + 1
+
     def _report(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/reports/{name}")
 
     def _save_summary(self, call_no: int, summary: Summary, plan: DataFrame) -> None:
         report = self._report(summary.__name__)
         report.stage(call_no, summary(plan, FOLDER))
-        log_summary(summary, report.read([call_no]).drop("batch_no"))
+        log_summary(summary, report.read([call_no]).drop("batch_no"), report.path(call_no))
 
-    def _save_plans(self, plan: DataFrame) -> DataFrame:
+    def _save_plans(self, plan: DataFrame) -> None:
         path, partition = claim(self.spark, self.folder, "plans"), ["plant_id", "run"]
         rows = plan.withColumn("run", run_stamp(F.col("run_at")))
         # Ranges keep a small plan in one file and spread a large one over many tasks.

@@ -4,8 +4,8 @@
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 from itertools import groupby
 from operator import attrgetter
 
@@ -22,7 +22,7 @@ from millplan.plans.publishing import publish
 from millplan.plans.strict_stock import hold_back_ambiguous
 from millplan.plans.time_phased import time_phased
 from millplan.sources.folders import DEFAULT_PLANT, FOLDER, files_in_folders, single_folder
-from millplan.sources.manifest import MACHINES, MAX_ENTRIES, Manifest
+from millplan.sources.manifest import MACHINES, Manifest
 from millplan.sources.tables import Tables
 from millplan.storage.scratch import output_folder
 
@@ -147,9 +147,17 @@ def plan_from_workbooks(
 
     A folder that fails does not stop the others; ``fail_if_invalid`` raises once they are done.
     """
-    tables = Tables(spark, source)
-    runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), partial(_name_missing, fail=False))
-    return _store(runs, output_folder(spark, output), rule, fail_if_invalid)
+    tables, store = Tables(spark, source), _store_for(spark, output, rule)
+
+    def report_missing(missing: DataFrame) -> None:
+        stored, path = store.stage_missing(missing)
+        if count := stored.count():
+            log.warning("%d required files are missing in all. They are listed in %s.", count, path)
+            for complaint in _missing_by_folder(stored):
+                log.warning(complaint)
+
+    runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), report_missing)
+    return _save(runs, store, fail_if_invalid)
 
 
 @job
@@ -167,25 +175,30 @@ def plan_folder(
     manifest = Manifest.for_machines(machines)
     if rule != STANDARD_RULE:
         manifest = manifest.of_kind("schedules", "components", "stock")
-    runs = plan_folders(files, manifest, rules.rule_named(rule), partial(_name_missing, fail=True))
-    return _store(runs, output_folder(spark, output), rule, fail=True)
+    runs = plan_folders(files, manifest, rules.rule_named(rule), _refuse_missing)
+    return _save(runs, _store_for(spark, output, rule), fail=True)
+
+
+def _missing_by_folder(missing: DataFrame) -> Iterator[str]:
+    """A message for each incomplete folder that names all its missing files. The rows are streamed, not gathered."""
+    rows = missing.repartition(*FOLDER).sortWithinPartitions(*FOLDER, "list_no").toLocalIterator()
+    for (plant_id, run_at, count), files in groupby(rows, attrgetter(*FOLDER, "missing_count")):
+        names = "".join(f"\n  {file.file_name} is {file.reason}" for file in files)
+        yield f"{count} required files are missing for plant {plant_id} at {run_at}:{names}"
+
+
+def _refuse_missing(missing: DataFrame) -> None:
+    if complaints := "\n".join(_missing_by_folder(missing)):
+        raise InputError(complaints)
 
 
-def _name_missing(missing: DataFrame, fail: bool) -> None:
-    """Name the missing files of the first incomplete folders. The store's reports list them for all."""
-    first = missing.orderBy(*FOLDER, "list_no").take(MAX_ENTRIES)
-    complaints = [
-        f"{count} required files are missing for plant {plant_id} at {run_at}:"
-        + "".join(f"\n  {row.file_name} is {row.reason}" for row in rows)
-        for (plant_id, run_at, count), rows in groupby(first, attrgetter(*FOLDER, "missing_count"))
-    ]
-    if complaints:
-        _complain("\n".join(complaints), fail)
+def _store_for(spark: SparkSession, output: str | None, rule: str) -> PlanStore:
+    """The rules differ in their columns, so each but the standard one has a store of its own."""
+    folder = output_folder(spark, output)
+    return PlanStore(spark, folder if rule == STANDARD_RULE else f"{folder}/{rule}")
 
 
-def _store(runs: FolderRuns, folder: str, rule: str, fail: bool) -> DataFrame:
-    # The rules differ in their columns, so each but the standard one has a store of its own.
-    store = PlanStore(runs.plan.sparkSession, folder if rule == STANDARD_RULE else f"{folder}/{rule}")
+def _save(runs: FolderRuns, store: PlanStore, fail: bool) -> DataFrame:
     call_no = store.save(runs)
     if fail and (rejected := runs.verdicts.where(F.col("verdict") != VALID).groupBy("verdict").count().collect()):
         counts = ", ".join(f"{count} as {verdict}" for verdict, count in sorted(rejected))

@@ -36,15 +36,18 @@ def publish(plan: DataFrame, folder: str, report_format: str = "parquet") -> Dat
     log.info("Wrote the plan to %s/plan", folder)
 
     def save_summary(summary: Summary) -> None:
-        log_summary(summary, save_table(summary(stored, ()), folder, summary.__name__))
+        name = summary.__name__
+        log_summary(summary, save_table(summary(stored, ()), folder, name), f"{folder}/{name}")
 
     summaries = [partial(save_summary, summary) for summary in summaries_for(stored)]
     concurrently(plan.sparkSession, partial(REPORT_FORMATS[report_format], stored, folder), *summaries)
     return stored
 
 
-def log_summary(summary: Summary, table: DataFrame) -> None:
-    """Show the top of a summary table to whoever watches the run."""
+def log_summary(summary: Summary, table: DataFrame, path: str) -> None:
+    """Show the top of a stored summary to whoever watches the run, and say where any further rows are."""
     if log.isEnabledFor(logging.INFO):
         top = table.orderBy("rank_no") if summary is inbound_impact else table
         log.info("%s:\n%s", summary.__name__, top.limit(LOGGED_ROWS).toPandas().to_string(index=False))
+        if (more := table.count() - LOGGED_ROWS) > 0:
+            log.info("... and %d more rows. The whole table is in %s.", more, path)

@@ -10,8 +10,6 @@ from millplan.operators.supply import available_stock
 from millplan.sources.exports import Exports
 from millplan.storage.scratch import concurrently, save_table
 
-NAMED_IN_ERROR = 100
-
 
 def ambiguous_materials(stock: DataFrame) -> DataFrame:
     """The materials with more than one strip stock row, with their number of ``stock_rows``."""
@@ -22,12 +20,12 @@ def ambiguous_materials(stock: DataFrame) -> DataFrame:
 def hold_back_ambiguous(exports: Exports, quarantine: str, fail: bool = False) -> Exports:
     """The exports without ambiguous materials, whose stock and demand are written to the quarantine.
 
-    With ``fail``, any such material raises an :class:`InputError` instead.
+    With ``fail``, any such material raises an :class:`InputError` that names them all instead.
     """
     ambiguous = save_table(ambiguous_materials(exports.stock), quarantine, "materials")
     if fail and (count := ambiguous.count()):
-        names = ", ".join(str(row.material_id) for row in ambiguous.orderBy("material_id").take(NAMED_IN_ERROR))
-        raise InputError(f"{count} materials have several stock rows: {names}. All are in {quarantine}/materials.")
+        names = ", ".join(str(row.material_id) for row in ambiguous.orderBy("material_id").toLocalIterator())
+        raise InputError(f"{count} materials have several stock rows: {names}. See {quarantine}/materials.")
 
     def held(rows: DataFrame) -> DataFrame:
         return rows.join(ambiguous, "material_id", "left_semi")

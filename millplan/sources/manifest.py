@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from millplan.functions.constants import constant
 
-MAX_ENTRIES = 1_000
-
 # The header that each column has in the exported and in the delivered workbooks.
 HEADERS = {
     "order_id": "Ordem",
@@ -85,10 +83,8 @@ class Manifest:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Manifest":
-        """Load a manifest table, refusing one that is too long to be a plant's list of files."""
-        rows = table.select(*Entry._fields).orderBy("list_no", "file_name").take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise ValueError(f"A manifest can list at most {MAX_ENTRIES} files.")
+        """Load a manifest table. It has two rows per machine and two more, however large the exports are."""
+        rows = table.select(*Entry._fields).coalesce(1).sortWithinPartitions("list_no", "file_name").collect()
         return cls(tuple(Entry(*row) for row in rows))
 
     def of_kind(self, *kinds: str) -> "Manifest":

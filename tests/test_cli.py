@@ -7,6 +7,8 @@ import pytest
 
 from millplan.catalog import all_jobs
 from millplan.cli import build_parser, main
+from millplan.plans.publishing import log_summary
+from millplan.reports.summaries import status_counts
 from tests.support import assert_same_rows, expected
 
 
@@ -41,3 +43,13 @@ def test_absent_exports_end_a_validated_run_with_an_error(spark, empty_source, t
     assert main(["plan_validated_run", empty_source, "--output", str(tmp_path)]) == 1
     assert "16 required exports are absent" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_a_plan_is_delivered_as_a_workbook_unless_told_otherwise():
+    assert build_parser().parse_args(["plan_on_hand", "in", "--output", "out"]).report_format == "xlsx"
+
+
+def test_a_long_summary_says_how_much_is_not_shown_and_where_it_is(spark, caplog):
+    caplog.set_level("INFO", "millplan")
+    log_summary(status_counts, spark.range(50), "out/status_counts")
+    assert "30 more rows. The whole table is in out/status_counts" in caplog.text

@@ -188,3 +188,9 @@ def test_strict_stock_quarantines_a_repeated_material_or_fails_on_it(spark, tmp_
     assert_same_rows(pq.read_table(output / "quarantine" / "demand"), held_demand)
     with pytest.raises(InputError, match=f"several stock rows: {A}"):
         jobs.plan_strict_stock(spark, source, output, fail_on_ambiguous=True)
+
+
+def test_every_ambiguous_material_is_named(spark, tmp_path):
+    source = write_tables(tmp_path, stock=[(material, "1", STRIP_GROUP, None, None) for material in range(150)] * 2)
+    with pytest.raises(InputError, match=", ".join(map(str, range(150)))):
+        jobs.plan_strict_stock(spark, source, fail_on_ambiguous=True)
