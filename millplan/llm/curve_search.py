@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millplan.llm.hilbert import KEY_BYTES, Curves, on_sphere
 from millplan.llm.tasks import cut_bytes, cut_lists
-from millplan.llm.vectors import matrix, one_per_id, ranked, sample_matrix, search_blocks, squared_norm, usable_vectors
+from millplan.llm.vectors import bounded_sample, matrix, one_per_id, ranked, search_blocks, squared_norm, usable_vectors
 from millplan.session import parallelism, ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -38,6 +38,7 @@ class CurveIndex:
 
     queries: DataFrame
     data: DataFrame
+    query_count: int
     size: int
     dims: int
 
@@ -74,20 +75,24 @@ def build_index(queries: DataFrame, vectors: DataFrame, curves: int = CURVES) ->
 
     rows = materialize(usable(vectors, False).unionByName(usable(queries, True)))
     is_data = ~F.col("is_query")
-    size, dims, longest = rows.agg(
-        F.count_if(is_data), F.max(F.size("vector")), F.sqrt(F.max(F.when(is_data, squared_norm())))
+    query_count, size, dims, longest = rows.agg(
+        F.count_if("is_query"),
+        F.count_if(is_data),
+        F.max(F.size("vector")),
+        F.sqrt(F.max(F.when(is_data, squared_norm()))),
     ).first()
     if size:
-        fitted = Curves.fit(on_sphere(sample_matrix(rows.where(is_data), dims), longest), curves)
+        sample = matrix(bounded_sample(rows.where(is_data), size)["vector"], dims)
+        fitted = Curves.fit(on_sphere(sample, longest), curves)
         placed = materialize(rows.join(_positions(_curve_keys(rows, fitted, dims, longest)), ["vec_id", "is_query"]))
     else:
         placed = rows.limit(0).withColumn("positions", F.array().cast("array<bigint>"))
-    return CurveIndex(placed.where(~is_data), placed.where(is_data), size, dims or 0)
+    return CurveIndex(placed.where(~is_data), placed.where(is_data), query_count, size, dims or 0)
 
 
 def calibrate_reach(index: CurveIndex, k: int, recall: float = RECALL, probe_queries: int = PROBE_QUERIES) -> int:
     """How far windows must reach to either side to hold that share of the probes' neighbours by brute force."""
-    probes = index.queries.orderBy(F.xxhash64("vec_id")).limit(probe_queries).toArrow()
+    probes = bounded_sample(index.queries, index.query_count, probe_queries)
     if not len(probes):
         return k
     probe_ids, probe_vectors, dims = probes["vec_id"].to_numpy(), matrix(probes["vector"], index.dims), index.dims

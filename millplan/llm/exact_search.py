@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.llm.cover_tree import NO_SCORE, Ball, DualTreeSearch, farthest_first, score_bound
-from millplan.llm.vectors import matrix, one_per_id, ranked, sample_matrix, search_blocks, usable_vectors
+from millplan.llm.vectors import bounded_sample, matrix, one_per_id, ranked, search_blocks, usable_vectors
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -50,11 +50,11 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, vectors = (usable_vectors(rows, "bigint", lambda square: square < 2.0**62) for rows in (queries, vectors))
-    count, dims = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    count, dims = vectors.agg(F.approx_count_distinct("vec_id"), F.max(F.size("vector"))).first()
     if not count:
         return ranked(vectors.sparkSession.createDataFrame([], _HITS_SCHEMA), k)
 
-    sample = sample_matrix(vectors, dims).astype(np.float64)
+    sample = matrix(bounded_sample(vectors, count)["vector"], dims).astype(np.float64)
     steps = islice(farthest_first(sample, 0), min(2 * count // block_rows + 1, MAX_CELLS))
     centres = sample[[centre for centre, _, _ in steps]]
     data = _in_cells(one_per_id(vectors), centres)

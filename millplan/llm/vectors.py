@@ -34,9 +34,10 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def sample_matrix(vectors: DataFrame, dims: int, size: int = SAMPLE_SIZE) -> np.ndarray:
-    """At most ``size`` vectors, drawn by a hash of their ids."""
-    return matrix(vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(size).toArrow()["vector"], dims)
+def bounded_sample(vectors: DataFrame, ids: int, size: int = SAMPLE_SIZE) -> pa.Table:
+    """At most ``size`` rows of a table with about so many ``ids``, drawn by hash and thinned where they lie."""
+    thinned = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(ids // (2 * size), 1))) == 0)
+    return thinned.orderBy(F.xxhash64("vec_id"), "vector").limit(size).toArrow()
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
