@@ -29,8 +29,8 @@ class Bootstrapping:
     """How many different known identifiers a pattern must stand beside."""
     unknown_weight: float = 0.25
     """How much an identifier that is not yet known counts against a pattern, where a known one counts 1 for it."""
-    rounds: int = 4
-    """How many steps confidence may travel from the seeds. More rounds find more, and drift further."""
+    iterations: int = 4
+    """How many steps confidence may travel from the seeds. More find more, and drift further."""
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
@@ -79,7 +79,7 @@ def discover_identifiers(docs: DataFrame, mentions: DataFrame, settings: Bootstr
         return found
 
     found_count = 0
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         vouched = lookup(candidates, _trusted_patterns(edges, found, settings), ["cue"], "inner")
         kind = F.max(F.struct("confidence", "kind"))["kind"].alias("kind")
         confidence = (1 - F.product(1 - F.col("confidence"))).alias("confidence")

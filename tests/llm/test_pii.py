@@ -59,7 +59,7 @@ def test_well_formed_spans_in_odd_and_random_texts(spark):
     assert_same_rows([(row["doc_id"], spans_of(row, False)) for row in found], wanted)
 
 
-def test_patterns_discover_unseen_forms_over_several_rounds(spark):
+def test_patterns_discover_unseen_forms_over_several_iterations(spark):
     found = records(pii.find_personal_data(documents(spark, enumerate(LESSON))))
     added = [(kind, LESSON[row["doc_id"]][start:end]) for row in found for kind, start, end in spans_of(row, True)]
     assert sorted(added) == sorted([*(("phone", f"555-01{n:02d}") for n in range(8)), ("phone", "X77/9012")] * 2)
@@ -76,7 +76,7 @@ def test_redaction_replaces_spans_and_nothing_else_without_any_broadcast(spark):
     rows = numbered(wanted)
     docs = documents(spark, [*rows, *enumerate(LESSON, 100)])
     with configured(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        redacted = pii.redact_personal_data(docs, pii.Bootstrapping(rounds=1))
+        redacted = pii.redact_personal_data(docs, pii.Bootstrapping(iterations=1))
         assert redacted.columns == docs.columns
         shown = redacted.where("doc_id IS NULL OR doc_id < 100").select("doc_id", "text", "spans", "key")
         assert_same_rows(shown, [(doc_id, wanted[text], "spans", "key") for doc_id, text in rows])
