@@ -15,7 +15,7 @@ from millplan.operators.supply import available_stock, open_supply, typed_stock
 from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.sources.tables import Tables
 from millplan.storage.batches import KeyedTable
-from millplan.storage.scratch import concurrently, materialize
+from millplan.storage.scratch import concurrently, materialize, scratch_step
 
 
 class LiveResult(ABC):
@@ -52,7 +52,8 @@ class LiveResult(ABC):
             lambda: self.components.merge(version, component_changes),
         )
         since = self.result.version()
-        self._refresh(version, self.components.changes_since(since), typed_stock(self.stock.changes_since(since)))
+        with scratch_step(self.tables.spark):
+            self._refresh(version, self.components.changes_since(since), typed_stock(self.stock.changes_since(since)))
 
     @abstractmethod
     def _initial(self) -> DataFrame:

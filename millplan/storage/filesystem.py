@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -62,8 +65,23 @@ def create_folder(spark: SparkSession, folder: str) -> None:
 
 def create_until_exit(spark: SparkSession, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    filesystem, location = _create_new(spark, folder)
+    filesystem.deleteOnExit(location)
+
+
+@contextmanager
+def created_for_block(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Create a new folder that is removed again when the block ends."""
+    filesystem, location = _create_new(spark, folder)
+    try:
+        yield
+    finally:
+        filesystem.delete(location, True)
+
+
+def _create_new(spark: SparkSession, folder: str):
     filesystem, location = _open(spark, folder)
     if filesystem.exists(location):
         raise FileExistsError(folder)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    return filesystem, location

@@ -2,8 +2,10 @@
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +32,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing else uses, and that lasts until the application ends."""
+    """A path that nothing else uses, and that lasts until the application or the :func:`scratch_step` ends."""
+    if step := _step_folder.get():
+        return f"{step}/{uuid.uuid4().hex}"
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _roots_lock:
@@ -40,6 +45,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_roots[owner]}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a long-running job does not pile them up."""
+    folder = scratch_folder(spark)
+    with filesystem.created_for_block(spark, folder):
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder that a job stores its results in: the given one, else a scratch folder."""
     return str(output) if output else scratch_folder(spark)
@@ -86,5 +103,5 @@ class Accumulated:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

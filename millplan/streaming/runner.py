@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from millplan.storage.batches import KeyedTable
+from millplan.storage.scratch import scratch_step
 
 
 def _run(writer: DataStreamWriter, folder: str) -> None:
@@ -23,8 +24,13 @@ def _run(writer: DataStreamWriter, folder: str) -> None:
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Hand each new micro-batch and its number to ``handle``."""
-    _run(stream.writeStream.outputMode(mode).foreachBatch(handle), folder)
+    """Hand each new micro-batch and its number to ``handle``, whose scratch tables last only for that batch."""
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_step(stream.sparkSession):
+            handle(batch, batch_no)
+
+    _run(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy), folder)
 
 
 def drain(batch: DataFrame) -> None:

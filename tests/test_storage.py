@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millplan.storage.batches import KeyedTable
-from millplan.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from millplan.storage.filesystem import exists
+from millplan.storage.scratch import CHECKPOINT_SETTING, concurrently, materialize, scratch_folder, scratch_step
 from tests.support import tuples
 
 
@@ -63,6 +64,14 @@ def test_lineage_is_cut_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_step_takes_only_its_own_scratch_tables_with_it(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_step(spark):
+        passing = [materialize(lasting), *concurrently(spark, lambda: materialize(lasting))]
+    assert not any(exists(spark, path) for table in passing for path in table.inputFiles())
+    assert lasting.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
