@@ -32,7 +32,12 @@ def publish(plan: DataFrame, folder: str, report_format: str = "parquet") -> Dat
     """
     if report_format not in REPORT_FORMATS:
         raise ValueError(f"Unknown report format {report_format!r}; choose one of {', '.join(REPORT_FORMATS)}.")
-    stored = save_table(in_date_order(as_doubles(plan)), folder, "plan")
+    # The sort first samples its input, which would otherwise net the whole plan a second time.
+    netted = as_doubles(plan).persist()
+    try:
+        stored = save_table(in_date_order(netted), folder, "plan")
+    finally:
+        netted.unpersist()
     log.info("Wrote the plan to %s/plan", folder)
 
     def save_summary(summary: Summary) -> None:
