@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millplan.allocation import actions, coil_cuts, pegging, release, resequencing, skip_short, substitutes
+from millplan.allocation import actions, coil_cuts, pegging, release, resequencing, skip_short, substitutes, transfers
 from millplan.job import job
 from millplan.operators.balance import material_balance
+from millplan.plans.folder_runs import read_folders
 from millplan.sources.tables import Tables
+from millplan.storage.scratch import output_folder, save_table
 
 
 @job
@@ -71,3 +73,15 @@ def plan_coil_cuts(
     balances = material_balance(tables.components, tables.stock, tables.receipts)
     pieces = coil_cuts.cutting_stock(balances, tables.components, tables.stock, tables.master)
     return coil_cuts.plan_cuts(pieces, edge_trim_mm, max_trim_share)
+
+
+@job
+def plan_plant_transfers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Cover each plant's shortages with strip that other plants can spare, by their latest valid exports.
+
+    The table ``plant_runs`` lists the run that was used for each plant, or null for a plant without a valid one.
+    """
+    tables = Tables(spark, source)
+    _, verdicts, exports = read_folders(tables.files, tables.manifest)
+    runs = save_table(transfers.latest_valid_runs(verdicts), output_folder(spark, output), "plant_runs")
+    return transfers.plan_transfers(transfers.plant_balances(exports, runs))

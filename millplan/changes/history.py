@@ -9,7 +9,7 @@ from millplan.operators.demand import order_needs
 from millplan.operators.filters import with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import lookup, stack
-from millplan.operators.sequence import following, has_hot_key, latest, previous, scan
+from millplan.operators.sequence import following, has_hot_key, latest, previous, running_sum, scan
 from millplan.operators.supply import typed_stock
 
 _STOCK_STATE = ("on_hand_qty", "material_group", "forming_die", "thickness_mm")
@@ -47,8 +47,8 @@ def stock_at_order_date(components: DataFrame, schedules: DataFrame, stock_updat
     )
 
 
-def daily_withdrawals(components: DataFrame, component_changes: DataFrame) -> DataFrame:
-    """The quantity of each material issued and returned per day, from successive states of its lines."""
+def withdrawal_movements(components: DataFrame, component_changes: DataFrame) -> DataFrame:
+    """Each change's ``movement``: how much more its line has withdrawn than in the state before."""
     changes = (
         with_values(component_changes, *LINE_KEY, "material_id", "withdrawn_qty")
         .where(~F.col("removed"))
@@ -63,8 +63,44 @@ def daily_withdrawals(components: DataFrame, component_changes: DataFrame) -> Da
         has_hot_key(changes, LINE_KEY),
     )
     movement = F.col("withdrawn_qty") - or_zero(F.coalesce("qty_before", "exported_qty"))
-    return steps.groupBy("material_id", F.col("changed_at").cast("date").alias("work_date")).agg(
+    return steps.select("material_id", "changed_at", movement.alias("movement"))
+
+
+def daily_withdrawals(movements: DataFrame) -> DataFrame:
+    """The quantity of each material issued and returned per day."""
+    movement = F.col("movement")
+    return movements.groupBy("material_id", F.col("changed_at").cast("date").alias("work_date")).agg(
         F.count("*").alias("change_count"),
         F.sum(floor_at_zero(movement)).alias("issued_qty"),
         F.sum(floor_at_zero(-movement)).alias("returned_qty"),
     )
+
+
+def reconcile_stock(stock_updates: DataFrame, movements: DataFrame) -> DataFrame:
+    """Set the change between each two consecutive readable stock figures against the withdrawals between them.
+
+    Figures and movements share one timeline, so a period's withdrawals are a difference of running totals.
+    A movement at the very time of a figure belongs to the period that the figure closes.
+    """
+    keys, is_reading = ["material_id"], F.isnull("movement")
+    readable = with_values(typed_stock(stock_updates), *keys, "on_hand_qty")
+    figures = readable.select(*keys, F.col("exported_at").alias("time"), "on_hand_qty", "update_id")
+    readings = last_per_key(figures, [*keys, "time"], F.col("update_id"))
+    totals = {"withdrawn": running_sum("movement"), "changes": running_sum((~is_reading).cast("int"))}
+    timeline = stack(readings, movements.withColumnRenamed("changed_at", "time"))
+    booked = scan(timeline, keys, ["time", is_reading], totals).where(is_reading)
+    periods = scan(booked, keys, ["time"], {"before": previous(F.struct("time", "on_hand_qty", *totals))})
+
+    withdrawn = F.col("withdrawn") - F.col("before.withdrawn")
+    unexplained = F.col("on_hand_qty") - F.col("before.on_hand_qty") + withdrawn
+    return with_values(periods, "before").select(
+        *keys,
+        F.col("before.time").alias("from_at"),
+        F.col("time").alias("to_at"),
+        F.col("before.on_hand_qty").alias("opening_qty"),
+        F.col("on_hand_qty").alias("closing_qty"),
+        (F.col("changes") - F.col("before.changes")).alias("change_count"),
+        withdrawn.alias("withdrawn_qty"),
+        unexplained.alias("unexplained_qty"),
+        F.when(unexplained < 0, "loss").when(unexplained > 0, "gain").otherwise("balanced").alias("finding"),
+    )

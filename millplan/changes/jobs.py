@@ -77,4 +77,12 @@ def stock_at_order_date(spark: SparkSession, source: str) -> DataFrame:
 def daily_withdrawals(spark: SparkSession, source: str) -> DataFrame:
     """Derive the quantity of each material issued and returned per day."""
     tables = Tables(spark, source)
-    return history.daily_withdrawals(tables.components, tables.read("component_changes"))
+    return history.daily_withdrawals(history.withdrawal_movements(tables.components, tables.read("component_changes")))
+
+
+@job
+def reconcile_stock_movements(spark: SparkSession, source: str) -> DataFrame:
+    """Check each change in reported stock against the withdrawals booked meanwhile, to find what went missing."""
+    tables = Tables(spark, source)
+    movements = history.withdrawal_movements(tables.components, tables.read("component_changes"))
+    return history.reconcile_stock(tables.read("stock_updates"), movements)

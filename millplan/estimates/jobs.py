@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millplan.estimates import dies, forecast, patterns, sketches
+from millplan.estimates import dies, forecast, patterns, risk, sketches
 from millplan.estimates.safety_stock import safety_stock
 from millplan.estimates.weekly_demand import lines_by_week
 from millplan.estimates.withdrawal_rates import withdrawal_rates
@@ -56,6 +56,12 @@ def safety_stock_levels(
     return safety_stock(lines, tables.exports(), tables.master, weeks, lead_weeks, service_level)
 
 
+@job
+def shortage_risk(spark: SparkSession, source: str, delivery_chance: float = 0.9) -> DataFrame:
+    """Estimate how likely each order is to run short when supply orders can fail to deliver."""
+    return risk.shortage_risk(Tables(spark, source).exports(), delivery_chance)
+
+
 @job
 def predict_forming_die(spark: SparkSession, source: str) -> DataFrame:
     """Learn the forming die from descriptions, to fill it in where the stock export gives none."""

@@ -1,5 +1,7 @@
 """Each material's total demand set against its total supply, regardless of dates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,37 +27,41 @@ BALANCE_COLUMNS = (
 
 
 def ledger(
-    components: DataFrame | None = None, stock: DataFrame | None = None, receipts: DataFrame | None = None
+    components: DataFrame | None = None,
+    stock: DataFrame | None = None,
+    receipts: DataFrame | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """One entry per open line, strip stock row and supply order of the given exports.
 
     All amounts add up, so a balance takes one aggregation and no join, and a change can be booked
     by reversing the old entries and adding the new ones.
     """
+
+    def booked(rows: DataFrame, **amounts: Column) -> DataFrame:
+        amounts["entries"] = F.lit(1)
+        columns = [amounts.get(name, F.lit(0)).alias(name) for name in LEDGER_AMOUNTS]
+        return with_values(rows, "material_id").select(*scope, "material_id", *columns)
+
     entries = []
     if components is not None:
-        entries.append(_entries(open_lines(components), pending_qty=signed_pending()))
+        entries.append(booked(open_lines(components), pending_qty=signed_pending()))
     if stock is not None:
-        entries.append(_entries(available_stock(stock), on_hand_qty=F.col("on_hand_qty"), stock_rows=F.lit(1)))
+        strips = available_stock(stock, scope=scope)
+        entries.append(booked(strips, on_hand_qty=F.col("on_hand_qty"), stock_rows=F.lit(1)))
     if receipts is not None:
-        entries.append(_entries(receipts, inbound_qty=open_quantity()))
+        entries.append(booked(receipts, inbound_qty=open_quantity()))
     return stack(*entries)
 
 
-def _entries(rows: DataFrame, **amounts: Column) -> DataFrame:
-    amounts["entries"] = F.lit(1)
-    columns = [amounts.get(name, F.lit(0)).alias(name) for name in LEDGER_AMOUNTS]
-    return with_values(rows, "material_id").select("material_id", *columns)
-
-
 def reversal(entries: DataFrame) -> DataFrame:
     """The entries that cancel these."""
     return entries.withColumns({name: -F.col(name) for name in LEDGER_AMOUNTS})
 
 
-def ledger_balance(entries: DataFrame) -> DataFrame:
+def ledger_balance(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Total the entries per material, with what must be produced or will be left over."""
-    totals = entries.groupBy("material_id").agg(*(total(name).alias(name) for name in LEDGER_AMOUNTS))
+    totals = entries.groupBy(*scope, "material_id").agg(*(total(name).alias(name) for name in LEDGER_AMOUNTS))
     left_over = F.col("opening_balance") - F.col("pending_qty")
     return with_opening_balance(totals).withColumns(
         {"to_produce_qty": floor_at_zero(-left_over), "surplus_qty": floor_at_zero(left_over)}

@@ -45,9 +45,18 @@ def plan_folders(
     rule: Rule = with_inbound,
     check_missing: Callable[[DataFrame], None] | None = None,
 ) -> FolderRuns:
-    """Validate every folder and plan the valid ones. An incomplete folder's workbooks are not opened.
+    """Validate every folder and plan the valid ones."""
+    missing, verdicts, exports = read_folders(files, manifest, check_missing)
+    return FolderRuns(missing, verdicts, rule(exports))
 
-    ``check_missing`` is shown the missing files before any workbook is opened.
+
+def read_folders(
+    files: DataFrame, manifest: Manifest, check_missing: Callable[[DataFrame], None] | None = None
+) -> tuple[DataFrame, DataFrame, Exports]:
+    """The folders' missing files, their verdicts, and the exports of the valid ones.
+
+    ``check_missing`` is shown the missing files before any workbook is opened. An incomplete folder's
+    workbooks are not opened at all.
     """
     listing = materialize(files.select(*FOLDER, "file_name", "file_size"))
     missing = missing_inputs(listing, manifest)
@@ -61,7 +70,7 @@ def plan_folders(
         kind: data.where(F.col("export_kind") == kind).select(*FOLDER, "machine", *columns)
         for kind, columns in EXPORT_COLUMNS.items()
     }
-    return FolderRuns(missing, verdicts, rule(Exports(**tables, scope=FOLDER)))
+    return missing, verdicts, Exports(**tables, scope=FOLDER)
 
 
 class PlanStore:

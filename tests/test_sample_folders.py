@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pytest
 
+from millplan.allocation.jobs import plan_plant_transfers
 from millplan.audits.jobs import validate_export_folders
 from millplan.operators.supply import STRIP_GROUP
 from millplan.plans.jobs import plan_from_workbooks
@@ -32,6 +33,7 @@ def result_of(spark, source):
         *INGEST.values(),
         validate_export_folders,
         plan_from_workbooks,
+        plan_plant_transfers,
         reports.plan_run_diff,
         reports.shortage_aging,
         reports.schedule_slippage,
@@ -140,3 +142,30 @@ def test_slippage(folders, result_of):
             slip = times[-1].date() - times[0].date()
             wanted.append((*order, len(times), times[0], times[-1], later, earlier, slip.days))
     assert_same_rows(result_of(reports.schedule_slippage), wanted)
+
+
+def test_transfers_between_plants(folders, plans, result_of):
+    needs, spares = defaultdict(list), defaultdict(list)
+    for plant, run in dict(plans.keys()).items():
+        on_hand, left_over, exports = Counter(), Counter(), folders[plant, run]
+        for row in exports["stock"]:
+            on_hand[row["material_id"]] += exact(row["on_hand_qty"]) * (row["material_group"] == STRIP_GROUP)
+        for row in exports["receipts"]:
+            left_over[row["material_id"]] += max(exact(row["ordered_qty"]) - exact(row["delivered_qty"]), 0)
+        for _, material, _, quantity in set(map(itemgetter(*PLAN_COLUMNS[:3], "pending_qty"), plans[plant, run])):
+            left_over[material] -= exact(quantity)
+        left_over.update(on_hand)
+        for material in left_over.keys() - {None}:
+            needs[material] += [[left_over[material], plant]] * (left_over[material] < 0)
+            spares[material].append([-max(min(left_over[material], on_hand[material]), 0), plant])
+
+    wanted = []
+    for material, short in needs.items():
+        givers = [*sorted(spares[material]), [Decimal("-inf"), None]]
+        for need, plant in sorted(short):
+            for giver in givers:
+                if moved := max(need, giver[0]):
+                    wanted.append((material, plant, giver[1], -moved))
+                    need, giver[0] = need - moved, giver[0] - moved
+    assert wanted
+    assert_same_rows(result_of(plan_plant_transfers), wanted)

@@ -124,6 +124,11 @@ WORKED = {
         (1, at("03-07"), at("03-08"), 0, STRIP_GROUP, "D1", 1.0),
         (1, at("03-08"), None, 2, STRIP_GROUP, "D1", 1.0),
     ],
+    "reconcile_stock_movements": [
+        (1, at("03-03"), at("03-05"), 10, 10, 0, 0, 0, "balanced"),
+        (1, at("03-05"), at("03-06"), 10, 7, 2, 3, 0, "balanced"),
+        (1, at("03-06"), at("03-08"), 7, 2, 0, 0, -5, "loss"),
+    ],
     "daily_withdrawals": [
         (1, date(2025, 3, 5), 1, 4, 0),
         (1, date(2025, 3, 6), 1, 0, 1),
