@@ -1,3 +1,3 @@
 """Material requirements planning for tube mills, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
