@@ -2,9 +2,11 @@
 
 Every page scores its containers and votes for the generalised path of the best one. A host's most voted
 paths then decide for all its pages, also for those on which a long notice or comment outweighs the article.
+The same vote finds inserts: paths inside the container that hold the same text in different articles.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.llm.frames import is_small
-from millplan.llm.markup import HEADER_WORDS, HEADINGS, NOISE_WORDS, PROSE, Box, Page
+from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, NOISE_WORDS, Box, Page
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -22,12 +24,16 @@ MIN_VOTES = 2
 PATHS_PER_HOST = 8
 # A host's further templates need this share of the votes of its first.
 MIN_VOTE_SHARE = 0.2
+# A text is an insert's if so many different articles hold it at the same path.
+MIN_INSERT_ARTICLES = 3
 
-# What text counts for that lies in a container's inner containers, and what marking it as the article adds.
-NESTED_WEIGHT = 0.5
-ARTICLE_BONUS = 2.2
+# What a container's own text counts for, and that of the containers in it. The article's markup multiplies both.
+PLAIN_WEIGHTS = (1.0, 0.3)
+ARTICLE_WEIGHTS = (2.2, 1.1)
 MAX_LINK_SHARE = 0.75
 
+_VOTE = pa.struct({"path": pa.int64(), "content": pa.int64()})
+
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Each row's ``page_id`` and ``url``, the article ``text`` of its whole ``html``, and whether ``by_consensus``.
@@ -42,41 +48,51 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
     winners = materialize(winning_paths(pages)) if winners is None else winners
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
-    if is_small(winners, row_bytes=8 * (PATHS_PER_HOST + 4)):
+    if is_small(winners, row_bytes=16 * (PATHS_PER_HOST + 4)):
         guided = hosted.join(F.broadcast(winners), "host", "left")
     else:
         guided = _join_salted(hosted, winners)
 
     @F.arrow_udf("text string, by_consensus boolean")
-    def extract(markup: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [main_text(html.as_py() or "", known.as_py() or ()) for html, known in zip(markup, paths)]
+    def extract(markup: pa.Array, paths: pa.Array, inserts: pa.Array) -> pa.Array:
+        rows = zip(markup, paths.to_pylist(), inserts.to_pylist())
+        found = [main_text(html.as_py() or "", wanted or (), unwanted or ()) for html, wanted, unwanted in rows]
         return pa.array(found, pa.struct({"text": pa.string(), "by_consensus": pa.bool_()}))
 
-    return guided.withColumn("found", extract("html", "paths")).select("page_id", "url", "found.*")
+    return guided.withColumn("found", extract("html", "paths", "inserts")).select("page_id", "url", "found.*")
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` hash with its content ``paths``, most voted first.
+    """Each ``host`` hash with its content ``paths``, most voted first, and the paths of its ``inserts``.
 
-    Equal texts have one vote between them, so neither copies of a page nor a site-wide notice can win.
+    Equal articles have one vote between them, so neither copies of a page nor a site-wide notice can win.
     """
 
-    @F.arrow_udf("path bigint, content bigint")
+    @F.arrow_udf("array<struct<path: bigint, content: bigint>>")
     def vote(markup: pa.Array) -> pa.Array:
-        ballots = [_ballot(html.as_py() or "") for html in markup]
-        return pa.array(ballots, pa.struct({"path": pa.int64(), "content": pa.int64()}))
+        return pa.array([_ballot(html.as_py() or "") for html in markup], pa.list_(_VOTE))
+
+    # Marked so that Spark parses a page once, and not again for the filter on its ballot.
+    ballots = pages.select(_host().alias("host"), vote.asNondeterministic()("html").alias("ballot")).dropna()
+    cast = ballots.selectExpr("host", "get(ballot, 0).content AS article", "posexplode(ballot) AS (place, vote)")
+    distinct = cast.select("host", "article", (F.col("place") > 0).alias("is_insert"), "vote.*").distinct()
+    path, articles, is_insert = ["host", "is_insert", "path"], F.col("count"), F.col("is_insert")
+    recurring = F.sum(F.when(articles >= MIN_INSERT_ARTICLES, articles)).alias("recurring")
+    votes = distinct.groupBy(*path, "content").count().groupBy(*path).agg(F.sum(articles).alias("votes"), recurring)
+    standing = votes.where((F.col("votes") >= MIN_VOTES) & (~is_insert | (2 * F.col("recurring") > F.col("votes"))))
+
+    by_votes = Window.partitionBy("host", "is_insert").orderBy(F.desc("votes"), "path")
+    leading = standing.withColumn("place", F.row_number().over(by_votes)).where(F.col("place") <= PATHS_PER_HOST)
+    is_winner = F.col("votes") >= MIN_VOTE_SHARE * F.first("votes").over(by_votes)
+
+    def listed(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.struct("place", "path"))))["path"]
 
-    # Marked so that Spark parses a page once, and not again for the filter on its vote.
-    cast = pages.select(_host().alias("host"), vote.asNondeterministic()("html").alias("ballot"))
-    votes = cast.select("host", "ballot.*").dropna().distinct().groupBy("host", "path").count()
-    by_votes = Window.partitionBy("host").orderBy(F.desc("count"), "path")
-    placed = votes.where(F.col("count") >= MIN_VOTES).withColumn("place", F.row_number().over(by_votes))
-    leading = placed.where(F.col("place") <= PATHS_PER_HOST).withColumn("most", F.first("count").over(by_votes))
-    winners = leading.where(F.col("count") >= MIN_VOTE_SHARE * F.col("most")).groupBy("host")
-    return winners.agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    hosts = leading.withColumn("is_winner", is_winner & ~is_insert).groupBy("host")
+    return hosts.agg(listed(F.col("is_winner")).alias("paths"), listed(is_insert).alias("inserts"))
 
 
-def main_text(html: str, paths: Sequence[int] = ()) -> tuple[str, bool]:
+def main_text(html: str, paths: Sequence[int] = (), inserts: Collection[int] = ()) -> tuple[str, bool]:
     """The text at the first of the paths that a page has, else at its best container, and whether a path decided."""
     page = Page(html)
     containers = _weigh(page)
@@ -89,7 +105,7 @@ def main_text(html: str, paths: Sequence[int] = ()) -> tuple[str, bool]:
         has_own_claim = best.path in paths and _lies_in(best, voted) or best.is_article and not voted.is_article
         if not (has_own_claim and (_lies_in(best, voted) or not voted.weight)):
             best = voted
-    return _text_of(page, best), best.path in paths
+    return "\n\n".join(text for _, text in _blocks_of(page, best, inserts)), best.path in paths
 
 
 def _host() -> Column:
@@ -103,34 +119,44 @@ def _join_salted(hosted: DataFrame, winners: DataFrame, salts: int = 16) -> Data
     return salted.join(winners.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["host", "salt"], "left")
 
 
-def _ballot(html: str) -> tuple[int | None, int | None]:
+def _ballot(html: str) -> list[tuple[int, int]]:
+    """The path and a hash of the text of the best container, and then of each minor named container in it."""
     page = Page(html)
-    best = max(_weigh(page), key=_score)
-    return (best.path, xxhash.xxh3_64_intdigest(_text_of(page, best).encode()) >> 1) if best.weight else (None, None)
+    best, texts = max(_weigh(page), key=_score), defaultdict(list)
+    for box, text in _blocks_of(page, best):
+        texts[best].append(text)
+        holder = box.parent if box.is_prose and not box.label else box
+        if holder.label and holder.tag in CONTAINERS and holder.path != best.path and 2 * holder.weight < best.weight:
+            texts[holder].append(text)
+    return [(box.path, xxhash.xxh3_64_intdigest(" ".join(parts).encode()) >> 1) for box, parts in texts.items()]
 
 
 def _weigh(page: Page) -> list[Box]:
     """Mark the page's noise, add up the unlinked text of each box, and give the other containers, innermost first."""
     for box, text, linked in page.blocks:
         box.own_weight = box.weight = box.weight + len(text) - linked
+    leaves = Counter((box.parent, box.tag, box.label) for box in page.boxes if box.is_leaf and box.weight)
     for box in reversed(page.boxes[1:]):
+        # Several like containers that hold nothing but text stand in for paragraphs.
+        box.is_prose |= box.is_leaf and leaves[box.parent, box.tag, box.label] > 1
         # A suspect name is forgiven in an element that wraps the headline or the main part of the page.
         box.is_noise |= (box.tag == "form" or not box.words.isdisjoint(NOISE_WORDS)) and not box.holds_main
         if not box.is_noise:
             box.parent.holds_main |= box.holds_main
             box.parent.weight += box.weight
-            box.parent.own_weight += box.own_weight if box.tag in PROSE else 0
+            box.parent.own_weight += box.own_weight if box.is_prose else 0
         if box.tag == "h1" and not box.parent.is_noise:
             is_wrapped = box.parent.tag in ("header", "hgroup") or box.parent.words & HEADER_WORDS
             titled = box.parent.parent if is_wrapped else box.parent
             titled.is_article = titled.parent is not None
     for box in page.boxes[1:]:
         box.is_noise |= box.parent.is_noise
-    return [box for box in reversed(page.boxes) if not box.is_noise and box.tag not in PROSE]
+    return [box for box in reversed(page.boxes) if not box.is_noise and not box.is_prose]
 
 
 def _score(box: Box) -> float:
-    return (box.own_weight + NESTED_WEIGHT * (box.weight - box.own_weight)) * (ARTICLE_BONUS if box.is_article else 1)
+    own, nested = ARTICLE_WEIGHTS if box.is_article else PLAIN_WEIGHTS
+    return own * box.own_weight + nested * (box.weight - box.own_weight)
 
 
 def _lies_in(box: Box | None, other: Box) -> bool:
@@ -139,16 +165,16 @@ def _lies_in(box: Box | None, other: Box) -> bool:
     return box is other
 
 
-def _text_of(page: Page, chosen: Box) -> str:
+def _blocks_of(page: Page, chosen: Box, inserts: Collection[int] = ()) -> list[tuple[Box, str]]:
     """The blocks of a container and of those of the same path and name, over which an article can be split."""
     is_named = bool(chosen.label) or chosen.tag == "section"
     inside = {chosen}
     for box in page.boxes:
         is_twin = is_named and box.path == chosen.path and box.label == chosen.label
-        if not box.is_noise and (is_twin or box.parent in inside):
+        if not box.is_noise and (is_twin or box.parent in inside and box.path not in inserts):
             inside.add(box)
-    return "\n\n".join(
-        text
+    return [
+        (box, text)
         for box, text, linked in page.blocks
         if box in inside and (box.tag == "p" or box.tag in HEADINGS or linked <= MAX_LINK_SHARE * len(text))
-    )
+    ]

@@ -60,8 +60,6 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Box:
     """A block-level element. Its ``path`` hashes the tags and first class names, less digits, from the root to it."""
 
-    __slots__ = "parent tag label words path in_article is_noise holds_main is_article own_weight weight".split()
-
     def __init__(self, parent: "Box | None", tag: str, label: str = "", words: frozenset[str] = frozenset()):
         self.parent, self.tag, self.label, self.words = parent, tag, label, words
         step = f"{tag}.{re.sub('[0-9]+', '', label)}" if label else tag
@@ -70,7 +68,7 @@ class Box:
         self.in_article = bool(parent and parent.in_article or tag in ("article", "main") or words & CONTENT_WORDS)
         is_page_header = (tag == "header" or bool(words & HEADER_WORDS)) and not self.in_article
         self.is_noise = tag in FURNITURE or is_page_header
-        self.holds_main = tag in ("main", "h1")
+        self.holds_main, self.is_prose, self.is_leaf = tag in ("main", "h1"), tag in PROSE, True
         self.own_weight = self.weight = 0
 
 
@@ -127,6 +125,7 @@ class Page:
         _, box, hidden, linked = self._open[-1]
         label, words, invisible = _describe(attributes)
         if name in _BLOCKS:
+            box.is_leaf = False
             self.boxes.append(box := Box(box, name, label, words))
         elif name in UNREAD or words & NOISE_WORDS and box.tag != "pre":
             invisible = True

@@ -38,6 +38,13 @@ def test_only_the_article_is_kept(template):
     assert main_text(template.format(**PARTS, links=LINKS))[0] == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+def test_containers_without_telling_names():
+    clutter = "".join(f"<div class=x{n}><p>{prose(n, 35)}</div>" for n in range(3))
+    for paragraph in ("<p>{}</p>", "<div>{}</div>"):
+        page = f"<div>{clutter}<div class=q>{paragraph.format(FIRST)}{paragraph.format(SECOND)}</div></div>"
+        assert main_text(page)[0] == f"{FIRST}\n\n{SECOND}"
+
+
 def test_blocks_references_and_white_space():
     page = (
         "<article><p> a&amp;lt;b\n\t c&#233;&#x41;<b>d<p>1 < 2<br>e<i>f</i><br> <br>g"
@@ -77,6 +84,17 @@ def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark, lim
         assert_same_rows(found, [case[:2] + case[3:] for case in cases])
 
 
+def test_an_insert_goes_if_its_text_recurs_in_different_articles(spark):
+    def page(number):
+        parts = prose(number, 60), f"Figure {number}", "The same closing line."
+        markup = "<div><p>{}<div class=u7><p>Join our club!</div><div class=cap>{}</div><p>{}</div>".format(*parts)
+        return number, f"https://news.example/{number}", markup, "\n\n".join(parts)
+
+    cases = [*map(page, range(4)), *[page(9)] * 20]
+    found = extract_main_text(table(spark, [case[:3] for case in cases], SCHEMA))
+    assert_same_rows(found.select("page_id", "text"), [(case[0], case[3]) for case in cases])
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []
 
