@@ -11,6 +11,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millplan.llm.tasks import cut_lists, per_worker, raw_bytes, text_batches
+from millplan.llm.tasks import cut_lists, per_worker, text_batches
 from millplan.llm.word_cache import WordCache
 from millplan.session import ship_with_tasks
 
@@ -37,6 +38,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     Special tokens that a text spells out get their own ids. Null and empty texts have no ids. Null and
     repeated document ids pass through, no rows give no rows, and other columns are ignored.
     """
+    # Built here once, so that an unsuitable tokenizer is refused before any task starts.
     Encoder(tokenizer_json)
     cache = per_worker(docs.sparkSession, _cached_encoder, tokenizer_json)
 
@@ -53,14 +55,13 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, readable: bool = False)
     Null and unknown ids are skipped, and a null list gives the empty text. Rows are otherwise treated
     as by :func:`encode_texts`.
     """
-    Decoder(tokenizer_json, readable)
+    decoder = per_worker(encoded.sparkSession, partial(Decoder, readable=readable), tokenizer_json)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(tokenizer_json, readable)
         for batch in text_batches(batches, "ids"):
-            lists = batch["ids"].fill_null([])
-            texts = [decoder.decode(ids.values.drop_null().to_numpy()) for ids in lists]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            ends = np.cumsum(batch["ids"].value_lengths().fill_null(0).to_numpy())
+            lists = np.split(batch["ids"].flatten().fill_null(-1).to_numpy(), ends[:-1])
+            yield batch.append_column("decoded", pa.array(map(decoder().decode, lists), pa.string()))
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
     return rows.mapInArrow(decode, "doc_id bigint, ids array<int>, decoded string")
@@ -142,7 +143,8 @@ class Encoder:
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        front = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        front = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalise = front.normalizer.normalize_str if spec["normalizer"] else str
         self._split = front.pre_tokenizer.pre_tokenize_str
 
@@ -184,17 +186,17 @@ class Decoder:
             else:
                 spelt = token.removesuffix(word_end) + " " if word_end and token.endswith(word_end) else token
                 contents[number] = spelt.translate(to_bytes).encode("latin-1")
-        self._contents = pa.array(contents, pa.large_binary())
+        self._contents = np.array(contents, object)
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
         self._started = False
 
     def feed(self, ids: np.ndarray) -> str:
         """Take more ids, and give the characters that they complete."""
         unknown = len(self._contents) - 1
-        content, _ = raw_bytes(self._contents.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
-        if len(content) and not self._started:
+        content = b"".join(self._contents[np.where((ids >= 0) & (ids < unknown), ids, unknown)].tolist())
+        if content and not self._started:
             content, self._started = content[len(self._joiner) :], True
-        return self._characters.decode(content.tobytes())
+        return self._characters.decode(content)
 
     def finish(self) -> str:
         """End the text, and give what an unfinished character leaves."""

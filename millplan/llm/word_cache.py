@@ -3,6 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ CACHED_WORDS = 500_000
 LONGEST_CACHED_WORD = 48
 WORDS_PER_CALL = 4096
 
+_TRIAL = "It's| one| of| the|  best|,| e|.g|.\n|Or| in| 12|  \nways|.\n\nEnd"
+
 
 def read_tokenizer(name: str) -> str:
     """The JSON of a tokenizer file. A bare file name is looked up in the folder ``TOKENIZER_DIR``, if set."""
@@ -27,19 +30,21 @@ def read_tokenizer(name: str) -> str:
 class WordCache:
     """Encodes texts by means of a function that encodes words, and remembers a bounded number of those.
 
-    Texts are cut before each space that follows anything but white space. That gives the ids of the whole
-    text for every tokenizer whose tokens do not reach from a word into the space after it.
+    Texts are cut only where the usual byte-level tokenizers end a token anyway. If that changes the ids
+    of a trial text, the tokenizer is of another kind, and is given whole texts.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
+        whole, *parts = encode_words([_TRIAL.replace("|", ""), *_TRIAL.split("|")])
+        self._may_cut = list(whole) == list(chain(*parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them. A null text has no ids."""
         content, text_starts = raw_bytes(texts)
-        word_starts = _word_starts(content, text_starts)
+        word_starts = _word_starts(content, text_starts) if self._may_cut else np.unique(text_starts)
         words = cut_bytes(content, word_starts).dictionary_encode()
         encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         ids, id_starts = raw_bytes(encoded.take(words.indices))
@@ -63,10 +68,22 @@ class WordCache:
 
 
 def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(content == ord(" "))
-    one, two, three = (content.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII begins with C2 if it has two bytes, and with E1 to E3 if it has three.
-    maybe_blank = (one <= ord(" ")) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
+    """Cuts before a space after a word, between a letter and a stop or comma, and after a lone line break."""
+
+    def at(places: np.ndarray) -> np.ndarray:
+        return content.take(places, mode="clip")
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        return ((at(places) | 0x20) >= ord("a")) & ((at(places) | 0x20) <= ord("z"))
+
+    def after_word(character: str) -> np.ndarray:
+        places = np.flatnonzero(content == ord(character))
+        one, two, three = at(places - 1), at(places - 2), at(places - 3)
+        # In UTF-8, white space beyond ASCII begins with C2 if it has two bytes, and with E1 to E3 if it has three.
+        return places[(one > ord(" ")) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]
+
+    stops, lines = np.flatnonzero((content == ord(".")) | (content == ord(","))), after_word("\n") + 1
     starts = np.zeros(len(content) + 1, bool)
-    starts[text_starts] = starts[spaces[~maybe_blank]] = True
+    for places in (text_starts, after_word(" "), stops[is_letter(stops - 1)], lines[is_letter(lines)]):
+        starts[places] = True
     return np.flatnonzero(starts)

@@ -16,7 +16,7 @@ from millplan.llm.word_cache import WordCache, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows, table
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \n\t  　\x85'sé!7Σ漢", "  ", "'ll", "́", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*" \n\t  　\x85'sé!.,7Σ漢", "  ", "'ll", "́", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=4)), max_size=25).map("".join)
 
 
@@ -86,6 +86,23 @@ def test_readable_decoding_gives_the_text_back(definition, coders):
     assert bpe.Decoder(definition, readable=True).decode(ids).strip() == "crème brûlée 漢字"
 
 
+def test_a_tokenizer_that_words_cannot_be_cut_for_is_given_whole_texts():
+    spec = json.loads(read_tokenizer(jobs.BYTE_TOKENIZER))
+    spaced = json.dumps(spec | {"pre_tokenizer": spec["pre_tokenizer"] | {"add_prefix_space": True}})
+    encoder, text = bpe.Encoder(spaced), "One, two.\nThree"
+    ids, _ = WordCache(lambda words: map(encoder.encode, words)).encode(pa.array(["", text]))
+    assert ids.tolist() == Tokenizer.from_str(spaced).encode(text).ids
+
+
+def test_a_word_is_encoded_once(coders):
+    asked = []
+    cache = WordCache(lambda words: asked.extend(words) or map(coders[1].encode, words))
+    asked.clear()
+    cache.encode(pa.array(["so so, so.\nso"]))
+    cache.encode(pa.array(["so so"]))
+    assert asked == ["so", " so", ",", ".\n"]
+
+
 def test_tokenizers_that_cannot_be_streamed_are_refused(definition):
     spec = json.loads(definition)
     with pytest.raises(ValueError, match="plain merges"):
