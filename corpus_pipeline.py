@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the source folder. All but the
-last return the columns that they were given. An empty table passes through every stage as an empty table.
+last return the columns that they were given, extra ones of any name included; the last ignores those. Texts
+are taken whole however long they are, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,34 @@ from millplan.storage.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Null texts and texts without a letter go. Documents without a label are judged like the others.
+    Null and empty texts and those without a letter go. Rows without an id or a label, and repeated rows,
+    are each judged by their text.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies, repeated rows included."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null ids come last, a repeated row stays once, and null and empty texts are copies of each other.
+    """
     apply_defaults(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date. Every row stays; a null text stays null."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one. A text without personal data is unchanged, and a null text has a null length.
+    """
     return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and return the pieces with their ids and places."""
+    """Tokenise every row and return the pieces with their ids and places.
+
+    A null or empty text is its separator alone. Rows with null or repeated ids are packed as often as they occur.
+    """
     return pack_with_checksums(docs)
 
 
