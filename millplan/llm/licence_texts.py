@@ -103,6 +103,7 @@ _CC_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
 _ARTICLES = ("", "the", "a", "the terms of the")
+NOTICE_OPENINGS = [" ".join(words) for words in product(_SUBJECTS, _VERBS, _ARTICLES)]
 
 
 def _names() -> dict[str, list[str]]:
@@ -129,13 +130,17 @@ def _names() -> dict[str, list[str]]:
     return names
 
 
-def known_wordings() -> list[tuple[str, str]]:
-    """A few thousand pairs of an SPDX identifier and a text that states that licence."""
-    names, wordings = _names(), []
+def whole_wordings() -> dict[str, list[str]]:
+    """For each SPDX identifier, its tag line and its text with and without a title."""
+    names = _names()
+    wordings = {licence: [f"SPDX-License-Identifier: {licence}"] for licence in TEXTS | names}
     for licence, text in TEXTS.items():
         titles = ["", *(f"{article} {name}" for article in ("", "The") for name in names.get(licence, ()))]
-        wordings += [(licence, f"{title}\n\n{text}") for title in titles]
-    for licence in TEXTS | names:
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, [licence, *names.get(licence, ())])
-        wordings += [(licence, text) for text in (f"SPDX-License-Identifier: {licence}", *map(" ".join, notices))]
+        wordings[licence] += [f"{title}\n\n{text}" for title in titles]
     return wordings
+
+
+def notice_endings() -> dict[str, list[str]]:
+    """For each SPDX identifier, the names that can follow any of the ``NOTICE_OPENINGS``."""
+    names = _names()
+    return {licence: [licence, *names.get(licence, ())] for licence in TEXTS | names}

@@ -4,12 +4,12 @@ Texts are reduced to what the SPDX matching guidelines hold to be their substanc
 a licence if its digest is that of a known wording, so one changed word is never taken for the original.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.functions.constants import constant
 from millplan.llm.frames import broadcast_if_small, text_or_empty
-from millplan.llm.licence_texts import known_wordings
+from millplan.llm.licence_texts import NOTICE_OPENINGS, notice_endings, whole_wordings
 from millplan.storage.scratch import materialize
 
 # Spellings that mean the same in a licence, as stems, each with the one that is kept.
@@ -43,7 +43,13 @@ _LIST_MARK = r"\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?=\h)"
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
     """The ``licence`` and ``text`` of common short licences, file headers and notices."""
-    return spark.createDataFrame(pa.table(list(zip(*known_wordings())), ["licence", "text"]))
+
+    def listed(texts: dict[str, list[str]]) -> DataFrame:
+        entries = F.explode(constant(texts, "map<string,array<string>>")).alias("licence", "texts")
+        return spark.range(1, numPartitions=1).select(entries).select("licence", F.explode("texts").alias("text"))
+
+    opened = listed(notice_endings()).withColumn("opening", F.explode(constant(NOTICE_OPENINGS, "array<string>")))
+    return listed(whole_wordings()).union(opened.select("licence", F.concat_ws(" ", "opening", "text")))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -58,8 +64,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("licence", _digest(canonical_lines("text")).alias("unit"))
-    known = materialize(wordings.where(F.col("unit") != _digest(F.lit(""))).groupBy("unit").agg(F.min("licence")))
-    longest_name = known.toDF("unit", "licence").agg(F.max(F.octet_length("licence"))).first()[0] or 0
+    by_digest = wordings.where(F.col("unit") != _digest(F.lit(""))).groupBy("unit")
+    known = materialize(by_digest.agg(F.min("licence").alias("licence")))
+    longest_name = known.agg(F.max(F.octet_length("licence"))).first()[0] or 0
 
     # Exploding a single value keeps Spark from repeating the normalisation in each expression that uses it.
     canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(text_or_empty()))).alias("lines"))
@@ -68,7 +75,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     digests = canonical.select("doc_id", _digest(F.col("lines")).alias("digest"), parts.alias("parts"))
     units = digests.select("doc_id", "digest", F.posexplode(F.concat(F.array("digest"), "parts")).alias("at", "unit"))
 
-    matched = units.join(broadcast_if_small(known.toDF("unit", "licence"), 32 + longest_name), "unit", "left")
+    matched = units.join(broadcast_if_small(known, 32 + longest_name), "unit", "left")
     is_whole = F.col("at") == 0
     scanned = matched.groupBy("doc_id", "digest").agg(
         F.min(F.when(is_whole, F.col("licence"))).alias("licence"),
