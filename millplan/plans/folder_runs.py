@@ -24,7 +24,7 @@ from millplan.sources.manifest import EXPORT_COLUMNS, Manifest
 from millplan.sources.workbooks import export_rows, is_header_row
 from millplan.storage.batches import BatchLog
 from millplan.storage.filesystem import claim
-from millplan.storage.scratch import concurrently, materialize
+from millplan.storage.scratch import cached, concurrently, materialize
 
 
 class FolderRuns(NamedTuple):
@@ -105,15 +105,15 @@ class PlanStore:
         Returns the number of this call.
         """
         call_no = self._next_call()
-        plan = materialize(as_doubles(runs.plan))
         name = F.concat(F.col("plant_id").cast("string"), F.lit(f"/{PREFIX}_"), run_stamp(F.col("run_at")))
-        concurrently(
-            self.spark,
-            partial(self._save_plans, plan),
-            partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER, always_for=runs.valid_runs()),
-            partial(self.stage_missing, runs.missing),
-            *(partial(self._save_summary, call_no, summary, plan) for summary in summaries_for(plan)),
-        )
+        with cached(as_doubles(runs.plan)) as plan:
+            concurrently(
+                self.spark,
+                partial(self._save_plans, plan),
+                partial(write_workbooks, plan, f"{self.folder}/workbooks", name, FOLDER, always_for=runs.valid_runs()),
+                partial(self.stage_missing, runs.missing),
+                *(partial(self._save_summary, call_no, summary, plan) for summary in summaries_for(plan)),
+            )
 
         figures = runs.verdicts.join(self._report("shortage_summary").read([call_no]), list(FOLDER), "left")
         counts = [or_zero(name).alias(name) for name in ("plan_rows", "short_rows", "short_materials")]

@@ -10,7 +10,7 @@ from millplan.reports.summaries import Summary, inbound_impact, summaries_for
 from millplan.sinks.csv_report import write_csv_report
 from millplan.sinks.ordering import in_date_order
 from millplan.sinks.workbooks import replace_workbooks
-from millplan.storage.scratch import concurrently, save_table
+from millplan.storage.scratch import cached, concurrently, save_table
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +33,8 @@ def publish(plan: DataFrame, folder: str, report_format: str = "parquet") -> Dat
     if report_format not in REPORT_FORMATS:
         raise ValueError(f"Unknown report format {report_format!r}; choose one of {', '.join(REPORT_FORMATS)}.")
     # The sort first samples its input, which would otherwise net the whole plan a second time.
-    netted = as_doubles(plan).persist()
-    try:
+    with cached(as_doubles(plan)) as netted:
         stored = save_table(in_date_order(netted), folder, "plan")
-    finally:
-        netted.unpersist()
     log.info("Wrote the plan to %s/plan", folder)
 
     def save_summary(summary: Summary) -> None:

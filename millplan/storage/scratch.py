@@ -78,6 +78,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Accumulated().add(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute repeatable rows once for all their uses in a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Accumulated:
     """The results of the passes of a loop, stored one by one and read in a single scan."""
 
