@@ -104,7 +104,7 @@ def workbook_figures(books: DataFrame, folder: str) -> DataFrame:
         {"file_bytes": F.lit(None).cast("binary"), "file_path": path}
     )
     rows = (
-        sheet_rows(files, [HEADERS[name] for name in ("status", "pending_qty", "sequenced_at")])
+        sheet_rows(files, [HEADERS[name] for name in ("status", "pending_qty", "sequenced_at")], ignore_others=True)
         .where(~is_header_row())
         .withColumns({name: typed_column(name) for name in ("status", "sequenced_at")})
     )

@@ -1,6 +1,6 @@
 """Bulk decoding of workbooks. Tasks unpack the files; Spark expressions type the cells."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import cache, partial
 from itertools import islice
 
@@ -26,15 +26,17 @@ _CELLS = pa.list_(
 _CELLS_TYPE = "array<struct<col_no:int,kind:string,value:string,header:string>>"
 
 
-def sheet_rows(files: DataFrame, headers: Collection[str] | None = None) -> DataFrame:
+def sheet_rows(files: DataFrame, headers: Collection[str] | None = None, ignore_others: bool = False) -> DataFrame:
     """Replace each file's content with the ``row_no`` and ``cells`` of the rows of its first sheet.
 
     Every file has a header row, whose cells are null if the file cannot be read. The rows below it
     appear if they have a value under any header. ``headers`` narrows the cells to the leftmost
-    column under each of these. A row's cells stay together, so typing them needs no shuffle.
+    column under each of these, and with ``ignore_others`` the other columns are not even decoded.
+    A row's cells stay together, so typing them needs no shuffle.
     """
     schema = f"{files.drop(*_CONTENT).schema.toDDL()}, row_no int, cells {_CELLS_TYPE}"
-    return files.mapInArrow(partial(_decode_batches, headers=headers), schema)
+    decode = partial(_headed_rows, wanted=headers, ignore_others=ignore_others)
+    return files.mapInArrow(partial(_decode_batches, decode=decode), schema)
 
 
 @cache
@@ -94,13 +96,13 @@ def export_rows(files: DataFrame, manifest: Manifest) -> DataFrame:
     ).drop("cells")
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], headers: Collection[str] | None) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], decode: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.drop_columns(list(_CONTENT))
         rows = (
             (place, row_no, cells)
             for place, (content, path) in enumerate(zip(batch["file_bytes"], batch["file_path"]))
-            for row_no, cells in _headed_rows(content.as_py() if content.is_valid else read_file(path.as_py()), headers)
+            for row_no, cells in decode(content.as_py() if content.is_valid else read_file(path.as_py()))
         )
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             places, row_numbers, cells = zip(*chunk)
@@ -111,8 +113,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], headers: Collection[str]
             )
 
 
-def _headed_rows(content: bytes, wanted: Collection[str] | None) -> Iterator[tuple[int, list | None]]:
-    sheet = read_first_sheet(content)
+def _headed_rows(content: bytes, wanted: Collection[str] | None, ignore_others: bool) -> Iterator[tuple]:
+    sheet = read_first_sheet(content, wanted if ignore_others else None)
     if sheet is None:
         yield HEADER_ROW, None
         return

@@ -6,7 +6,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from string import ascii_uppercase
@@ -39,14 +39,19 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _SHORT_DECIMAL = re.compile(r"(?=.{1,15}\Z)-?[1-9][0-9]*(?:\.[0-9]*[1-9])?")
 
 _CHUNK_BYTES = 1 << 16
+# The columns A to Z by the first two characters of a cell's address, which saves most cells a call.
+_FIRST_COLUMNS = {f"{letter}{digit}": place for place, letter in enumerate(ascii_uppercase, 1) for digit in range(10)}
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
-def read_first_sheet(content: bytes) -> dict[int, list[Cell]] | None:
-    """The non-null cells of the first sheet by row number, or None if the file is no whole workbook."""
+def read_first_sheet(content: bytes, only: Collection[str] | None = None) -> dict[int, list[Cell]] | None:
+    """The non-null cells of the first sheet by row number, or None if the file is no whole workbook.
+
+    With ``only``, cells below the first row are decoded only if that row has one of these texts above them.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return dict(_FirstSheet(package).rows())
+            return dict(_FirstSheet(package).rows(only))
     except _DAMAGE:
         return None
 
@@ -109,18 +114,21 @@ class _FirstSheet:
             text += run.findtext(self.text_tag, "")
         return _unescape(text)
 
-    def rows(self) -> Iterator[tuple[int, list[Cell]]]:
-        row_no = 0
+    def rows(self, only: Collection[str] | None) -> Iterator[tuple[int, list[Cell]]]:
+        row_no, columns = 0, None
         for row in self._children(self.part, "sheetData"):
             row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, []
             if not 1 <= row_no <= MAX_ROWS:
                 raise ValueError(f"No sheet has a row {row_no}.")
             for cell in row:
                 address = cell.get("r")
-                col_no = _column_number(address) if address else col_no + 1
-                kind, value = self._value(cell)
-                if value not in NULL_TEXTS:
-                    cells.append((col_no, kind, value))
+                col_no = (_FIRST_COLUMNS.get(address[:2]) or _column_number(address)) if address else col_no + 1
+                if columns is None or col_no in columns:
+                    kind, value = self._value(cell)
+                    if value not in NULL_TEXTS:
+                        cells.append((col_no, kind, value))
+            if row_no == 1 and only is not None:
+                columns = {col_no for col_no, _, value in cells if value in only}
             yield row_no, cells
 
     def _value(self, cell: ElementTree.Element) -> tuple[str, str]:
