@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.llm.frames import free_name
-from millplan.llm.tasks import per_worker, slices
+from millplan.llm.tasks import per_worker, slices, strings
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -117,9 +117,8 @@ class Spectra:
     def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """For one run of texts after another, their places and a row of flags for each."""
         for rows in slices(texts, max_bytes=1 << 19, max_rows=256):
-            run = texts[rows].fill_null("").to_pylist()
-            present = np.zeros((len(run), 2**GRAM_BITS), bool)
-            for text, flags in zip(run, present):
+            present = np.zeros((rows.stop - rows.start, 2**GRAM_BITS), bool)
+            for text, flags in zip(strings(texts[rows]), present):
                 self._mark(text, flags)
             yield rows, present
 

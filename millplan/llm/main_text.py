@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millplan.llm.frames import is_small
 from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, NOISE_WORDS, Box, Page
+from millplan.llm.tasks import strings
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -55,8 +56,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     @F.arrow_udf("text string, by_consensus boolean")
     def extract(markup: pa.Array, paths: pa.Array, inserts: pa.Array) -> pa.Array:
-        rows = zip(markup, paths.to_pylist(), inserts.to_pylist())
-        found = [main_text(html.as_py() or "", wanted or (), unwanted or ()) for html, wanted, unwanted in rows]
+        rows = zip(strings(markup), paths.to_pylist(), inserts.to_pylist())
+        found = [main_text(html, wanted or (), unwanted or ()) for html, wanted, unwanted in rows]
         return pa.array(found, pa.struct({"text": pa.string(), "by_consensus": pa.bool_()}))
 
     return guided.withColumn("found", extract("html", "paths", "inserts")).select("page_id", "url", "found.*")
@@ -70,7 +71,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<path: bigint, content: bigint>>")
     def vote(markup: pa.Array) -> pa.Array:
-        return pa.array([_ballot(html.as_py() or "") for html in markup], pa.list_(_VOTE))
+        return pa.array(list(map(_ballot, strings(markup))), pa.list_(_VOTE))
 
     # Marked so that Spark parses a page once, and not again for the filter on its ballot.
     ballots = pages.select(_host().alias("host"), vote.asNondeterministic()("html").alias("ballot")).dropna()

@@ -51,6 +51,11 @@ def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Ite
             yield batch[rows]
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """The texts one at a time, null as empty. Bytes that are no UTF-8, which Spark lets pass, become U+FFFD."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

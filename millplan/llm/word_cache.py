@@ -60,7 +60,8 @@ class WordCache:
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), WORDS_PER_CALL):
             places = missing[first : first + WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place].decode() for place in places])):
+            unknown = [words[place].decode(errors="replace") for place in places]
+            for place, ids in zip(places, self._encode_words(unknown)):
                 encoded[place] = array("i", ids).tobytes()
                 if len(words[place]) <= LONGEST_CACHED_WORD:
                     known[words[place]] = encoded[place]
