@@ -63,6 +63,7 @@ def _decide_all(needs: DataFrame, slicing: Slicing) -> DataFrame:
         useful = 0 < remaining <= (1 - USEFUL_SHARE) * before
     if remaining:
         walked = decisions.add(walk_groups(rival_groups(undecided)))
+        # The orders that no group holds need nothing that is contested.
         decisions.add(_certain(undecided.join(walked, "order_id", "left_anti")))
     return decisions.read()
 
