@@ -59,8 +59,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     and those that an entire paragraph or line is a wording of. Any table of ``licence`` and ``text`` can be the
     catalogue; of two licences with one wording, the one that sorts first is reported.
 
-    Null and empty texts state nothing. Rows that share their id, null or not, and their digest give one row,
-    and ``n_rows`` counts them. No rows give no rows, and other columns are ignored.
+    Texts of any length are read whole, and null and empty ones state nothing. Rows that share their id, null or
+    not, and their digest give one row, which ``n_rows`` counts. No rows give no rows, and other columns are ignored.
     """
     catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("licence", _digest(canonical_lines("text")).alias("unit"))

@@ -85,8 +85,8 @@ def score_texts(docs: DataFrame, model: NgramModel, common_words: int = COMMON_W
     ``score`` is by the smoothed n-gram model. ``base_score`` sums ``log10((c + 1) / (N + V + 1))`` over the
     tokens, for exact counts ``c`` among ``N`` training tokens of ``V`` kinds.
 
-    A null text counts as empty. Rows with null or repeated ids are each scored by their own text, no rows
-    give no rows, and other columns are ignored.
+    Texts of any length are scored whole, and a null one counts as empty. Rows with null or repeated ids are
+    each scored by their own text, no rows give no rows, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     size = model.shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0
