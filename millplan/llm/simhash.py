@@ -50,13 +50,14 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
     The least ``doc_id`` stays, null ids coming last. A hash of the text decides between equal ids, and
-    of rows that share both id and text any one stays. The documents are read twice.
+    of rows that share both id and text any one stays. The documents are read twice and shuffled once.
     """
     key = free_name(docs, "member")
     member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = docs.select(member.alias("member"), fingerprint("text", shingle_words).alias("fingerprint"))
-    keepers = _leaders(prints, max_distance).select(F.col("leader").alias(key)).distinct()
-    return docs.withColumn(key, member).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Spark would cast a struct key for the join, and then shuffle the texts a second time to drop repeats.
+    keepers = _leaders(prints, max_distance).select(F.col("leader").cast("string").alias(key)).distinct()
+    return lookup(docs.withColumn(key, member.cast("string")), keepers, [key], "inner").dropDuplicates([key]).drop(key)
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
