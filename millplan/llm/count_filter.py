@@ -4,7 +4,8 @@ A count is quantised to a level on a logarithmic scale, and its key is inserted
 to that one. A lookup probes level after level until one is absent. It can be too high, never too low.
 All bits of one insertion lie in one 64-bit word, so a probe reads memory once.
 
-Keys travel in blocks: rows of a ``shard`` with its ``keys`` and ``counts`` as packed arrays.
+Keys travel in blocks: rows of a ``shard`` with its ``keys`` and ``counts`` as packed arrays. They are counted
+with all their 64 bits, and inserted and looked up by their :func:`tags`, which take half the space.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -39,13 +40,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def tags(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits by which a shard knows each key. Among a million keys, about one in 4,000 shares its tag."""
+    return mix(keys).astype(np.uint32)
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a shard that holds the counts of distinct keys."""
-    levels = np.searchsorted(LEVEL_STARTS, counts, side="right")
+    inserted, levels = tags(keys), np.searchsorted(LEVEL_STARTS, counts, side="right")
     words = np.zeros(int(levels.sum()) * BITS_PER_INSERTION // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_probe(keys, level, np.uint64(len(words))))
+        inserted, levels = inserted[levels >= level], levels[levels >= level]
+        np.bitwise_or.at(words, *_probe(inserted, level, np.uint64(len(words))))
     return words
 
 
@@ -55,13 +61,13 @@ class CountFilter:
     def __init__(self, words: np.ndarray, offsets: np.ndarray):
         self._words, self._starts, self._sizes = words, offsets[:-1], np.diff(offsets).astype(np.uint64)
 
-    def levels(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in its shard; 0 if it is absent."""
-        levels = np.zeros(len(keys), np.uint8)
+    def levels(self, shards: np.ndarray, sought: np.ndarray) -> np.ndarray:
+        """The level of each sought tag in its shard; 0 if it is absent."""
+        levels = np.zeros(len(sought), np.uint8)
         starts, sizes = self._starts[shards], self._sizes[shards]
         present = np.flatnonzero(sizes)
         for level in range(1, len(LEVEL_COUNTS)):
-            places, masks = _probe(keys[present], level, sizes[present])
+            places, masks = _probe(sought[present], level, sizes[present])
             present = present[self._words[starts[present] + places] & masks == masks]
             if not len(present):
                 break
@@ -81,9 +87,14 @@ def broadcast_filter(shards: DataFrame, shard_count: int) -> Callable[[], CountF
     return per_worker(shards.sparkSession, lambda parts: CountFilter(*parts), (words, offsets))
 
 
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The order in which :func:`blocks` lists the elements. The narrow type lets numpy sort by radix."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
 def blocks(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """A row per shard, with the elements of each column that belong to it packed into one binary."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = shard_order(shards)
     starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
     packed = {name: cut_bytes(values[order], np.append(starts, len(order))) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[order[starts]]} | packed)
@@ -123,10 +134,10 @@ def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
     return distinct, totals
 
 
-def _probe(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word, and the bits in it, that stand for each key at a level."""
-    hashes = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    masks = np.zeros(len(keys), np.uint64)
+def _probe(sought: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word, and the bits in it, that stand for each tag at a level."""
+    hashes = mix(sought.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
+    masks = np.zeros(len(sought), np.uint64)
     for bit in range(BITS_SET):
         masks |= 1 << (hashes >> 6 * bit & 63)
     return ((hashes >> 32) * sizes >> 32).astype(np.int64), masks

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.storage.scratch import materialize
+
 BROADCAST_SETTING = "spark.millplan.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a row costs in the hash table of a broadcast join, on top of its values.
 _ROW_OVERHEAD = 128
@@ -25,6 +28,21 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if is_small(stored, row_bytes) else stored
 
 
+def store_releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """Store the rows and have Spark drop their shuffle files at once, unless the session has a rule of its own.
+
+    Spark would otherwise keep them until some later garbage collection, so that the steps' needs for disk add up.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def text_or_empty(column: Column | str = "text") -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(column, F.lit(""))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millplan.llm.count_filter import (
@@ -21,24 +21,29 @@ from millplan.llm.count_filter import (
     broadcast_filter,
     build_shard,
     build_shards,
+    shard_order,
     total_counts,
     unpacked,
 )
-from millplan.llm.frames import may_broadcast, text_or_empty
+from millplan.llm.frames import may_broadcast, store_releasing_shuffles, text_or_empty
 from millplan.llm.ngrams import SUCCESSOR_BITS, Layout, Lookups, Tokens, distinct_values, hash_words
-from millplan.llm.tasks import SLICE_BYTES, cut_bytes, cut_lists, offsets_of, raw_bytes, text_batches
+from millplan.llm.tasks import cut_bytes, cut_lists, offsets_of, raw_bytes, text_batches
 from millplan.session import parallelism, ship_with_tasks
-from millplan.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 ORDER = 2
 GRAMS_PER_SHARD = 1_000_000
+LOT_BYTES = 8 << 20
 # Exact counts are broadcast for the short words that make up at least one in so many tokens, so for at most so many.
 COMMON_WORDS = 2_000_000
 LONGEST_COMMON_WORD = 24
 
-_PARTIAL_SCHEMA = "doc_id bigint, n_tokens bigint, score double, known bigint, log_counts double, rare array<string>"
+_COPIES_PER_RUN = 10_000
+_LOT_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
+_PARTIAL_SCHEMA = (
+    "doc_id bigint, n_tokens bigint, score double, known bigint, log_counts double, rare array<string>, copies bigint"
+)
 _Scorer = Callable[[pa.Array, Tokens, np.ndarray], pa.RecordBatch]
 
 
@@ -63,7 +68,7 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER, grams_per_shard: int = GRAMS
         raise ValueError("The order must be at least 1.")
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = store_releasing_shuffles(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     layout = Layout(order, tokens, distinct, (distinct + (order - 1) * tokens) // grams_per_shard + 1)
 
@@ -74,8 +79,9 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER, grams_per_shard: int = GRAMS
             yield blocks(shards, keys=keys, counts=successors)
 
     by_shard = _gram_blocks(texts, vocabulary, layout).groupBy("shard")
-    grams = materialize(by_shard.applyInArrow(_build_gram_shard, f"{BLOCK_SCHEMA}, words binary"))
-    histories = materialize(build_shards(grams.select("keys", "counts").mapInArrow(successor_blocks, BLOCK_SCHEMA)))
+    grams = store_releasing_shuffles(by_shard.applyInArrow(_build_gram_shard, f"{BLOCK_SCHEMA}, words binary"))
+    successors = grams.select("keys", "counts").mapInArrow(successor_blocks, BLOCK_SCHEMA)
+    histories = store_releasing_shuffles(build_shards(successors))
     return NgramModel(layout, grams.select("shard", "words").unionByName(histories), vocabulary)
 
 
@@ -92,12 +98,12 @@ def score_texts(docs: DataFrame, model: NgramModel, common_words: int = COMMON_W
     size = model.shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     score = _score_by_broadcast if may_broadcast(docs.sparkSession, size) else _score_by_routing
     partial = score(texts, model, _scorer(model, common_words))
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = store_releasing_shuffles(partial.withColumn("row", F.monotonically_increasing_id()))
 
     rare = partial.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word").groupBy("row")
     rest = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     log_total = float(np.log10(model.layout.tokens + model.layout.distinct_tokens + 1))
-    return partial.join(rest, "row", "left").select(
+    return _repeated(partial.drop("rare").join(rest, "row", "left")).select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
@@ -172,53 +178,76 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, rows: _Scorer) -> D
         for batch in text_batches(batches):
             tokens = Tokens(batch["text"])
             lookups = Lookups(tokens, layout)
-            levels = counts().levels(lookups.shards, lookups.keys)
-            yield rows(batch["doc_id"], tokens, lookups.log_probabilities(levels))
+            levels = counts().levels(lookups.shards, lookups.tags)
+            scored = rows(batch["doc_id"], tokens, lookups.log_probabilities(levels))
+            yield scored.append_column("copies", pa.repeat(1, len(scored)))
 
     return texts.mapInArrow(score, _PARTIAL_SCHEMA)
 
 
 def _score_by_routing(texts: DataFrame, model: NgramModel, rows: _Scorer) -> DataFrame:
-    """Deal the texts into lots, send each lot's keys to their shards, and bring the levels back to the lot."""
+    """Deal the texts into lots, send each lot's tags to their shards, and bring the levels back to the lot."""
     layout = model.layout
 
-    def read_lot(lot: pa.Table) -> tuple[pa.Table, Tokens, Lookups]:
-        lot = lot.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def read_lot(lot: pa.Table) -> tuple[Tokens, Lookups]:
         tokens = Tokens(lot["text"].combine_chunks())
-        return lot, tokens, Lookups(tokens, layout)
+        return tokens, Lookups(tokens, layout)
 
     def ask(lot: pa.Table) -> pa.Table:
-        lookups = read_lot(lot)[-1]
-        asked = pa.table(blocks(lookups.shards, keys=lookups.keys))
+        _, lookups = read_lot(lot.sort_by(_LOT_ORDER))
+        asked = pa.table(blocks(lookups.shards, tags=lookups.tags))
         return asked.append_column("lot", pa.repeat(lot["lot"][0], len(asked)))
 
     def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
-        lot, tokens, lookups = read_lot(lot)
-        levels = np.empty(len(lookups.keys), np.uint8)
-        levels[np.argsort(lookups.shards, kind="stable")] = unpacked(answers.sort_by("shard")["levels"], np.uint8)
+        lot = lot.sort_by(_LOT_ORDER)
+        tokens, lookups = read_lot(lot)
+        levels = np.empty(len(lookups.tags), np.uint8)
+        levels[shard_order(lookups.shards)] = unpacked(answers.sort_by("shard")["levels"], np.uint8)
         scored = rows(lot["doc_id"].combine_chunks(), tokens, lookups.log_probabilities(levels))
-        return pa.table(scored).take(np.repeat(np.arange(len(lot)), lot["count"].to_numpy()))
+        return pa.table(scored).append_column("copies", lot["copies"])
 
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    lot_count = max(size // SLICE_BYTES, parallelism(texts.sparkSession))
-    dealt = texts.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lot_count)))
-    lots = dealt.groupBy("lot", "doc_id", "text").count().groupBy("lot")
-    asked = lots.applyInArrow(ask, "shard bigint, keys binary, lot bigint")
+    lots = _in_lots(texts)
+    asked = lots.applyInArrow(ask, "shard bigint, tags binary, lot bigint")
     met = asked.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
     answers = met.sortWithinPartitions("shard", "lot").mapInArrow(_answer, "lot bigint, shard bigint, levels binary")
     return lots.cogroup(answers.groupBy("lot")).applyInArrow(score, _PARTIAL_SCHEMA)
 
 
+def _in_lots(texts: DataFrame) -> GroupedData:
+    """The distinct rows with their number of ``copies``, in lots that depend on nothing but the rows' content.
+
+    Copies are merged batch by batch and then within their lot, so the texts are shuffled only once.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            merged = pa.table(batch).group_by(["doc_id", "text"], use_threads=False).aggregate([([], "count_all")])
+            yield from merged.to_batches()
+
+    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    lot_count = max(size // LOT_BYTES, parallelism(texts.sparkSession))
+    merged = texts.mapInArrow(merge_copies, "doc_id bigint, text string, count_all bigint")
+    dealt = merged.withColumn("lot", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lot_count))).repartition("lot")
+    return dealt.groupBy("lot", "doc_id", "text").agg(F.sum("count_all").alias("copies")).groupBy("lot")
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The levels of blocks of keys that stream past, each after the row that holds the words of its shard."""
+    """The levels of blocks of tags that stream past, each after the row that holds the words of its shard."""
     held: dict[int, np.ndarray] = {}
-    for batch in text_batches(batches, "keys"):
+    for batch in text_batches(batches, "tags"):
         for shard in pc.unique(batch["shard"]).to_pylist():
             own = batch.filter(pc.equal(batch["shard"], shard))
             if shard not in held:
                 held = {shard: unpacked(own["words"], np.uint64).copy()}
             asked = own.filter(own["lot"].is_valid())
-            keys, offsets = raw_bytes(asked["keys"])
-            counts = CountFilter(held[shard], np.array([0, len(held[shard])]))
-            levels = counts.levels(np.zeros(len(keys) // 8, np.int64), keys.view(np.uint64))
-            yield asked.select(["lot", "shard"]).append_column("levels", cut_bytes(levels, offsets // 8))
+            content, offsets = raw_bytes(asked["tags"])
+            sought, counts = content.view(np.uint32), CountFilter(held[shard], np.array([0, len(held[shard])]))
+            levels = counts.levels(np.zeros(len(sought), np.int64), sought)
+            yield asked.select(["lot", "shard"]).append_column("levels", cut_bytes(levels, offsets // sought.itemsize))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as it has ``copies``. They unfold in two steps, so that no long array is built."""
+    runs = rows.withColumn("run", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_RUN))))
+    unfolded = runs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("run", F.lit(_COPIES_PER_RUN)))))
+    return unfolded.drop("copies", "run", "copy")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from millplan.llm.count_filter import LEVEL_COUNTS, mix
+from millplan.llm.count_filter import LEVEL_COUNTS, mix, tags
 from millplan.llm.tasks import offsets_of, split_words
 from millplan.session import ship_with_tasks
 
@@ -78,7 +78,7 @@ class Tokens:
 
 
 class Lookups:
-    """All that must be asked of the filter to score some tokens, as ``shards`` and ``keys``."""
+    """All that must be asked of the filter to score some tokens, as ``shards`` and ``tags``."""
 
     def __init__(self, tokens: Tokens, layout: Layout):
         self._tokens, self._layout = tokens, layout
@@ -90,7 +90,8 @@ class Lookups:
             distinct_histories, _, history_codes = distinct_values(histories)
             asked += [layout.place_grams(distinct, histories[firsts]), layout.place_histories(distinct_histories)]
             self._orders.append((ends, gram_codes, history_codes))
-        self.shards, self.keys = map(np.concatenate, zip(*asked))
+        self.shards = np.concatenate([shards for shards, _ in asked])
+        self.tags = np.concatenate([tags(keys) for _, keys in asked])
         self._cuts = np.cumsum([len(keys) for _, keys in asked])[:-1]
 
     def log_probabilities(self, levels: np.ndarray) -> np.ndarray:

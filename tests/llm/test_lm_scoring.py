@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from millplan.llm import jobs, lm_scoring
-from millplan.llm.count_filter import LEVEL_COUNTS, LEVEL_STARTS, CountFilter, build_shard, mix
+from millplan.llm.count_filter import LEVEL_COUNTS, LEVEL_STARTS, CountFilter, build_shard, mix, tags
 from millplan.llm.frames import BROADCAST_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows, words_of
 from tests.support import assert_same_rows, configured, records, tuples
@@ -47,7 +47,7 @@ class ExactModel:
 def test_the_filter_never_undercounts_and_rarely_overcounts():
     keys, counts = mix(np.arange(40_000, dtype=np.uint64)), np.random.default_rng(0).zipf(1.7, 20_000)
     words = build_shard(keys[:20_000], counts)
-    levels = CountFilter(words, np.array([0, len(words)])).levels(np.zeros(len(keys), np.int64), keys)
+    levels = CountFilter(words, np.array([0, len(words)])).levels(np.zeros(len(keys), np.int64), tags(keys))
     true_levels = np.searchsorted(LEVEL_STARTS, np.append(counts, np.zeros(20_000)), side="right")
     assert (levels >= true_levels).all() and (levels > true_levels).mean() < 0.02
     assert np.abs(np.log2(LEVEL_COUNTS[true_levels[:20_000]] / counts)).max() <= 0.25
@@ -83,6 +83,15 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, sco
         assert_same_rows(lm_scoring.score_texts(documents(spark, SCORED), model), scores, 1e-12)
 
 
+def test_a_row_with_many_copies_is_routed_once_and_returned_as_often(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_COPIES_PER_RUN", 7)
+    docs = documents(spark, [(None, "the cat")] * 100 + [(1, "the cat")] * 14 + [(2, None)])
+    with configured(spark, {BROADCAST_SETTING: "0"}):
+        routed = tuples(lm_scoring.score_texts(docs, model))
+    assert Counter(row[0] for row in routed) == {None: 100, 1: 14, 2: 1}
+    assert_same_rows(lm_scoring.score_texts(docs, model), routed, 1e-12)
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     untrained = lm_scoring.fit_ngrams(documents(spark, []))
     assert_same_rows(lm_scoring.score_texts(documents(spark, [(1, "a b")]), untrained), [(1, 3, 0, 0.0, 0.0)])
