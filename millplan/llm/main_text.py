@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.llm.frames import is_small
-from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, NOISE_WORDS, Box, Page
+from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, LAYOUT_WORDS, NOISE_WORDS, SIDE_WORDS, Box, Page
 from millplan.llm.tasks import strings
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
@@ -134,6 +134,7 @@ def _ballot(html: str) -> list[tuple[int, int]]:
 
 def _weigh(page: Page) -> list[Box]:
     """Mark the page's noise, add up the unlinked text of each box, and give the other containers, innermost first."""
+    _find_landmarks(page)
     for box, text, linked in page.blocks:
         box.own_weight = box.weight = box.weight + len(text) - linked
     leaves = Counter((box.parent, box.tag, box.label) for box in page.boxes if box.is_leaf and box.weight)
@@ -141,7 +142,7 @@ def _weigh(page: Page) -> list[Box]:
         # Several like containers that hold nothing but text stand in for paragraphs.
         box.is_prose |= box.is_leaf and leaves[box.parent, box.tag, box.label] > 1
         # A suspect name is forgiven in an element that wraps the headline or the main part of the page.
-        box.is_noise |= (box.tag == "form" or not box.words.isdisjoint(NOISE_WORDS)) and not box.holds_main
+        box.is_noise |= box.is_suspect and not box.holds_main
         if not box.is_noise:
             box.parent.holds_main |= box.holds_main
             box.parent.weight += box.weight
@@ -155,6 +156,20 @@ def _weigh(page: Page) -> list[Box]:
     return [box for box in reversed(page.boxes) if not box.is_noise and not box.is_prose]
 
 
+def _find_landmarks(page: Page) -> None:
+    """Mark what may be the headline, and clear the layout wrappers of a page's only article of suspicion."""
+    headlines = [box for box in page.boxes if box.tag == "h1"]
+    for box in [box for box in headlines if box.in_article and not box.in_doubt] or headlines:
+        box.holds_main = True
+    articles = [box for box in page.boxes if box.tag == "article" and not box.is_suspect]
+    box = articles[0] if len(articles) == 1 else None
+    while box is not None:
+        # In "layout sidebar-right", the second name tells where the sidebar is, and not that this is one.
+        if box.tag != "form" and box.words & NOISE_WORDS <= SIDE_WORDS and box.words & LAYOUT_WORDS:
+            box.is_suspect = any(word in box.label.lower() for word in SIDE_WORDS & box.words)
+        box = box.parent
+
+
 def _score(box: Box) -> float:
     own, nested = ARTICLE_WEIGHTS if box.is_article else PLAIN_WEIGHTS
     return own * box.own_weight + nested * (box.weight - box.own_weight)

@@ -31,19 +31,22 @@ _ENDED_BY |= dict.fromkeys(("dt", "dd"), _words("p dt dd")) | dict.fromkeys(("td
 
 # What the words of class names, ids and roles say about an element.
 NOISE_WORDS = _words(
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner "
+    "ad ads adbox adsbygoogle adsense adslot adunit advert adverts advertisement advertising "
+    "sponsor sponsored promo promotion banner "
     "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager skip "
     "footer foot contentinfo copyright sidebar side aside rail widget complementary related recommended trending "
     "notice alert cookie cookies consent gdpr popup modal dialog overlay paywall disclaimer "
     "newsletter subscribe signup login search share sharing social "
     "comment comments commentlist reply replies respond responses discussion disqus"
 )
+SIDE_WORDS = _words("sidebar side aside rail")
+LAYOUT_WORDS = _words("layout page site wrapper wrap container row grid")
 HEADER_WORDS = _words("header masthead")
 CONTENT_WORDS = _words("article post entry story content main text prose")
 
 _TAG = re.compile(
-    r"""<(?: !--(?:.*?-->|.*)
-          | (script|style|title|textarea|noscript|iframe)(?![^\s/>])(?:.*?</\1\s*>|.*)
+    r"""<(?: !--(?:-?>|.*?--!?>|.*)
+          | (script|style|title|textarea|noscript|iframe)(?![^\s/>])(?:/>|[^<>]*+(?<=["'\s]/)>|.*?</\1\s*>|.*)
           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
           | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -51,7 +54,10 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|\bid\b|role|itemprop|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
+# Class names that tell a state or a topic, and not what the element is.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|is|tag|category)[-_]\S*|(?:comments|ads?)[-_](?:open|enabled|disabled|free)\b)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a decimal number of thousands of digits.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -68,7 +74,9 @@ class Box:
         self.in_article = bool(parent and parent.in_article or tag in ("article", "main") or words & CONTENT_WORDS)
         is_page_header = (tag == "header" or bool(words & HEADER_WORDS)) and not self.in_article
         self.is_noise = tag in FURNITURE or is_page_header
-        self.holds_main, self.is_prose, self.is_leaf = tag in ("main", "h1"), tag in PROSE, True
+        self.is_suspect = tag == "form" or not words.isdisjoint(NOISE_WORDS)
+        self.in_doubt = self.is_noise or self.is_suspect or bool(parent and parent.in_doubt)
+        self.holds_main, self.is_prose, self.is_leaf = tag == "main", tag in PROSE, True
         self.own_weight = self.weight = 0
 
 
@@ -123,11 +131,13 @@ class Page:
             while (current := self._open[-1][1].tag) in _ENDED_BY.get(name, ("p",)) or current in HEADINGS:
                 self._close(current)
         _, box, hidden, linked = self._open[-1]
-        label, words, invisible = _describe(attributes)
+        label, words, invisible = _describe(name, attributes)
         if name in _BLOCKS:
             box.is_leaf = False
             self.boxes.append(box := Box(box, name, label, words))
-        elif name in UNREAD or words & NOISE_WORDS and box.tag != "pre":
+        elif name in UNREAD or "-" in name and name.rpartition("-")[2] in NOISE_WORDS:
+            invisible = True
+        elif words & NOISE_WORDS and box.tag != "pre" and not self._depths.get("code"):
             invisible = True
         self._depths.setdefault(name, []).append(len(self._open))
         self._open.append((name, box, hidden or invisible, linked or name == "a" and "href" in attributes.lower()))
@@ -142,11 +152,14 @@ class Page:
             self._depths[self._open.pop()[0]].pop()
 
 
-def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's first class name or else its id, the words that name it, and whether it is not shown."""
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return "", frozenset(), False
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS and values.get("id", "").removesuffix("-title") not in NOISE_WORDS:
+        # A heading's id is made from its text, so it tells a topic.
+        values["id"] = ""
     names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return next(iter(names.split()), ""), frozenset(map(str.lower, _NAME_WORD.findall(names))), bool(invisible)

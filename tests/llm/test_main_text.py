@@ -30,6 +30,14 @@ TEMPLATES = [
     "<div><div>{title}<section>{first}</section><section>{second}</section></div><div>Tiny print</div></div>",
     "<script>document.write('<p>{noise}</p>')</script><!-- <p>{noise} --><DIV data-x='a>b'>{title}{first}"
     "<span class=advert><span>Buy</span>{noise}</span><svg><path/><text>{noise}</text></svg>{second}",
+    "<script src='a.js'/><article>{title}<iframe src=x />{first}<!-->{second}<!-- {noise} --!></article>",
+    "<article>{title}{first}<amp-ad>{noise}</amp-ad><cookie-banner>{noise}</cookie-banner>"
+    "<ins class=adslot>{noise}</ins><story-text>{second}</story-text></article>",
+    "<article>{title}{first}{second}<section class=comments><h1>Comments</h1><p>{noise}</section></article>",
+    "<article class='post comments-open'><h2>Title</h2>{first}{second}</article><div>Tiny print</div>",
+    "<div class='layout sidebar-right'><article><h2>Title</h2>{first}{second}</article>"
+    "<div class=sidebar>{noise}</div></div><div>Tiny print</div>",
+    "<div>{title}{first}{second}</div><div class='sidebar-wrapper'><article><p>{noise}</article></div>",
 ]
 
 
@@ -45,6 +53,11 @@ def test_containers_without_telling_names():
         assert main_text(page)[0] == f"{FIRST}\n\n{SECOND}"
 
 
+def test_suspect_words_in_anchors_and_code_drop_nothing():
+    page = "<article><h2 id=search-engines>Search engines</h2><p>Use <code><span class=comment># x</span></code> here"
+    assert main_text(page)[0] == "Search engines\n\nUse # x here"
+
+
 def test_blocks_references_and_white_space():
     page = (
         "<article><p> a&amp;lt;b\n\t c&#233;&#x41;<b>d<p>1 < 2<br>e<i>f</i><br> <br>g"
