@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.millplan.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
-# Recording the Python call site of every column expression multiplies the time to build a query.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression multiplies the time to build a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans, passes and micro-batches repeat the same steps. With these, each step's code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 _DEFAULTS = {
     # Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its

@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
