@@ -6,7 +6,7 @@ The same vote finds inserts: paths inside the container that hold the same text
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import pyarrow as pa
 import xxhash
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from millplan.llm.frames import is_small
 from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, LAYOUT_WORDS, NOISE_WORDS, SIDE_WORDS, Box, Page
-from millplan.llm.tasks import strings
+from millplan.llm.tasks import per_worker, strings
+from millplan.operators.joins import lookup
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 MIN_VOTES = 2
-PATHS_PER_HOST = 8
 # A host's further templates need this share of the votes of its first.
 MIN_VOTE_SHARE = 0.2
 # A text is an insert's if so many different articles hold it at the same path.
@@ -34,6 +34,9 @@ ARTICLE_WEIGHTS = (2.2, 1.1)
 MAX_LINK_SHARE = 0.75
 
 _VOTE = pa.struct({"path": pa.int64(), "content": pa.int64()})
+_FOUND = pa.struct({"text": pa.string(), "by_consensus": pa.bool_()})
+# What the values of a winning path cost as Python objects in a worker.
+_WINNER_BYTES = 192
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -49,22 +52,12 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
     winners = materialize(winning_paths(pages)) if winners is None else winners
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))
-    if is_small(winners, row_bytes=16 * (PATHS_PER_HOST + 4)):
-        guided = hosted.join(F.broadcast(winners), "host", "left")
-    else:
-        guided = _join_salted(hosted, winners)
-
-    @F.arrow_udf("text string, by_consensus boolean")
-    def extract(markup: pa.Array, paths: pa.Array, inserts: pa.Array) -> pa.Array:
-        rows = zip(strings(markup), paths.to_pylist(), inserts.to_pylist())
-        found = [main_text(html, wanted or (), unwanted or ()) for html, wanted, unwanted in rows]
-        return pa.array(found, pa.struct({"text": pa.string(), "by_consensus": pa.bool_()}))
-
-    return guided.withColumn("found", extract("html", "paths", "inserts")).select("page_id", "url", "found.*")
+    extract = _extract_by_broadcast if is_small(winners, _WINNER_BYTES) else _extract_by_join
+    return extract(hosted, winners).select("page_id", "url", "found.*")
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` hash with its content ``paths``, most voted first, and the paths of its ``inserts``.
+    """A row for each ``host`` hash and every ``path`` that passes its vote, with ``votes`` and whether ``is_insert``.
 
     Equal articles have one vote between them, so neither copies of a page nor a site-wide notice can win.
     """
@@ -82,20 +75,17 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     votes = distinct.groupBy(*path, "content").count().groupBy(*path).agg(F.sum(articles).alias("votes"), recurring)
     standing = votes.where((F.col("votes") >= MIN_VOTES) & (~is_insert | (2 * F.col("recurring") > F.col("votes"))))
 
-    by_votes = Window.partitionBy("host", "is_insert").orderBy(F.desc("votes"), "path")
-    leading = standing.withColumn("place", F.row_number().over(by_votes)).where(F.col("place") <= PATHS_PER_HOST)
-    is_winner = F.col("votes") >= MIN_VOTE_SHARE * F.first("votes").over(by_votes)
-
-    def listed(chosen: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(chosen, F.struct("place", "path"))))["path"]
-
-    hosts = leading.withColumn("is_winner", is_winner & ~is_insert).groupBy("host")
-    return hosts.agg(listed(F.col("is_winner")).alias("paths"), listed(is_insert).alias("inserts"))
+    most = F.max("votes").over(Window.partitionBy("host", "is_insert"))
+    won = standing.withColumn("most", most).where(is_insert | (F.col("votes") >= MIN_VOTE_SHARE * F.col("most")))
+    return won.select("host", "path", "is_insert", "votes")
 
 
 def main_text(html: str, paths: Sequence[int] = (), inserts: Collection[int] = ()) -> tuple[str, bool]:
     """The text at the first of the paths that a page has, else at its best container, and whether a path decided."""
-    page = Page(html)
+    return _text_at(Page(html), paths, inserts)
+
+
+def _text_at(page: Page, paths: Sequence[int], inserts: Collection[int]) -> tuple[str, bool]:
     containers = _weigh(page)
     best = max(containers, key=_score)
     present = {box.path for box in containers}
@@ -114,10 +104,56 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
-def _join_salted(hosted: DataFrame, winners: DataFrame, salts: int = 16) -> DataFrame:
-    """The left join by shuffle. A large host is spread by salt, and further by adaptive execution."""
-    salted = hosted.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(salts)))
-    return salted.join(winners.withColumn("salt", F.explode(F.lit(list(range(salts))))), ["host", "salt"], "left")
+def _extract_by_broadcast(hosted: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add what is ``found`` in each page, which looks its own paths up in its worker's copy of the winners."""
+    index = per_worker(hosted.sparkSession, _index, winners.select("host", "path", "is_insert", "votes").toArrow())
+
+    @F.arrow_udf("text string, by_consensus boolean")
+    def extract(markup: pa.Array, hosts: pa.Array) -> pa.Array:
+        votes, found = index(), []
+        for page, host in zip(map(Page, strings(markup)), hosts.to_pylist()):
+            keys = ((host, path, is_insert) for path in _own_paths(page) for is_insert in (False, True))
+            found.append(_guided_text(page, [(*key[1:], votes[key]) for key in keys if key in votes]))
+        return pa.array(found, _FOUND)
+
+    return hosted.withColumn("found", extract("html", "host"))
+
+
+def _extract_by_join(hosted: DataFrame, winners: DataFrame) -> DataFrame:
+    """The same by shuffle. A page gets only the winners among its own paths, however many its host has."""
+
+    @F.arrow_udf("array<bigint>")
+    def own_paths(markup: pa.Array) -> pa.Array:
+        return pa.array([list(_own_paths(Page(html))) for html in strings(markup)], pa.list_(pa.int64()))
+
+    @F.arrow_udf("text string, by_consensus boolean")
+    def extract(markup: pa.Array, matches: pa.Array) -> pa.Array:
+        rows = zip(strings(markup), matches.to_pylist())
+        return pa.array([_guided_text(Page(html), map(dict.values, won or ())) for html, won in rows], _FOUND)
+
+    # Ids may be null or repeated, so a page is known by its markup. The salt spreads its copies.
+    key = ["host", "digest", "salt"]
+    keyed = hosted.withColumns({"digest": F.unhex(F.sha2("html", 256)), "salt": F.hash("page_id", "url")})
+    held = lookup(keyed.select(*key, F.explode(own_paths("html")).alias("path")), winners, ["host", "path"], "inner")
+    matched = held.groupBy(*key).agg(F.collect_set(F.struct("path", "is_insert", "votes")).alias("won"))
+    return lookup(keyed, matched, key).withColumn("found", extract("html", "won"))
+
+
+def _index(winners: pa.Table) -> dict[tuple[int, int, bool], int]:
+    *key, votes = (column.to_pylist() for column in winners.columns)
+    return dict(zip(zip(*key), votes))
+
+
+def _own_paths(page: Page) -> set[int]:
+    """The paths of a page that can have been voted for."""
+    return {box.path for box in page.boxes if box.tag in CONTAINERS or box.parent is None}
+
+
+def _guided_text(page: Page, winners: Iterable[tuple[int, bool, int]]) -> tuple[str, bool]:
+    """The main text, given (path, is_insert, votes) of the winners in a page. The most voted path comes first."""
+    ranked = sorted((-votes, path, is_insert) for path, is_insert, votes in winners)
+    paths = [path for _, path, is_insert in ranked if not is_insert]
+    return _text_at(page, paths, {path for _, path, is_insert in ranked if is_insert})
 
 
 def _ballot(html: str) -> list[tuple[int, int]]:

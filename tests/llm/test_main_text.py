@@ -108,6 +108,33 @@ def test_an_insert_goes_if_its_text_recurs_in_different_articles(spark):
     assert_same_rows(found.select("page_id", "text"), [(case[0], case[3]) for case in cases])
 
 
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_every_insert_of_a_host_with_many_templates_goes(spark, limit):
+    def page(number, template):
+        boxes = "".join(f"<div class=box{slot}><p>Join club {slot}!</div>" for slot in "xyz")
+        markup = f"<div class=k{template}><p>{prose(number, 60)}</p>{boxes}</div>"
+        return None, "https://news.example/", markup, prose(number, 60), True
+
+    cases = [page(number, template) for number, template in enumerate("abcd" * 3)] * 2
+    with configured(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = extract_main_text(table(spark, [case[:3] for case in cases], SCHEMA))
+        assert_same_rows(found, [case[:2] + case[3:] for case in cases])
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_every_template_of_a_host_outvotes_long_comments(spark, limit):
+    def page(number, template, article, remarks):
+        markup = f"<div><div class=k{template}><p>{article}</div></div><div><div class=zz><p>{remarks}</div></div>"
+        return number, f"https://news.example/{number}", markup, article, True
+
+    templates = "abcdefghijkl"
+    cases = [page(n, template, prose(n, 80), "Nice.") for n, template in enumerate(templates * 2)]
+    cases += [page(n, template, "Short news.", NOISE) for n, template in enumerate(templates, 100)]
+    with configured(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = extract_main_text(table(spark, [case[:3] for case in cases], SCHEMA))
+        assert_same_rows(found, [case[:2] + case[3:] for case in cases])
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []
 
