@@ -2,22 +2,23 @@
 
 The kernel of two texts is the number of character n-grams, of all lengths up to ``LONGEST_GRAM``, that
 both contain, scaled so that a text has 1 with itself. The Nyström method restates it over a few hundred
-landmark texts, so a batch of texts is classified by two matrix products.
+landmark texts, so a text is classified by the n-grams that it shares with each of them.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millplan.llm.frames import free_name
-from millplan.llm.tasks import per_worker, slices, strings
+from millplan.llm.tasks import offsets_of, per_worker, slices, strings
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -30,14 +31,15 @@ RIDGE = 0.1
 MIN_SCORE = 0.3
 
 LONGEST_GRAM = 4
-GRAM_BITS = 16
 # The output of an imagined class "none of these", against which the languages' outputs are weighed.
 NO_LANGUAGE = 0.05
 FIT_TASKS = 16
 
 _SPACE = ord(" ")
 _LETTERS_END = 0x40000
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# N-grams in more than this share of the landmarks are counted by a matrix product, and the others one by one.
+_COMMON_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class LanguageModel:
     """One ridge regression per language, against all the others."""
 
     languages: tuple[str, ...]
-    landmarks: np.ndarray
-    """A row of packed bits per landmark text, which tell the n-grams that it contains."""
+    landmarks: tuple[np.ndarray, ...]
+    """For each landmark text, the hashes of the n-grams that it contains."""
     weights: np.ndarray
     """A row per landmark and a column per language."""
 
@@ -66,12 +68,12 @@ def fit_languages(
         raise ValueError("Each language needs at least one landmark and one row of the sample.")
     languages = tuple(sorted(counts))
     if not languages:
-        return LanguageModel((), np.zeros((0, 2**GRAM_BITS // 8), np.uint8), np.zeros((0, 0)))
+        return LanguageModel((), (), np.zeros((0, 0)))
 
     sample = materialize(_balanced_sample(usable, counts, sample_size // len(languages)))
     chosen = sample.where(F.col("place") <= landmarks // len(languages))
     spectra = sorted(chosen.select("lang", "place", _packed_spectrum("text")).collect())
-    packed = np.array([np.frombuffer(row[-1], np.uint8) for row in spectra])
+    packed = tuple(np.frombuffer(row[-1], np.uint64) for row in spectra)
 
     moments = _moments(sample, per_worker(labelled.sparkSession, SpectrumKernel, packed), languages)
     gram, targets = moments[:, : len(packed)], moments[:, len(packed) :]
@@ -109,28 +111,28 @@ def keep_identified(
 
 
 class Spectra:
-    """Tells which n-grams texts contain, by hash. Case is ignored, and all between two words is one space."""
+    """Tells which n-grams texts contain, by 64-bit hash. Case is ignored, and all between two words is one space."""
 
     def __init__(self):
         self._symbols = np.zeros(0, np.uint32)
 
-    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """For one run of texts after another, their places and a row of flags for each."""
-        for rows in slices(texts, max_bytes=1 << 19, max_rows=256):
-            present = np.zeros((rows.stop - rows.start, 2**GRAM_BITS), bool)
-            for text, flags in zip(strings(texts[rows]), present):
-                self._mark(text, flags)
-            yield rows, present
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """For one run of texts after another, their places and the distinct hashes of each."""
+        for rows in slices(texts, max_bytes=1 << 17, max_rows=256):
+            yield rows, [self._hashes(text) for text in strings(texts[rows])]
 
-    def _mark(self, text: str, flags: np.ndarray) -> None:
+    def _hashes(self, text: str) -> np.ndarray:
         symbols = self._fold(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
         blank = symbols == _SPACE
-        symbols = symbols[np.append(True, ~(blank[1:] & blank[:-1]))]
+        symbols = symbols[np.append(True, ~(blank[1:] & blank[:-1]))].astype(np.uint64)
         hashes = symbols * _MULTIPLIER
-        flags[hashes[symbols != _SPACE] >> 32 - GRAM_BITS] = True
+        by_length = [hashes[symbols != _SPACE]]
         for skipped in range(1, LONGEST_GRAM):
             hashes = (hashes[:-1] ^ symbols[skipped:]) * _MULTIPLIER
-            flags[(hashes >> 32 - GRAM_BITS).astype(np.intp)] = True
+            by_length.append(hashes)
+        grams = np.concatenate(by_length)
+        grams.sort()
+        return np.append(grams[:1], grams[1:].compress(grams[1:] != grams[:-1]))
 
     def _fold(self, points: np.ndarray) -> np.ndarray:
         """Letters and marks in lower case, and a space for the rest, from a table that grows as needed."""
@@ -145,25 +147,59 @@ class Spectra:
 class SpectrumKernel:
     """The blended-spectrum presence kernel between texts and a fixed set of landmarks."""
 
-    def __init__(self, packed_landmarks: np.ndarray):
-        present = np.unpackbits(packed_landmarks, axis=1)
-        self._spectra = Spectra()
-        self._grams = np.flatnonzero(present.any(axis=0))
-        self._landmarks = present[:, self._grams].T.astype(np.float32)
-        self._lengths = np.sqrt(np.maximum(present.sum(axis=1), 1))
+    def __init__(self, landmarks: Sequence[np.ndarray]):
+        self._spectra, self._landmarks = Spectra(), landmarks
+        self._lengths = _lengths(landmarks)
+        places, grams = pd.factorize(np.concatenate(landmarks))
+        self._grams = pd.Index(grams)
+        holders, counts = _owners(landmarks), np.bincount(places)
+
+        is_common = counts > _COMMON_SHARE * len(landmarks)
+        common = is_common[places]
+        self._rows = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self._common = np.zeros((is_common.sum(), len(landmarks)), np.float32)
+        self._common[self._rows[places[common]], holders[common]] = 1
+        self._rare_holders = holders[~common][np.argsort(places[~common])]
+        self._rare_offsets = offsets_of(np.where(is_common, 0, counts))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per landmark."""
         kernel = np.zeros((len(texts), len(self._lengths)))
-        for rows, present in self._spectra(texts):
-            shared = present.take(self._grams, axis=1).astype(np.float32) @ self._landmarks
-            lengths = np.sqrt([np.count_nonzero(flags) or 1 for flags in present])
-            kernel[rows] = shared / np.outer(lengths, self._lengths)
+        for rows, spectra in self._spectra(texts):
+            kernel[rows] = self._compare(spectra)
         return kernel
 
     def among_landmarks(self) -> np.ndarray:
         """The kernel of each two landmarks."""
-        return self._landmarks.T @ self._landmarks / np.outer(self._lengths, self._lengths)
+        return self._compare(self._landmarks)
+
+    def _compare(self, spectra: Sequence[np.ndarray]) -> np.ndarray:
+        places = self._grams.get_indexer(np.concatenate(spectra))
+        known = places >= 0
+        owners, places = _owners(spectra)[known], places[known]
+        rows = self._rows[places]
+        common = rows >= 0
+        present = np.zeros((len(spectra), len(self._common)), np.float32)
+        present[owners[common], rows[common]] = 1
+        shared = present @ self._common + self._rare_shared(owners[~common], places[~common], len(spectra))
+        return shared / np.outer(_lengths(spectra), self._lengths)
+
+    def _rare_shared(self, owners: np.ndarray, places: np.ndarray, texts: int) -> np.ndarray:
+        """How many rare n-grams each text shares with each landmark, given the text and the place of each."""
+        starts, width = self._rare_offsets[places], len(self._lengths)
+        counts = self._rare_offsets[places + 1] - starts
+        offsets = offsets_of(counts)
+        holders = self._rare_holders[np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])]
+        return np.bincount(np.repeat(owners * width, counts) + holders, minlength=texts * width).reshape(texts, width)
+
+
+def _lengths(spectra: Sequence[np.ndarray]) -> np.ndarray:
+    return np.sqrt([len(grams) or 1 for grams in spectra])
+
+
+def _owners(spectra: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of the text that each n-gram belongs to, when the spectra are laid end to end."""
+    return np.repeat(np.arange(len(spectra)), [len(grams) for grams in spectra])
 
 
 def _has_letter() -> Column:
@@ -182,7 +218,7 @@ def _balanced_sample(usable: DataFrame, counts: dict[str, int], per_language: in
 def _packed_spectrum(text: str) -> Column:
     @F.arrow_udf("binary")
     def spectrum(texts: pa.Array) -> pa.Array:
-        rows = [np.packbits(flags).tobytes() for _, present in Spectra()(texts) for flags in present]
+        rows = [grams.tobytes() for _, spectra in Spectra()(texts) for grams in spectra]
         return pa.array(rows, pa.binary())
 
     return spectrum(text)

@@ -21,18 +21,37 @@ def model(spark):
     return language.fit_languages(table(spark, rows, SCHEMA), sample_size=150, landmarks=45)
 
 
-def test_the_kernel_counts_shared_grams_of_all_lengths():
-    def grams(text):
-        spaced = f" {text} "
-        return {spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1)} - {" "}
+def grams(text):
+    spaced = f" {text} "
+    return {spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1)} - {" "}
+
+
+def kernel_of(landmarks):
+    return language.SpectrumKernel([one for _, spectra in language.Spectra()(pa.array(landmarks)) for one in spectra])
+
 
-    _, present = next(language.Spectra()(pa.array(["banana band", "éa"])))
-    kernel = language.SpectrumKernel(np.packbits(present, axis=1))(pa.array(["BANDANA,  12 Éa!", None]))
+def test_the_kernel_counts_shared_grams_of_all_lengths():
+    kernel = kernel_of(["banana band", "éa"])(pa.array(["BANDANA,  12 Éa!", None]))
     text = grams("bandana éa")
     wanted = [len(text & other) / (len(text) * len(other)) ** 0.5 for other in map(grams, ("banana band", "éa"))]
     assert kernel.tolist() == [pytest.approx(wanted), [0, 0]]
 
 
+def test_the_kernel_stays_exact_for_long_texts_in_a_large_alphabet():
+    def plain_kernel(texts, landmarks):
+        sets = list(map(grams, landmarks))
+        return [[len(one & other) / (len(one) * len(other)) ** 0.5 for other in sets] for one in map(grams, texts)]
+
+    # Random ideographs, made up for the test.
+    long = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA5, 80_000)))
+    landmarks = [long[:300], long[200:900], *(prose(n, 20, SYLLABLES[lang]) for lang in SYLLABLES for n in range(30))]
+    texts = [long, "", f"{long[:40_000]} {prose(99, 50)}", prose(98, 9)]
+    kernel = kernel_of(landmarks)
+    assert len(grams(long)) > 200_000
+    np.testing.assert_allclose(kernel(pa.array(texts)), plain_kernel(texts, landmarks))
+    np.testing.assert_allclose(kernel.among_landmarks(), plain_kernel(landmarks, landmarks))
+
+
 def test_the_fit_is_bounded_and_keeps_rare_languages(model):
     assert model.languages == ("aa", "bb", "cc") and len(model.landmarks) == 15 + 15 + 4
 
