@@ -6,7 +6,9 @@ they stand beside, and confident patterns pass it on to identifiers of forms tha
 This follows Snowball (Agichtein and Gravano, 2000).
 """
 
+import warnings
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from millplan.storage.scratch import materialize
 
 _SPAN_BYTES = 160
 _PAGE_CHARS = 1024
+# Confidences have settled once a step raises their sum by no more than this.
+_SETTLED = 1e-6
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,8 @@ class Bootstrapping:
     """How many different known identifiers a pattern must stand beside."""
     unknown_weight: float = 0.25
     """How much an identifier that is not yet known counts against a pattern, where a known one counts 1 for it."""
-    iterations: int = 4
-    """How many steps confidence may travel from the seeds. More find more, and drift further."""
+    iterations: int | None = None
+    """By default, confidence travels until it settles. If this many steps end it sooner, a warning says so."""
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
@@ -71,6 +75,8 @@ def discover_identifiers(docs: DataFrame, mentions: DataFrame, settings: Bootstr
     """The candidate ``value`` rows of stored mentions that patterns vouch for, with ``kind`` and ``confidence``.
 
     An identifier is wrong only if all its patterns are, and has the kind of its most confident pattern.
+    Identifiers are never lost and confidences never fall, so the steps come to an end. A step that adds no
+    identifier need not be the last, as the confidences that it raises can make a further pattern trusted.
     """
     edges = materialize(_pattern_graph(docs, mentions, settings))
     found = edges.select("value", F.col("seed_kind").alias("kind"), F.lit(0.0).alias("confidence")).limit(0)
@@ -78,15 +84,20 @@ def discover_identifiers(docs: DataFrame, mentions: DataFrame, settings: Bootstr
     if candidates.isEmpty():
         return found
 
-    found_count = 0
-    for _ in range(settings.iterations):
+    size, total = 0, 0.0
+    for _ in count() if settings.iterations is None else range(settings.iterations):
         vouched = lookup(candidates, _trusted_patterns(edges, found, settings), ["cue"], "inner")
         kind = F.max(F.struct("confidence", "kind"))["kind"].alias("kind")
         confidence = (1 - F.product(1 - F.col("confidence"))).alias("confidence")
         found = materialize(vouched.groupBy("value").agg(kind, confidence))
-        before, found_count = found_count, found.count()
-        if found_count == before:
-            break
+        last_size, last_total = size, total
+        size, total = found.agg(F.count("*"), F.coalesce(F.sum("confidence"), F.lit(0.0))).first()
+        if size == last_size and total - last_total <= _SETTLED:
+            return found
+    warnings.warn(
+        f"iterations={settings.iterations} ended the search before it settled, so personal data may be missed.",
+        stacklevel=2,
+    )
     return found
 
 

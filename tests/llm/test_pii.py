@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from millplan.llm import jobs, pii
 from millplan.llm.frames import BROADCAST_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows
@@ -65,6 +67,23 @@ def test_patterns_discover_unseen_forms_over_several_iterations(spark):
     assert sorted(added) == sorted([*(("phone", f"555-01{n:02d}") for n in range(8)), ("phone", "X77/9012")] * 2)
 
 
+def test_identifiers_any_number_of_steps_from_a_seed_are_redacted(spark):
+    levels = [[f"+44 20 7946 0{n:03d}" for n in range(20)]]
+    levels += [[f"X{step}/90{n:02d}" for n in range(20)] for step in range(6)]
+    cues = [f"my {word}" for word in "phone mobile handset pager fax line".split()]
+    rows = list(enumerate((cue, value) for cue, near, far in zip(cues, levels, levels[1:]) for value in near + far))
+    redacted = pii.redact_personal_data(documents(spark, [(n, f"{cue} {value}") for n, (cue, value) in rows]))
+    assert_same_rows(redacted.select("doc_id", "text"), [(n, f"{cue} [PHONE]") for n, (cue, _) in rows])
+
+
+def test_the_search_goes_on_while_confidences_rise(spark):
+    # The second step adds nothing, but raises the four shared numbers enough for "pager" to be trusted in the third.
+    texts = [f"phone {form}{n:02d}" for form in ("+44 20 7946 00", "555-01") for n in range(20)]
+    texts += [*(f"pager 555-01{n:02d}" for n in range(4)), "pager X77/9012"]
+    redacted = pii.redact_personal_data(documents(spark, enumerate(texts)))
+    assert_same_rows(redacted.select("text"), [("phone [PHONE]",)] * 40 + [("pager [PHONE]",)] * 5)
+
+
 def test_redaction_replaces_spans_and_nothing_else_without_any_broadcast(spark):
     filler = "é\U0001f600 " * 700
     wanted = {text: text for text in [*ODD_TEXTS, LESSON[-1], LESSON[20]]} | {
@@ -76,7 +95,8 @@ def test_redaction_replaces_spans_and_nothing_else_without_any_broadcast(spark):
     rows = numbered(wanted)
     docs = documents(spark, [*rows, *enumerate(LESSON, 100)])
     with configured(spark, {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        redacted = pii.redact_personal_data(docs, pii.Bootstrapping(iterations=1))
+        with pytest.warns(UserWarning, match="personal data may be missed"):
+            redacted = pii.redact_personal_data(docs, pii.Bootstrapping(iterations=1))
         assert redacted.columns == docs.columns
         shown = redacted.where("doc_id IS NULL OR doc_id < 100").select("doc_id", "text", "spans", "key")
         assert_same_rows(shown, [(doc_id, wanted[text], "spans", "key") for doc_id, text in rows])
