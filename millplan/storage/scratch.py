@@ -69,13 +69,13 @@ def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage. ``compression`` overrides the session's Parquet codec.
 
     A written table is preferred to ``checkpoint()`` because later steps can prune its columns, and
     because Spark then plans joins from its real size.
     """
-    return Accumulated().add(rows)
+    return Accumulated().add(rows, compression)
 
 
 @contextmanager
@@ -94,11 +94,11 @@ class Accumulated:
         self._paths: list[str] = []
         self._first: DataFrame | None = None
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Store more rows, of the same types as the first, and return them as stored."""
         self._first = rows if self._first is None else self._first
         self._paths.append(scratch_folder(rows.sparkSession))
-        rows.write.parquet(self._paths[-1])
+        rows.write.parquet(self._paths[-1], compression=compression)
         return self._read(self._paths[-1:])
 
     def read(self) -> DataFrame:
