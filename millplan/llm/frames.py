@@ -48,6 +48,11 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the text, which names it where ids may be null or repeated."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that none of the caller's columns has, in any case."""
     taken = {column.lower() for column in rows.columns}

@@ -1,11 +1,16 @@
 """Jobs that apply the operators to the whole ``documents``, ``pages`` and ``embeddings`` tables of a folder."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.job import job
 from millplan.llm import (
+    alignment,
     bpe,
+    collocations,
     curve_search,
     exact_search,
     language,
@@ -13,14 +18,17 @@ from millplan.llm import (
     lm_scoring,
     main_text,
     packing,
+    pieces,
     pii,
     simhash,
 )
 from millplan.llm.pii_mentions import KINDS
-from millplan.llm.word_cache import read_tokenizer
+from millplan.llm.token_pairs import Definitions
+from millplan.llm.word_cache import read_tokenizer, tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -140,5 +148,44 @@ def pack_with_checksums(
     docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, capacity: int = packing.CAPACITY
 ) -> DataFrame:
     """The packed pieces of documents, each with the CRC-32 of its ids."""
-    pieces = packing.pack_documents(docs, read_tokenizer(tokenizer), capacity).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost", "ids")
+    packed = packing.pack_documents(docs, read_tokenizer(tokenizer), capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost", "ids")
+
+
+@job
+def sentencepiece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of them and of the text decoded from them."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    definition = tokenizer_file(model).read_bytes()
+    encoded = pieces.encode_texts(read_table(spark, source, "documents"), definition)
+    return pieces.decode_ids(encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+@job
+def phrase_collocations(
+    spark: SparkSession, source: str, min_count: int = collocations.MIN_COUNT, top: int = collocations.TOP_PHRASES
+) -> DataFrame:
+    """Each language's frequent phrases of two to four words that hold together best."""
+    return collocations.mine_collocations(read_table(spark, source, "documents"), min_count, top=top)
+
+
+@job
+def tokenizer_alignment(
+    spark: SparkSession, source: str, tokenizer: str = BYTE_TOKENIZER, model: str = PIECE_MODEL
+) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model line up in every document."""
+    docs = read_table(spark, source, "documents")
+    definitions = Definitions(read_tokenizer(tokenizer), tokenizer_file(model).read_bytes())
+    aligned = alignment.align_distinct_texts(docs, definitions)
+    measured = alignment.with_measures(aligned, alignment.pair_counts(aligned))
+    groups = F.when(F.col("n_groups") > 0, F.sha2(alignment.written_groups(), 256)).otherwise("")
+    return alignment.per_document(docs, measured.select("digest", *alignment.MEASURES, groups.alias("groups_sha256")))

@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.llm.frames import free_name, is_small
-from millplan.llm.pii_mentions import KINDS, corpus_phrases, cue_phrase, find_mentions, text_digest
+from millplan.llm.frames import free_name, is_small, text_digest
+from millplan.llm.pii_mentions import KINDS, corpus_phrases, cue_phrase, find_mentions
 from millplan.operators.joins import lookup
 from millplan.storage.scratch import materialize
 

@@ -7,7 +7,7 @@ identifier is a candidate, which its context may or may not show to be personal.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.llm.frames import text_or_empty
+from millplan.llm.frames import text_digest
 
 # The formats of the four kinds. Possessive repeats and look-behinds change no match, but keep the time
 # linear and the stack flat on very long runs.
@@ -30,11 +30,6 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _CONTEXT_CHARS = 80
 
 
-def text_digest() -> Column:
-    """What names a text among the mentions, so that ids may be null or repeated."""
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
 def find_mentions(docs: DataFrame) -> DataFrame:
     """A row per identifier in each distinct text, which the corpus has in ``copies`` rows.
 

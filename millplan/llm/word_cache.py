@@ -21,10 +21,14 @@ WORDS_PER_CALL = 4096
 _TRIAL = "It's| one| of| the|  best|,| e|.g|.\n|Or| in| 12|  \nways|.\n\nEnd"
 
 
+def tokenizer_file(name: str) -> Path:
+    """The path of a tokenizer file. A bare file name is looked up in the folder ``TOKENIZER_DIR``, if set."""
+    return Path("" if os.path.dirname(name) else os.environ.get("TOKENIZER_DIR", ""), name)
+
+
 def read_tokenizer(name: str) -> str:
-    """The JSON of a tokenizer file. A bare file name is looked up in the folder ``TOKENIZER_DIR``, if set."""
-    folder = "" if os.path.dirname(name) else os.environ.get("TOKENIZER_DIR", "")
-    return Path(folder, name).read_text("utf-8")
+    """The JSON of a :func:`tokenizer_file`."""
+    return tokenizer_file(name).read_text("utf-8")
 
 
 class WordCache:

@@ -4,16 +4,21 @@ import random
 import re
 import string
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millplan.catalog import equivalent_sql
+from tests.support import assert_same_rows
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key digest spans member fingerprint leader prediction score row count word host paths salt unit lines "
-    "licence pool start ids cell part vector rank query_id is_query place kind value found"
+    "licence pool start ids cell part vector rank query_id is_query place kind value found "
+    "lot shard packed copies phrase a l r n decoded ids_a measures"
 ).split()
 
 ODD_TEXTS = [
@@ -63,3 +68,20 @@ def prose(seed, length, syllables="ka lo mi ne su ta ri po"):
     """So many words of one to three syllables."""
     draw, parts = random.Random(seed), syllables.split()
     return " ".join("".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(length))
+
+
+def awkward_texts(count):
+    """Short random texts of the things that tokenizers treat specially."""
+    parts = [*" \n\r\t.,'a1\x00\xa0é漢\ufffd\U0001f9ec", "  ", " the", "a b", "'s", "<s>", "<0x41>", "<|endoftext|>"]
+    draw = random.Random(0)
+    return ["".join(draw.choices(parts + ["\u2581"] * (n % 9 == 0), k=draw.randint(1, 25))) for n in range(count)]
+
+
+def assert_matches_statement(spark, job, source, name):
+    """Compare a job's columns, types and rows with its SQL statement over the table of that name."""
+    with duckdb.connect() as connection:
+        connection.register(name, pq.read_table(source / f"{name}.parquet"))
+        wanted = pa.table(connection.sql(equivalent_sql(job.__name__)))
+    found = job(spark, source).toArrow()
+    assert len(wanted) and (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert_same_rows(found, wanted)

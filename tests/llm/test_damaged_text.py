@@ -23,7 +23,8 @@ def source(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, source):
-    return side_by_side(lambda name: JOBS[name](spark, source).collect(), TEXT_JOBS)
+    options = {"phrase_collocations": {"min_count": 1, "top": 1}}
+    return side_by_side(lambda name: JOBS[name](spark, source, **options.get(name, {})).collect(), TEXT_JOBS)
 
 
 @pytest.mark.parametrize("name", TEXT_JOBS)
