@@ -1,20 +1,20 @@
 """The main text of web pages, by consensus among the pages of each host.
 
-Every page scores its containers and votes for the generalised path of the best one. A host's most voted
-paths then decide for all its pages, also for those on which a long notice or comment outweighs the article.
-The same vote finds inserts: paths inside the container that hold the same text in different articles.
+Every page scores its containers and votes for the generalised path of the best one. A path is weighed against
+the pages that have it, so a host's small templates count as much as its large ones. The paths that pass then
+decide for all pages, also for those on which a long notice or comment outweighs the article. The same vote finds
+what does not belong inside the container: texts that recur in different articles, and threads of like records
+after the last paragraph.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
-
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millplan.llm.article import ARTICLE, INSERT, MENU, Outcome, article_text, ballot
 from millplan.llm.frames import is_small
-from millplan.llm.markup import CONTAINERS, HEADER_WORDS, HEADINGS, LAYOUT_WORDS, NOISE_WORDS, SIDE_WORDS, Box, Page
+from millplan.llm.markup import Page
+from millplan.llm.page_layout import Layout
 from millplan.llm.tasks import per_worker, strings
 from millplan.operators.joins import lookup
 from millplan.session import ship_with_tasks
@@ -22,21 +22,17 @@ from millplan.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# It takes two different articles to agree on something.
 MIN_VOTES = 2
-# A host's further templates need this share of the votes of its first.
-MIN_VOTE_SHARE = 0.2
-# A text is an insert's if so many different articles hold it at the same path.
+# A text recurs if so many different articles hold it at the same path.
 MIN_INSERT_ARTICLES = 3
 
-# What a container's own text counts for, and that of the containers in it. The article's markup multiplies both.
-PLAIN_WEIGHTS = (1.0, 0.3)
-ARTICLE_WEIGHTS = (2.2, 1.1)
-MAX_LINK_SHARE = 0.75
-
-_VOTE = pa.struct({"path": pa.int64(), "content": pa.int64()})
+_VOTE = pa.struct({"path": pa.int64(), "role": pa.string(), "stance": pa.int32(), "content": pa.int64()})
+_BALLOT = pa.struct({"article": pa.int64(), "votes": pa.list_(_VOTE)})
 _FOUND = pa.struct({"text": pa.string(), "by_consensus": pa.bool_()})
+_WINNER = ("path", "role", "votes", "holders")
 # What the values of a winning path cost as Python objects in a worker.
-_WINNER_BYTES = 192
+_WINNER_BYTES = 320
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -57,46 +53,36 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """A row for each ``host`` hash and every ``path`` that passes its vote, with ``votes`` and whether ``is_insert``.
+    """Each ``host`` hash with every ``path`` and ``role`` that passes its vote, the ``votes`` and the ``holders``.
 
-    Equal articles have one vote between them, so neither copies of a page nor a site-wide notice can win.
+    The holders are those who had a say, as they have the path. Equal articles have one vote between them, so
+    neither copies of a page nor a site-wide notice can win.
     """
 
-    @F.arrow_udf("array<struct<path: bigint, content: bigint>>")
+    @F.arrow_udf("article bigint, votes array<struct<path: bigint, role: string, stance: int, content: bigint>>")
     def vote(markup: pa.Array) -> pa.Array:
-        return pa.array(list(map(_ballot, strings(markup))), pa.list_(_VOTE))
+        return pa.array([ballot(Layout(html)) for html in strings(markup)], _BALLOT)
 
     # Marked so that Spark parses a page once, and not again for the filter on its ballot.
     ballots = pages.select(_host().alias("host"), vote.asNondeterministic()("html").alias("ballot")).dropna()
-    cast = ballots.selectExpr("host", "get(ballot, 0).content AS article", "posexplode(ballot) AS (place, vote)")
-    distinct = cast.select("host", "article", (F.col("place") > 0).alias("is_insert"), "vote.*").distinct()
-    path, articles, is_insert = ["host", "is_insert", "path"], F.col("count"), F.col("is_insert")
-    recurring = F.sum(F.when(articles >= MIN_INSERT_ARTICLES, articles)).alias("recurring")
-    votes = distinct.groupBy(*path, "content").count().groupBy(*path).agg(F.sum(articles).alias("votes"), recurring)
-    standing = votes.where((F.col("votes") >= MIN_VOTES) & (~is_insert | (2 * F.col("recurring") > F.col("votes"))))
-
-    most = F.max("votes").over(Window.partitionBy("host", "is_insert"))
-    won = standing.withColumn("most", most).where(is_insert | (F.col("votes") >= MIN_VOTE_SHARE * F.col("most")))
-    return won.select("host", "path", "is_insert", "votes")
-
-
-def main_text(html: str, paths: Sequence[int] = (), inserts: Collection[int] = ()) -> tuple[str, bool]:
-    """The text at the first of the paths that a page has, else at its best container, and whether a path decided."""
-    return _text_at(Page(html), paths, inserts)
-
-
-def _text_at(page: Page, paths: Sequence[int], inserts: Collection[int]) -> tuple[str, bool]:
-    containers = _weigh(page)
-    best = max(containers, key=_score)
-    present = {box.path for box in containers}
-    path = next((path for path in paths if path in present), None)
-    if path is not None:
-        voted = max((box for box in containers if box.path == path), key=_score)
-        # One template's container can be a mere wrapper, or stand empty, in another.
-        has_own_claim = best.path in paths and _lies_in(best, voted) or best.is_article and not voted.is_article
-        if not (has_own_claim and (_lies_in(best, voted) or not voted.weight)):
-            best = voted
-    return "\n\n".join(text for _, text in _blocks_of(page, best, inserts)), best.path in paths
+    cast = ballots.select("host", "ballot.article", F.inline("ballot.votes")).distinct()
+    motion, articles, role = ["host", "path", "role"], F.col("count"), F.col("role")
+    recurs = F.when(articles >= MIN_INSERT_ARTICLES, 1).otherwise(-1)
+    stance = F.when(role.isin(INSERT, MENU), recurs).otherwise(F.col("stance"))
+    tally = (
+        cast.groupBy(*motion, "stance", "content")
+        .count()
+        .where(stance != 0)
+        .groupBy(*motion)
+        .agg(F.sum(F.when(stance > 0, articles)).alias("votes"), F.sum(articles).alias("holders"))
+    )
+    # A container that is the article on only some of its pages stays, for the pages that have no better one.
+    return tally.where((F.col("votes") >= MIN_VOTES) & ((role == ARTICLE) | (2 * F.col("votes") > F.col("holders"))))
+
+
+def main_text(html: str, outcome: Outcome | None = None) -> tuple[str, bool]:
+    """The article of one page, with or without the outcome of a vote, and whether that named its container."""
+    return article_text(Layout(html), outcome or {})
 
 
 def _host() -> Column:
@@ -106,15 +92,11 @@ def _host() -> Column:
 
 def _extract_by_broadcast(hosted: DataFrame, winners: DataFrame) -> DataFrame:
     """Add what is ``found`` in each page, which looks its own paths up in its worker's copy of the winners."""
-    index = per_worker(hosted.sparkSession, _index, winners.select("host", "path", "is_insert", "votes").toArrow())
+    index = per_worker(hosted.sparkSession, _outcomes_by_host, winners.select("host", *_WINNER).toArrow())
 
     @F.arrow_udf("text string, by_consensus boolean")
     def extract(markup: pa.Array, hosts: pa.Array) -> pa.Array:
-        votes, found = index(), []
-        for page, host in zip(map(Page, strings(markup)), hosts.to_pylist()):
-            keys = ((host, path, is_insert) for path in _own_paths(page) for is_insert in (False, True))
-            found.append(_guided_text(page, [(*key[1:], votes[key]) for key in keys if key in votes]))
-        return pa.array(found, _FOUND)
+        return pa.array(list(map(main_text, strings(markup), map(index().get, hosts.to_pylist()))), _FOUND)
 
     return hosted.withColumn("found", extract("html", "host"))
 
@@ -124,109 +106,25 @@ def _extract_by_join(hosted: DataFrame, winners: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def own_paths(markup: pa.Array) -> pa.Array:
-        return pa.array([list(_own_paths(Page(html))) for html in strings(markup)], pa.list_(pa.int64()))
+        paths = [list({box.path for box in Page(html).boxes}) for html in strings(markup)]
+        return pa.array(paths, pa.list_(pa.int64()))
 
     @F.arrow_udf("text string, by_consensus boolean")
     def extract(markup: pa.Array, matches: pa.Array) -> pa.Array:
-        rows = zip(strings(markup), matches.to_pylist())
-        return pa.array([_guided_text(Page(html), map(dict.values, won or ())) for html, won in rows], _FOUND)
+        rows = (map(dict.values, won or ()) for won in matches.to_pylist())
+        outcomes = ({(path, role): (votes, holders) for path, role, votes, holders in won} for won in rows)
+        return pa.array(list(map(main_text, strings(markup), outcomes)), _FOUND)
 
     # Ids may be null or repeated, so a page is known by its markup. The salt spreads its copies.
     key = ["host", "digest", "salt"]
     keyed = hosted.withColumns({"digest": F.unhex(F.sha2("html", 256)), "salt": F.hash("page_id", "url")})
     held = lookup(keyed.select(*key, F.explode(own_paths("html")).alias("path")), winners, ["host", "path"], "inner")
-    matched = held.groupBy(*key).agg(F.collect_set(F.struct("path", "is_insert", "votes")).alias("won"))
+    matched = held.groupBy(*key).agg(F.collect_set(F.struct(*_WINNER)).alias("won"))
     return lookup(keyed, matched, key).withColumn("found", extract("html", "won"))
 
 
-def _index(winners: pa.Table) -> dict[tuple[int, int, bool], int]:
-    *key, votes = (column.to_pylist() for column in winners.columns)
-    return dict(zip(zip(*key), votes))
-
-
-def _own_paths(page: Page) -> set[int]:
-    """The paths of a page that can have been voted for."""
-    return {box.path for box in page.boxes if box.tag in CONTAINERS or box.parent is None}
-
-
-def _guided_text(page: Page, winners: Iterable[tuple[int, bool, int]]) -> tuple[str, bool]:
-    """The main text, given (path, is_insert, votes) of the winners in a page. The most voted path comes first."""
-    ranked = sorted((-votes, path, is_insert) for path, is_insert, votes in winners)
-    paths = [path for _, path, is_insert in ranked if not is_insert]
-    return _text_at(page, paths, {path for _, path, is_insert in ranked if is_insert})
-
-
-def _ballot(html: str) -> list[tuple[int, int]]:
-    """The path and a hash of the text of the best container, and then of each minor named container in it."""
-    page = Page(html)
-    best, texts = max(_weigh(page), key=_score), defaultdict(list)
-    for box, text in _blocks_of(page, best):
-        texts[best].append(text)
-        holder = box.parent if box.is_prose and not box.label else box
-        if holder.label and holder.tag in CONTAINERS and holder.path != best.path and 2 * holder.weight < best.weight:
-            texts[holder].append(text)
-    return [(box.path, xxhash.xxh3_64_intdigest(" ".join(parts).encode()) >> 1) for box, parts in texts.items()]
-
-
-def _weigh(page: Page) -> list[Box]:
-    """Mark the page's noise, add up the unlinked text of each box, and give the other containers, innermost first."""
-    _find_landmarks(page)
-    for box, text, linked in page.blocks:
-        box.own_weight = box.weight = box.weight + len(text) - linked
-    leaves = Counter((box.parent, box.tag, box.label) for box in page.boxes if box.is_leaf and box.weight)
-    for box in reversed(page.boxes[1:]):
-        # Several like containers that hold nothing but text stand in for paragraphs.
-        box.is_prose |= box.is_leaf and leaves[box.parent, box.tag, box.label] > 1
-        # A suspect name is forgiven in an element that wraps the headline or the main part of the page.
-        box.is_noise |= box.is_suspect and not box.holds_main
-        if not box.is_noise:
-            box.parent.holds_main |= box.holds_main
-            box.parent.weight += box.weight
-            box.parent.own_weight += box.own_weight if box.is_prose else 0
-        if box.tag == "h1" and not box.parent.is_noise:
-            is_wrapped = box.parent.tag in ("header", "hgroup") or box.parent.words & HEADER_WORDS
-            titled = box.parent.parent if is_wrapped else box.parent
-            titled.is_article = titled.parent is not None
-    for box in page.boxes[1:]:
-        box.is_noise |= box.parent.is_noise
-    return [box for box in reversed(page.boxes) if not box.is_noise and not box.is_prose]
-
-
-def _find_landmarks(page: Page) -> None:
-    """Mark what may be the headline, and clear the layout wrappers of a page's only article of suspicion."""
-    headlines = [box for box in page.boxes if box.tag == "h1"]
-    for box in [box for box in headlines if box.in_article and not box.in_doubt] or headlines:
-        box.holds_main = True
-    articles = [box for box in page.boxes if box.tag == "article" and not box.is_suspect]
-    box = articles[0] if len(articles) == 1 else None
-    while box is not None:
-        # In "layout sidebar-right", the second name tells where the sidebar is, and not that this is one.
-        if box.tag != "form" and box.words & NOISE_WORDS <= SIDE_WORDS and box.words & LAYOUT_WORDS:
-            box.is_suspect = any(word in box.label.lower() for word in SIDE_WORDS & box.words)
-        box = box.parent
-
-
-def _score(box: Box) -> float:
-    own, nested = ARTICLE_WEIGHTS if box.is_article else PLAIN_WEIGHTS
-    return own * box.own_weight + nested * (box.weight - box.own_weight)
-
-
-def _lies_in(box: Box | None, other: Box) -> bool:
-    while box is not None and box is not other:
-        box = box.parent
-    return box is other
-
-
-def _blocks_of(page: Page, chosen: Box, inserts: Collection[int] = ()) -> list[tuple[Box, str]]:
-    """The blocks of a container and of those of the same path and name, over which an article can be split."""
-    is_named = bool(chosen.label) or chosen.tag == "section"
-    inside = {chosen}
-    for box in page.boxes:
-        is_twin = is_named and box.path == chosen.path and box.label == chosen.label
-        if not box.is_noise and (is_twin or box.parent in inside and box.path not in inserts):
-            inside.add(box)
-    return [
-        (box, text)
-        for box, text, linked in page.blocks
-        if box in inside and (box.tag == "p" or box.tag in HEADINGS or linked <= MAX_LINK_SHARE * len(text))
-    ]
+def _outcomes_by_host(winners: pa.Table) -> dict[int, Outcome]:
+    outcomes = {}
+    for host, path, role, votes, holders in zip(*(column.to_pylist() for column in winners.columns)):
+        outcomes.setdefault(host, {})[path, role] = votes, holders
+    return outcomes

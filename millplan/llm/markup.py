@@ -2,47 +2,29 @@
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
+from millplan.llm.element_names import ADVERT_WORDS, CONTENT_WORDS, Names, read_names, word_set
 from millplan.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-
-def _words(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
 # Elements by their part in a page.
-HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-PROSE = HEADINGS | _words(
+HEADINGS = word_set("h1 h2 h3 h4 h5 h6")
+PROSE = HEADINGS | word_set(
     "p pre blockquote address ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th "
     "details summary hgroup header"
 )
-CONTAINERS = _words("main article section div td center form fieldset")
-FURNITURE = _words("nav aside footer menu dialog")
-UNREAD = _words("button select label svg canvas object audio video template")
-VOID = _words("area base br col embed hr img input link meta param source track wbr")
+CONTAINERS = word_set("main article section div td center form fieldset")
+FURNITURE = word_set("nav aside footer menu dialog")
+UNREAD = word_set("button select label svg canvas object audio video template")
+VOID = word_set("area base br col embed hr img input link meta param source track wbr")
 _BLOCKS = PROSE | CONTAINERS | FURNITURE
-_FRAME = _words("html head body")
-_ENDED_BY = {"li": _words("p li"), "tr": _words("p td th tr")}
-_ENDED_BY |= dict.fromkeys(("dt", "dd"), _words("p dt dd")) | dict.fromkeys(("td", "th"), _words("p td th"))
-
-# What the words of class names, ids and roles say about an element.
-NOISE_WORDS = _words(
-    "ad ads adbox adsbygoogle adsense adslot adunit advert adverts advertisement advertising "
-    "sponsor sponsored promo promotion banner "
-    "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager skip "
-    "footer foot contentinfo copyright sidebar side aside rail widget complementary related recommended trending "
-    "notice alert cookie cookies consent gdpr popup modal dialog overlay paywall disclaimer "
-    "newsletter subscribe signup login search share sharing social "
-    "comment comments commentlist reply replies respond responses discussion disqus"
-)
-SIDE_WORDS = _words("sidebar side aside rail")
-LAYOUT_WORDS = _words("layout page site wrapper wrap container row grid")
-HEADER_WORDS = _words("header masthead")
-CONTENT_WORDS = _words("article post entry story content main text prose")
+_FRAME = word_set("html head body")
+_ENDED_BY = {"li": word_set("p li"), "tr": word_set("p td th tr")}
+_ENDED_BY |= dict.fromkeys(("dt", "dd"), word_set("p dt dd")) | dict.fromkeys(("td", "th"), word_set("p td th"))
 
 _TAG = re.compile(
     r"""<(?: !--(?:-?>|.*?--!?>|.*)
@@ -51,46 +33,53 @@ _TAG = re.compile(
           | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile(r"class|\bid\b|role|itemprop|hidden|style", re.IGNORECASE)
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Class names that tell a state or a topic, and not what the element is.
-_MODIFIER = re.compile(
-    r"(?<!\S)(?:(?:has|no|with|is|tag|category)[-_]\S*|(?:comments|ads?)[-_](?:open|enabled|disabled|free)\b)"
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_CHARACTER = re.compile(r"\w")
 # Python refuses to read a decimal number of thousands of digits.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Box:
-    """A block-level element. Its ``path`` hashes the tags and first class names, less digits, from the root to it."""
+    """A block-level element, which holds the page's blocks from ``start`` up to ``end``.
+
+    Its ``path`` hashes the tags and labels, less digits, from the root to it, and so is the same on all pages
+    of a template. A section's id is no part of that. The other attributes are for a layout to fill in.
+    """
+
+    size = weight = own_weight = doubts = 0
+    trust = 1.0
+    is_noise = in_furniture = holds_main = holds_headline = is_record = False
 
-    def __init__(self, parent: "Box | None", tag: str, label: str = "", words: frozenset[str] = frozenset()):
-        self.parent, self.tag, self.label, self.words = parent, tag, label, words
-        step = f"{tag}.{re.sub('[0-9]+', '', label)}" if label else tag
+    def __init__(self, parent: "Box | None", tag: str, names: Names, start: int):
+        self.parent, self.tag, self.names, self.start, self.end = parent, tag, names, start, start
+        self.children: list[Box] = []
+        is_labelled = names.label and (names.has_class or tag != "section")
+        step = f"{tag}.{re.sub('[0-9]+', '', names.label)}" if is_labelled else tag
         self.path = xxhash.xxh64_intdigest(step.encode(), parent.path if parent else 0) >> 1
-        self.is_article = tag == "article" or {"article", "body"} <= words
-        self.in_article = bool(parent and parent.in_article or tag in ("article", "main") or words & CONTENT_WORDS)
-        is_page_header = (tag == "header" or bool(words & HEADER_WORDS)) and not self.in_article
-        self.is_noise = tag in FURNITURE or is_page_header
-        self.is_suspect = tag == "form" or not words.isdisjoint(NOISE_WORDS)
-        self.in_doubt = self.is_noise or self.is_suspect or bool(parent and parent.in_doubt)
-        self.holds_main, self.is_prose, self.is_leaf = tag == "main", tag in PROSE, True
-        self.own_weight = self.weight = 0
+        self.is_prose = tag in PROSE
+        self.is_article = tag == "article" or "article" in names.words and "body" in names.words
+        is_content = tag in ("article", "main") or not names.words.isdisjoint(CONTENT_WORDS)
+        self.in_article = is_content or parent is not None and parent.in_article
+
+
+class Block(NamedTuple):
+    """A run of text. Its ``size`` counts the characters outside links, and is 0 if those only part the links."""
+
+    box: Box
+    text: str
+    size: int
 
 
 class Page:
-    """The ``boxes`` of a page, parents first, and its visible ``blocks`` as (box, text, characters in links)."""
+    """The ``boxes`` of a page, parents first, and its ``blocks`` in page order."""
 
     def __init__(self, html: str):
-        self.boxes = [Box(None, "body")]
-        self.blocks: list[tuple[Box, str, int]] = []
-        # Each open element's name, its box or that around it, and whether it is hidden and whether in a link.
+        self.boxes = [Box(None, "body", Names(), 0)]
+        self.blocks: list[Block] = []
+        # Each open element's name, its box or that around it, and whether it is unread and whether in a link.
         self._open = [("", self.boxes[0], False, False)]
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
-        self._linked, self._after_break = 0, False
+        self._linked, self._has_words, self._after_break = 0, False, False
 
         pieces = _TAG.split(html)
         self._add_text(pieces[0])
@@ -103,19 +92,26 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
+        for box in reversed(self.boxes[1:]):
+            box.parent.end = max(box.parent.end, box.end)
 
     def _add_text(self, text: str) -> None:
-        _, _, hidden, linked = self._open[-1]
-        if text and not hidden:
-            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            self._linked += len(self._parts[-1].strip()) if linked else 0
+        _, _, unread, linked = self._open[-1]
+        if text and not unread:
             self._after_break = self._after_break and text.isspace()
+            self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if linked:
+                self._linked += len(text.strip())
+            elif not self._has_words:
+                self._has_words = bool(_WORD_CHARACTER.search(text))
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append((self._open[-1][1], text, min(self._linked, len(text))))
-            self._parts, self._linked, self._after_break = [], 0, False
+                box, is_all_links = self._open[-1][1], self._linked and not self._has_words
+                self.blocks.append(Block(box, text, 0 if is_all_links else max(len(text) - self._linked, 1)))
+                box.end = len(self.blocks)
+            self._parts, self._linked, self._has_words, self._after_break = [], 0, False, False
 
     def _start(self, name: str, attributes: str) -> None:
         if name in VOID or name not in _BLOCKS and name != "a" and attributes.endswith("/"):
@@ -126,40 +122,27 @@ class Page:
                 self._after_break = True
             return
 
+        names = read_names(name, attributes)
         if name in _BLOCKS:
             self._end_block()
             while (current := self._open[-1][1].tag) in _ENDED_BY.get(name, ("p",)) or current in HEADINGS:
                 self._close(current)
-        _, box, hidden, linked = self._open[-1]
-        label, words, invisible = _describe(name, attributes)
-        if name in _BLOCKS:
-            box.is_leaf = False
-            self.boxes.append(box := Box(box, name, label, words))
-        elif name in UNREAD or "-" in name and name.rpartition("-")[2] in NOISE_WORDS:
-            invisible = True
-        elif words & NOISE_WORDS and box.tag != "pre" and not self._depths.get("code"):
-            invisible = True
+        _, box, unread, linked = self._open[-1]
+        in_sentence = (box.is_prose or self._has_words or self._depths.get("code")) and "-" not in name
+        if name in _BLOCKS or (names.tells_noise or names.hints_noise) and not in_sentence:
+            self._end_block()
+            box.children.append(Box(box, name, names, len(self.blocks)))
+            self.boxes.append(box := box.children[-1])
+        elif names.is_hidden or names.tells_noise and names.words & ADVERT_WORDS:
+            unread = True
         self._depths.setdefault(name, []).append(len(self._open))
-        self._open.append((name, box, hidden or invisible, linked or name == "a" and "href" in attributes.lower()))
+        self._open.append((name, box, unread or name in UNREAD, linked or name == "a" and "href" in attributes.lower()))
 
     def _close(self, name: str) -> None:
         if not self._depths.get(name):
             return
         depth = self._depths[name][-1]
-        if name in _BLOCKS or self._open[depth][1] is not self._open[-1][1]:
+        if self._open[depth - 1][1] is not self._open[-1][1]:
             self._end_block()
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's first class name or else its id, the words that name it, and whether it is not shown."""
-    if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
-        return "", frozenset(), False
-    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    if tag in HEADINGS and values.get("id", "").removesuffix("-title") not in NOISE_WORDS:
-        # A heading's id is made from its text, so it tells a topic.
-        values["id"] = ""
-    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return next(iter(names.split()), ""), frozenset(map(str.lower, _NAME_WORD.findall(names))), bool(invisible)

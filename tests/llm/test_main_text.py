@@ -1,15 +1,19 @@
 """Main text of pages whose articles are known. The pages and their reader comments are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millplan.llm import jobs
+from millplan.llm.article import ballot
 from millplan.llm.frames import BROADCAST_SETTING
-from millplan.llm.main_text import extract_main_text, main_text
+from millplan.llm.main_text import extract_main_text, main_text, winning_paths
+from millplan.llm.page_layout import Layout
 from tests.llm.corpus import prose, sample_rows, table
 from tests.support import assert_same_rows, configured
 
@@ -135,6 +139,137 @@ def test_every_template_of_a_host_outvotes_long_comments(spark, limit):
         assert_same_rows(found, [case[:2] + case[3:] for case in cases])
 
 
+# Templates in which tags, names or links could cost the article some text, each with the blocks that it must give.
+WHOLE_ARTICLES = {
+    "<div class=content-sidebar-wrap><article><h2>{t}</h2><p>{a}<p>{b}</article><aside>{n}</aside></div>"
+    "<div>Tiny print</div>": "{t}|{a}|{b}",
+    "<div class=top><h1>Site</h1></div><div class=content-sidebar-wrap><div><h2>{t}</h2><p>{a}<p>{b}</div>"
+    "<div class=sidebar><h2>About</h2><p>{n}</div></div>": "{t}|{a}|{b}",
+    "<form><div id=nav>{n}</div><div><h2>{t}</h2><p>{a}<p>{b}</div></form><p>Tiny print": "{t}|{a}|{b}",
+    "<form><p>{a}<p>{b}</form>": "{a}|{b}",
+    "<div class='widget Blog'><h3>{t}</h3><div class=k><p>{a}<p>{b}</div></div><footer>{n}</footer>": "{t}|{a}|{b}",
+    "<div aria-hidden=true><article><h1>{t}</h1><p>{a}</article></div><dialog>{n}</dialog>": "{t}|{a}",
+    "<nav><a href=/>Home</a><article><h1>{t}</h1><p>{a}</article><footer>{n}</footer>": "{t}|{a}",
+    "<article><h1>{t}</h1><section id=side-effects><p>{a}</section><section id=binary-search><p>{b}</section>"
+    "<div id=related-work><p>{c}</div></article>": "{t}|{a}|{b}|{c}",
+    "<div><h2>{t}</h2><section id=advertising><h3>Advertising</h3><p>{a}</section><section id=discussion>"
+    "<h3>Discussion</h3><p>{b}</section></div>": "{t}|Advertising|{a}|Discussion|{b}",
+    "<div class=story><h1>{t}</h1><p class=lead>{c}</p><div class=article-body><p>{a}<p>{b}</div></div>"
+    "<div>Tiny print</div>": "{t}|{c}|{a}|{b}",
+    "<h2>{t}</h2><p>{c}</p><div class=share>Share</div><div class=article-body><p>{a}<p>{b}</div>": "{t}|{c}|{a}|{b}",
+    "<article><h2>{t}</h2><p>{c}</p><div class=k><div class=q><p>{a}</div><div class=q><p>{b}</div></div></article>": (
+        "{t}|{c}|{a}|{b}"
+    ),
+    "<div class=k><table><tr><td><a href=/p>Paris</a></td><td>2.1</td></table><p>{a}<ul><li><a href=/t>{t}</a></ul>"
+    "<p>{b}<ul><li><a href=/c>{c}</a></ul></div>": "Paris|2.1|{a}|{t}|{b}|{c}",
+    "<article><p>{a}<table><tr class=header><th>{t}<tr><td class=comment>{c}</table></article>": "{a}|{t}|{c}",
+    "<div class=k><header><h1>{t}</h1></header><p>{a} <span class=menu>File</span><blockquote>{b}<footer>{c}</footer>"
+    "</blockquote></div>": "{t}|{a} File|{b}|{c}",
+    "<article><p>{a}<p>{b}<div class=k><div class=q><h2>One</h2><p>{c}</div><div class=q><h2>Two</h2><p>{t}</div></div>"
+    "</article>": "{a}|{b}|One|{c}|Two|{t}",
+    "<article><p>{a}<div class=k><div class=q><b>Ann</b><p>{c}</div><div class=q><b>Bo</b><p>{t}</div></div><p>{b}"
+    "</article>": "{a}|Ann|{c}|Bo|{t}|{b}",
+    "<article><p>{a}<p>{b}<div class=notes><ol><li><p>{c}<li><p>{t}</ol></div></article>": "{a}|{b}|{c}|{t}",
+    "<nav>{a}</nav><div class=ad>{b}</div><article></article><div class=footer><div>{n}</div></div>": "",
+}
+# Ways to mark up a thread and each comment in it, under names that tell nothing.
+THREADS = [
+    ("<div class=zz><h3>Stimmen</h3>{}</div>", "<div class=y><p>{text}</p></div>"),
+    ("<section><p>3 Stimmen<ol>{}</ol></section>", "<li id=c{n}><cite>Reader {n}</cite><p>{text}</li>"),
+    ("<h3>Stimmen</h3>{}", "<div class=y><p>{text}</p><span>Reader {n}</span></div>"),
+    ("<div id=zz>{}</div>", "<div>{text}</div>"),
+    ("<div class=kommentare>{}</div>", "<p>{text}</p>"),
+]
+
+
+def filled(template, seed):
+    sizes = {"t": 4, "a": 60, "b": 45, "c": 20}
+    return template.format(n=NOISE, **{part: prose(f"{part}{seed}", size) for part, size in sizes.items()})
+
+
+def commented(thread, seed, comments):
+    around, record = thread
+    records = "".join(record.format(n=n, text=prose(f"{seed}/{n}", 15 + 9 * n)) for n in range(comments))
+    return f"{filled('<article><h1>{t}</h1><p>{a}<p>{b}</p>', seed)}{around.format(records) * bool(comments)}</article>"
+
+
+def texts_by_job(spark, folder, pages):
+    rows = [(number, f"https://{host}.example/{number}", markup) for number, (host, markup) in enumerate(pages)]
+    table(spark, rows, SCHEMA).write.parquet(str(folder / "pages.parquet"))
+    return [row.text for row in sorted(jobs.page_texts(spark, folder).collect())]
+
+
+@pytest.mark.parametrize("template", WHOLE_ARTICLES)
+def test_a_page_on_its_own_keeps_its_whole_article(template):
+    assert main_text(filled(template, 0))[0].split("\n\n") == filled(WHOLE_ARTICLES[template], 0).split("|")
+
+
+def test_the_pages_of_a_host_keep_their_whole_articles(spark, tmp_path):
+    cases = [(host, template, seed) for host, template in enumerate(WHOLE_ARTICLES) for seed in range(30)]
+    texts = texts_by_job(spark, tmp_path, [(host, filled(template, seed)) for host, template, seed in cases])
+    assert texts == [filled(WHOLE_ARTICLES[template], seed).replace("|", "\n\n") for _, template, seed in cases]
+
+
+def test_threads_inside_the_article_go_by_their_structure(spark, tmp_path):
+    cases = [(host, thread, seed) for host, thread in enumerate(THREADS) for seed in range(30)]
+    texts = texts_by_job(spark, tmp_path, [(host, commented(thread, seed, seed % 15)) for host, thread, seed in cases])
+    assert texts == [filled("{t}\n\n{a}\n\n{b}", seed) for _, _, seed in cases]
+
+
+def test_a_site_title_and_a_list_of_links_go_if_they_recur(spark, tmp_path):
+    template = f"<div><div><h1>Site</h1></div><div class=article-body><p>{{a}}</p>{LINKS}<p>{{b}}</div></div>"
+    texts = texts_by_job(spark, tmp_path, [("news", filled(template, seed)) for seed in range(5)])
+    assert texts == [filled("{a}\n\n{b}", seed) for seed in range(5)]
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        "<main><div class=big><p>{a}</div></main>",
+        "<div class=frame><p>{a}</div>",
+        "<div class=frame><div class=k><p>{t}</div><div class=big><p>{a}</div></div>",
+        "<div class=more><p>{a}</div>",
+    ],
+    ids=["apart", "at_the_wrapper", "with_the_path_as_a_minor_box", "at_the_teaser"],
+)
+def test_a_thousand_pages_of_another_template_change_no_text(spark, tmp_path, other):
+    template = "<div class=frame><div class=k><p>{a}</div><div class=zz><p>%s</div></div><div class=more><p>{c}</div>"
+    few = [filled(template % (prose(seed, 400) if seed < 2 else "Nice."), seed) for seed in range(12)]
+    many = [filled(other, seed) for seed in range(12, 1012)]
+    texts = texts_by_job(spark, tmp_path, [("alone", page) for page in few] + [("news", page) for page in few + many])
+    assert texts == [filled("{a}", seed) for seed in [*range(12), *range(1012)]]
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_the_vote_agrees_with_a_plain_count(spark, limit):
+    draw, rows = random.Random(0), []
+    for number in range(600):
+        seed, promotion = draw.randrange(150), f"<div class=u><p>{prose(draw.randrange(6), 3)}</div><p>"
+        plain, thread = filled(draw.choice(list(WHOLE_ARTICLES)), seed), draw.choice(THREADS)
+        markup = draw.choice([plain, commented(thread, seed, draw.randrange(4))])
+        rows.append((number, f"//{draw.choice('aaabbc')}.example", markup.replace("<p>", promotion, draw.randrange(2))))
+
+    ballots = ((url, *ballot(Layout(markup))) for _, url, markup in rows)
+    cast = {(url, article, vote) for url, article, votes in ballots for vote in votes}
+    ayes, noes = Counter(), Counter()
+    for (url, vote), articles in Counter((url, vote) for url, _, vote in cast).items():
+        stance = vote.stance if vote.content is None else 1 if articles >= 3 else -1
+        ayes[url, vote.path, vote.role] += articles * (stance > 0)
+        noes[url, vote.path, vote.role] += articles * (stance < 0)
+    passed = [key for key, votes in ayes.items() if votes >= 2 and (key[2] == "article" or votes > noes[key])]
+    won = {key: (ayes[key], ayes[key] + noes[key]) for key in passed}
+    assert {role for _, _, role in won} >= {"article", "insert", "comment", "thread"}
+
+    def outcome(url):
+        return {key[1:]: tally for key, tally in won.items() if key[0] == url}
+
+    pages = table(spark, rows, SCHEMA)
+    assert_same_rows(winning_paths(pages).drop("host"), [(*key[1:], *tally) for key, tally in won.items()])
+    with configured(spark, {BROADCAST_SETTING: limit}):
+        wanted = [(number, url, *main_text(markup, outcome(url))) for number, url, markup in rows]
+        assert_same_rows(extract_main_text(pages), wanted)
+
+
 def test_no_pages(spark):
     assert extract_main_text(table(spark, [], SCHEMA)).collect() == []
 
