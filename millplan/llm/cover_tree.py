@@ -6,6 +6,7 @@ The search follows Curtin and Ram, "Dual-tree fast exact max-kernel search" (201
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from decimal import Decimal
 from itertools import count
 
 import numpy as np
@@ -19,7 +20,9 @@ BASE = 1.3
 LEAF_SIZE = 128
 # Scoring fewer points than this is cheaper than deciding whether to.
 SMALLEST_NODE = 16
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = -np.inf
+# Positions are clipped to this, so that no distance overflows. A ball that reaches so far is never pruned.
+FAR = 2.0**160
 
 # Bounds are widened by this share of the norms, well beyond all rounding, so pruning never loses a hit.
 _SLACK = 1e-4
@@ -42,8 +45,15 @@ class Node(Ball):
     children: list["Node"] = field(default_factory=list)
 
 
+def positions(vectors: np.ndarray) -> np.ndarray:
+    """Where vectors lie, for the purpose of covering them with balls."""
+    return vectors.astype(np.float64).clip(-FAR, FAR)
+
+
 def score_bound(one: Ball, other: Ball) -> float:
     """No vector of one ball has a greater inner product with any of the other."""
+    if max(one.longest, other.longest) >= FAR:
+        return np.inf
     product = one.centre @ other.centre
     one_norm, other_norm = (one.centre @ one.centre) ** 0.5, (other.centre @ other.centre) ** 0.5
     by_radii = product + one.radius * other_norm + other.radius * one_norm + one.radius * other.radius
@@ -74,7 +84,7 @@ def build_tree(vectors: np.ndarray) -> Node:
     A node's centre is also that of a child, its children's centres are over ``radius / BASE`` apart, and
     each member is within that distance of one of them. Tiny children are pooled in leaves.
     """
-    points = vectors.astype(np.float64)
+    points = positions(vectors)
     norms = np.linalg.norm(points, axis=1)
 
     def leaf(members: np.ndarray, centre: int) -> Node:
@@ -97,11 +107,15 @@ def build_tree(vectors: np.ndarray) -> Node:
 
 
 class DualTreeSearch:
-    """The ``k`` best data rows of each query, among those of another id that score at least its floor."""
+    """The ``k`` best data rows of each query, among those of another id that score at least its floor.
+
+    Floors are doubles, and rounding only ever lets more rows pass them. Scores are exact: 64-bit integers, or
+    Python's own in a block where those could overflow.
+    """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
-        self._query_ids, self._queries, self._floors = query_ids, queries, floors.copy()
-        self._scores, self._ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
+        self._query_ids, self._queries, self._floors = query_ids, queries, floors.astype(np.float64)
+        self._scores, self._ids = np.zeros((2, len(queries), k), np.int64)
         self.pairs_scored = 0
 
     def run(self, ids: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,29 +137,45 @@ class DualTreeSearch:
             for child in group.children:
                 visit(child, handed_down)
 
-        turns = count()
+        turns, reach = count(), _reach(self._queries, data)
+        self._scores = np.full(self._ids.shape, -reach - 1, np.int64 if reach < 2**63 else object)
         if len(data) and len(self._queries):
             visit(build_tree(self._queries), [build_tree(data)])
-        rows, places = np.nonzero(self._scores > NO_SCORE)
+        rows, places = np.nonzero(self._scores >= -reach)
         return self._query_ids[rows], self._ids[rows, places], self._scores[rows, places]
 
     def _score(self, rows: np.ndarray, ids: np.ndarray, data: np.ndarray) -> None:
         scores = _integer_products(self._queries[rows], data)
         self.pairs_scored += scores.size
-        eligible = (scores >= self._floors[rows, None]) & (ids != self._query_ids[rows, None])
+        eligible = (_rounded(scores) >= self._floors[rows, None]) & (ids != self._query_ids[rows, None])
         gains, useful = eligible.any(axis=1), eligible.any(axis=0)
         if not gains.any():
             return
-        rows, scores = rows[gains], np.where(eligible, scores, NO_SCORE)[np.ix_(gains, useful)]
-        all_ids = np.hstack([self._ids[rows], np.broadcast_to(ids[useful], scores.shape)])
-        all_scores = np.hstack([self._scores[rows], scores])
-        best = np.lexsort((all_ids, ~all_scores))[:, : self._scores.shape[1]]
+        rows, pairs = rows[gains], np.ix_(gains, useful)
+        all_ids = np.hstack([self._ids[rows], np.broadcast_to(ids[useful], (len(rows), useful.sum()))])
+        all_scores = np.hstack([self._scores[rows], scores[pairs]])
+        is_barred = np.hstack([np.zeros_like(self._ids[rows], bool), ~eligible[pairs]])
+        best = np.lexsort((all_ids, ~all_scores, is_barred))[:, : self._scores.shape[1]]
         self._ids[rows], self._scores[rows] = (np.take_along_axis(side, best, 1) for side in (all_ids, all_scores))
-        self._floors[rows] = np.maximum(self._floors[rows], self._scores[rows, -1])
+        self._floors[rows] = np.maximum(self._floors[rows], _rounded(self._scores[rows, -1]))
+
+
+def _reach(left: np.ndarray, right: np.ndarray) -> int:
+    """No inner product of the two sides, and no part of one, is further from 0."""
+    one, other = (max(int(side.max(initial=0)), -int(side.min(initial=0)), 1) for side in (left, right))
+    return one * other * left.shape[1]
 
 
 def _integer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products, exactly. Doubles are much faster, and exact as long as no sum can reach 2**53."""
-    if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1] < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T
+    """All inner products, exactly, in the fastest type that cannot overflow or round."""
+    reach = _reach(left, right)
+    if reach >= 2**63:
+        whole = np.frompyfunc(int, 1, 1)
+        return whole(left) @ whole(right).T
+    fastest = np.float64 if reach < 2**53 else np.int64
+    return (left.astype(fastest) @ right.T.astype(fastest)).astype(np.int64)
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """The nearest doubles, which are infinite for scores beyond their range."""
+    return (np.frompyfunc(Decimal, 1, 1)(scores) if scores.dtype == object else scores).astype(np.float64)

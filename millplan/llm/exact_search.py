@@ -10,11 +10,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from millplan.llm.cover_tree import NO_SCORE, Ball, DualTreeSearch, farthest_first, score_bound
-from millplan.llm.vectors import bounded_sample, matrix, one_per_id, ranked, search_blocks, usable_vectors
+from millplan.llm.cover_tree import NO_SCORE, Ball, DualTreeSearch, farthest_first, positions, score_bound
+from millplan.llm.vectors import bounded_sample, matrix, one_per_id, search_blocks
 from millplan.session import ship_with_tasks
 from millplan.storage.scratch import materialize
 
@@ -23,16 +24,17 @@ ship_with_tasks(__name__)
 BLOCK_ROWS = 8192
 MAX_CELLS = 512
 
-_HITS_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
+_HITS_SCHEMA = "query_id bigint, vec_id bigint, score bigint, wide_score string"
 _BLOCK = ("cell", "part")
 
 
 def quantised(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``; null where that is no number that a bigint can hold."""
+    """Each component ``x`` as ``floor(scale * x)``. The results are doubles, as they may be too large for a bigint."""
 
     def scaled_down(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        # Larger doubles are whole numbers already.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(embedding, scaled_down)
 
@@ -40,21 +42,23 @@ def quantised(embedding: Column | str, scale: int = 256) -> Column:
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each query, the ``k`` vectors of other ids with the greatest inner product, or all if there are fewer.
 
-    Both tables have a ``vec_id`` and an integer ``embedding``; other columns are ignored. The result has
-    ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the lesser id.
+    Both tables have a ``vec_id`` and an ``embedding`` of whole numbers of any size; fractions are rounded down, and
+    other columns ignored. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go
+    to the lesser id. A score beyond a bigint is ranked exactly all the same. Its ``score`` is then null, and
+    ``wide_score``, which is otherwise null, has its digits.
 
-    A row takes no part if its id, its vector or a component is null, or if its length is 2**31 or more,
-    where scores could overflow. A repeated id counts once, with the vector that sorts first. Empty and
-    zero vectors score 0. Without queries or vectors there are no rows.
+    A row takes no part if its id or its vector is null, or a component is null or not finite. A repeated id counts
+    once, with the vector that sorts first. Empty and zero vectors score 0. Without queries or vectors, there are no
+    rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    queries, vectors = (usable_vectors(rows, "bigint", lambda square: square < 2.0**62) for rows in (queries, vectors))
+    queries, vectors = _whole_vectors(queries), _whole_vectors(vectors)
     count, dims = vectors.agg(F.approx_count_distinct("vec_id"), F.max(F.size("vector"))).first()
     if not count:
-        return ranked(vectors.sparkSession.createDataFrame([], _HITS_SCHEMA), k)
+        return _ranked(vectors.sparkSession.createDataFrame([], _HITS_SCHEMA), k)
 
-    sample = matrix(bounded_sample(vectors, count)["vector"], dims).astype(np.float64)
+    sample = positions(matrix(bounded_sample(vectors, count)["vector"], dims))
     steps = islice(farthest_first(sample, 0), min(2 * count // block_rows + 1, MAX_CELLS))
     centres = sample[[centre for centre, _, _ in steps]]
     data = _in_cells(one_per_id(vectors), centres)
@@ -64,18 +68,37 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     parts = F.lit([cells[cell][1] if cell in cells else 1 for cell in range(len(centres))])[F.col("cell")]
     data, asked = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)) for rows in (data, asked))
 
-    first_hits = materialize(_search(asked.withColumn("floor", F.lit(int(NO_SCORE))), data, dims, k))
+    first_hits = materialize(_search(asked.withColumn("floor", F.lit(NO_SCORE)), data, dims, k))
+    rounded = F.coalesce(*(F.col(name).cast("double") for name in ("score", "wide_score")))
     kth_scores = first_hits.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
+        F.when(F.count("*") == k, F.min(rounded)).alias("floor")
     )
-    floored = asked.join(kth_scores, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(int(NO_SCORE))))
+    floored = asked.join(kth_scores, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
     asked = materialize(floored)
 
     routes = _routes(asked, _cover(asked, centres, F.min("floor")), cells)
     routed = asked.withColumnsRenamed({"cell": "home", "part": "home_part"}).join(F.broadcast(routes), "home")
     elsewhere = routed.withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("bigint"))))
     later_hits = _search(elsewhere.where("cell != home OR part != home_part"), data, dims, k)
-    return ranked(first_hits.unionByName(later_hits), k)
+    return _ranked(first_hits.unionByName(later_hits), k)
+
+
+def _whole_vectors(rows: DataFrame) -> DataFrame:
+    is_integral = isinstance(rows.select("embedding").schema[0].dataType.elementType, IntegralType)
+    vector = F.col("embedding").cast("array<bigint>") if is_integral else quantised("embedding", 1)
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest scores of each query. Wide ones compare by sign and number of digits, and then as text."""
+    digits = F.col("wide_score")
+    is_negative = digits.startswith("-")
+    magnitude = F.zeroifnull(F.when(is_negative, -1).otherwise(1) * F.length(digits))
+    order = [magnitude.desc(), F.desc("score"), F.when(~is_negative, digits).desc(), digits, "vec_id"]
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score", "wide_score").where(F.col("rank") <= k)
 
 
 def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -83,7 +106,7 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("cell bigint, distance double, norm double")
     def locate(lists: pa.Array) -> pa.Array:
-        points = matrix(lists, centres.shape[1]).astype(np.float64)
+        points = positions(matrix(lists, centres.shape[1]))
         cells = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         distances, norms = np.linalg.norm(points - centres[cells], axis=1), np.linalg.norm(points, axis=1)
         return pa.StructArray.from_arrays([cells, distances, norms], ["cell", "distance", "norm"])
@@ -112,8 +135,11 @@ def _search(asked: DataFrame, data: DataFrame, dims: int, k: int) -> DataFrame:
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
         query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
         trees = DualTreeSearch(query_ids, matrix(queries["vector"], dims), floors, k)
-        hits = trees.run(block["vec_id"].to_numpy(), matrix(block["vector"], dims))
-        return pa.table(list(hits), ["query_id", "vec_id", "score"])
+        *pairs, scores = trees.run(block["vec_id"].to_numpy(), matrix(block["vector"], dims))
+        fits = (scores >= -(2**63)) & (scores <= 2**63 - 1)
+        narrow = pa.array(np.where(fits, scores, 0).astype(np.int64), mask=~fits)
+        wide = pa.array([None if fit else str(score) for fit, score in zip(fits, scores)], pa.string())
+        return pa.table([*pairs, narrow, wide], ["query_id", "vec_id", "score", "wide_score"])
 
     needed = [*_BLOCK, "vec_id", "vector"]
     return search_blocks(asked.select(*needed, "floor"), data.select(*needed), _BLOCK, search, _HITS_SCHEMA)

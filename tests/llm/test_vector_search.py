@@ -1,17 +1,15 @@
 """Exact and approximate search against brute force."""
 
+import math
 from itertools import product
+from operator import mul
 
-import duckdb
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from millplan.catalog import equivalent_sql
 from millplan.llm import cover_tree, curve_search, exact_search, jobs, vectors
 from millplan.llm.hilbert import hilbert_keys
-from tests.llm.corpus import sample_rows, table
+from tests.llm.corpus import assert_matches_statement, sample_rows, table
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -67,28 +65,55 @@ def test_the_dual_tree_is_exact_and_prunes_clusters(scale, noise, most_scored):
 def test_exact_search_over_many_blocks_with_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(vectors, "QUERIES_PER_TURN", 16)
     usable = dict(enumerate([*clustered(400, 6, 6, 0.03).tolist(), *[[0.4] * 6] * 200, [], [0.0] * 6, [3.0]]))
-    rows = [*usable.items(), *UNUSABLE, (9040, [1e30]), (10, usable[10]), (10, [9.0] * 6)]
+    rows = [*usable.items(), *UNUSABLE, (10, usable[10]), (10, [9.0] * 6)]
     data = table(spark, rows, SCHEMA).withColumn("embedding", exact_search.quantised("embedding"))
     found = exact_search.top_inner_products(data.where("vec_id % 10 = 0"), data, 5, block_rows=64)
     whole = {vec_id: [int(np.floor(256 * x)) for x in vector] for vec_id, vector in usable.items()}
-    assert_same_rows(found, brute_force(whole, 10, 5))
+    assert_same_rows(found, [(*row, None) for row in brute_force(whole, 10, 5)])
+
+
+def in_python_integers(by_id, every, k):
+    whole = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in by_id.items()}
+    for query_id in (vec_id for vec_id in whole if vec_id % every == 0):
+        scores = {vec_id: sum(map(mul, whole[query_id], vector)) for vec_id, vector in whole.items()}
+        best = sorted(scores.keys() - {query_id}, key=lambda vec_id: (-scores[vec_id], vec_id))[:k]
+        for rank, vec_id in enumerate(best, 1):
+            score = scores[vec_id]
+            yield query_id, rank, vec_id, *((score, None) if -(2**63) <= score < 2**63 else (None, str(score)))
+
+
+def test_very_long_vectors_are_candidates_and_queries_like_any_other(spark, tmp_path):
+    points = clustered(600, 6, 6, 0.03)
+    points[[7, 8, 50, 51, 52, 53]] *= np.array([1e7, 1e12, 1e12, 1e30, -1e7, 3e38])[:, None]
+    by_id = dict(enumerate(points.astype(np.float32).tolist()))
+    data = table(spark, by_id.items(), "vec_id bigint, embedding array<float>")
+    data.write.parquet(str(tmp_path / "embeddings.parquet"))
+    wanted = list(in_python_integers(by_id, 50, 5))
+    assert {7, 8} <= {row[2] for row in wanted if row[3]} and any(row[4] for row in wanted)
+    assert_same_rows(jobs.exact_top_scores(spark, tmp_path), wanted)
+    data = data.withColumn("embedding", exact_search.quantised("embedding"))
+    assert_same_rows(exact_search.top_inner_products(data.where("vec_id % 50 = 0"), data, 5, block_rows=64), wanted)
+
+
+def test_scores_beyond_a_bigint_are_ranked_by_their_last_digit_and_reported(spark):
+    lengths = [1e300, -1e300, 1e30, -1e30, 9e29, -9e29, 2.0**47, -(2.0**47), 1.0, 0.0]
+    by_id = dict(enumerate([length, small / 256] for length in lengths for small in (0, 1, -1, 1)))
+    data = table(spark, by_id.items(), SCHEMA).withColumn("embedding", exact_search.quantised("embedding"))
+    for k in (3, len(by_id)):
+        found = exact_search.top_inner_products(data, data, k, block_rows=16)
+        assert_same_rows(found, list(in_python_integers(by_id, 1, k)))
 
 
 @pytest.mark.parametrize("search", [exact_search.top_inner_products, curve_search.approximate_neighbours])
 def test_fewer_vectors_than_wanted_or_none(spark, search):
     data = table(spark, [(1, [1.0, 2.0]), (2, [3.0]), (3, [3.0, 0.0])], SCHEMA)
     query = table(spark, [(1, [-1.0, 5.0, 7.0])], SCHEMA)
-    assert_same_rows(search(query, data, 5), [(1, 1, 2, -3), (1, 2, 3, -3)])
+    assert_same_rows(search(query, data, 5).drop("wide_score"), [(1, 1, 2, -3), (1, 2, 3, -3)])
     assert search(query, data.limit(0), 5).count() == search(query.limit(0), data, 5).count() == 0
 
 
 def test_exact_search_on_the_sample_embeddings(spark, samples):
-    with duckdb.connect() as connection:
-        connection.register("embeddings", pq.read_table(samples / "sf0.001" / "embeddings.parquet"))
-        wanted = pa.table(connection.sql(equivalent_sql("exact_top_scores")))
-    found = jobs.exact_top_scores(spark, samples / "sf0.001").toArrow()
-    assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
-    assert_same_rows(found, wanted)
+    assert_matches_statement(spark, jobs.exact_top_scores, samples / "sf0.001", "embeddings")
 
 
 @pytest.mark.parametrize(("dims", "bits"), [(2, 4), (3, 3), (5, 2)])
