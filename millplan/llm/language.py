@@ -9,12 +9,13 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from millplan.llm.frames import free_name
@@ -27,6 +28,7 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 SAMPLE_SIZE = 20_000
 LANDMARKS = 384
+LANDMARK_BYTES = 16 << 20
 RIDGE = 0.1
 MIN_SCORE = 0.3
 
@@ -40,6 +42,9 @@ _LETTERS_END = 0x40000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # N-grams in more than this share of the landmarks are counted by a matrix product, and the others one by one.
 _COMMON_SHARE = 1 / 32
+# The matrix has rows for at most so many of them.
+_COMMON_GRAMS = 16_384
+_GRAM_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -54,26 +59,32 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, sample_size: int = SAMPLE_SIZE, landmarks: int = LANDMARKS, ridge: float = RIDGE
+    labelled: DataFrame,
+    sample_size: int = SAMPLE_SIZE,
+    landmarks: int = LANDMARKS,
+    ridge: float = RIDGE,
+    landmark_bytes: int = LANDMARK_BYTES,
 ) -> LanguageModel:
-    """Learn ``lang`` from the whole ``text`` of at most ``sample_size`` rows, shared equally by the languages.
+    """Learn ``lang`` from at most ``sample_size`` distinct whole texts, shared equally by the languages.
 
-    ``doc_id`` only serves to draw the sample. Rows without a label or a letter teach nothing, and repeated
-    texts count once. Without any usable row the model knows no language. There must be no more
-    languages than ``landmarks``.
+    The landmarks' n-grams take at most ``landmark_bytes``, which is measured before they are gathered. Texts
+    with too many of them make way for others as landmarks, and are still learnt from. Only if no text of a
+    language fits its share does an even selection of one text's n-grams stand in as its landmark.
+
+    Rows without a label or a letter teach nothing, and a repeated ``text`` counts once, however often it occurs.
+    Without any usable row the model knows no language. There must be no more languages than ``landmarks``.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-    counts = dict(usable.groupBy("lang").count().take(landmarks + 1))
-    if len(counts) > min(landmarks, sample_size):
+    hashed = labelled.select("text", "lang", F.xxhash64("text").alias("draw"))
+    usable = hashed.where(F.col("lang").isNotNull() & _has_letter())
+    census = usable.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw")).take(landmarks + 1)
+    if len(census) > min(landmarks, sample_size, landmark_bytes // _GRAM_BYTES):
         raise ValueError("Each language needs at least one landmark and one row of the sample.")
-    languages = tuple(sorted(counts))
+    languages = tuple(sorted(row["lang"] for row in census))
     if not languages:
         return LanguageModel((), (), np.zeros((0, 0)))
 
-    sample = materialize(_balanced_sample(usable, counts, sample_size // len(languages)))
-    chosen = sample.where(F.col("place") <= landmarks // len(languages))
-    spectra = sorted(chosen.select("lang", "place", _packed_spectrum("text")).collect())
-    packed = tuple(np.frombuffer(row[-1], np.uint64) for row in spectra)
+    sample = materialize(_balanced_sample(usable, census, sample_size // len(languages)))
+    packed = _landmarks(sample, landmarks // len(languages), landmark_bytes // _GRAM_BYTES // len(languages))
 
     moments = _moments(sample, per_worker(labelled.sparkSession, SpectrumKernel, packed), languages)
     gram, targets = moments[:, : len(packed)], moments[:, len(packed) :]
@@ -154,7 +165,7 @@ class SpectrumKernel:
         self._grams = pd.Index(grams)
         holders, counts = _owners(landmarks), np.bincount(places)
 
-        is_common = counts > _COMMON_SHARE * len(landmarks)
+        is_common = counts > np.sort(counts)[:-_COMMON_GRAMS].max(initial=int(_COMMON_SHARE * len(landmarks)))
         common = is_common[places]
         self._rows = np.where(is_common, np.cumsum(is_common) - 1, -1)
         self._common = np.zeros((is_common.sum(), len(landmarks)), np.float32)
@@ -171,7 +182,7 @@ class SpectrumKernel:
 
     def among_landmarks(self) -> np.ndarray:
         """The kernel of each two landmarks."""
-        return self._compare(self._landmarks)
+        return np.vstack([self._compare([grams]) for grams in self._landmarks])
 
     def _compare(self, spectra: Sequence[np.ndarray]) -> np.ndarray:
         places = self._grams.get_indexer(np.concatenate(spectra))
@@ -206,22 +217,38 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _balanced_sample(usable: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """Up to so many distinct texts of each language, numbered by ``place``. Rows are thinned before the shuffle."""
-    strides = F.create_map(*map(F.lit, chain(*((lang, max(n // per_language, 1)) for lang, n in counts.items()))))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", "text"), strides[F.col("lang")]) == 0)
-    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    numbered = drawn.select("lang", "text").distinct().withColumn("place", F.row_number().over(shuffled))
+def _balanced_sample(usable: DataFrame, census: Sequence[Row], per_language: int) -> DataFrame:
+    """Up to so many distinct texts of each language, numbered by ``place``.
+
+    Texts are thinned before the shuffle, by the remainder of their hash. The remainder that stays is that of a
+    text which the language is known to have, so no language is left without any.
+    """
+    rules = ((lang, [max(texts // per_language, 1), known_draw]) for lang, texts, known_draw in census)
+    rule = F.create_map(*map(F.lit, chain(*rules)))[F.col("lang")]
+    drawn = usable.where(F.pmod("draw", rule[0]) == F.pmod(rule[1], rule[0])).distinct()
+    numbered = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return numbered.where(F.col("place") <= per_language)
 
 
-def _packed_spectrum(text: str) -> Column:
+def _landmarks(sample: DataFrame, per_language: int, room: int) -> tuple[np.ndarray, ...]:
+    """The n-grams of up to so many sample texts of each language, which together have no more than ``room``."""
+
+    @F.arrow_udf("bigint")
+    def size(texts: pa.Array) -> pa.Array:
+        return pa.array([len(grams) for _, spectra in Spectra()(texts) for grams in spectra], pa.int64())
+
     @F.arrow_udf("binary")
     def spectrum(texts: pa.Array) -> pa.Array:
-        rows = [grams.tobytes() for _, spectra in Spectra()(texts) for grams in spectra]
-        return pa.array(rows, pa.binary())
-
-    return spectrum(text)
+        every = (grams for _, spectra in Spectra()(texts) for grams in spectra)
+        return pa.array([grams[:: ceil(len(grams) / room) or 1].tobytes() for grams in every], pa.binary())
+
+    sizes = sample.repartition(FIT_TASKS).select("lang", "place", size("text").alias("size"))
+    in_turn = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(room // per_language)), "place")
+    ranked = sizes.withColumns({"turn": F.row_number().over(in_turn), "taken": F.sum("size").over(in_turn)})
+    chosen = ranked.where(f"turn = 1 OR turn <= {per_language} AND taken <= {room}")
+    texts = sample.join(F.broadcast(chosen), ["lang", "place"])
+    spectra = sorted(texts.select("lang", "place", spectrum("text")).collect())
+    return tuple(np.frombuffer(row[-1], np.uint64) for row in spectra)
 
 
 def _moments(sample: DataFrame, kernel: Callable[[], SpectrumKernel], languages: tuple[str, ...]) -> np.ndarray:

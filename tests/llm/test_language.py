@@ -26,6 +26,16 @@ def grams(text):
     return {spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1)} - {" "}
 
 
+def plain_kernel(texts, landmarks):
+    sets = list(map(grams, landmarks))
+    return [[len(one & other) / (len(one) * len(other)) ** 0.5 for other in sets] for one in map(grams, texts)]
+
+
+def ideographs(seed, length):
+    """Random ideographs, made up for the test."""
+    return "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x9FA5, length)))
+
+
 def kernel_of(landmarks):
     return language.SpectrumKernel([one for _, spectra in language.Spectra()(pa.array(landmarks)) for one in spectra])
 
@@ -38,12 +48,7 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
 
 
 def test_the_kernel_stays_exact_for_long_texts_in_a_large_alphabet():
-    def plain_kernel(texts, landmarks):
-        sets = list(map(grams, landmarks))
-        return [[len(one & other) / (len(one) * len(other)) ** 0.5 for other in sets] for one in map(grams, texts)]
-
-    # Random ideographs, made up for the test.
-    long = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA5, 80_000)))
+    long = ideographs(0, 80_000)
     landmarks = [long[:300], long[200:900], *(prose(n, 20, SYLLABLES[lang]) for lang in SYLLABLES for n in range(30))]
     texts = [long, "", f"{long[:40_000]} {prose(99, 50)}", prose(98, 9)]
     kernel = kernel_of(landmarks)
@@ -56,6 +61,37 @@ def test_the_fit_is_bounded_and_keeps_rare_languages(model):
     assert model.languages == ("aa", "bb", "cc") and len(model.landmarks) == 15 + 15 + 4
 
 
+def test_with_every_text_as_a_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
+    rows = [(n, prose(n, 5 + n, SYLLABLES[lang]), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    fitted = language.fit_languages(table(spark, rows, SCHEMA), landmarks=len(rows))
+    known, unseen = [row[1] for row in rows], [prose(-n, 12, SYLLABLES[lang]) for n, _, lang in rows]
+    labels = [[float(lang == other) for other in SYLLABLES] for _, _, lang in rows]
+    duals = np.linalg.solve(plain_kernel(known, known) + language.RIDGE * np.eye(len(rows)), labels)
+    outputs = language.SpectrumKernel(fitted.landmarks)(pa.array(unseen)) @ fitted.weights
+    np.testing.assert_allclose(outputs, plain_kernel(unseen, known) @ duals, atol=1e-8)
+
+
+@pytest.mark.parametrize("others", [0, 60], ids=["alone", "beside_another_language"])
+def test_a_row_with_100000_copies_teaches_its_language(spark, others):
+    copies = spark.range(100_000).selectExpr("7L AS doc_id", "'кони дале туда' AS text", "'cc' AS lang")
+    docs = copies.union(table(spark, [(n, prose(n, 20), "aa") for n in range(others)], SCHEMA, clashing=False))
+    assert language.keep_identified(docs, language.fit_languages(docs), languages=("cc",)).count() == 100_000
+
+
+def test_every_language_keeps_a_text_however_thin_the_sample(spark):
+    rows = [(n, prose(n, 9, SYLLABLES[lang]), lang) for n, lang in enumerate(list(SYLLABLES) * 300)]
+    assert len(language.fit_languages(table(spark, rows, SCHEMA), sample_size=3).landmarks) == 3
+
+
+def test_landmarks_stay_within_their_bytes_however_long_the_training_texts(spark):
+    rows = [(n, prose(n, 30), "aa") for n in range(20)] + [(n, ideographs(n, 80_000), "dd") for n in range(6)]
+    rows += [(n, f"{prose(n, 9, SYLLABLES['cc'])} {ideographs(n, 80_000 * (n == 9))}", "cc") for n in range(9, 14)]
+    fitted = language.fit_languages(table(spark, rows, SCHEMA), landmark_bytes=3 << 20)
+    assert sum(one.nbytes for one in fitted.landmarks) <= 3 << 20 and len(fitted.landmarks) == 20 + 4 + 1
+    docs = documents(spark, enumerate([prose(99, 30), prose(99, 9, SYLLABLES["cc"]), ideographs(99, 80_000)]))
+    assert [row.lang_pred for row in sorted(language.with_language(docs, fitted).collect())] == ["aa", "cc", "dd"]
+
+
 def test_unseen_and_odd_texts(spark, model):
     wanted = {prose(1000 + n, 4 + 5 * n, syllables): lang for lang, syllables in SYLLABLES.items() for n in range(15)}
     wanted |= dict.fromkeys([None, "", " 12 ?! \U0001f600"], "und") | {"1 " * 300_000 + "кони дале": "cc"}
