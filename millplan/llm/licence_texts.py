@@ -1,5 +1,6 @@
 """The licence texts, file headers and one-line notices that are known without a catalogue of one's own."""
 
+from importlib.resources import files
 from itertools import product
 
 # The published wordings of short licences and of standard file headers, without title and copyright line.
@@ -95,6 +96,9 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# What follows this line in a long licence is advice on applying it, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # The terms of the Creative Commons licences, and their six combinations.
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -130,10 +134,19 @@ def _names() -> dict[str, list[str]]:
     return names
 
 
+def full_texts() -> dict[str, str]:
+    """The long licences by SPDX identifier. The folder ``licence_files`` holds unchanged public copies of them."""
+    entries = sorted((files(__package__) / "licence_files").iterdir(), key=lambda entry: entry.name)
+    return {entry.name.removesuffix(".txt"): entry.read_text("utf-8") for entry in entries}
+
+
 def whole_wordings() -> dict[str, list[str]]:
-    """For each SPDX identifier, its tag line and its text with and without a title."""
-    names = _names()
-    wordings = {licence: [f"SPDX-License-Identifier: {licence}"] for licence in TEXTS | names}
+    """For each SPDX identifier, its tag line, and its texts with and without a title or an appendix."""
+    names, long_texts = _names(), full_texts()
+    wordings = {licence: [f"SPDX-License-Identifier: {licence}"] for licence in TEXTS | names | long_texts}
+    for licence, text in long_texts.items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        wordings[licence] += dict.fromkeys([text, terms, terms + end])
     for licence, text in TEXTS.items():
         titles = ["", *(f"{article} {name}" for article in ("", "The") for name in names.get(licence, ()))]
         wordings[licence] += [f"{title}\n\n{text}" for title in titles]

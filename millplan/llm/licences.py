@@ -1,48 +1,27 @@
 """Licence scans by looking up digests of canonical texts. Only built-in functions are used.
 
-Texts are reduced to what the SPDX matching guidelines hold to be their substance, and hashed. A text states
-a licence if its digest is that of a known wording, so one changed word is never taken for the original.
+Texts are reduced to their canonical form and hashed. A text states a licence if its digest is that of a known
+wording, so one changed word is never taken for the original. The same lookup serves for each paragraph and line,
+and for each run of lines that opens like a long wording and has its length.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.functions.constants import constant
-from millplan.llm.frames import broadcast_if_small, text_or_empty
+from millplan.llm.frames import broadcast_if_small, text_digest, text_or_empty
+from millplan.llm.licence_forms import canonical_lines
 from millplan.llm.licence_texts import NOTICE_OPENINGS, notice_endings, whole_wordings
+from millplan.operators.joins import lookup
 from millplan.storage.scratch import materialize
 
-# Spellings that mean the same in a licence, as stems, each with the one that is kept.
-SPELLINGS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "authoris": "authoriz",
-    "behaviour": "behavior",
-    "centre": "center",
-    "favour": "favor",
-    "https:": "http:",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "offence": "offense",
-    "organis": "organiz",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-_MARGIN = r"[^\p{L}\p{N}\n\r©(]*+"
-_COPYRIGHT = (
-    r"(?:copyright\h*+(?:©|\(c\)|[0-9<\[{])|\(c\)\h*+[0-9]{4}|©).{0,200}?"
-    rf"(?:$(?:\R{_MARGIN}all rights reserved)?|(?=\b(?:licensed|released|permission)\b))"
-)
-_LIST_MARK = r"\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?=\h)"
+# Wordings from this canonical length on are also sought across lines, by their first and last so many characters.
+LONG_WORDING = 128
+_EDGE = 32
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of common short licences, file headers and notices."""
+    """The ``licence`` and ``text`` of common licences in full, and of their file headers and notices."""
 
     def listed(texts: dict[str, list[str]]) -> DataFrame:
         entries = F.explode(constant(texts, "map<string,array<string>>")).alias("licence", "texts")
@@ -55,48 +34,103 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Each ``doc_id`` with the canonical ``digest`` of its text, and the licences that the text states.
 
-    ``licence`` is the one that the entire text is a wording of, or null. ``licences`` lists in order that one
-    and those that an entire paragraph or line is a wording of. Any table of ``licence`` and ``text`` can be the
+    ``licence`` is the one that the entire text is a wording of, or null. ``licences`` lists that one, or else in
+    order those of which a line, a paragraph or, for a long wording, any run of lines is one. What a long wording
+    itself contains, such as a sample notice, is not listed. Any table of ``licence`` and ``text`` can be the
     catalogue; of two licences with one wording, the one that sorts first is reported.
 
     Texts of any length are read whole, and null and empty ones state nothing. Rows that share their id, null or
     not, and their digest give one row, which ``n_rows`` counts. No rows give no rows, and other columns are ignored.
     """
-    catalogue = builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("licence", _digest(canonical_lines("text")).alias("unit"))
-    by_digest = wordings.where(F.col("unit") != _digest(F.lit(""))).groupBy("unit")
-    known = materialize(by_digest.agg(F.min("licence").alias("licence")))
-    longest_name = known.agg(F.max(F.octet_length("licence"))).first()[0] or 0
-
-    # Exploding a single value keeps Spark from repeating the normalisation in each expression that uses it.
-    canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(text_or_empty()))).alias("lines"))
-    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n+")).otherwise(F.array())
-    parts = F.array_distinct(F.transform(F.concat(paragraphs, F.split("lines", "\n")), _digest))
-    digests = canonical.select("doc_id", _digest(F.col("lines")).alias("digest"), parts.alias("parts"))
-    units = digests.select("doc_id", "digest", F.posexplode(F.concat(F.array("digest"), "parts")).alias("at", "unit"))
-
-    matched = units.join(broadcast_if_small(known, 32 + longest_name), "unit", "left")
-    is_whole = F.col("at") == 0
-    scanned = matched.groupBy("doc_id", "digest").agg(
-        F.min(F.when(is_whole, F.col("licence"))).alias("licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.count_if(is_whole).alias("n_rows"),
+    known = _known_units(builtin_catalogue(docs.sparkSession) if catalogue is None else catalogue)
+    texts = docs.select("doc_id", text_or_empty().alias("text"), text_digest().alias("key"))
+    stated = materialize(_look_up(_with_lines(texts), known))
+
+    opened = stated.where(F.isnotnull("pattern")).select("key", "pattern").distinct()
+    wholly = stated.where(F.col("is_whole") & F.isnotnull("licence")).select("key").distinct()
+    inner = _across_lines(texts, materialize(opened.join(wholly, "key", "left_anti")), known)
+    rows = lookup(stated, inner, ["key"]).withColumn("listed", F.explode(F.coalesce("inner", F.array("licence"))))
+    whole = F.min(F.when(F.col("is_whole"), F.col("licence")))
+    is_counted = F.col("is_whole") & (F.isnull("inner") | F.col("listed").eqNullSafe(F.col("inner")[0]))
+    scanned = rows.groupBy("doc_id", "digest").agg(
+        whole.alias("licence"),
+        F.when(whole.isNull(), F.sort_array(F.collect_set("listed"))).otherwise(F.array(whole)).alias("licences"),
+        F.count_if(is_counted).alias("n_rows"),
     )
     return scanned.withColumn("digest", F.lower(F.hex("digest")))
 
 
-def canonical_lines(text: Column | str) -> Column:
-    """The text's letters and digits in lower case and one spelling, with only its line breaks between them.
+def _known_units(catalogue: DataFrame) -> DataFrame:
+    """A ``unit`` digest for each wording with its ``licence``, and for the opening of a long one with a ``pattern``.
 
-    Copyright lines and list marks are left out, and so is an "All rights reserved" that belongs to such a line.
+    The pattern matches the runs of lines that begin and end like the wording and are as long.
     """
-    text = F.lower(text)
-    for variant, kept in SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(kept))
-    text = F.regexp_replace(text, rf"(?md)^{_MARGIN}(?:{_COPYRIGHT}|{_LIST_MARK})", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
-    return F.regexp_replace(text, r"copyright(\n?)owner", "copyright$1holder")
+    flat = F.col("flat")
+    wordings = _with_lines(catalogue.select("licence", "text").dropna()).withColumn("flat", _flat(F.col("lines")))
+    wholes = wordings.where(flat != "").groupBy(_digest(flat).alias("unit")).agg(F.min("licence").alias("licence"))
+    first, last = F.left(flat, F.lit(_EDGE)), F.right(flat, F.lit(_EDGE))
+    begin, end = (F.array_join(F.split(edge, ""), r"\n*+") for edge in (first, last))
+    pattern = F.format_string(r"(?md)^%s\n*+(?:.\n*+){%d}+%s$", begin, F.length(flat) - 2 * _EDGE, end)
+    openings = wordings.where(F.length(flat) >= LONG_WORDING).select(_opening(first), pattern).toDF("unit", "pattern")
+    known = materialize(wholes.unionByName(openings.distinct(), allowMissingColumns=True))
+    longest = known.agg(F.max(F.octet_length(F.coalesce("licence", "pattern")))).first()[0] or 0
+    return broadcast_if_small(known, 32 + longest)
+
+
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return _computed_once(texts, "lines", canonical_lines("text")).drop("text")
+
+
+def _look_up(canonical: DataFrame, known: DataFrame) -> DataFrame:
+    """For each row of canonical ``lines``, one that ``is_whole``, and one for each known part or opening in it."""
+    lines = F.col("lines")
+    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n+")).otherwise(F.array())
+    parts = F.transform(F.concat(paragraphs, F.split(lines, "\n")), _digest)
+    openings = F.transform(F.regexp_extract_all(lines, F.lit(rf"(?md)^(?=((?:.\n*+){{{_EDGE}}}+)).*+")), _opening)
+    digested = _computed_once(canonical, "digest", _digest(lines))
+    units = F.posexplode(F.concat(F.array("digest"), F.array_distinct(F.concat(parts, openings)))).alias("at", "unit")
+    matched = digested.select("*", units).drop("lines").join(known, "unit", "left")
+    is_known = F.coalesce("licence", "pattern").isNotNull()
+    return matched.withColumn("is_whole", F.col("at") == 0).where(F.col("is_whole") | is_known).drop("unit", "at")
+
+
+def _across_lines(texts: DataFrame, opened: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``inner`` licences of each distinct text in which a long wording opens and turns out to stand whole.
+
+    The wordings are cut out, longest first, and what is left is looked up anew.
+    """
+
+    def cut_out(state: Column, found: Column) -> Column:
+        is_left = state["lines"].contains(found["run"])
+        return F.struct(
+            F.replace(state["lines"], found["run"], F.lit("\n")).alias("lines"),
+            F.array_append(state["long"], F.when(is_left, found["licence"])).alias("long"),
+        )
+
+    keys = broadcast_if_small(opened.select("key"), 32)
+    candidates = materialize(_with_lines(texts.select("key", "text").join(keys, "key", "left_semi").distinct()))
+    run = F.explode(F.array_distinct(F.regexp_extract_all("lines", "pattern", 0))).alias("run")
+    runs = candidates.join(opened, "key").select("key", run).withColumn("unit", _digest(F.col("run")))
+    longest_first = F.sort_array(F.collect_set(F.struct(F.length("run"), "run", "licence")), asc=False)
+    verified = candidates.join(runs.join(known, "unit").groupBy("key").agg(longest_first.alias("found")), "key")
+    cut = F.aggregate("found", F.struct("lines", F.array().cast("array<string>").alias("long")), cut_out)
+    rest = _look_up(verified.select("key", F.inline(F.array(cut))), known)
+    return rest.groupBy("key").agg(F.array_union(F.first("long"), F.collect_set("licence")).alias("inner"))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column. Exploding a single value keeps Spark from computing it anew in each expression that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _flat(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"))
 
 
 def _digest(lines: Column) -> Column:
-    return F.unhex(F.sha2(F.replace(lines, F.lit("\n")), 256))
+    return F.unhex(F.sha2(_flat(lines), 256))
+
+
+def _opening(lines: Column) -> Column:
+    """A digest that no canonical text has, as those are free of punctuation."""
+    return _digest(F.concat(lines, F.lit("...")))

@@ -1,10 +1,15 @@
 """Licence scans on rewritten licence texts. The copyright holders are made up for the test."""
 
+import hashlib
+import random
+import re
 import textwrap
+from itertools import accumulate
 
 from millplan.llm import jobs, licences
 from millplan.llm.frames import BROADCAST_SETTING
-from millplan.llm.licence_texts import TEXTS
+from millplan.llm.licence_forms import SPELLINGS, VARIABLE_PARTS
+from millplan.llm.licence_texts import TEXTS, full_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, table
 from tests.support import assert_same_rows, configured, records
 
@@ -43,6 +48,100 @@ def test_known_texts_are_found_however_they_are_laid_out(spark):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scanned(spark, cases):
+    scanned = licences.scan_licences(documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)]))
+    assert_same_rows(scanned.drop("digest"), [(doc_id, *case[1:], 1) for doc_id, case in enumerate(cases)])
+
+
+def named_bsd(holder):
+    text = TEXTS["BSD-3-Clause"].replace("the copyright holder", holder)
+    return re.sub("THE COPYRIGHT HOLDERS? (AND|OR) CONTRIBUTORS", holder.upper(), text)
+
+
+def test_long_licences_are_known_in_full_and_their_sample_notices_count_for_nothing(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "CC0-1.0"} <= texts.keys()
+    wordings = [(variant, licence) for licence, text in texts.items() for variant in (text, restyled(text))] + [
+        (texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "Acme and friends"), "Apache-2.0"),
+        (texts["Apache-2.0"].partition("APPENDIX")[0], "Apache-2.0"),
+        (texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place"), "GPL-2.0-only"),
+    ]
+    cases = [(text, licence, [licence]) for text, licence in wordings]
+    cases += [(f"Read me.\n{text}\nThe end.", None, [licence]) for text, licence in wordings]
+    assert_scanned(spark, [*cases, (texts["LGPL-3.0-only"].replace("You may convey", "You may not convey"), None, [])])
+
+
+def test_holders_may_have_any_name_and_licences_may_stand_among_other_text(spark):
+    names = ", ".join(f"Person Number{n}" for n in range(5000))
+    bundle = [TEXTS["MIT"], "Uses:", named_bsd("Acme"), full_texts()["MPL-1.1"], "Licensed under CC BY 4.0."]
+    cases = [
+        (f"Copyright (c) 2031 {names}\n\n{TEXTS['MIT']}", "MIT", ["MIT"]),
+        (f"Copyright 2031 Acme\n\nAll rights reserved.\n\n{named_bsd(names)}", "BSD-3-Clause", ["BSD-3-Clause"]),
+        (restyled(named_bsd("the Acme Research Institute of Elsewhere, Inc.")), "BSD-3-Clause", ["BSD-3-Clause"]),
+        (f"A tool that does things.\n\n{TEXTS['MIT']}", None, ["MIT"]),
+        ("\n".join(bundle * 3), None, ["BSD-3-Clause", "CC-BY-4.0", "MIT", "MPL-1.1"]),
+        (f"All rights reserved.\n{full_texts()['MPL-1.1']}", None, ["LicenseRef-All-Rights-Reserved", "MPL-1.1"]),
+        (f"Read me.\n{TEXTS['MIT'].replace('sell', 'lend')}", None, []),
+        (f"{TEXTS['MIT'][:60]}\n" * 5000 + "In no event shall " * 5000, None, []),
+    ]
+    assert_scanned(spark, cases)
+
+
+def plain_lines(text):
+    text = text.lower()
+    for variant, kept in SPELLINGS.items():
+        text = text.replace(variant, kept)
+    lines, after_copyright, last_word = [], False, ""
+    for line in text.split("\n"):
+        is_copyright = re.match(r"[^\w©(]*(copyright *(©|\(c\)|[\d<\[{])|\(c\) *\d{4}|©)", line)
+        is_left_out = is_copyright or after_copyright and "all rights reserved" in line
+        after_copyright = is_copyright or after_copyright and not line.strip()
+        lines.append("")
+        for word in [] if is_left_out else line.split():
+            letters = "".join(filter(str.isalnum, word))
+            is_version = re.fullmatch(r"version \d", f"{last_word} {letters}")
+            if is_version or not re.fullmatch(r"\(?(\d\d?|[a-h]|i+)[.)]", word):
+                lines[-1] += letters
+            last_word = letters or last_word
+    text = re.sub("copyright(\n?)owner", r"copyright\1holder", "\n".join(lines))
+    for before, after in (map("\n?".join, map(str.split, phrases)) for phrases in VARIABLE_PARTS):
+        first, *parts = re.split(f"({before})", text)
+        for at in range(1, len(parts), 2):
+            if (end := re.search(f"\n*{after}", parts[at])) and "\n\n" not in parts[at][: end.start()].strip():
+                parts[at] = "\n" + parts[at][end.start() :].lstrip()
+        text = first + "".join(parts)
+    return text.split("\n")
+
+
+def plain_scan(text, known):
+    lines, found = plain_lines(text), set()
+    flat = "".join(lines)
+    starts = list(accumulate(map(len, lines), initial=0))
+    for wording in sorted((wording for wording in known if len(wording) >= 128 and wording in flat), key=len)[::-1]:
+        for first, start in enumerate(starts[:-1]):
+            if start + len(wording) in starts:
+                end = starts.index(start + len(wording))
+                if "".join(lines[first:end]) == wording:
+                    found.add(known[wording])
+                    lines[first:end] = [""] * (end - first)
+    found |= {known.get(part.replace("\n", "")) for part in lines + "\n".join(lines).split("\n\n")} - {None}
+    return hashlib.sha256(flat.encode()).hexdigest(), known.get(flat), [known[flat]] if flat in known else sorted(found)
+
+
+def test_random_mixtures_against_a_plain_version(spark):
+    entries = sorted(licences.builtin_catalogue(spark).collect(), reverse=True)
+    known, draw = {"".join(plain_lines(text)): licence for licence, text in entries}, random.Random(0)
+    pieces = [*TEXTS.values(), *full_texts().values(), *SAMPLE_NOTICES, named_bsd("Acme"), prose(0, 30), "© Acme"]
+
+    def piece():
+        text = draw.choice(pieces)
+        return draw.choice([text, text, restyled(text), text.replace(" or ", " nor ", 1), text[: len(text) // 2]])
+
+    texts = [draw.choice(["\n", "\n\n"]).join(piece() for _ in range(draw.randint(1, 4))) for _ in range(150)]
+    wanted = [(doc_id, *plain_scan(text, known), 1) for doc_id, text in enumerate(texts)]
+    assert_same_rows(licences.scan_licences(documents(spark, enumerate(texts))), wanted)
+
+
 def test_a_catalogue_of_ones_own_that_is_too_large_to_broadcast(spark):
     wordings = [("B", "Use it well."), ("A", "use it, WELL"), ("Blank", "?"), ("Null", None), (None, "nameless")]
     docs = documents(spark, enumerate(["Use it\nwell!", "", "nameless"]))
