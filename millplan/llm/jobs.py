@@ -22,7 +22,7 @@ from millplan.llm import (
     pii,
     simhash,
 )
-from millplan.llm.pii_mentions import KINDS
+from millplan.llm.pii_mentions import FORMATS, SECRET
 from millplan.llm.token_pairs import Definitions
 from millplan.llm.word_cache import read_tokenizer, tokenizer_file
 
@@ -117,22 +117,24 @@ def identify_languages(spark: SparkSession, source: str, sample_size: int = lang
 
 @job
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Where every document holds personal data. The counts and the digest cover the well-formed spans."""
+    """Where every document holds personal data. The digest covers the spans of the four well-formed kinds."""
 
-    def listed(spans: str) -> Column:
+    def listed(spans: Column | str) -> Column:
         items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(items, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        return F.size(F.filter("seeds", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     found = pii.find_personal_data(read_table(spark, source, "documents"))
-    return found.withColumn("base", F.filter("spans", lambda span: ~span["discovered"])).select(
+    return found.withColumn("seeds", F.filter("spans", lambda span: ~span["discovered"])).select(
         "doc_id",
-        *map(count, KINDS),
-        F.sha2(listed("base"), 256).alias("base_sha256"),
+        *map(count, FORMATS),
+        F.sha2(listed(F.filter("seeds", lambda span: span["kind"] != SECRET)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
-        (F.size("spans") - F.size("base")).cast("bigint").alias("n_discovered"),
+        count(SECRET),
+        (F.size("spans") - F.size("seeds")).cast("bigint").alias("n_discovered"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

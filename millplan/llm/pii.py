@@ -1,14 +1,14 @@
 """Personal data by bootstrapped contextual extraction. Only built-in functions are used.
 
-Well-formed e-mail and IP addresses, card and phone numbers are the seeds. The words around identifiers
-are the patterns. On the graph between the two, patterns earn confidence from the known identifiers that
-they stand beside, and confident patterns pass it on to identifiers of forms that no rule describes.
+Well-formed e-mail and IP addresses, card and phone numbers, and assigned secrets are the seeds. The words around
+identifiers are the patterns. On the graph between the two, patterns earn confidence from the known identifiers
+that they stand beside, and confident patterns pass it on to identifiers of forms that no rule describes.
 This follows Snowball (Agichtein and Gravano, 2000).
 """
 
 import warnings
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from millplan.llm.frames import free_name, is_small, text_digest
 from millplan.llm.pii_mentions import KINDS, corpus_phrases, cue_phrase, find_mentions
 from millplan.operators.joins import lookup
-from millplan.storage.scratch import materialize
+from millplan.storage.scratch import Accumulated, materialize
 
 _SPAN_BYTES = 160
 _PAGE_CHARS = 1024
 # Confidences have settled once a step raises their sum by no more than this.
 _SETTLED = 1e-6
+# Cues are counted in parts of the corpus, each of which ends at so many 64ths of it.
+_PART_ENDS = (1, 8, 64)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and
     whether it was ``discovered`` by a pattern. Spans are ordered by kind as in ``KINDS``, then by start.
-    Well-formed spans of different kinds may overlap; discovered ones overlap nothing.
+    A secret's span is its value, without the name and the quotes. Seeds of different kinds may overlap;
+    discovered spans overlap nothing.
 
     Null and empty texts have no spans. Rows with null or repeated ids get the spans of their own text,
     no rows give no rows, and other columns are ignored.
@@ -106,20 +109,39 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrapping
 
     A cue's ``selectivity`` is the share of all its occurrences in the corpus that have an identifier beside
     them, which is low for an everyday word. Its ``fillers`` are how many different identifiers those are.
+
+    Further occurrences can only lower that share. Once no cue is left that the seeds alone could make vouch for
+    a candidate, nothing can ever be discovered, so the graph is empty and the rest need not be counted.
     """
     beside = mentions.select(F.explode("cues").alias("cue"), "value", "kind", "copies").groupBy("cue", "value")
     edges = materialize(beside.agg(F.min("kind").alias("seed_kind"), F.sum("copies").alias("mentions")))
-    totals = edges.groupBy("cue").agg(F.count("*").alias("fillers"), F.sum("mentions").alias("mentions"))
+    totals = edges.groupBy("cue").agg(
+        F.count("*").alias("fillers"), F.count("seed_kind").alias("seeds"), F.sum("mentions").alias("mentions")
+    )
     supported = totals.where(F.col("fillers") > settings.min_support)
-    cues = materialize(supported.withColumn("phrase", cue_phrase(F.col("cue"))))
-
-    phrases = corpus_phrases(docs)
-    if is_small(cues, row_bytes=8):
-        phrases = phrases.join(F.broadcast(cues.select("phrase")), "phrase", "left_semi")
-    counted = cues.join(phrases.groupBy("phrase").count(), "phrase")
-    selectivity = F.least(F.col("mentions") / F.col("count"), F.lit(1.0))
-    selective = counted.select("cue", "fillers", selectivity.alias("selectivity"))
-    return lookup(edges, selective.where(F.col("selectivity") >= settings.min_confidence), ["cue"], "inner")
+    cues = materialize(supported.withColumns({"phrase": cue_phrase(F.col("cue")), "selectivity": F.lit(1.0)}))
+
+    seeds, occurrences = F.col("seeds"), Accumulated()
+    may_begin = seeds.between(settings.min_support, F.col("fillers") - 1)
+    may_begin &= _confidence(seeds, settings) >= settings.min_confidence
+    for start, end in pairwise((0, *_PART_ENDS)):
+        if cues.where(may_begin).isEmpty():
+            cues = cues.limit(0)
+            break
+        phrases = corpus_phrases(docs.where(F.pmod(F.xxhash64("text"), F.lit(_PART_ENDS[-1])).between(start, end - 1)))
+        if is_small(cues, row_bytes=8):
+            phrases = phrases.join(F.broadcast(cues.select("phrase")), "phrase", "left_semi")
+        occurrences.add(phrases.groupBy("phrase").count())
+        counted = cues.join(occurrences.read().groupBy("phrase").agg(F.sum("count").alias("count")), "phrase", "left")
+        rated = counted.withColumn("selectivity", F.least(F.col("mentions") / F.col("count"), F.lit(1.0)))
+        cues = materialize(rated.where(F.col("selectivity") >= settings.min_confidence).drop("count"))
+    return lookup(edges, cues.select("cue", "fillers", "selectivity"), ["cue"], "inner")
+
+
+def _confidence(evidence: Column, settings: Bootstrapping) -> Column:
+    """A pattern's confidence, given the summed confidence of the known identifiers beside it."""
+    doubt = settings.unknown_weight * (F.col("fillers") - evidence) + 1
+    return F.col("selectivity") * evidence / (evidence + doubt)
 
 
 def _trusted_patterns(edges: DataFrame, found: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -129,12 +151,10 @@ def _trusted_patterns(edges: DataFrame, found: DataFrame, settings: Bootstrappin
     pattern = ["cue", "fillers", "selectivity"]
     by_kind = known.where("kind IS NOT NULL").groupBy(*pattern, "kind")
     kinds = by_kind.agg(F.sum("weight").alias("weight"), F.count("*").alias("support"))
-    evidence = F.sum("weight")
-    doubt = settings.unknown_weight * (F.col("fillers") - evidence) + 1
     scored = kinds.groupBy(*pattern).agg(
         F.max(F.struct("weight", "kind"))["kind"].alias("kind"),
         F.sum("support").alias("support"),
-        (F.col("selectivity") * evidence / (evidence + doubt)).alias("confidence"),
+        _confidence(F.sum("weight"), settings).alias("confidence"),
     )
     trusted = (F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence)
     return scored.where(trusted).select("cue", "kind", "confidence")

@@ -1,9 +1,12 @@
 """Where texts hold identifiers, and the words around them. Only built-in functions are used.
 
-Mentions of the four well-formed kinds are personal data in any case. Everything else that looks like an
-identifier is a candidate, which its context may or may not show to be personal.
+Mentions of the four well-formed kinds, and secrets, are personal data in any case. Everything else that looks
+like an identifier is a candidate, which its context may or may not show to be personal.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,16 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-KINDS = tuple(FORMATS)
+SECRET = "secret"
+KINDS = (*FORMATS, SECRET)
+
+# What secrets are assigned to, and the published forms of some access keys.
+_SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret|private)[_-]?key)[\"']?\h*+[:=]\h*+"
+_KEY_PREFIXES = {"AKIA": "[A-Z0-9]{16}", "ghp_": "[A-Za-z0-9]{30,}+", "sk_live_": "[A-Za-z0-9]{20,}+"}
+_ASSIGNMENT = rf"{_SECRET_NAME}[\"']?+"
+# Without quotes, only a digit tells a secret from a word or a variable.
+_SECRET_VALUE = r"(?<=[\"'])[^\s\"']{6,}+(?=[\"'])|(?=[A-Za-z_+/!#$%&*@-]*+[0-9])[\w+/=!#$%&*@-]{6,}+(?:\.[\w-]++)*+"
+_SECRET = "|".join([f"{_ASSIGNMENT}(?:{_SECRET_VALUE})", *map("".join, _KEY_PREFIXES.items())])
 
 _SPELT_ADDRESS = r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+"
 _CODE = r"[+(]?(?=[A-Za-z._%+/-]*+[0-9@])@?\w++(?:(?:[.%+@/-]|(?<=[0-9])(?:\) ?| \(?)(?=[0-9]))\w++)*+"
@@ -38,18 +50,22 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     and the two words after it, written like ``call me _``.
     """
     text = F.col("text")
-    needed = {"email": text.contains("@"), "phone": text.contains("+")}
+    may_hold_secret = reduce(or_, map(text.contains, ["=", ":", *_KEY_PREFIXES]))
+    needed = {"email": text.contains("@"), "phone": text.contains("+"), SECRET: may_hold_secret}
     scans = [
         F.struct(F.lit(kind).alias("kind"), F.when(needed.get(kind, F.lit(True)), _scan(text, pattern)).alias("found"))
-        for kind, pattern in (FORMATS | {None: CANDIDATE}).items()
+        for kind, pattern in (FORMATS | {SECRET: _SECRET, None: CANDIDATE}).items()
     ]
+    # The name that a secret is assigned to is no part of it, but its context.
+    name = F.when(F.col("kind") == SECRET, F.regexp_extract("value", f"^{_ASSIGNMENT}", 0)).otherwise("")
     found = (
-        docs.where(text.rlike(r"[0-9@\[(]"))
+        docs.where(text.rlike(r"[0-9@\[(]") | may_hold_secret)
         .select(text_digest().alias("digest"), "text")
         .select("digest", F.inline(F.array(*scans)))
         .select("digest", "kind", F.posexplode("found").alias("place", "match"))
         .select("digest", "kind", "place", "match.*")
         .where("value IS NOT NULL")
+        .withColumns({"before": F.concat("before", name), "value": F.substr("value", F.length(name) + 1)})
         .withColumns({"skipped": F.length("before"), "cues": _cues(F.col("before"), F.col("after"))})
         .drop("before", "after")
     )
@@ -104,7 +120,7 @@ def _cues(before: Column, after: Column) -> Column:
 def _is_sound(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]+", "")
     return (
-        F.when(kind == "email", True)
+        F.when(kind.isin("email", SECRET), True)
         .when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
         .when(kind == "card", F.when(F.length(digits).between(13, 19), _passes_luhn(digits)).otherwise(False))
         .when(kind == "phone", F.length(digits).between(9, 15))

@@ -1,11 +1,13 @@
 """Personal data against plain regular expressions, and what bootstrapping adds.
 
-All addresses, numbers and names here are made up for the test.
+All addresses, numbers, names and secrets here are made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -84,6 +86,69 @@ def test_the_search_goes_on_while_confidences_rise(spark):
     assert_same_rows(redacted.select("text"), [("phone [PHONE]",)] * 40 + [("pager [PHONE]",)] * 5)
 
 
+def plain_bootstrapping(pairs, settings):
+    """The kind and confidence of each discovered value, given texts of one cue word and one value or other word."""
+    seeds = {value: (plain_spans(value)[0][0], 1.0) for _, value in pairs if plain_spans(value)}
+    fillers, found = defaultdict(list), {}
+    for cue, value in pairs:
+        fillers[cue].append(value)
+    while True:
+        vouchers = defaultdict(list)
+        for followers in fillers.values():
+            values, weights = {value for value in followers if not value.isalpha()}, Counter()
+            known = [(seeds | found)[value] for value in values if value in seeds or value in found]
+            for kind, weight in known:
+                weights[kind] += weight
+            selectivity, evidence = sum(value in values for value in followers) / len(followers), weights.total()
+            confidence = selectivity * evidence / (evidence + settings.unknown_weight * (len(values) - evidence) + 1)
+            if len(known) >= settings.min_support and confidence >= settings.min_confidence:
+                for value in values - seeds.keys():
+                    vouchers[value].append((confidence, max(weights, key=lambda kind: (weights[kind], kind))))
+        last = found
+        found = {value: (max(by)[1], 1 - math.prod(1 - one for one, _ in by)) for value, by in vouchers.items()}
+        if len(found) == len(last) and sum(found[value][1] - last[value][1] for value in found) <= 1e-6:
+            return found
+
+
+@pytest.mark.parametrize(("seed", "settings"), [(0, pii.Bootstrapping()), (1, pii.Bootstrapping(0.61, 2, 0.4))])
+def test_random_pattern_graphs_against_a_plain_loop(spark, seed, settings):
+    draw, pairs = random.Random(seed), []
+    for cue in range(60):
+        forms = [draw.choice(["+44 20 7946 00{:02d}", "10.0.0.{}"]), "X7/90{:02d}", "word"]
+        drawn = draw.choices(forms, [draw.choice([0, 1, 6]), 2, draw.choice([0, 0, 0, 1])], k=draw.randint(3, 14))
+        pairs += [(f"{'cue' * (cue // 26)}{chr(97 + cue % 26)}", form.format(draw.randrange(70))) for form in drawn]
+    discovered = plain_bootstrapping(pairs, settings)
+    assert 20 < len(discovered) < len({value for _, value in pairs if value.startswith("X")})
+
+    found = pii.find_personal_data(documents(spark, enumerate(map(" ".join, pairs))), settings)
+    spans = found.selectExpr("doc_id", "inline(spans)").where("discovered").select("doc_id", "kind", "confidence")
+    wanted = [(doc_id, *discovered[value]) for doc_id, (_, value) in enumerate(pairs) if value in discovered]
+    assert_same_rows(spans, wanted, 1e-6)
+
+
+@pytest.mark.parametrize(("seeds", "parts"), [(2, 0), (9, 1)])
+def test_counting_stops_once_no_pattern_can_earn_trust(spark, monkeypatch, seeds, parts):
+    texts = [*(f"the 10.0.0.{n}" for n in range(seeds)), "the X7/9000", *(f"the {prose(n, 9)}" for n in range(2000))]
+    counted, corpus_phrases = [], pii.corpus_phrases
+    monkeypatch.setattr(pii, "corpus_phrases", lambda part: counted.append(part) or corpus_phrases(part))
+    found = pii.find_personal_data(documents(spark, enumerate(texts)))
+    assert found.where("size(spans) > 0").count() == seeds and len(counted) == parts
+
+
+def test_secrets_are_redacted_and_talk_about_them_is_not(spark):
+    wanted = {
+        'é token = "0123456789abcdef", then': 'é token = "[SECRET]", then',
+        "DB_PASSWORD=hunter2hunter2. Next": "DB_PASSWORD=[SECRET]. Next",
+        f"'api_key':{' ' * 500}'letters-only'": f"'api_key':{' ' * 500}'[SECRET]'",
+        "Token: abc1234.def-5": "Token: [SECRET]",
+        f"id AKIA{'X' * 16} and secret={'a1' * 100_000}": "id [SECRET] and secret=[SECRET]",
+    }
+    harmless = ["The secret: patience.", "token = next_token(tokens)", 'password = ""', "pwd=" * 50_000]
+    rows = numbered(wanted := wanted | {text: text for text in harmless})
+    redacted = pii.redact_personal_data(documents(spark, rows))
+    assert_same_rows(redacted.select("doc_id", "text"), [(doc_id, wanted[text]) for doc_id, text in rows])
+
+
 def test_redaction_replaces_spans_and_nothing_else_without_any_broadcast(spark):
     filler = "é\U0001f600 " * 700
     wanted = {text: text for text in [*ODD_TEXTS, LESSON[-1], LESSON[20]]} | {
@@ -110,7 +175,10 @@ def test_the_sample_documents(spark, samples):
     wanted = []
     for row in sample_rows(samples, "documents", "sf0.01"):
         spans = plain_spans(row["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        secrets = [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "(\w+)"', row["text"])]
+        base, listed = (",".join(":".join(map(str, span)) for span in some) for some in (spans, spans + secrets))
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
-        wanted.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
+        digest = hashlib.sha256(base.encode()).hexdigest()
+        wanted.append((row["doc_id"], *counts, digest, listed, len(secrets), 0, len(spans + secrets)))
+    assert any(row[-3] for row in wanted)
     assert_same_rows(jobs.personal_data_spans(spark, samples / "sf0.01"), wanted)
