@@ -26,8 +26,9 @@ from millplan.llm.count_filter import (
     unpacked,
 )
 from millplan.llm.frames import may_broadcast, store_releasing_shuffles, text_or_empty
+from millplan.llm.lots import unfold_copies
 from millplan.llm.ngrams import SUCCESSOR_BITS, Layout, Lookups, Tokens, distinct_values, hash_words
-from millplan.llm.tasks import cut_bytes, cut_lists, offsets_of, raw_bytes, text_batches
+from millplan.llm.tasks import cut_bytes, cut_lists, offsets_of, per_worker, raw_bytes, text_batches
 from millplan.session import parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,7 +40,6 @@ LOT_BYTES = 8 << 20
 COMMON_WORDS = 2_000_000
 LONGEST_COMMON_WORD = 24
 
-_COPIES_PER_RUN = 10_000
 _LOT_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 _PARTIAL_SCHEMA = (
     "doc_id bigint, n_tokens bigint, score double, known bigint, log_counts double, rare array<string>, copies bigint"
@@ -103,7 +103,7 @@ def score_texts(docs: DataFrame, model: NgramModel, common_words: int = COMMON_W
     rare = partial.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word").groupBy("row")
     rest = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     log_total = float(np.log10(model.layout.tokens + model.layout.distinct_tokens + 1))
-    return _repeated(partial.drop("rare").join(rest, "row", "left")).select(
+    return unfold_copies(partial.drop("rare").join(rest, "row", "left")).select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
@@ -146,15 +146,30 @@ def _build_gram_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBat
     yield pa.record_batch({"shard": [key[0].as_py()]} | {name: [values.tobytes()] for name, values in packed.items()})
 
 
+class _CommonWords:
+    """Exact counts, found by hash and confirmed by the word. Of two words with one hash, one is left to be rare."""
+
+    def __init__(self, table: pa.Table):
+        hashes = [hash_words(batch["word"]) for batch in table.to_batches(max_chunksize=1 << 16)]
+        self._hashes, self._rows = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_index=True)
+        self._table = table
+
+    def counts(self, words: pa.Array) -> np.ndarray:
+        """The count of each word, or 0 if it is not among these."""
+        if not len(self._table):
+            return np.zeros(len(words), np.int64)
+        found = self._table.take(self._rows.take(np.searchsorted(self._hashes, hash_words(words)), mode="clip"))
+        return pc.if_else(pc.equal(found["word"], words), found["count"], 0).to_numpy()
+
+
 def _scorer(model: NgramModel, common_words: int) -> _Scorer:
     """A function that makes result rows: the model's score, the common words' part of the baseline, and the rest."""
     is_common = F.col("count") >= model.layout.tokens / common_words
     table = model.vocabulary.where(is_common & (F.octet_length("word") <= LONGEST_COMMON_WORD)).toArrow()
-    common = model.vocabulary.sparkSession.sparkContext.broadcast(table.combine_chunks())
+    common = per_worker(model.vocabulary.sparkSession, _CommonWords, table.combine_chunks())
 
     def rows(ids: pa.Array, tokens: Tokens, scores: np.ndarray) -> pa.RecordBatch:
-        places = pc.index_in(tokens.words, common.value["word"].combine_chunks())
-        counts = common.value["count"].take(places).fill_null(0).to_numpy()[tokens.codes]
+        counts = common().counts(tokens.words)[tokens.codes]
         known = tokens.sum_per_text(np.sign(counts))
         return pa.record_batch(
             {
@@ -244,10 +259,3 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sought, counts = content.view(np.uint32), CountFilter(held[shard], np.array([0, len(held[shard])]))
             levels = counts.levels(np.zeros(len(sought), np.int64), sought)
             yield asked.select(["lot", "shard"]).append_column("levels", cut_bytes(levels, offsets // sought.itemsize))
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row as often as it has ``copies``. They unfold in two steps, so that no long array is built."""
-    runs = rows.withColumn("run", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_RUN))))
-    unfolded = runs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("run", F.lit(_COPIES_PER_RUN)))))
-    return unfolded.drop("copies", "run", "copy")
