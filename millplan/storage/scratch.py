@@ -2,9 +2,9 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
@@ -78,6 +78,24 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return Accumulated().add(rows, compression)
 
 
+def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, storing each result for the next to read. Only the last result is kept.
+
+    Once a stage's result is stored, its scratch tables and the result that it read are removed.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as earlier:
+        for number, stage in enumerate(stages, 1):
+            folder = scratch_folder(spark)
+            with earlier.pop_all(), scratch_step(spark):
+                if number < len(stages):
+                    earlier.enter_context(filesystem.created_for_block(spark, folder))
+                result = stage(rows)
+                result.write.parquet(f"{folder}/rows")
+            rows = spark.read.schema(result.schema).parquet(f"{folder}/rows")
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute repeatable rows once for all their uses in a block. What a lost executor held is computed again."""

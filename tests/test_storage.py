@@ -1,5 +1,6 @@
 """Stored tables survive failed writes, and scratch data goes to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from millplan.storage.batches import KeyedTable
 from millplan.storage.filesystem import exists
-from millplan.storage.scratch import CHECKPOINT_SETTING, concurrently, materialize, scratch_folder, scratch_step
+from millplan.storage.scratch import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    in_stages,
+    materialize,
+    scratch_folder,
+    scratch_step,
+)
 from tests.support import tuples
 
 
@@ -87,3 +95,16 @@ def test_without_a_checkpoint_folder_only_a_warehouse_that_executors_share_will_
     assert scratch_folder(session("local[2]")).startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(session("yarn"))
+
+
+def test_stages_hold_one_result_at_a_time_and_none_after_a_failure(spark):
+    def doubled(numbers):
+        held.append(len(list(folder.rglob("_SUCCESS"))))
+        return materialize(numbers).selectExpr("2 * id AS id")
+
+    with scratch_step(spark):
+        folder, held = Path(scratch_folder(spark)).parent, []
+        with pytest.raises(ZeroDivisionError):
+            in_stages(spark.range(2), [doubled, lambda numbers: 1 / 0])
+        assert tuples(in_stages(spark.range(2), [doubled] * 3)) == [(0,), (8,)]
+        assert held == [0, 0, 1, 1] and len(list(folder.rglob("_SUCCESS"))) == 1
