@@ -5,13 +5,15 @@ last return the columns that they were given, extra ones of any name included; t
 are taken whole however long they are, and an empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.llm import language, pii, simhash
 from millplan.llm.jobs import pack_with_checksums, read_table
 from millplan.session import apply_defaults
-from millplan.storage.scratch import materialize
+from millplan.storage.scratch import in_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date.
+    """Replace personal data and secrets by tags, and bring ``n_chars`` up to date.
 
     Every row stays, also a repeated one. A text without personal data is unchanged, and a null text has a null length.
     """
@@ -59,7 +61,5 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next to read."""
     apply_defaults(spark)
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
