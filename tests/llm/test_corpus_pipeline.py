@@ -1,4 +1,6 @@
-"""The pipeline from documents to sequences. The personal data in it is made up for the test."""
+"""The pipeline from documents to sequences. The personal data and the secret in it are made up for the test."""
+
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from millplan.llm.jobs import BYTE_TOKENIZER
 from millplan.llm.word_cache import read_tokenizer
+from millplan.storage.scratch import scratch_folder, scratch_step
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table
 from tests.support import records, side_by_side
 
@@ -16,15 +19,25 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 100 + 40 * n) for n in range(12)}
     planted = {20: clean[3], 21: clean[11].upper(), 22: None, 23: "0 1 2", 24: f"{prose(24, 50)} ann@mail.example"}
+    planted[26] = f'{prose(26, 50)} token = "0123456789abcdef"'
     rows = [(doc_id, text, "aa", "web", len(text or "")) for doc_id, text in (clean | planted).items()]
     rows += [rows[0], (25, prose(25, 60, "漢 字 語 文"), None, None, None)]
     table(spark, rows, SCHEMA, clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
 
     ids, library = {}, Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
-    for piece in sorted(records(corpus_pipeline.run(spark, str(tmp_path))), key=lambda piece: piece["start"]):
+    with scratch_step(spark):
+        pieces = records(corpus_pipeline.run(spark, str(tmp_path)))
+        assert len(list(Path(scratch_folder(spark)).parent.rglob("_SUCCESS"))) == 1
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
         ids.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
     texts = {doc_id: library.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
-    assert texts == clean | {24: f"{prose(24, 50)} [EMAIL]"}
+    assert texts == clean | {24: f"{prose(24, 50)} [EMAIL]", 26: f'{prose(26, 50)} token = "[SECRET]"'}
+
+
+def test_one_of_100000_equal_rows_reaches_the_sequences(spark, tmp_path):
+    copies = spark.range(100_000).selectExpr("7L AS doc_id", "'kalo mine suta' AS text", "'aa' AS lang")
+    copies.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [piece["doc_id"] for piece in records(corpus_pipeline.run(spark, str(tmp_path)))] == [7]
 
 
 @pytest.mark.parametrize("texts", [[], numbered([*ODD_TEXTS, "mail ann@mail.example"])], ids=["empty", "odd"])
