@@ -1,26 +1,32 @@
 """A page's ballot in the vote of its host, and its article once the vote is known."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import xxhash
 
-from millplan.llm.element_names import CONTENT_WORDS
+from millplan.llm.element_names import word_set
 from millplan.llm.markup import CONTAINERS, HEADINGS, PROSE, Box
 from millplan.llm.page_layout import PARAGRAPH_SIZE, Layout, lineage, score, titled_by
 from millplan.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# What a path can be voted to be: the article's container; a box in it, or a list of links, with the same text in
-# other articles; a reader's comment; or a box around such comments.
-ARTICLE, INSERT, MENU, COMMENT, THREAD = "article", "insert", "menu", "comment", "thread"
+# What a path can be voted to be. These are the article's container, a reader's comment, and a box around comments.
+ARTICLE, COMMENT, THREAD = "article", "comment", "thread"
+# These have the same text in other articles: a box in the article, a list of links in it, and a container beside it.
+INSERT, MENU, NOTICE = RECURRING = ("insert", "menu", "notice")
+# This is a heading apart from the container that has another text for each article.
+HEADLINE = "headline"
 
 Outcome = Mapping[tuple[int, str], tuple[int, int]]
 """For each path and role that passed, its votes and the number of articles that have the path."""
 
+# Words in the names of boxes that hold parts of an article.
+_TEXT_WORDS = word_set("body content text prose paragraph steps faq gallery footnotes transcript")
+
 
 class Vote(NamedTuple):
     """A ``stance`` of 1 is for giving the path the role, -1 against, and 0 leaves it to the others."""
@@ -39,16 +45,30 @@ def ballot(page: Layout) -> tuple[int, list[Vote]]:
         return 0, []
     others = {box.path for box in page.containers if box.own_weight and box.trust} - {page.best.path}
     votes = [Vote(page.best.path, ARTICLE, 1), *(Vote(path, ARTICLE, -1) for path in others)]
-    return _digest(page, places), [*votes, *_votes_on_inserts(page, places), *_votes_on_comments(page, places)]
+    votes += [*_votes_on_inserts(page, places), *_votes_on_comments(page, places)]
+    if heading := _heading_before(page, page.best):
+        votes.append(Vote(heading.path, HEADLINE, content=_digest(page, [heading.start])))
+    if rival := _titled_rival(page):
+        votes.append(Vote(page.best.path, NOTICE, content=_digest(page, range(page.best.start, page.best.end))))
+        places = [*places, *range(rival.start, rival.end)]
+    return _digest(page, places), votes
 
 
 def article_text(page: Layout, outcome: Outcome) -> tuple[str, bool]:
     """The text of the page's article, and whether its container is one that the host voted for."""
-    chosen = _container(page, outcome)
+    is_outweighed = (page.best.path, NOTICE) in outcome
+    chosen = is_outweighed and _titled_rival(page) or _container(page, outcome)
     text = "\n\n".join(page.blocks[place].text for place in _article_places(page, chosen, outcome))
     return text, (chosen.path, ARTICLE) in outcome
 
 
+def _titled_rival(page: Layout) -> Box | None:
+    """The container with the page's headline, if the best one lies apart and has only its size to show."""
+    rival, best = page.headline and titled_by(page.headline), page.best
+    is_apart = rival and not rival.doubts and (rival.end <= best.start or best.end <= rival.start)
+    return rival if is_apart and not best.is_article else None
+
+
 def _container(page: Layout, outcome: Outcome) -> Box:
     """The container that the vote points to among those that the page has, and else its own best."""
 
@@ -76,30 +96,36 @@ def _container(page: Layout, outcome: Outcome) -> Box:
     chosen = max([strongest, *finalists], key=votes)
     best = page.best
     loses_title = best.is_article and best.holds_main and not chosen.holds_main
-    return best if loses_title and not _lead_start(page, chosen, outcome) < best.end <= chosen.end else chosen
+    return best if loses_title and best not in lineage(_outer_headline(page, chosen, outcome)) else chosen
 
 
 def _article_places(page: Layout, chosen: Box, outcome: Outcome) -> list[int]:
-    """The places of the article's blocks: its lead, its container, and the like ones that it is split over."""
-    around, label = set(lineage(chosen)), chosen.names.label
-    lead_start = _lead_start(page, chosen, outcome)
-    wanted, inside = set(around), {chosen}
+    """The places of the blocks of the container, of like ones that it is split over, and of the text around it.
+
+    That text runs from a headline before the container, and goes on with the paragraphs under the same headline.
+    """
+    headline, label = _outer_headline(page, chosen, outcome), chosen.names.label
+    frame = headline and titled_by(headline)
+    frame = frame if frame in lineage(chosen) and frame.parent else None
+    wanted, inside = {*lineage(chosen), *lineage(headline)}, {chosen}
     for box in page.boxes[1:]:
-        is_twin = box.path == chosen.path and (chosen.tag == "section" or label and box.names.label == label)
-        is_twin = is_twin and box.trust >= chosen.trust
+        is_twin = box.path == chosen.path and box.trust >= chosen.trust
+        is_twin = is_twin and (chosen.tag == "section" or box.parent is frame or label and box.names.label == label)
         if is_twin or box.parent in wanted and not _is_unwanted(box, outcome):
             wanted.add(box)
-            if is_twin or box.parent in inside:
+            goes_on = box.parent is frame and box.is_prose and box.size and box.start >= chosen.end
+            if is_twin or goes_on or box.parent in inside:
                 inside.add(box)
 
     def is_kept(place: int, box: Box, size: int) -> bool:
-        return box in inside or lead_start <= place < chosen.start and box in wanted and (size or box.tag in HEADINGS)
+        is_lead = headline and headline.start <= place < chosen.start
+        return box in inside or bool(is_lead and box in wanted and (size or box.tag in HEADINGS))
 
     places = [place for place, (box, _, size) in enumerate(page.blocks) if is_kept(place, box, size)]
     places = _without_outer_menus(page, chosen, places)
-    # A last heading belongs to whatever was left out after it.
-    while len(places) > 1 and page.blocks[places[-1]].box.tag in HEADINGS and places[-1] + 1 < chosen.end:
-        places.pop()
+    # A last heading belongs to the comments or the like that were left out after it.
+    if len(places) > 1 and places[-1] + 1 < chosen.end and page.blocks[places[-1]].box.tag in HEADINGS:
+        return places if page.blocks[places[-1] + 1].box.in_furniture else places[:-1]
     return places
 
 
@@ -114,22 +140,31 @@ def _is_unwanted(box: Box, outcome: Outcome) -> bool:
     return (box.path, COMMENT) in outcome or (box.path, INSERT if box.size else MENU) in outcome
 
 
-def _lead_start(page: Layout, chosen: Box, outcome: Outcome) -> int:
-    """The place of the headline if that stands before the container, and else the container's own start."""
+def _heading_before(page: Layout, chosen: Box) -> Box | None:
+    """The highest heading before the container, in the least box around it that has one to outrank its own."""
     opening = page.opening(chosen)
     if opening and chosen.tag == "article":
-        return chosen.start
-    frame, headline, rank = chosen, None, opening or "h4"
+        return None
+    frame, heading, rank = chosen, None, opening or "h4"
     for box, _, _ in reversed(page.blocks[: chosen.start]):
-        if headline and box.start < frame.start:
+        if heading and box.start < frame.start:
             break
-        if box.tag in HEADINGS and box.trust >= chosen.trust and box.tag < rank:
-            headline, rank = box, box.tag
+        is_in_header = box.tag == "h1" and titled_by(box) is not box.parent
+        if box.tag in HEADINGS and box.tag < rank and (box.trust >= chosen.trust or is_in_header):
+            heading, rank = box, box.tag
             frame = next(outer for outer in lineage(frame) if outer.start <= box.start)
-    if not headline or (headline.path, INSERT) in outcome:
-        return chosen.start
-    is_wrapped_nearby = not opening and frame.parent is not None and headline.tag == "h1"
-    return headline.start if titled_by(headline) is frame or is_wrapped_nearby else chosen.start
+    return heading
+
+
+def _outer_headline(page: Layout, chosen: Box, outcome: Outcome) -> Box | None:
+    """The heading before the container, if the vote or else its place shows that it is not the title of the site."""
+    heading = _heading_before(page, chosen)
+    if not heading or (heading.path, HEADLINE) in outcome:
+        return heading
+    frame = next(outer for outer in lineage(chosen) if outer.start <= heading.start)
+    is_nearby = heading.tag == "h1" and frame.parent is not None and not page.opening(chosen)
+    is_placed = heading.trust >= chosen.trust and (titled_by(heading) is frame or is_nearby)
+    return heading if is_placed and (heading.path, INSERT) not in outcome else None
 
 
 def _is_link_list(page: Layout, box: Box) -> bool:
@@ -200,7 +235,9 @@ def _votes_on_comments(page: Layout, places: list[int]) -> Iterator[Vote]:
             wrapped.update(wrappers)
             # Like boxes without bylines after a mere lead are the article's paragraphs.
             follows_body = paragraphs_before[start] > 1 or size_before[start] * len(run) > 2 * size
-            stance = 1 if run[0].is_record or follows_body and _is_set_apart(run[0], wrappers) else -1
+            is_plain = run[0].tag in CONTAINERS and all(child.tag in ("p", "div") for child in run[0].children)
+            is_signed = run[0].is_record and _is_set_apart([run[0], *wrappers])
+            stance = 1 if is_signed or is_plain and follows_body and _is_set_apart(wrappers) else -1
             stances |= {(box.path, THREAD): stance for box in wrappers}
         stances[run[0].path, COMMENT] = min(stance, stances.get((run[0].path, COMMENT), 1))
     yield from (Vote(*key, stance) for key, stance in stances.items())
@@ -219,12 +256,10 @@ def _resumptions(page: Layout, sizes: list[int]) -> list[int]:
     return list(accumulate(lasts, max, initial=last_own))
 
 
-def _is_set_apart(record: Box, wrappers: list[Box]) -> bool:
-    """Whether boxes of plain text lie in a named box of their own, and neither is named like article text."""
-    is_plain = record.tag in CONTAINERS and all(child.tag in ("p", "div") for child in record.children)
-    is_content = any(box.names.words & (CONTENT_WORDS | {"body", "paragraph"}) for box in wrappers)
-    return is_plain and not is_content and any(box.names.label for box in wrappers)
+def _is_set_apart(boxes: list[Box]) -> bool:
+    """Whether some of the boxes have a name, and none one for the text of an article."""
+    return any(box.names.label for box in boxes) and all(box.names.words.isdisjoint(_TEXT_WORDS) for box in boxes)
 
 
-def _digest(page: Layout, places: list[int]) -> int:
+def _digest(page: Layout, places: Iterable[int]) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(page.blocks[place].text for place in places).encode()) >> 1

@@ -18,7 +18,7 @@ ADVERT_WORDS = word_set("ad ads adbox adsbygoogle adsense adslot adunit advert a
 NOISE_WORDS = ADVERT_WORDS | word_set(
     "sponsor sponsored promo banner nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs "
     "pagination pager footer contentinfo copyright sidebar widget complementary cookie cookies consent gdpr popup "
-    "modal paywall disclaimer newsletter subscribe signup login sharing disqus"
+    "modal disclaimer newsletter subscribe signup login sharing disqus"
 )
 # Words for such things that also have an everyday meaning, as in "side-effects".
 AMBIGUOUS_WORDS = word_set(
@@ -41,7 +41,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _TELLING_ATTRIBUTE = re.compile(r"class|\bid\b|role|itemprop|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that tell a state or a topic, and not what the element is.
-_MODIFIER = re.compile(r"(?:has|no|with|is|tag|category)[-_].*|(?:comments|ads?)[-_](?:open|enabled|disabled|free)")
+_MODIFIER = re.compile(
+    r"^(?:is|tag|category)[-_].*|(?:^|[-_])(?:has|no|with)[-_].*|^(?:comments|ads?)[-_](?:open|enabled|disabled|free)$"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -52,9 +54,9 @@ class Names(NamedTuple):
     has_class: bool = False
     words: frozenset[str] = frozenset()
     tells_noise: bool = False
-    """Whether a name says nothing but that this is a menu, an advert or the like."""
+    """Whether a class or role says nothing but that this is a menu, an advert or the like."""
     hints_noise: bool = False
-    """Whether a name may say so, or may be the topic of a section."""
+    """Whether some name may say so. It may also be a topic, as ids are often made from headings."""
     is_hidden: bool = False
 
 
@@ -64,17 +66,14 @@ def read_names(tag: str, attributes: str) -> Names:
         return Names()
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     classes, ids, roles, properties = (
-        [name for name in values.get(kind, "").split() if not _MODIFIER.fullmatch(name)]
+        [kept for name in values.get(kind, "").split() if (kept := _MODIFIER.sub("", name))]
         for kind in ("class", "id", "role", "itemprop")
     )
-    stated = [_name_words(name) for name in [*classes, *roles, *properties, *[tag] * ("-" in tag)]]
-    anchors = list(map(_name_words, ids))
+    stated = [name_words(name) for name in [*classes, *roles, *properties, *[tag] * ("-" in tag)]]
+    anchors = list(map(name_words, ids))
     words = frozenset().union(*stated, *anchors)
-    # An id of one word, such as "advertising", is often made from a heading.
-    tells_noise = any(map(_COMMENTS.fullmatch, words)) or any(
-        map(_is_all_noise, [*stated, *(anchor for anchor in anchors if len(anchor) > 1)])
-    )
-    hints_noise = not words.isdisjoint(NOISE_WORDS) or any(map(_is_all_noise, anchors))
+    tells_noise = any(map(_is_all_noise, stated)) or any(map(_names_comments, filter(_is_all_noise, anchors)))
+    hints_noise = not words.isdisjoint(NOISE_WORDS) or _names_comments(words) or any(map(_is_all_noise, anchors))
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return Names(next(iter(classes + ids + roles), ""), bool(classes), words, tells_noise, hints_noise, bool(is_hidden))
 
@@ -85,9 +84,15 @@ def names_a_layout(words: frozenset[str]) -> bool:
     return bool(noise and noise <= SIDE_WORDS and words & (LAYOUT_WORDS | CONTENT_WORDS))
 
 
-def _name_words(name: str) -> frozenset[str]:
+def name_words(name: str) -> frozenset[str]:
+    """The words of a name in lower case, however they are joined."""
     return frozenset(map(str.lower, _NAME_WORD.findall(name)))
 
 
+def _names_comments(words: frozenset[str]) -> bool:
+    return any(map(_COMMENTS.fullmatch, words))
+
+
 def _is_all_noise(words: frozenset[str]) -> bool:
-    return words <= _KNOWN_WORDS and not (words.isdisjoint(NOISE_WORDS) and words.isdisjoint(AMBIGUOUS_WORDS))
+    others = words - _KNOWN_WORDS
+    return all(map(_COMMENTS.fullmatch, others)) and bool(others or words & (NOISE_WORDS | AMBIGUOUS_WORDS))

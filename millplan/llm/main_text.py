@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millplan.llm.article import ARTICLE, INSERT, MENU, Outcome, article_text, ballot
+from millplan.llm.article import ARTICLE, HEADLINE, RECURRING, Outcome, article_text, ballot
 from millplan.llm.frames import is_small
 from millplan.llm.markup import Page
 from millplan.llm.page_layout import Layout
@@ -67,8 +67,8 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     ballots = pages.select(_host().alias("host"), vote.asNondeterministic()("html").alias("ballot")).dropna()
     cast = ballots.select("host", "ballot.article", F.inline("ballot.votes")).distinct()
     motion, articles, role = ["host", "path", "role"], F.col("count"), F.col("role")
-    recurs = F.when(articles >= MIN_INSERT_ARTICLES, 1).otherwise(-1)
-    stance = F.when(role.isin(INSERT, MENU), recurs).otherwise(F.col("stance"))
+    fits_role = F.when(role.isin(*RECURRING), articles >= MIN_INSERT_ARTICLES).when(role == HEADLINE, articles == 1)
+    stance = F.when(fits_role, 1).when(~fits_role, -1).otherwise(F.col("stance"))
     tally = (
         cast.groupBy(*motion, "stance", "content")
         .count()

@@ -7,7 +7,7 @@ the scores around it. They remove nothing here, since a wrapper of the whole pag
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-from millplan.llm.element_names import HEADER_WORDS, names_a_layout
+from millplan.llm.element_names import HEADER_WORDS, name_words, names_a_layout
 from millplan.llm.markup import FURNITURE, HEADINGS, Box, Page
 from millplan.session import ship_with_tasks
 
@@ -24,11 +24,10 @@ DOUBTED = 0.2
 DISTRUSTED = 0.05
 
 _RECORD_TAGS = ("div", "article", "li", "blockquote")
-_SECTION_HEADINGS = ("h1", "h2", "h3")
 
 
 class Layout(Page):
-    """A page with its ``containers`` in page order, and the ``best`` of them."""
+    """A page with its ``containers`` in page order, the ``best`` of them, and what seems to be its ``headline``."""
 
     def __init__(self, html: str):
         super().__init__(html)
@@ -51,23 +50,21 @@ class Layout(Page):
         for child in box.children:
             if child.tag in _RECORD_TAGS and child.size and not child.is_noise:
                 like[child.path].append(child)
-        return [run for run in like.values() if not any(self.opening(record) in _SECTION_HEADINGS for record in run)]
+        return [run for run in like.values() if not any(map(self.opening, run))]
 
     def has_byline(self, record: Box) -> bool:
         """Whether a box begins or ends with a short line that is marked up otherwise than the text next to it."""
         if record.end - record.start < 2:
             return False
         edges = (self.blocks[record.start : record.start + 2], self.blocks[record.end - 2 : record.end][::-1])
-        return any(
-            len(line.text) < PARAGRAPH_SIZE and line.text[-1] not in ".?!" and line.box.path != beside.box.path
-            for line, beside in edges
-        )
+        lines = (line.text for line, beside in edges if line.box.path != beside.box.path)
+        return any(len(text) < PARAGRAPH_SIZE and text[-1] not in ".?!" and not text.isdigit() for text in lines)
 
     def _find_noise(self) -> None:
         for box in self.boxes[1:]:
             names, parent = box.names, box.parent
             is_furniture = box.tag in FURNITURE and parent.tag not in ("blockquote", "figure") or self._heads_page(box)
-            is_named = names.tells_noise or names.hints_noise and not self._is_section(box)
+            is_named = names.tells_noise or names.hints_noise and not self._names_topic(box)
             is_cell = box.tag in ("td", "th") and box.in_article and not box.children
             box.is_noise = is_furniture or box.tag == "form" or names.is_hidden or is_named and not is_cell
             box.doubts = parent.doubts + box.is_noise
@@ -82,18 +79,27 @@ class Layout(Page):
         return not (box.parent.parent and self.opening(box) and after.tag == "p" and after.parent is box.parent)
 
     def _is_section(self, box: Box) -> bool:
-        """Whether a box is a heading or a section of plain prose, whose name is likely to tell its topic."""
+        """Whether a box is a section or begins with a heading, and goes on with prose."""
         is_headed = box.tag == "section" or self.opening(box)
         return bool(is_headed) and all(child.is_prose or child.tag == "section" for child in box.children[1:2])
 
+    def _names_topic(self, box: Box) -> bool:
+        """Whether the name of a paragraph or section is likely to tell what it is about, and not what it is."""
+        if box.is_prose:
+            return not box.names.has_class
+        is_slug = self.opening(box) and box.names.words <= name_words(self.blocks[box.start].text) | {"section"}
+        is_in_text = box.in_article or box.parent.parent is not None and self.opening(box.parent)
+        return self._is_section(box) and bool(is_slug or box.tag == "section" and is_in_text)
+
     def _find_landmarks(self) -> None:
         """Clear the elements that turn out to wrap the page, and set the trust in the others."""
         titles = [box for box in self.boxes if box.tag == "h1" and not box.in_furniture]
         for box in [box for box in titles if box.in_article and not box.doubts] or titles:
-            box.holds_main = True
+            box.holds_main = box.in_article or not box.parent.names.tells_noise
         articles = [box for box in self.boxes if box.tag == "article" and not box.is_noise]
-        if headline := self._headline() or len(articles) == 1 and articles[0]:
-            headline.holds_headline = True
+        self.headline = self._headline()
+        if landmark := self.headline or len(articles) == 1 and articles[0]:
+            landmark.holds_headline = True
 
         for box in reversed(self.boxes[1:]):
             box.holds_main |= box.tag == "main"
@@ -148,6 +154,10 @@ class Layout(Page):
         for children in like.values():
             for child in children:
                 child.is_prose = len(children) > 1 or is_titled and child.tag == "section"
+        articles = [child for child in box.children if child.tag == "article"]
+        if len(articles) > 1 and self.headline and not box.holds_headline:
+            for teaser in articles:
+                teaser.trust *= DOUBTED
         for run in self.runs(box):
             if len(run) > 1 and all(map(self.has_byline, run)):
                 for record in run:

@@ -170,6 +170,13 @@ WHOLE_ARTICLES = {
     "<article><p>{a}<div class=k><div class=q><b>Ann</b><p>{c}</div><div class=q><b>Bo</b><p>{t}</div></div><p>{b}"
     "</article>": "{a}|Ann|{c}|Bo|{t}|{b}",
     "<article><p>{a}<p>{b}<div class=notes><ol><li><p>{c}<li><p>{t}</ol></div></article>": "{a}|{b}|{c}|{t}",
+    "<div class=story><h1>{t}</h1><div class=article-body><p>{a}<p>{b}</div><p>{c}</div>": "{t}|{a}|{b}|{c}",
+    "<article><p id=cookies>{a}</p><section id=comments-in-code><h2>Comments in code</h2><p>{b}</section>"
+    "<div id=social-media><h2>Social media</h2><p>{c}</div></article>": "{a}|Comments in code|{b}|Social media|{c}",
+    "<article><p>{a}<ol><li><b>One</b><p>{b}<li><b>Two</b><p>{c}</ol></article>": "{a}|One|{b}|Two|{c}",
+    "<div class=cookie-banner><h1>Privacy</h1><p>{n}</div><div class=main-with-ads><h2>{t}</h2><p>{a}</div>": "{t}|{a}",
+    "<div class=k><h1>{t}</h1><p>{c}</div><div><article><h3>One</h3><p>{a}</article><article><h3>Two</h3><p>{b}"
+    "</article></div>": "{t}|{c}",
     "<nav>{a}</nav><div class=ad>{b}</div><article></article><div class=footer><div>{n}</div></div>": "",
 }
 # Ways to mark up a thread and each comment in it, under names that tell nothing.
@@ -216,10 +223,17 @@ def test_threads_inside_the_article_go_by_their_structure(spark, tmp_path):
     assert texts == [filled("{t}\n\n{a}\n\n{b}", seed) for _, _, seed in cases]
 
 
-def test_a_site_title_and_a_list_of_links_go_if_they_recur(spark, tmp_path):
-    template = f"<div><div><h1>Site</h1></div><div class=article-body><p>{{a}}</p>{LINKS}<p>{{b}}</div></div>"
-    texts = texts_by_job(spark, tmp_path, [("news", filled(template, seed)) for seed in range(5)])
-    assert texts == [filled("{a}\n\n{b}", seed) for seed in range(5)]
+def test_what_recurs_is_the_sites_and_what_varies_is_the_articles(spark, tmp_path):
+    wanted = {
+        f"<div><div><h1>Site</h1></div><div class=article-body><p>{{a}}</p>{LINKS}<p>{{b}}</div></div>": "{a}|{b}",
+        "<header><h1>Site</h1></header><div class=k><p>{a}</div>": "{a}",
+        "<header><h1>{t}</h1><p>{c}</header><div class=k><p>{a}</div>": "{t}|{c}|{a}",
+        "<div class=hero><h1>{t}</h1></div><div class=k><p>{a}</div>": "{t}|{a}",
+        "<div class=k><h2>{t}</h2><p>{b}</div><div class=zz><p>{n}</div>": "{t}|{b}",
+    }
+    cases = [(host, template, seed) for host, template in enumerate(wanted) for seed in range(5)]
+    texts = texts_by_job(spark, tmp_path, [(host, filled(template, seed)) for host, template, seed in cases])
+    assert texts == [filled(wanted[template], seed).replace("|", "\n\n") for _, template, seed in cases]
 
 
 @pytest.mark.parametrize(
@@ -253,7 +267,8 @@ def test_the_vote_agrees_with_a_plain_count(spark, limit):
     cast = {(url, article, vote) for url, article, votes in ballots for vote in votes}
     ayes, noes = Counter(), Counter()
     for (url, vote), articles in Counter((url, vote) for url, _, vote in cast).items():
-        stance = vote.stance if vote.content is None else 1 if articles >= 3 else -1
+        fits_role = articles == 1 if vote.role == "headline" else articles >= 3
+        stance = vote.stance if vote.content is None else 1 if fits_role else -1
         ayes[url, vote.path, vote.role] += articles * (stance > 0)
         noes[url, vote.path, vote.role] += articles * (stance < 0)
     passed = [key for key, votes in ayes.items() if votes >= 2 and (key[2] == "article" or votes > noes[key])]
