@@ -18,7 +18,7 @@ from millplan.sources.folders import files_in_folders, single_folder
 from millplan.sources.manifest import HEADERS
 from millplan.sources.workbooks import HEADER_ROW, cell_value, is_header_row, sheet_rows, typed_column
 from millplan.sources.xlsx import NUMBER
-from millplan.storage.filesystem import child_names, create_folder, exists, qualified, write_text
+from millplan.storage.filesystem import child_names, create_folder, exists, qualified
 from millplan.storage.scratch import materialize
 from millplan.storage.task_files import write_file
 
@@ -59,7 +59,7 @@ def export_by_group(plan: DataFrame, folder: str, by: str, rows_per_book: int =
     """Make a stored plan the folder's current export, in one set of workbooks per value of ``by``.
 
     Each export gets a numbered subfolder, which holds its workbooks and nothing else. Once it is whole, the
-    file ``CURRENT`` names it in place of the last one, so nobody sees half an export or a mix of two, and no
+    file ``CURRENT`` is replaced in one step to name it, so nobody sees half an export or a mix of two, and no
     file is deleted. Returns the books and the subfolder.
     """
     spark = plan.sparkSession
@@ -68,7 +68,7 @@ def export_by_group(plan: DataFrame, folder: str, by: str, rows_per_book: int =
     name = F.concat(F.lit(f"{PREFIX}_"), safe_name(F.col(by)))
     books = write_workbooks(plan, f"{folder}/{export}", name, [by], rows_per_book)
     create_folder(spark, f"{folder}/{export}")
-    write_text(spark, f"{folder}/{CURRENT_EXPORT}", export)
+    write_file(qualified(spark, f"{folder}/{CURRENT_EXPORT}"), export.encode())
     return books, f"{folder}/{export}"
 
 

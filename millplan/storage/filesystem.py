@@ -37,16 +37,6 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
-    filesystem, location = _open(spark, path)
-    stream = filesystem.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-
-
 def claim(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a table that jobs may write over, refusing anything of that name which no job made."""
     path, marker = f"{folder}/{name}", f"{folder}/_{name}.millplan"

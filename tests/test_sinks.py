@@ -85,6 +85,14 @@ def test_after_a_smaller_rerun_the_current_export_holds_exactly_its_own_files(sp
     assert (tmp_path / "plan_by_hand.xlsx").read_bytes() == b"someone else's"
 
 
+def test_the_marker_of_the_current_export_is_replaced_and_never_written_over(spark, tmp_path):
+    plan = spark.createDataFrame([(1, "strip", None, None)], SCHEMA)
+    export_by_group(plan, str(tmp_path), "description")
+    with open(tmp_path / "CURRENT") as opened_earlier:
+        export_by_group(plan, str(tmp_path), "description")
+        assert (opened_earlier.read(), (tmp_path / "CURRENT").read_text()) == ("000001", "000002")
+
+
 def test_a_shorter_report_leaves_no_stale_rows_in_its_continuations(spark, tmp_path):
     rows = [(number, "strip", None, None) for number in range(5)]
     for kept in (5, 1):
