@@ -1,9 +1,18 @@
 """Strict readers for numbers and dates that arrive as cell text. Whatever does not fit gives null."""
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from millplan.functions.quantities import QUANTITY
+from millplan.functions.times import EPOCH, plant_time
+
+SCALE = QUANTITY.scale
+# Spark rounds to so many places when the sums of a plan outgrow its widest decimal.
+MAX_SCALE = 6
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
@@ -17,34 +26,57 @@ _DOTTED_DATE = r"\A([0-9]{2})\.([0-9]{2})\.(?!0000)([0-9]{4})\z"
 _SIZE = r"(?<![0-9,.])([0-9]{1,2}(?:[,.][0-9]+)?) *[xX] *([0-9]{1,4}(?:[,.][0-9]+)?)(?![0-9])"
 
 
-def parse_quantity(raw: Column) -> Column:
-    """Read a number with a decimal point and an optional exponent, rounded to three places.
+@dataclass(frozen=True)
+class CellFormats:
+    """How a plant writes quantities and times in its exports."""
+
+    scale: int = SCALE
+    """The number of decimal places that count. Quantities are rounded to them before anything else is done."""
+    time_format: str | None = None
+    """A Spark datetime pattern, such as ``dd/MM/yyyy``, for times that are text."""
+
+
+STANDARD_FORMATS = CellFormats()
+
+
+def parse_quantity(raw: Column, scale: int = SCALE) -> Column:
+    """Read a number with a decimal point and an optional exponent, rounded to ``scale`` places.
 
     Halves round away from zero. Decimal commas, trailing signs, ``NaN`` and magnitudes from 10^15
     give null.
     """
-    text = F.trim(raw)
+    if not 0 <= scale <= MAX_SCALE:
+        raise ValueError(f"Quantities can have 0 to {MAX_SCALE} decimal places, not {scale}.")
+    text, quantity = F.trim(raw), DecimalType(QUANTITY.precision - SCALE + scale, scale)
     # The cast would expand an exponent such as e-999999999 digit by digit, so exponents that no
     # mantissa of this length can offset are settled first.
     exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1).try_cast("double")
-    reach = F.length(text) + QUANTITY.precision
+    reach = F.length(text) + quantity.precision
     return (
         F.when(text.rlike(_PLAIN_NUMBER), text)
         .when(exponent.isNull(), None)
         .when(text.rlike(_ZERO_MANTISSA) | (exponent < -reach), "0")
         .when(exponent <= reach, text)
-        .try_cast(QUANTITY)
+        .try_cast(quantity)
     )
 
 
-def parse_time(raw: Column) -> Column:
-    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``dd.MM.yyyy`` as a time without a zone."""
+def parse_time(raw: Column, time_format: str | None = None) -> Column:
+    """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``dd.MM.yyyy`` as a time without a zone.
+
+    A ``time_format``, which is a Spark datetime pattern without a zone, is tried before those.
+    """
     text = F.trim(raw)
-    return (
+    standard = (
         F.when(text.rlike(_ISO_TIME), text)
         .when(text.rlike(_DOTTED_DATE), F.regexp_replace(text, _DOTTED_DATE, "$3-$2-$1"))
         .try_cast("timestamp_ntz")
     )
+    if time_format is None:
+        return standard
+    # Read in the session's zone, a time that its clocks skip in spring would move by an hour.
+    in_utc = F.try_to_timestamp(F.concat(F.lit("Z|"), text), F.lit(f"X|{time_format}"))
+    return F.coalesce(plant_time(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(in_utc), standard)
 
 
 def parse_thickness(description: Column) -> Column:

@@ -16,6 +16,8 @@ SECONDS_PER_HOUR = 3600
 # The planning horizon that weekly jobs use unless they are given another.
 HORIZON_START = date(2025, 1, 6)
 HORIZON_WEEKS = 26
+# The day that the export tables are taken to be from, unless a job is given another.
+EXPORT_DAY = date(2025, 3, 3)
 
 _RUN_ID = r"\A([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\z"
 

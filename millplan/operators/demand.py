@@ -11,20 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import floor_at_zero, total
-from millplan.operators.filters import with_values
-from millplan.operators.joins import join_spreading_nulls, lookup
+from millplan.operators.filters import Threshold, reaches, with_values
+from millplan.operators.joins import join_matching_nulls, join_spreading_nulls, lookup
 
 DEMAND_KEY = ("order_id", "material_id", "description")
 ORDER_TURN = ("sequenced_at", "order_id")
 
 # Scrap and second-quality by-products are listed as components with less than one unit.
-MIN_REQUIRED_QTY = 1
+PRODUCTIVE = Threshold(1, inclusive=True)
+# A single unit can be a mere token, which the stricter rules leave out too. The most lenient takes any need.
+ABOVE_TOKEN = Threshold(1, inclusive=False)
+POSITIVE = Threshold(0, inclusive=False)
 
 
 @cache
-def is_productive() -> Column:
+def is_productive(threshold: Threshold = PRODUCTIVE) -> Column:
     """Whether a component line is a real need rather than a by-product."""
-    return F.col("required_qty") >= MIN_REQUIRED_QTY
+    return reaches(F.col("required_qty"), threshold)
 
 
 @cache
@@ -44,23 +47,23 @@ def material_lines(components: DataFrame) -> DataFrame:
     return with_values(components, "material_id").where(is_productive())
 
 
-def demand_lines(components: DataFrame) -> DataFrame:
+def demand_lines(components: DataFrame, threshold: Threshold = PRODUCTIVE) -> DataFrame:
     """The productive lines that name an order, a material and a description."""
-    return with_values(components, *DEMAND_KEY).where(is_productive())
+    return with_values(components, *DEMAND_KEY).where(is_productive(threshold))
 
 
 def open_lines(components: DataFrame) -> DataFrame:
     """The demand lines that have something left to withdraw."""
-    return demand_lines(components).where(signed_pending() > 0)
+    return demand_lines(components).where(reaches(signed_pending(), POSITIVE))
 
 
 def _sum_lines(lines: DataFrame, measure: Column, name: str, scope: Sequence[str]) -> DataFrame:
     return lines.groupBy(*scope, *DEMAND_KEY).agg(total(measure).alias(name))
 
 
-def gross_demand(components: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def gross_demand(components: DataFrame, scope: Sequence[str] = (), threshold: Threshold = PRODUCTIVE) -> DataFrame:
     """The full ``required_qty`` per order, material and description, whatever was withdrawn."""
-    return _sum_lines(demand_lines(components), F.col("required_qty"), "required_qty", scope)
+    return _sum_lines(demand_lines(components, threshold), F.col("required_qty"), "required_qty", scope)
 
 
 def signed_demand(components: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -113,9 +116,9 @@ def slot_totals(schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return dated.groupBy(*scope, "order_id", "sequenced_at").agg(total("scheduled_qty").alias("scheduled_qty"))
 
 
-def real_slots(schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The times at which an order is scheduled for more than a token quantity."""
-    return slot_totals(schedules, scope).where(F.col("scheduled_qty") > MIN_REQUIRED_QTY)
+def real_slots(schedules: DataFrame, scope: Sequence[str] = (), threshold: Threshold = ABOVE_TOKEN) -> DataFrame:
+    """The times at which an order is scheduled for enough in all, by default for more than a token quantity."""
+    return slot_totals(schedules, scope).where(reaches(F.col("scheduled_qty"), threshold))
 
 
 def with_order_dates(demand: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -130,8 +133,8 @@ def order_needs(components: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def dated_demand(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Gross demand of lines above one unit, dated by the order's first slot above one unit."""
-    demand = gross_demand(components.where(F.col("required_qty") > MIN_REQUIRED_QTY), scope)
-    return with_order_dates(demand, real_slots(schedules, scope), scope)
+    demand = gross_demand(components, scope, ABOVE_TOKEN)
+    return with_order_dates(demand, real_slots(schedules, scope, ABOVE_TOKEN), scope)
 
 
 def with_machine_slots(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -143,5 +146,12 @@ def with_machine_slots(components: DataFrame, schedules: DataFrame, scope: Seque
 
 def lines_per_slot(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each line with a positive need, once for every dated slot of its order on its own machine."""
-    needed = components.where(F.col("required_qty") > 0)
+    needed = components.where(is_productive(POSITIVE))
     return with_values(with_machine_slots(needed, schedules, scope), "sequenced_at")
+
+
+def slot_counts(components: DataFrame, schedules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The lines of :func:`lines_per_slot` once each, with the number of ``slots`` that they are repeated for."""
+    keys = [*scope, "machine", "order_id"]
+    counts = with_values(schedules, "sequenced_at").groupBy(*keys).agg(F.count("*").alias("slots"))
+    return join_matching_nulls(components.where(is_productive(POSITIVE)), counts.hint("rebalance"), keys)

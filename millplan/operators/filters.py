@@ -1,6 +1,23 @@
 """Row filters that many operators share."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Threshold(NamedTuple):
+    """A least quantity. If it is ``inclusive``, the ``bound`` itself is enough."""
+
+    bound: float | Decimal
+    inclusive: bool
+
+
+def reaches(quantity: Column, threshold: Threshold) -> Column:
+    """Whether a decimal quantity is enough, compared exactly with the bound as it is written. Null stays null."""
+    bound = F.lit(Decimal(str(threshold.bound)))
+    return quantity >= bound if threshold.inclusive else quantity > bound
 
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:

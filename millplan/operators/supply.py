@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import parse_quantity, parse_time
+from millplan.functions.parsing import STANDARD_FORMATS, CellFormats, parse_quantity, parse_time
 from millplan.functions.quantities import floor_at_zero, nan_to_null, or_zero
 from millplan.operators.filters import with_values
 from millplan.operators.joins import lookup
@@ -19,25 +19,24 @@ UNKNOWN_LEAD_DAYS = 999
 
 
 @cache
-def _read(parse: Callable[[Column], Column], name: str) -> Column:
-    return parse(F.col(name))
+def _read(parse: Callable[..., Column], name: str, *options: object) -> Column:
+    return parse(F.col(name), *options)
 
 
-def typed_stock(stock: DataFrame) -> DataFrame:
+def typed_stock(stock: DataFrame, formats: CellFormats = STANDARD_FORMATS) -> DataFrame:
     """Add ``on_hand_qty``, null where the cell text is no number, and blank out NaN thicknesses."""
-    return stock.withColumns(
-        {"on_hand_qty": _read(parse_quantity, "on_hand_raw"), "thickness_mm": _read(nan_to_null, "thickness_mm")}
-    )
+    on_hand = _read(parse_quantity, "on_hand_raw", formats.scale)
+    return stock.withColumns({"on_hand_qty": on_hand, "thickness_mm": _read(nan_to_null, "thickness_mm")})
 
 
-def typed_receipts(receipts: DataFrame) -> DataFrame:
+def typed_receipts(receipts: DataFrame, formats: CellFormats = STANDARD_FORMATS) -> DataFrame:
     """Supply orders with their quantity and date text as typed values, null where unreadable."""
     return receipts.select(
         "material_id",
         "order_id",
-        _read(parse_quantity, "ordered_raw").alias("ordered_qty"),
-        _read(parse_quantity, "delivered_raw").alias("delivered_qty"),
-        _read(parse_time, "due_raw").alias("due_at"),
+        _read(parse_quantity, "ordered_raw", formats.scale).alias("ordered_qty"),
+        _read(parse_quantity, "delivered_raw", formats.scale).alias("delivered_qty"),
+        _read(parse_time, "due_raw", formats.time_format).alias("due_at"),
     )
 
 
@@ -87,6 +86,11 @@ def known_dies(stock: DataFrame) -> DataFrame:
     return strips.groupBy("material_id").agg(F.min("forming_die").alias("forming_die"))
 
 
+def undelivered() -> Column:
+    """What was ordered less what was delivered: negative after too large a delivery, null if either is unknown."""
+    return F.col("ordered_qty") - F.col("delivered_qty")
+
+
 @cache
 def open_quantity() -> Column:
     """What a supply order has yet to deliver. An unknown delivery leaves the whole order open."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.audits.folders import VALID, folder_verdicts, missing_inputs
+from millplan.functions.parsing import STANDARD_FORMATS, CellFormats
 from millplan.functions.quantities import as_doubles, or_zero
 from millplan.functions.times import run_id, run_stamp
 from millplan.operators.grouping import last_per_key
@@ -36,7 +37,12 @@ class FolderRuns(NamedTuple):
 
     def valid_runs(self) -> DataFrame:
         """The folders that were planned, even if their plan is empty."""
-        return self.verdicts.where(F.col("verdict") == VALID).select(*FOLDER)
+        return valid_folders(self.verdicts)
+
+
+def valid_folders(verdicts: DataFrame) -> DataFrame:
+    """The folders that a plan can be made from."""
+    return verdicts.where(F.col("verdict") == VALID).select(*FOLDER)
 
 
 def plan_folders(
@@ -44,14 +50,18 @@ def plan_folders(
     manifest: Manifest,
     rule: Rule = with_inbound,
     check_missing: Callable[[DataFrame], None] | None = None,
+    formats: CellFormats = STANDARD_FORMATS,
 ) -> FolderRuns:
     """Validate every folder and plan the valid ones."""
-    missing, verdicts, exports = read_folders(files, manifest, check_missing)
+    missing, verdicts, exports = read_folders(files, manifest, check_missing, formats)
     return FolderRuns(missing, verdicts, rule(exports))
 
 
 def read_folders(
-    files: DataFrame, manifest: Manifest, check_missing: Callable[[DataFrame], None] | None = None
+    files: DataFrame,
+    manifest: Manifest,
+    check_missing: Callable[[DataFrame], None] | None = None,
+    formats: CellFormats = STANDARD_FORMATS,
 ) -> tuple[DataFrame, DataFrame, Exports]:
     """The folders' missing files, their verdicts, and the exports of the valid ones.
 
@@ -62,7 +72,7 @@ def read_folders(
     missing = missing_inputs(listing, manifest)
     if check_missing:
         check_missing(missing)
-    rows = materialize(export_rows(lookup(files, missing, FOLDER, "left_anti"), manifest))
+    rows = materialize(export_rows(lookup(files, missing, FOLDER, "left_anti"), manifest, formats))
     verdicts = materialize(folder_verdicts(listing, rows, manifest).select(*FOLDER, "verdict"))
 
     data = rows.where(~is_header_row()).join(verdicts.where(F.col("verdict") != VALID), list(FOLDER), "left_anti")
@@ -125,11 +135,13 @@ class PlanStore:
         """The rows that belong to folders which have not been handled yet."""
         return rows.join(self._record.read(), list(FOLDER), "left_anti") if self._record.batches() else rows
 
-    def catch_up(self, files: DataFrame, manifest: Manifest, rule: Rule = with_inbound) -> None:
+    def catch_up(
+        self, files: DataFrame, manifest: Manifest, rule: Rule = with_inbound, formats: CellFormats = STANDARD_FORMATS
+    ) -> None:
         """Plan and save the folders that are not recorded yet. With none, the store stays as it is."""
         files = self.unrecorded(files)
         if not (self._record.batches() and files.isEmpty()):
-            self.save(plan_folders(files, manifest, rule))
+            self.save(plan_folders(files, manifest, rule, formats=formats))
 
     def runs(self) -> DataFrame:
         """The verdict and the figures of each handled folder, with the number of the last call to handle it."""

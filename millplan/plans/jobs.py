@@ -1,6 +1,7 @@
 """Jobs that make a plan and publish it.
 
-``report_format`` is ``parquet``, or ``csv`` or ``xlsx`` for a copy beside the Parquet table.
+``report_format`` is ``parquet``, or ``csv`` or ``xlsx`` for a copy beside the Parquet table. The jobs over
+workbooks take the ``scale`` and the ``time_format`` of :class:`~millplan.functions.parsing.CellFormats`.
 """
 
 import logging
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millplan.audits.folders import VALID
+from millplan.functions.parsing import SCALE, CellFormats
 from millplan.functions.times import plant_time
 from millplan.job import InputError, job
 from millplan.plans import rules, snapshots
@@ -142,12 +144,14 @@ def plan_from_workbooks(
     output: str | None = None,
     rule: str = STANDARD_RULE,
     fail_if_invalid: bool = False,
+    scale: int = SCALE,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Validate every folder of exported workbooks, and store and deliver a plan for each valid one.
 
     A folder that fails does not stop the others; ``fail_if_invalid`` raises once they are done.
     """
-    tables, store = Tables(spark, source), _store_for(spark, output, rule)
+    tables, store = Tables(spark, source, CellFormats(scale, time_format)), _store_for(spark, output, rule)
 
     def report_missing(missing: DataFrame) -> None:
         stored, path = store.stage_missing(missing)
@@ -156,7 +160,7 @@ def plan_from_workbooks(
             for complaint in _missing_by_folder(stored):
                 log.warning(complaint)
 
-    runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), report_missing)
+    runs = plan_folders(tables.files, tables.manifest, rules.rule_named(rule), report_missing, tables.formats)
     return _save(runs, store, fail_if_invalid)
 
 
@@ -169,13 +173,15 @@ def plan_folder(
     run_at: datetime | None = None,
     machines: tuple[str, ...] = MACHINES,
     rule: str = STANDARD_RULE,
+    scale: int = SCALE,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Plan the one folder of workbooks that a planner has just exported, or fail and say what it lacks."""
     files = files_in_folders(single_folder(spark, source, plant_id, run_at or datetime.now().replace(microsecond=0)))
     manifest = Manifest.for_machines(machines)
     if rule != STANDARD_RULE:
         manifest = manifest.of_kind("schedules", "components", "stock")
-    runs = plan_folders(files, manifest, rules.rule_named(rule), _refuse_missing)
+    runs = plan_folders(files, manifest, rules.rule_named(rule), _refuse_missing, CellFormats(scale, time_format))
     return _save(runs, _store_for(spark, output, rule), fail=True)
 
 
@@ -214,16 +220,21 @@ def _complain(message: str, fail: bool) -> None:
 
 @job
 def backfill_plan_runs(
-    spark: SparkSession, source: str, output: str | None = None, stops: tuple[datetime, ...] = DEFAULT_BACKFILL_STOPS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    stops: tuple[datetime, ...] = DEFAULT_BACKFILL_STOPS,
+    scale: int = SCALE,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Plan a whole archive of folders, skipping those already recorded, and return the record of runs.
 
     The folders before each of the ``stops`` are stored and recorded in a call of their own, which
     limits what an interruption can cost. A last call takes whatever is left.
     """
-    tables = Tables(spark, source)
+    tables, formats = Tables(spark, source), CellFormats(scale, time_format)
     store = PlanStore(spark, output_folder(spark, output))
     for stop in stops:
-        store.catch_up(tables.files.where(F.col("run_at") < plant_time(stop)), tables.manifest)
-    store.catch_up(tables.files, tables.manifest)
+        store.catch_up(tables.files.where(F.col("run_at") < plant_time(stop)), tables.manifest, formats=formats)
+    store.catch_up(tables.files, tables.manifest, formats=formats)
     return store.runs().select(*FOLDER, "verdict", "plan_rows", "short_rows", "call_no")

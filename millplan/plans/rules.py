@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.operators import demand, netting
-from millplan.operators.joins import join_spreading_nulls
+from millplan.operators.joins import join_spreading_nulls, stack
 from millplan.operators.sequence import has_hot_key
 from millplan.operators.supply import STRIP_GROUP, available_stock, open_supply, positive_stock
 from millplan.sources.exports import Exports
@@ -59,8 +59,9 @@ def line_level(exports: Exports, group: str = STRIP_GROUP) -> DataFrame:
     stock = positive_stock(exports.stock, group, scope)
     stocked = join_spreading_nulls(lines, stock, [*scope, "material_id"], [*demand.ORDER_TURN, "required_qty"], "left")
     order = [*netting.PRIORITY, "item_no", "required_qty", *netting.STOCK_TIE_BREAK]
-    # Slots multiply the lines, so only the pairs themselves tell whether a material is too large for one task.
-    is_hot = has_hot_key(stocked, [*scope, "material_id"])
+    # Slots and stock rows multiply the lines, so their numbers tell whether a material is too large for one task.
+    factors = stack(demand.slot_counts(exports.components, exports.schedules, scope), stock)
+    is_hot = has_hot_key(factors, [*scope, "material_id"], "sum(slots) * greatest(count(on_hand_qty), 1)")
     rows = netting.with_cumulative_demand(stocked, "required_qty", order, scope, is_hot).withColumns(
         {
             "opening_balance": F.col("on_hand_qty"),

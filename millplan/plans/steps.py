@@ -6,12 +6,12 @@ Each shows the output of the same operator that the planning rules are composed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import parse_time
+from millplan.functions.parsing import SCALE, CellFormats, parse_time
 from millplan.functions.quantities import or_zero
 from millplan.functions.times import run_id
 from millplan.job import job
 from millplan.operators import balance, demand, netting, supply
-from millplan.operators.filters import with_values
+from millplan.operators.filters import Threshold, with_values
 from millplan.operators.sequence import numbered
 from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.plans.snapshots import listed_rows
@@ -38,9 +38,11 @@ def union_sources(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def filter_min_quantity(spark: SparkSession, source: str) -> DataFrame:
-    """Keep the component lines that are real needs rather than scrap."""
-    return Tables(spark, source).components.where(demand.is_productive())
+def filter_min_quantity(
+    spark: SparkSession, source: str, bound: float = demand.PRODUCTIVE.bound, inclusive: bool = True
+) -> DataFrame:
+    """Keep the component lines that require enough, by default to be real needs rather than scrap."""
+    return Tables(spark, source).components.where(demand.is_productive(Threshold(bound, inclusive)))
 
 
 @job
@@ -74,9 +76,11 @@ def sum_schedule(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def filter_group_total(spark: SparkSession, source: str) -> DataFrame:
-    """Keep the times at which an order is scheduled for more than one piece in all."""
-    return demand.real_slots(Tables(spark, source).schedules)
+def filter_group_total(
+    spark: SparkSession, source: str, bound: float = demand.ABOVE_TOKEN.bound, inclusive: bool = False
+) -> DataFrame:
+    """Keep the times at which an order is scheduled for enough in all, by default for more than one piece."""
+    return demand.real_slots(Tables(spark, source).schedules, threshold=Threshold(bound, inclusive))
 
 
 @job
@@ -99,9 +103,9 @@ def project_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def coerce_number(spark: SparkSession, source: str) -> DataFrame:
-    """Show the number that each stock quantity text is read as."""
-    return Tables(spark, source).stock.select("material_id", "on_hand_raw", "on_hand_qty")
+def coerce_number(spark: SparkSession, source: str, scale: int = SCALE) -> DataFrame:
+    """Show the number that each stock quantity text is read as, to ``scale`` decimal places."""
+    return Tables(spark, source, CellFormats(scale)).stock.select("material_id", "on_hand_raw", "on_hand_qty")
 
 
 @job
@@ -123,16 +127,17 @@ def filter_positive_stock(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def coerce_timestamp(spark: SparkSession, source: str) -> DataFrame:
-    """Show the time that each due date text is read as."""
-    receipts = Tables(spark, source).read("receipts")
-    return receipts.select("material_id", "order_id", "due_raw", parse_time(F.col("due_raw")).alias("due_at"))
+def coerce_timestamp(spark: SparkSession, source: str, time_format: str | None = None) -> DataFrame:
+    """Show the time that each due date text is read as, by a ``time_format`` or else in the standard forms."""
+    receipts = Tables(spark, source).read("receipts").select("material_id", "order_id", "due_raw")
+    return receipts.withColumn("due_at", parse_time(F.col("due_raw"), time_format))
 
 
 @job
 def subtract_quantities(spark: SparkSession, source: str) -> DataFrame:
-    """Give each supply order what it has yet to deliver."""
-    return Tables(spark, source).receipts.withColumn("open_qty", supply.open_quantity())
+    """Give each supply order the ``open_qty`` that a plan counts on, and the plain ``difference_qty`` behind it."""
+    differences = {"open_qty": supply.open_quantity(), "difference_qty": supply.undelivered()}
+    return Tables(spark, source).receipts.withColumns(differences)
 
 
 @job

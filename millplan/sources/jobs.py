@@ -31,9 +31,11 @@ def ingest_components(spark: SparkSession, source: str, output: str | None = Non
 
 
 @job
-def ingest_schedules(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_schedules(
+    spark: SparkSession, source: str, output: str | None = None, time_format: str | None = None
+) -> DataFrame:
     """Load all machines' new schedule workbooks into one typed table, with dates from cells or text."""
-    return _ingest(spark, source, output, "schedules")
+    return _ingest(spark, source, output, "schedules", time_format)
 
 
 @job
@@ -48,9 +50,11 @@ def ingest_receipts(spark: SparkSession, source: str, output: str | None = None)
     return _ingest(spark, source, output, "receipts")
 
 
-def _ingest(spark: SparkSession, source: str, output: str | None, kind: str) -> DataFrame:
+def _ingest(
+    spark: SparkSession, source: str, output: str | None, kind: str, time_format: str | None = None
+) -> DataFrame:
     tables, folder = Tables(spark, source), output_folder(spark, output)
     table = IngestedExport(spark, folder, kind)
-    table.load(tables.find_files(lasting_ids=True), tables.manifest)
+    table.load(tables.find_files(lasting_ids=True), tables.manifest, time_format)
     save_table(table.unreadable_files(), folder, f"unreadable_{kind}")
     return table.rows()

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millplan.functions.parsing import STANDARD_FORMATS, CellFormats
 from millplan.operators.supply import typed_receipts, typed_stock
 from millplan.sources.exports import Exports
 from millplan.sources.folders import files_below, files_in_table, spread
@@ -20,6 +21,7 @@ class Tables:
 
     spark: SparkSession
     source: str
+    formats: CellFormats = STANDARD_FORMATS
 
     def _path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
@@ -54,12 +56,12 @@ class Tables:
     @cached_property
     def stock(self) -> DataFrame:
         """The stock rows of all groups, typed."""
-        return typed_stock(self.read("stock"))
+        return typed_stock(self.read("stock"), self.formats)
 
     @cached_property
     def receipts(self) -> DataFrame:
         """The supply orders, typed."""
-        return typed_receipts(self.read("receipts"))
+        return typed_receipts(self.read("receipts"), self.formats)
 
     @cached_property
     def master(self) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import parse_quantity, parse_time
+from millplan.functions.parsing import STANDARD_FORMATS, CellFormats, parse_quantity, parse_time
 from millplan.session import ship_with_tasks
 from millplan.sources.manifest import EXPORT_COLUMNS, HEADERS, Manifest
 from millplan.sources.xlsx import NUMBER, TEXT, TIME, read_first_sheet
@@ -67,17 +67,19 @@ def cell_value(column: str, *kinds: str) -> Column:
 
 
 @cache
-def typed_column(name: str) -> Column:
+def typed_column(name: str, formats: CellFormats = STANDARD_FORMATS) -> Column:
     """An export column, read from the cells of a sheet row. Ids are text, however they were stored."""
     if name == "thickness_mm":
         return cell_value(name, NUMBER).cast("double")
+    if name == "sequenced_at" and formats.time_format:
+        return F.coalesce(parse_time(cell_value(name, TIME)), parse_time(cell_value(name, TEXT), formats.time_format))
     if name == "sequenced_at":
         return parse_time(cell_value(name, TIME, TEXT))
     value = cell_value(name, TEXT, NUMBER)
-    return parse_quantity(value) if name.endswith("_qty") else value
+    return parse_quantity(value, formats.scale) if name.endswith("_qty") else value
 
 
-def export_rows(files: DataFrame, manifest: Manifest) -> DataFrame:
+def export_rows(files: DataFrame, manifest: Manifest, formats: CellFormats = STANDARD_FORMATS) -> DataFrame:
     """Decode the listed files into one table with the typed columns of every kind of export.
 
     ``export_kind`` and ``machine`` come from the manifest. In each file's header row, ``headers``
@@ -91,7 +93,7 @@ def export_rows(files: DataFrame, manifest: Manifest) -> DataFrame:
             "export_kind": manifest.file_entry["export_kind"],
             "machine": manifest.file_entry["machine"],
             "headers": F.when(is_header_row(), F.col("cells.header")),
-            **{name: typed_column(name) for name in columns},
+            **{name: typed_column(name, formats) for name in columns},
         }
     ).drop("cells")
 
