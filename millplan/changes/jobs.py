@@ -4,14 +4,16 @@ The merging jobs store one delivery for what arrived before each of their ``cuto
 the rest. Run again with the same ``output``, they continue from what is stored.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millplan.changes import history
+from millplan.changes import backtest, history
 from millplan.changes.live import LivePlan
 from millplan.changes.merging import ComponentTable, MergedTable, StockTable, deliveries
+from millplan.functions.times import EXPORT_DAY
 from millplan.job import job
+from millplan.plans.publishing import log_summary
 from millplan.sources.tables import Tables
 from millplan.storage.scratch import output_folder, save_table
 
@@ -86,3 +88,19 @@ def reconcile_stock_movements(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     movements = history.withdrawal_movements(tables.components, tables.read("component_changes"))
     return history.reconcile_stock(tables.read("stock_updates"), movements)
+
+
+@job
+def backtest_plan_verdicts(
+    spark: SparkSession, source: str, output: str | None = None, first_day: date = EXPORT_DAY, days: int = 56
+) -> DataFrame:
+    """Check whether the orders that the plan called covered or short withdrew their material by their planned day.
+
+    The table ``outcome_counts`` has the number of rows of each status and outcome.
+    """
+    tables, folder = Tables(spark, source), output_folder(spark, output)
+    outcomes = backtest.verdict_outcomes(tables.exports(), tables.read("component_changes"), first_day, days)
+    stored = save_table(outcomes, folder, "verdict_outcomes")
+    counts = save_table(backtest.outcome_counts(stored), folder, "outcome_counts")
+    log_summary(backtest.outcome_counts, counts, f"{folder}/outcome_counts")
+    return stored
