@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millplan.functions.times import HORIZON_START, HORIZON_WEEKS
 from millplan.job import job
-from millplan.plans.folder_runs import plan_folders
+from millplan.plans.folder_runs import plan_folders, read_folders, valid_folders
 from millplan.plans.rules import with_inbound
 from millplan.reports import machines, materials, runs, shortages, summaries
 from millplan.sources.tables import Tables
@@ -114,6 +114,14 @@ def plan_run_diff(spark: SparkSession, source: str) -> DataFrame:
     return runs.run_differences(planned.plan, planned.valid_runs())
 
 
+@job
+def explain_balance_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Explain why each material's balance moved between a plant's runs: by stock, supply, or which kind of order."""
+    tables = Tables(spark, source)
+    _, verdicts, exports = read_folders(tables.files, tables.manifest)
+    return runs.balance_changes(exports, valid_folders(verdicts))
+
+
 @job
 def shortage_aging(spark: SparkSession, source: str) -> DataFrame:
     """Find materials that stay short from one planning run to the next, and for how long."""

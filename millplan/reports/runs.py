@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import total
+from millplan.operators.balance import ledger
 from millplan.operators.demand import order_dates
 from millplan.operators.filters import with_values
-from millplan.operators.joins import lookup
+from millplan.operators.joins import lookup, stack
 from millplan.operators.netting import is_short
 from millplan.operators.sequence import following, has_hot_key, numbered, previous, row_number, scan
+from millplan.sources.exports import Exports
 from millplan.sources.folders import FOLDER
 
 _SIDES = ("old", "new")
@@ -20,6 +22,21 @@ def _in_sequence(runs: DataFrame, hot_plant: bool) -> DataFrame:
     return scan(runs, ["plant_id"], [run_at], neighbours, hot_plant)
 
 
+def _in_pairs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each row as the new ``side`` of the pair of runs that ends at its own, and as the old side of the next pair."""
+
+    def pair(side: str, old: str, new: str) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.col(old).alias("previous_run_at"), F.col(new).alias("run_at"))
+
+    pairs = F.inline(F.array(pair("new", "run_before", "run_at"), pair("old", "run_at", "run_after")))
+    in_runs = lookup(rows, _in_sequence(runs, has_hot_key(runs, ["plant_id"])), FOLDER)
+    return with_values(in_runs.select(*rows.drop("run_at").columns, pairs), "run_at", "previous_run_at")
+
+
+def _of_side(side: str, value: Column | str) -> Column:
+    return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)
+
+
 def run_differences(plans: DataFrame, runs: DataFrame) -> DataFrame:
     """The orders and materials whose state or quantity differs from the plant's run before.
 
@@ -28,29 +45,48 @@ def run_differences(plans: DataFrame, runs: DataFrame) -> DataFrame:
     demands = plans.groupBy(*FOLDER, "order_id", "material_id").agg(
         F.when(F.bool_or(is_short()), "short").otherwise("covered").alias("state"), F.sum("pending_qty").alias("qty")
     )
-
-    def pair(side: str, old: str, new: str) -> Column:
-        return F.struct(F.lit(side).alias("side"), F.col(old).alias("previous_run_at"), F.col(new).alias("run_at"))
-
-    def of_side(side: str, name: str) -> Column:
-        return F.when(F.col("side") == side, F.col(name))
-
-    # Each demand is the new side of the pair that ends at its run, and the old side of the next pair.
-    pairs = F.inline(F.array(pair("new", "run_before", "run_at"), pair("old", "run_at", "run_after")))
-    sides = lookup(demands, _in_sequence(runs, has_hot_key(runs, ["plant_id"])), FOLDER).select(
-        "plant_id", "order_id", "material_id", "state", "qty", pairs
-    )
     return (
-        with_values(sides, "run_at", "previous_run_at")
+        _in_pairs(demands, runs)
         .groupBy(*FOLDER, "order_id", "material_id", "previous_run_at")
         .agg(
-            *(F.coalesce(F.max(of_side(side, "state")), F.lit("absent")).alias(f"{side}_state") for side in _SIDES),
-            *(total(of_side(side, "qty")).alias(f"{side}_qty") for side in _SIDES),
+            *(F.coalesce(F.max(_of_side(side, "state")), F.lit("absent")).alias(f"{side}_state") for side in _SIDES),
+            *(total(_of_side(side, "qty")).alias(f"{side}_qty") for side in _SIDES),
         )
         .where((F.col("old_state") != F.col("new_state")) | (F.col("old_qty") != F.col("new_qty")))
     )
 
 
+def balance_changes(exports: Exports, runs: DataFrame) -> DataFrame:
+    """Each material's ``old_balance`` and ``new_balance`` in consecutive runs, and five effects that bridge the two.
+
+    Those are the changes in stock and in open supply, and in the pending demand of new, closed and running orders.
+    An order is new or closed if the other run has no component line of it at all, whatever its material.
+    """
+
+    def rise(amount: Column) -> Column:
+        return total(_of_side("new", amount)) - total(_of_side("old", amount))
+
+    def order_effect(kind: str) -> Column:
+        return (-rise(F.when(F.col("kind") == kind, F.col("pending_qty")))).alias(f"{kind}_order_effect")
+
+    order = [*FOLDER, "order_id"]
+    listed = _in_pairs(with_values(exports.components, "order_id").select(*order).distinct(), runs)
+    kind = F.when(F.count("*") == 2, "running").when(F.max("side") == "new", "new").otherwise("closed")
+    demand = _in_pairs(ledger(exports.components, scope=order), runs)
+    entries = stack(
+        lookup(demand, listed.groupBy(*order).agg(kind.alias("kind")), order),
+        _in_pairs(ledger(stock=exports.stock, receipts=exports.receipts, scope=FOLDER), runs),
+    )
+    balance = F.col("on_hand_qty") + F.col("inbound_qty") - F.col("pending_qty")
+    return entries.groupBy(*FOLDER, "material_id", "previous_run_at").agg(
+        total(_of_side("old", balance)).alias("old_balance"),
+        rise(F.col("on_hand_qty")).alias("stock_effect"),
+        rise(F.col("inbound_qty")).alias("inbound_effect"),
+        *map(order_effect, ("new", "closed", "running")),
+        total(_of_side("new", balance)).alias("new_balance"),
+    )
+
+
 def shortage_spells(plans: DataFrame, runs: DataFrame) -> DataFrame:
     """Each plant's stretches of consecutive runs in which a material is short."""
     hot_plant = has_hot_key(runs, ["plant_id"])
