@@ -51,12 +51,18 @@ def usages(components: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def multi_level_requirements(components: DataFrame, stock: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Net every unlooped material, with what its products have to make as ``dependent_qty`` on top.
+    """The :func:`requirements` of the linked materials that are neither on nor behind a loop."""
+    netted = requirements(materialize(usages(components, receipts)), components, stock, receipts)
+    return with_values(netted, "chain_level").drop("looped")
 
-    A material's products all lie on lower levels, so one pass per level carries the needs upstream.
-    Stock of every group counts, since the inputs are coils as well as strip.
+
+def requirements(recipe: DataFrame, components: DataFrame, stock: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Net every material, with what its products in a stored recipe have to make as ``dependent_qty`` on top.
+
+    A material's products all lie on lower levels, so one pass per level carries the needs upstream. Looped and
+    unlinked materials have no level and only their own needs. Stock of every group counts, since the inputs are
+    coils as well as strip.
     """
-    recipe = materialize(usages(components, receipts))
     amounts = stack(
         pending_totals(components, "material_id"),
         stock.select("material_id", F.col("on_hand_qty").alias("supply")),
@@ -65,13 +71,14 @@ def multi_level_requirements(components: DataFrame, stock: DataFrame, receipts:
     )
     materials = amounts.groupBy("material_id").agg(
         F.max("chain_level").alias("chain_level"),
+        F.coalesce(F.max("looped"), F.lit(False)).alias("looped"),
         total("pending_qty").alias("pending_qty"),
         total("supply").alias("opening_balance"),
     )
-    materials = materialize(with_values(materials, "chain_level"))
+    materials = materialize(with_values(materials, "material_id"))
 
     planned = Accumulated()
-    planned.add(_netted(materials.where(F.col("chain_level") == 0).withColumn("dependent_qty", F.lit(0.0))))
+    planned.add(_netted(materials.where(or_zero("chain_level") == 0).withColumn("dependent_qty", F.lit(0.0))))
     for level in range(1, materials.agg(or_zero(F.max("chain_level"))).first()[0] + 1):
         products = planned.read().select(F.col("material_id").alias("source"), "planned_qty")
         inputs = (

@@ -1,11 +1,15 @@
 """Jobs that follow chains of materials and of shortages to their end."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from millplan.functions.times import EXPORT_DAY
 from millplan.job import job
 from millplan.plans.rules import with_inbound
 from millplan.sources.tables import Tables
-from millplan.structure import bill_of_materials, knock_on
+from millplan.storage.scratch import materialize
+from millplan.structure import bill_of_materials, knock_on, recovery
 
 
 @job
@@ -29,6 +33,17 @@ def multi_level_requirements(spark: SparkSession, source: str) -> DataFrame:
     return bill_of_materials.multi_level_requirements(tables.components, tables.stock, tables.receipts)
 
 
+@job
+def shortage_recovery_dates(
+    spark: SparkSession, source: str, today: date = EXPORT_DAY, default_lead_days: int = 7
+) -> DataFrame:
+    """Tell how soon each missing material can be ready if its missing inputs are made first, and where to start."""
+    tables = Tables(spark, source)
+    recipe = materialize(bill_of_materials.usages(tables.components, tables.receipts))
+    netted = bill_of_materials.requirements(recipe, tables.components, tables.stock, tables.receipts)
+    return recovery.recovery_dates(netted, recipe, tables.master, today, default_lead_days)
+
+
 @job
 def shortage_propagation(spark: SparkSession, source: str) -> DataFrame:
     """Find knock-on shortages: orders that count on supply orders which themselves lack material."""
