@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millplan.allocation import actions, coil_cuts, pegging, release, resequencing, skip_short, substitutes, transfers
+from millplan.allocation import (
+    actions,
+    coil_cuts,
+    pegging,
+    rationing,
+    release,
+    resequencing,
+    skip_short,
+    substitutes,
+    transfers,
+)
 from millplan.job import job
 from millplan.operators.balance import material_balance
 from millplan.plans.folder_runs import read_folders
@@ -85,3 +95,10 @@ def plan_plant_transfers(spark: SparkSession, source: str, output: str | None =
     _, verdicts, exports = read_folders(tables.files, tables.manifest)
     runs = save_table(transfers.latest_valid_runs(verdicts), output_folder(spark, output), "plant_runs")
     return transfers.plan_transfers(transfers.plant_balances(exports, runs))
+
+
+@job
+def ration_slitter_capacity(spark: SparkSession, source: str, capacity_share: float = 0.2) -> DataFrame:
+    """Choose how much of each missing strip to make, within a share of it all, so that the most orders can run."""
+    exports = Tables(spark, source).exports()
+    return rationing.ration(rationing.strip_gaps(exports), capacity_share, exports.has_hot_material)
