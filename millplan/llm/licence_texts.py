@@ -47,6 +47,8 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+_BSD_THIRD_CLAUSE_OF_AN_AUTHOR = """3. The name of the author may not be used to endorse or promote products derived
+from this software without specific prior written permission."""
 
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
 held liable for any damages arising from the use of this software.
@@ -150,6 +152,7 @@ def whole_wordings() -> dict[str, list[str]]:
     for licence, text in TEXTS.items():
         titles = ["", *(f"{article} {name}" for article in ("", "The") for name in names.get(licence, ()))]
         wordings[licence] += [f"{title}\n\n{text}" for title in titles]
+    wordings["BSD-3-Clause"].append(_BSD.format(third_clause=_BSD_THIRD_CLAUSE_OF_AN_AUTHOR))
     return wordings
 
 

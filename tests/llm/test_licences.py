@@ -78,6 +78,7 @@ def test_holders_may_have_any_name_and_licences_may_stand_among_other_text(spark
         (f"Copyright (c) 2031 {names}\n\n{TEXTS['MIT']}", "MIT", ["MIT"]),
         (f"Copyright 2031 Acme\n\nAll rights reserved.\n\n{named_bsd(names)}", "BSD-3-Clause", ["BSD-3-Clause"]),
         (restyled(named_bsd("the Acme Research Institute of Elsewhere, Inc.")), "BSD-3-Clause", ["BSD-3-Clause"]),
+        (re.sub("Neither.* may", "The name of the author may not", named_bsd("Ann")), "BSD-3-Clause", ["BSD-3-Clause"]),
         (f"A tool that does things.\n\n{TEXTS['MIT']}", None, ["MIT"]),
         ("\n".join(bundle * 3), None, ["BSD-3-Clause", "CC-BY-4.0", "MIT", "MPL-1.1"]),
         (f"All rights reserved.\n{full_texts()['MPL-1.1']}", None, ["LicenseRef-All-Rights-Reserved", "MPL-1.1"]),
