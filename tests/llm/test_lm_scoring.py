@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from millplan.llm import jobs, lm_scoring
+from millplan.llm import jobs, lm_scoring, lots
 from millplan.llm.count_filter import LEVEL_COUNTS, LEVEL_STARTS, CountFilter, build_shard, mix, tags
 from millplan.llm.frames import BROADCAST_SETTING
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows, words_of
@@ -84,7 +84,7 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, sco
 
 
 def test_a_row_with_many_copies_is_routed_once_and_returned_as_often(spark, model, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "_COPIES_PER_RUN", 7)
+    monkeypatch.setattr(lots, "_COPIES_PER_RUN", 7)
     docs = documents(spark, [(None, "the cat")] * 100 + [(1, "the cat")] * 14 + [(2, None)])
     with configured(spark, {BROADCAST_SETTING: "0"}):
         routed = tuples(lm_scoring.score_texts(docs, model))
