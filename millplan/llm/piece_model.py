@@ -3,7 +3,6 @@
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ class PieceModel:
         self._pieces = self._whole.id_to_piece(list(range(len(self._whole))))
         self._may_cut = MARKER in self._pieces and not any(map(_CROSSING.search, self._pieces))
         self.begin_id, self.end_id = self._whole.bos_id(), self._whole.eos_id()
+        self._decoding = None
 
     def mark(self, text: str) -> bytes:
         """The text as the model normalises it, with its dummy prefix."""
@@ -59,7 +59,6 @@ class PieceModel:
             for ids in self._bare.encode(chunks[first : first + CHUNKS_PER_CALL], num_threads=1):
                 yield array("i", ids).tobytes()
 
-    @cached_property
     def token_bytes(self) -> list[bytes]:
         """What each id stands for in the middle of a text."""
 
@@ -73,6 +72,7 @@ class PieceModel:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null ids are skipped, and ids that the model lacks read as unknown."""
+        self._decoding = self._decoding or self._decoding_tables()
         surfaces, is_control, is_silent, is_continuation = self._decoding
         size, flat = len(self._pieces), lists.flatten()
         ids = flat.drop_null().to_numpy()
@@ -90,13 +90,12 @@ class PieceModel:
         content, offsets = raw_bytes(surfaces.take(ids))
         return pa.array(map(_repaired, cut_bytes(content, offsets[starts]).to_pylist()), pa.string())
 
-    @cached_property
-    def _decoding(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    def _decoding_tables(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of all ids, then of all as a text's first, then a stray byte; and three flags for each id.
 
         A silent id leaves the text unbegun, so that the id after it still loses the dummy prefix.
         """
-        model, ids, inner = self._whole, range(len(self._pieces)), self.token_bytes
+        model, ids, inner = self._whole, range(len(self._pieces)), self.token_bytes()
         word = next(at for at in ids if re.fullmatch(rb" \w+", inner[at]))
         first = [inner[at] if model.is_byte(at) else model.decode([at]).encode() for at in ids]
         return (

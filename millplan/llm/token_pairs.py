@@ -39,7 +39,7 @@ class TokenizerPair:
         )
         entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         decoded = [(entry or "").translate(_HIDDEN).encode("latin-1", "replace") for entry in entries]
-        self._token_bytes = [pa.array(side, pa.large_binary()) for side in (decoded, self._model.token_bytes)]
+        self._token_bytes = [pa.array(side, pa.large_binary()) for side in (decoded, self._model.token_bytes())]
 
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The columns ``ids_a``, ``closes_a``, ``ids_b`` and ``closes_b`` for the texts."""
