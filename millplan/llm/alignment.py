@@ -27,6 +27,9 @@ ship_with_tasks(__name__)
 TOKEN_COLUMNS = ("ids_a", "closes_a", "ids_b", "closes_b")
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+# A slice takes some forty times its size while it is worked on.
+_SLICE_BYTES = 2 << 20
+
 
 def align_distinct_texts(docs: DataFrame, definitions: Definitions) -> DataFrame:
     """A stored row for each distinct whole ``text``, with its ``digest``, its number of ``copies`` and its tokens.
@@ -41,9 +44,10 @@ def align_distinct_texts(docs: DataFrame, definitions: Definitions) -> DataFrame
     tokenizers = per_worker(docs.sparkSession, TokenizerPair, tuple(definitions))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            passed = {name: batch[name] for name in ("digest", "copies")}
-            yield pa.record_batch(passed | tokenizers().align(batch["text"]))
+        for batch in batches:
+            for rows in slices(batch["text"], _SLICE_BYTES):
+                passed = {name: batch[name][rows] for name in ("digest", "copies")}
+                yield pa.record_batch(passed | tokenizers().align(batch["text"][rows]))
 
     distinct = docs.groupBy(text_or_empty().alias("text")).agg(F.count("*").alias("copies"))
     schema = "digest binary, copies bigint, " + ", ".join(f"{name} binary" for name in TOKEN_COLUMNS)
@@ -111,7 +115,7 @@ def per_document(docs: DataFrame, figures: DataFrame) -> DataFrame:
 
 def _in_slices(columns: tuple[pa.Array, ...]) -> Iterator[pa.RecordBatch]:
     texts = pa.record_batch(list(columns), names=TOKEN_COLUMNS)
-    return (texts[rows] for rows in slices(texts["ids_a"], max_bytes=1 << 20))
+    return (texts[rows] for rows in slices(texts["ids_a"], _SLICE_BYTES))
 
 
 def _side(texts: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

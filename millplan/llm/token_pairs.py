@@ -1,5 +1,6 @@
 """Two tokenizers side by side in a task: a byte-level BPE tokenizer, A, and a SentencePiece model, B."""
 
+import os
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ class TokenizerPair:
     """Tokenises texts both ways, and finds the byte offsets at which both end a token."""
 
     def __init__(self, definitions: tuple[str, bytes]):
+        # Spark gives a task one core. A pool of threads would gain nothing, and each would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, self._model = Tokenizer.from_str(definitions[0]), PieceModel(definitions[1])
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
