@@ -77,7 +77,10 @@ def decode_ids(encoded: DataFrame, definition: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.chunked_array([model().decode(lists[rows]) for rows in slices(lists)], pa.string()).combine_chunks()
+        # This worker may have opened lots before, and now runs beside one that does.
+        pa.default_memory_pool().release_unused()
+        parts = [model().decode(lists[rows]) for rows in slices(lists, max_bytes=1 << 20)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     return encoded.withColumn("decoded", decode("ids"))
 
