@@ -6,8 +6,10 @@ from millplan.audits import demand, folders, profiling, supply
 from millplan.job import job
 from millplan.operators.demand import DEMAND_KEY, dated_demand
 from millplan.operators.joins import stack
+from millplan.sources.date_formats import infer_date_formats
+from millplan.sources.folders import FOLDER
 from millplan.sources.tables import Tables
-from millplan.sources.workbooks import export_rows
+from millplan.sources.workbooks import export_rows, schedule_date_texts
 from millplan.storage.scratch import output_folder, save_table
 
 
@@ -32,6 +34,13 @@ def workbook_header_audit(spark: SparkSession, source: str) -> DataFrame:
     return folders.header_audit(export_rows(tables.files, tables.manifest), tables.manifest)
 
 
+@job
+def date_format_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Tell how each folder with text for dates writes them, and how many slots only that format would date."""
+    tables = Tables(spark, source)
+    return infer_date_formats(schedule_date_texts(tables.files, tables.manifest), "date_text", FOLDER)
+
+
 @job
 def component_line_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Account for every component line, and quarantine those lost through a missing value."""

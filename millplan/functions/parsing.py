@@ -33,7 +33,7 @@ class CellFormats:
     scale: int = SCALE
     """The number of decimal places that count. Quantities are rounded to them before anything else is done."""
     time_format: str | None = None
-    """A Spark datetime pattern, such as ``dd/MM/yyyy``, for times that are text."""
+    """A Spark datetime pattern, such as ``dd/MM/yyyy``, for times that are text. Workbooks also take ``infer``."""
 
 
 STANDARD_FORMATS = CellFormats()
@@ -72,11 +72,14 @@ def parse_time(raw: Column, time_format: str | None = None) -> Column:
         .when(text.rlike(_DOTTED_DATE), F.regexp_replace(text, _DOTTED_DATE, "$3-$2-$1"))
         .try_cast("timestamp_ntz")
     )
-    if time_format is None:
-        return standard
+    return standard if time_format is None else F.coalesce(parse_time_as(raw, time_format), standard)
+
+
+def parse_time_as(raw: Column, time_format: str) -> Column:
+    """Read a time without a zone by one Spark datetime pattern."""
     # Read in the session's zone, a time that its clocks skip in spring would move by an hour.
-    in_utc = F.try_to_timestamp(F.concat(F.lit("Z|"), text), F.lit(f"X|{time_format}"))
-    return F.coalesce(plant_time(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(in_utc), standard)
+    in_utc = F.try_to_timestamp(F.concat(F.lit("Z|"), F.trim(raw)), F.lit(f"X|{time_format}"))
+    return plant_time(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(in_utc)
 
 
 def parse_thickness(description: Column) -> Column:

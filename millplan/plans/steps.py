@@ -17,6 +17,7 @@ from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.plans.snapshots import listed_rows
 from millplan.reports import shortages, summaries
 from millplan.sinks.ordering import report_order
+from millplan.sources.date_formats import INFER, with_inferred_times
 from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS
 from millplan.sources.tables import Tables
@@ -128,8 +129,13 @@ def filter_positive_stock(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def coerce_timestamp(spark: SparkSession, source: str, time_format: str | None = None) -> DataFrame:
-    """Show the time that each due date text is read as, by a ``time_format`` or else in the standard forms."""
+    """Show the time that each due date text is read as, by a ``time_format`` or else in the standard forms.
+
+    With ``infer``, the format is the one that reads most of the table's texts.
+    """
     receipts = Tables(spark, source).read("receipts").select("material_id", "order_id", "due_raw")
+    if time_format == INFER:
+        return with_inferred_times(receipts, "due_raw", "due_at")
     return receipts.withColumn("due_at", parse_time(F.col("due_raw"), time_format))
 
 

@@ -1,6 +1,7 @@
 """Bulk decoding of workbooks. Tasks unpack the files; Spark expressions type the cells."""
 
 from collections.abc import Callable, Collection, Iterator
+from dataclasses import replace
 from functools import cache, partial
 from itertools import islice
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from millplan.functions.parsing import STANDARD_FORMATS, CellFormats, parse_quantity, parse_time
 from millplan.session import ship_with_tasks
+from millplan.sources.date_formats import INFER, with_inferred_times
+from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS, HEADERS, Manifest
 from millplan.sources.xlsx import NUMBER, TEXT, TIME, read_first_sheet
+from millplan.storage.scratch import materialize
 from millplan.storage.task_files import read_file
 
 ship_with_tasks(__name__)
@@ -83,8 +87,29 @@ def export_rows(files: DataFrame, manifest: Manifest, formats: CellFormats = STA
     """Decode the listed files into one table with the typed columns of every kind of export.
 
     ``export_kind`` and ``machine`` come from the manifest. In each file's header row, ``headers``
-    holds the known headers that were found, or null if the file cannot be read.
+    holds the known headers that were found, or null if the file cannot be read. With the time format
+    ``infer``, the given files of each folder vote on how their dates are written.
     """
+    if formats.time_format != INFER:
+        return _typed_rows(files, manifest, formats).drop("cells")
+    rows = _typed_rows(files, manifest, replace(formats, time_format=None))
+    stored = materialize(rows.withColumn("date_text", _date_text()).drop("cells"))
+    dated = with_inferred_times(stored, "date_text", "inferred_at", FOLDER)
+    return dated.withColumn("sequenced_at", F.coalesce("sequenced_at", "inferred_at")).drop("date_text", "inferred_at")
+
+
+def schedule_date_texts(files: DataFrame, manifest: Manifest) -> DataFrame:
+    """The folder of each row of the listed schedule workbooks, and its ``date_text`` if its date is given as text."""
+    schedules = files.where(manifest.of_kind("schedules").lists_file)
+    rows = sheet_rows(schedules, [HEADERS["sequenced_at"]], ignore_others=True)
+    return rows.select(*FOLDER, _date_text().alias("date_text"))
+
+
+def _date_text() -> Column:
+    return F.when(~is_header_row(), cell_value("sequenced_at", TEXT))
+
+
+def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> DataFrame:
     columns = dict.fromkeys(name for names in EXPORT_COLUMNS.values() for name in names)
     wanted = {HEADERS[name] for name in columns} | {header for _, header in manifest.needed_headers()}
     rows = sheet_rows(files.where(manifest.lists_file), wanted)
@@ -95,7 +120,7 @@ def export_rows(files: DataFrame, manifest: Manifest, formats: CellFormats = STA
             "headers": F.when(is_header_row(), F.col("cells.header")),
             **{name: typed_column(name, formats) for name in columns},
         }
-    ).drop("cells")
+    )
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], decode: Callable) -> Iterator[pa.RecordBatch]:
