@@ -91,11 +91,15 @@ def cue_phrase(cue: Column) -> Column:
 
 
 def _scan(text: Column, pattern: str) -> Column:
-    """Each leftmost match as ``value``, with the text from the match ``before`` and up to the match ``after``."""
+    """Each leftmost match as ``value``, with the text from the match ``before`` and up to the match ``after``.
+
+    A text without a match gives null, and is searched only once.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), 0).alias("value")
 
     def zipped(gaps: Column) -> Column:
-        return F.arrays_zip(gaps.alias("before"), values, F.slice(gaps, 2, F.size(gaps)).alias("after"))
+        matches = F.arrays_zip(gaps.alias("before"), values, F.slice(gaps, 2, F.size(gaps)).alias("after"))
+        return F.when(F.size(gaps) > 1, matches)
 
     # Passing the gaps in as a lambda's argument has the text split once.
     return F.transform(F.array(F.split(text, pattern)), zipped)[0]
