@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from millplan.audits.jobs import date_format_audit
+from millplan.cli import main
 from millplan.operators.supply import STRIP_GROUP
 from millplan.plans import jobs, steps
 from millplan.sources.date_formats import DATE_FORMATS, INFER, infer_date_formats, with_inferred_times
@@ -93,6 +94,13 @@ def test_each_folder_is_planned_by_its_own_format(spark, archive):
     assert_same_rows(covered, [(1, "1", at("03-04")), (2, "2", at("03-31")), (3, "1", at("03-04"))])
 
 
+def test_the_command_line_infers_the_format_of_a_plain_folder(spark, archive, tmp_path):
+    options = ["--output", str(tmp_path), "--machines", "M", "--time-format", INFER]
+    assert main(["plan_folder", f"{archive}/2/20250303_060000", *options]) == 0
+    plan = spark.read.parquet(str(tmp_path / "plans")).select("order_id", "sequenced_at", "status")
+    assert_same_rows(plan, [("2", at("03-31"), "Ok"), ("1", at("04-03"), "Programar"), ("3", None, "Programar")])
+
+
 def test_loaded_schedules_keep_their_date_cells(spark, archive):
     wanted = {1: ["03-04", "03-31", "03-20"], 2: ["04-03", "03-31", None], 3: ["03-04", "03-31", None]}
     assert_same_rows(
