@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millplan.audits import demand, folders, profiling, supply
+from millplan.functions.parsing import INFER, CellFormats
 from millplan.job import job
 from millplan.operators.demand import DEMAND_KEY, dated_demand
 from millplan.operators.joins import stack
+from millplan.plans.corrections import overturned_verdicts
 from millplan.sources.date_formats import infer_date_formats
 from millplan.sources.folders import FOLDER
+from millplan.sources.number_formats import infer_number_marks
 from millplan.sources.tables import Tables
-from millplan.sources.workbooks import export_rows, schedule_date_texts
+from millplan.sources.workbooks import QUANTITY_TEXTS, export_rows, quantity_texts, schedule_date_texts
 from millplan.storage.scratch import output_folder, save_table
 
 
@@ -41,6 +44,20 @@ def date_format_audit(spark: SparkSession, source: str) -> DataFrame:
     return infer_date_formats(schedule_date_texts(tables.files, tables.manifest), "date_text", FOLDER)
 
 
+@job
+def number_format_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Tell how each folder with text for quantities writes them, and how many cells its own format reads otherwise."""
+    tables = Tables(spark, source)
+    return infer_number_marks(quantity_texts(tables.files, tables.manifest), [*QUANTITY_TEXTS.values()], FOLDER)
+
+
+@job
+def misread_quantity_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Find the demand that the plan misjudges because stock or supply is written in a local form, such as ``1,5``."""
+    meant = Tables(spark, source, CellFormats(number_format=INFER))
+    return overturned_verdicts(Tables(spark, source).exports(), meant.stock, meant.receipts)
+
+
 @job
 def component_line_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Account for every component line, and quarantine those lost through a missing value."""

@@ -13,6 +13,8 @@ from millplan.functions.times import EPOCH, plant_time
 SCALE = QUANTITY.scale
 # Spark rounds to so many places when the sums of a plan outgrow its widest decimal.
 MAX_SCALE = 6
+# The value of a format option that leaves the choice to a vote of the export's texts.
+INFER = "infer"
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
@@ -33,7 +35,9 @@ class CellFormats:
     scale: int = SCALE
     """The number of decimal places that count. Quantities are rounded to them before anything else is done."""
     time_format: str | None = None
-    """A Spark datetime pattern, such as ``dd/MM/yyyy``, for times that are text. Workbooks also take ``infer``."""
+    """A Spark datetime pattern, such as ``dd/MM/yyyy``, for times that are text, or ``infer``."""
+    number_format: str | None = None
+    """The decimal mark, ``point`` or ``comma``, of quantities that are text in a local form, or ``infer``."""
 
 
 STANDARD_FORMATS = CellFormats()

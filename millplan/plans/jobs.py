@@ -1,7 +1,7 @@
 """Jobs that make a plan and publish it.
 
-``report_format`` is ``parquet``, or ``csv`` or ``xlsx`` for a copy beside the Parquet table. The jobs over
-workbooks take the ``scale`` and the ``time_format`` of :class:`~millplan.functions.parsing.CellFormats`.
+``report_format`` is ``parquet``, or ``csv`` or ``xlsx`` for a copy beside the Parquet table. The options
+``scale``, ``time_format`` and ``number_format`` are those of :class:`~millplan.functions.parsing.CellFormats`.
 """
 
 import logging
@@ -37,48 +37,74 @@ DEFAULT_BACKFILL_STOPS = (datetime(2025, 3, 8), datetime.max)
 
 @job
 def plan_with_inbound(
-    spark: SparkSession, source: str, output: str | None = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    report_format: str = "parquet",
+    number_format: str | None = None,
 ) -> DataFrame:
     """Tell which orders run short when stock plus undelivered supply is consumed in date order."""
-    return _publish_rule(rules.with_inbound, spark, source, output, report_format)
+    return _publish_rule(rules.with_inbound, spark, source, output, report_format, number_format)
 
 
 @job
 def plan_on_hand(
-    spark: SparkSession, source: str, output: str | None = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    report_format: str = "parquet",
+    number_format: str | None = None,
 ) -> DataFrame:
     """Tell which orders physical stock alone covers."""
-    return _publish_rule(rules.on_hand, spark, source, output, report_format)
+    return _publish_rule(rules.on_hand, spark, source, output, report_format, number_format)
 
 
 @job
 def plan_signed(
-    spark: SparkSession, source: str, output: str | None = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    report_format: str = "parquet",
+    number_format: str | None = None,
 ) -> DataFrame:
     """Net signed demand against stock, so that over-withdrawals give balance back."""
-    return _publish_rule(rules.signed, spark, source, output, report_format)
+    return _publish_rule(rules.signed, spark, source, output, report_format, number_format)
 
 
 @job
 def plan_gross(
-    spark: SparkSession, source: str, output: str | None = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    report_format: str = "parquet",
+    number_format: str | None = None,
 ) -> DataFrame:
     """Net each order's full requirement against stock, ignoring withdrawals."""
-    return _publish_rule(rules.gross, spark, source, output, report_format)
+    return _publish_rule(rules.gross, spark, source, output, report_format, number_format)
 
 
 @job
 def plan_line_level(
-    spark: SparkSession, source: str, output: str | None = None, report_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    report_format: str = "parquet",
+    number_format: str | None = None,
 ) -> DataFrame:
     """Net single component lines against positive stock, once per slot of their order."""
-    return _publish_rule(rules.line_level, spark, source, output, report_format)
+    return _publish_rule(rules.line_level, spark, source, output, report_format, number_format)
 
 
 def _publish_rule(
-    rule: rules.Rule, spark: SparkSession, source: str, output: str | None, report_format: str
+    rule: rules.Rule,
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    report_format: str,
+    number_format: str | None,
 ) -> DataFrame:
-    exports = Tables(spark, source).exports(with_receipts=rule is rules.with_inbound)
+    tables = Tables(spark, source, CellFormats(number_format=number_format))
+    exports = tables.exports(with_receipts=rule is rules.with_inbound)
     return publish(rule(exports), output_folder(spark, output), report_format)
 
 
@@ -92,9 +118,11 @@ def plan_strict_stock(
 
 
 @job
-def plan_time_phased(spark: SparkSession, source: str) -> DataFrame:
+def plan_time_phased(
+    spark: SparkSession, source: str, time_format: str | None = None, number_format: str | None = None
+) -> DataFrame:
     """Plan with supply counted only from its due date, to find orders whose strip comes too late."""
-    return time_phased(Tables(spark, source).exports())
+    return time_phased(Tables(spark, source, CellFormats(SCALE, time_format, number_format)).exports())
 
 
 @job
@@ -146,12 +174,14 @@ def plan_from_workbooks(
     fail_if_invalid: bool = False,
     scale: int = SCALE,
     time_format: str | None = None,
+    number_format: str | None = None,
 ) -> DataFrame:
     """Validate every folder of exported workbooks, and store and deliver a plan for each valid one.
 
     A folder that fails does not stop the others; ``fail_if_invalid`` raises once they are done.
     """
-    tables, store = Tables(spark, source, CellFormats(scale, time_format)), _store_for(spark, output, rule)
+    tables = Tables(spark, source, CellFormats(scale, time_format, number_format))
+    store = _store_for(spark, output, rule)
 
     def report_missing(missing: DataFrame) -> None:
         stored, path = store.stage_missing(missing)
@@ -175,13 +205,15 @@ def plan_folder(
     rule: str = STANDARD_RULE,
     scale: int = SCALE,
     time_format: str | None = None,
+    number_format: str | None = None,
 ) -> DataFrame:
     """Plan the one folder of workbooks that a planner has just exported, or fail and say what it lacks."""
     files = files_in_folders(single_folder(spark, source, plant_id, run_at or datetime.now().replace(microsecond=0)))
     manifest = Manifest.for_machines(machines)
     if rule != STANDARD_RULE:
         manifest = manifest.of_kind("schedules", "components", "stock")
-    runs = plan_folders(files, manifest, rules.rule_named(rule), _refuse_missing, CellFormats(scale, time_format))
+    formats = CellFormats(scale, time_format, number_format)
+    runs = plan_folders(files, manifest, rules.rule_named(rule), _refuse_missing, formats)
     return _save(runs, _store_for(spark, output, rule), fail=True)
 
 
@@ -226,13 +258,14 @@ def backfill_plan_runs(
     stops: tuple[datetime, ...] = DEFAULT_BACKFILL_STOPS,
     scale: int = SCALE,
     time_format: str | None = None,
+    number_format: str | None = None,
 ) -> DataFrame:
     """Plan a whole archive of folders, skipping those already recorded, and return the record of runs.
 
     The folders before each of the ``stops`` are stored and recorded in a call of their own, which
     limits what an interruption can cost. A last call takes whatever is left.
     """
-    tables, formats = Tables(spark, source), CellFormats(scale, time_format)
+    tables, formats = Tables(spark, source), CellFormats(scale, time_format, number_format)
     store = PlanStore(spark, output_folder(spark, output))
     for stop in stops:
         store.catch_up(tables.files.where(F.col("run_at") < plant_time(stop)), tables.manifest, formats=formats)

@@ -6,7 +6,7 @@ Each shows the output of the same operator that the planning rules are composed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import SCALE, CellFormats, parse_time
+from millplan.functions.parsing import INFER, SCALE, parse_quantity, parse_time
 from millplan.functions.quantities import or_zero
 from millplan.functions.times import run_id
 from millplan.job import job
@@ -17,9 +17,10 @@ from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.plans.snapshots import listed_rows
 from millplan.reports import shortages, summaries
 from millplan.sinks.ordering import report_order
-from millplan.sources.date_formats import INFER, with_inferred_times
+from millplan.sources.date_formats import with_inferred_times
 from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS
+from millplan.sources.number_formats import with_standard_numbers
 from millplan.sources.tables import Tables
 
 
@@ -104,9 +105,14 @@ def project_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def coerce_number(spark: SparkSession, source: str, scale: int = SCALE) -> DataFrame:
-    """Show the number that each stock quantity text is read as, to ``scale`` decimal places."""
-    return Tables(spark, source, CellFormats(scale)).stock.select("material_id", "on_hand_raw", "on_hand_qty")
+def coerce_number(spark: SparkSession, source: str, scale: int = SCALE, number_format: str | None = None) -> DataFrame:
+    """Show the number that each stock quantity text is read as, to ``scale`` decimal places.
+
+    A ``number_format`` of ``point``, ``comma`` or ``infer`` also reads local forms, such as ``1.234,5`` or ``12-``.
+    """
+    texts = Tables(spark, source).read("stock").withColumn("text", F.col("on_hand_raw"))
+    on_hand = parse_quantity(F.col("text"), scale).alias("on_hand_qty")
+    return with_standard_numbers(texts, ["text"], number_format).select("material_id", "on_hand_raw", on_hand)
 
 
 @job

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from millplan.functions.parsing import parse_time, parse_time_as
 from millplan.operators.joins import lookup
 
-# The value of a ``time_format`` option that leaves the choice to the vote.
-INFER = "infer"
 # Ways to write a date, as Spark patterns. Of those that read equally many texts, the first wins.
 DATE_FORMATS = (
     *("d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "d/M/yy", "d.M.yy"),

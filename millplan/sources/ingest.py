@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import CellFormats
+from millplan.functions.parsing import STANDARD_FORMATS, CellFormats
 from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS, MACHINE_KINDS, Manifest
 from millplan.sources.workbooks import export_rows, is_header_row
@@ -23,7 +23,7 @@ class IngestedExport:
         machine = ["machine"] if kind in MACHINE_KINDS else []
         self._columns = ["file_id", "row_no", *FOLDER, *machine, *EXPORT_COLUMNS[kind]]
 
-    def load(self, files: DataFrame, manifest: Manifest, time_format: str | None = None) -> None:
+    def load(self, files: DataFrame, manifest: Manifest, formats: CellFormats = STANDARD_FORMATS) -> None:
         """Add the listed files that are not in the table yet. Unreadable ones are tried again next time."""
         if self._log.batches():
             loaded = self._log.read().where(is_header_row() & F.col("readable"))
@@ -31,7 +31,7 @@ class IngestedExport:
             same_run = files["file_path"].isNotNull() | (files["run_at"] == loaded["run_at"])
             same_file = [files[name] == loaded[name] for name in ("file_id", "plant_id")]
             files = files.join(loaded, [*same_file, same_run], "left_anti")
-        rows = export_rows(files, manifest.of_kind(self.kind), CellFormats(time_format=time_format))
+        rows = export_rows(files, manifest.of_kind(self.kind), formats)
         readable = (~is_header_row() | F.col("headers").isNotNull()).alias("readable")
         self._log.append(self._log.last_batch() + 1, rows.select(*self._columns, "file_name", readable))
 

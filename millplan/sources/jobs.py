@@ -7,6 +7,7 @@ The source folder holds an ``export_files`` table, an archive of workbooks laid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.functions.parsing import CellFormats
 from millplan.job import job
 from millplan.sources.folders import FOLDER
 from millplan.sources.ingest import IngestedExport
@@ -25,36 +26,44 @@ def ingest_workbooks(spark: SparkSession, source: str, output: str | None = None
 
 
 @job
-def ingest_components(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_components(
+    spark: SparkSession, source: str, output: str | None = None, number_format: str | None = None
+) -> DataFrame:
     """Load all machines' new component workbooks into one typed table, matching columns by header."""
-    return _ingest(spark, source, output, "components")
+    return _ingest(spark, source, output, "components", CellFormats(number_format=number_format))
 
 
 @job
 def ingest_schedules(
-    spark: SparkSession, source: str, output: str | None = None, time_format: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    time_format: str | None = None,
+    number_format: str | None = None,
 ) -> DataFrame:
     """Load all machines' new schedule workbooks into one typed table, with dates from cells or text."""
-    return _ingest(spark, source, output, "schedules", time_format)
+    return _ingest(spark, source, output, "schedules", CellFormats(time_format=time_format, number_format=number_format))
 
 
 @job
-def ingest_stock(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_stock(
+    spark: SparkSession, source: str, output: str | None = None, number_format: str | None = None
+) -> DataFrame:
     """Load the new stock workbooks of all plants and runs into one typed table."""
-    return _ingest(spark, source, output, "stock")
+    return _ingest(spark, source, output, "stock", CellFormats(number_format=number_format))
 
 
 @job
-def ingest_receipts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ingest_receipts(
+    spark: SparkSession, source: str, output: str | None = None, number_format: str | None = None
+) -> DataFrame:
     """Load the new workbooks of open supply orders of all plants and runs into one typed table."""
-    return _ingest(spark, source, output, "receipts")
+    return _ingest(spark, source, output, "receipts", CellFormats(number_format=number_format))
 
 
-def _ingest(
-    spark: SparkSession, source: str, output: str | None, kind: str, time_format: str | None = None
-) -> DataFrame:
+def _ingest(spark: SparkSession, source: str, output: str | None, kind: str, formats: CellFormats) -> DataFrame:
     tables, folder = Tables(spark, source), output_folder(spark, output)
     table = IngestedExport(spark, folder, kind)
-    table.load(tables.find_files(lasting_ids=True), tables.manifest, time_format)
+    table.load(tables.find_files(lasting_ids=True), tables.manifest, formats)
     save_table(table.unreadable_files(), folder, f"unreadable_{kind}")
     return table.rows()

@@ -1,16 +1,19 @@
 """A folder of export tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millplan.functions.parsing import STANDARD_FORMATS, CellFormats
+from millplan.functions.parsing import INFER, STANDARD_FORMATS, CellFormats
 from millplan.operators.supply import typed_receipts, typed_stock
+from millplan.sources.date_formats import with_inferred_times
 from millplan.sources.exports import Exports
 from millplan.sources.folders import files_below, files_in_table, spread
 from millplan.sources.manifest import Manifest
+from millplan.sources.number_formats import with_standard_numbers
 from millplan.sources.schemas import SCHEMAS
 from millplan.storage.filesystem import exists
 
@@ -56,12 +59,18 @@ class Tables:
     @cached_property
     def stock(self) -> DataFrame:
         """The stock rows of all groups, typed."""
-        return typed_stock(self.read("stock"), self.formats)
+        stock = with_standard_numbers(self.read("stock"), ["on_hand_raw"], self.formats.number_format)
+        return typed_stock(stock, self.formats)
 
     @cached_property
     def receipts(self) -> DataFrame:
         """The supply orders, typed."""
-        return typed_receipts(self.read("receipts"), self.formats)
+        formats = self.formats
+        receipts = with_standard_numbers(self.read("receipts"), ["ordered_raw", "delivered_raw"], formats.number_format)
+        if formats.time_format != INFER:
+            return typed_receipts(receipts, formats)
+        dated = with_inferred_times(receipts, "due_raw", "due_at").withColumn("due_raw", F.col("due_at").cast("string"))
+        return typed_receipts(dated, replace(formats, time_format=None))
 
     @cached_property
     def master(self) -> DataFrame:

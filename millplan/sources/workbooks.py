@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millplan.functions.parsing import STANDARD_FORMATS, CellFormats, parse_quantity, parse_time
+from millplan.functions.parsing import INFER, STANDARD_FORMATS, CellFormats, parse_quantity, parse_time
 from millplan.session import ship_with_tasks
-from millplan.sources.date_formats import INFER, with_inferred_times
+from millplan.sources.date_formats import with_inferred_times
 from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS, HEADERS, Manifest
+from millplan.sources.number_formats import with_standard_numbers
 from millplan.sources.xlsx import NUMBER, TEXT, TIME, read_first_sheet
 from millplan.storage.scratch import materialize
 from millplan.storage.task_files import read_file
@@ -22,6 +23,8 @@ ship_with_tasks(__name__)
 
 HEADER_ROW = 1
 ROWS_PER_BATCH = 10_000
+# The quantity columns of all exports, each with the column that holds its cell if that is text.
+QUANTITY_TEXTS = {name: f"{name}_text" for names in EXPORT_COLUMNS.values() for name in names if name.endswith("_qty")}
 
 _CONTENT = ("file_bytes", "file_path")
 _CELLS = pa.list_(
@@ -80,33 +83,56 @@ def typed_column(name: str, formats: CellFormats = STANDARD_FORMATS) -> Column:
     if name == "sequenced_at":
         return parse_time(cell_value(name, TIME, TEXT))
     value = cell_value(name, TEXT, NUMBER)
-    return parse_quantity(value, formats.scale) if name.endswith("_qty") else value
+    return parse_quantity(value, formats.scale) if name in QUANTITY_TEXTS else value
 
 
 def export_rows(files: DataFrame, manifest: Manifest, formats: CellFormats = STANDARD_FORMATS) -> DataFrame:
     """Decode the listed files into one table with the typed columns of every kind of export.
 
     ``export_kind`` and ``machine`` come from the manifest. In each file's header row, ``headers``
-    holds the known headers that were found, or null if the file cannot be read. With the time format
-    ``infer``, the given files of each folder vote on how their dates are written.
+    holds the known headers that were found, or null if the file cannot be read. With a format of
+    ``infer``, the given files of each folder vote on how their dates or quantities are written. Formats apply
+    to text only, never to date cells or number cells.
     """
-    if formats.time_format != INFER:
-        return _typed_rows(files, manifest, formats).drop("cells")
-    rows = _typed_rows(files, manifest, replace(formats, time_format=None))
-    stored = materialize(rows.withColumn("date_text", _date_text()).drop("cells"))
-    dated = with_inferred_times(stored, "date_text", "inferred_at", FOLDER)
-    return dated.withColumn("sequenced_at", F.coalesce("sequenced_at", "inferred_at")).drop("date_text", "inferred_at")
+    infers_times = formats.time_format == INFER
+    rows = _typed_rows(files, manifest, replace(formats, time_format=None) if infers_times else formats)
+    if not (infers_times or formats.number_format):
+        return rows.drop("cells")
+    columns = rows.drop("cells").columns
+    rows = rows.select(*columns, *_texts({"sequenced_at": "date_text"} | QUANTITY_TEXTS))
+    if INFER in (formats.time_format, formats.number_format):
+        rows = materialize(rows)
+    if infers_times:
+        dated = with_inferred_times(rows, "date_text", "inferred_at", FOLDER)
+        rows = dated.withColumn("sequenced_at", F.coalesce("sequenced_at", "inferred_at"))
+    if formats.number_format:
+        rows = _with_local_quantities(rows, formats)
+    return rows.select(*columns)
 
 
 def schedule_date_texts(files: DataFrame, manifest: Manifest) -> DataFrame:
     """The folder of each row of the listed schedule workbooks, and its ``date_text`` if its date is given as text."""
     schedules = files.where(manifest.of_kind("schedules").lists_file)
     rows = sheet_rows(schedules, [HEADERS["sequenced_at"]], ignore_others=True)
-    return rows.select(*FOLDER, _date_text().alias("date_text"))
+    return rows.select(*FOLDER, *_texts({"sequenced_at": "date_text"}))
 
 
-def _date_text() -> Column:
-    return F.when(~is_header_row(), cell_value("sequenced_at", TEXT))
+def quantity_texts(files: DataFrame, manifest: Manifest) -> DataFrame:
+    """The folder of each row of the listed workbooks, and its quantities that are text, named by ``QUANTITY_TEXTS``."""
+    rows = sheet_rows(files.where(manifest.lists_file), [HEADERS[name] for name in QUANTITY_TEXTS], ignore_others=True)
+    return rows.select(*FOLDER, *_texts(QUANTITY_TEXTS))
+
+
+def _texts(names: dict[str, str]) -> list[Column]:
+    return [F.when(~is_header_row(), cell_value(column, TEXT)).alias(name) for column, name in names.items()]
+
+
+def _with_local_quantities(rows: DataFrame, formats: CellFormats) -> DataFrame:
+    quantities = {
+        name: F.when(F.isnull(text), F.col(name)).otherwise(parse_quantity(F.col(text), formats.scale))
+        for name, text in QUANTITY_TEXTS.items()
+    }
+    return with_standard_numbers(rows, [*QUANTITY_TEXTS.values()], formats.number_format, FOLDER).withColumns(quantities)
 
 
 def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> DataFrame:

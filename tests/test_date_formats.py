@@ -7,9 +7,10 @@ import pytest
 
 from millplan.audits.jobs import date_format_audit
 from millplan.cli import main
+from millplan.functions.parsing import INFER
 from millplan.operators.supply import STRIP_GROUP
 from millplan.plans import jobs, steps
-from millplan.sources.date_formats import DATE_FORMATS, INFER, infer_date_formats, with_inferred_times
+from millplan.sources.date_formats import DATE_FORMATS, infer_date_formats, with_inferred_times
 from millplan.sources.jobs import ingest_schedules
 from millplan.sources.manifest import Manifest
 from tests.support import add_rows, assert_same_rows, at, write_tables
