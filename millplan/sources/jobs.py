@@ -42,7 +42,8 @@ def ingest_schedules(
     number_format: str | None = None,
 ) -> DataFrame:
     """Load all machines' new schedule workbooks into one typed table, with dates from cells or text."""
-    return _ingest(spark, source, output, "schedules", CellFormats(time_format=time_format, number_format=number_format))
+    formats = CellFormats(time_format=time_format, number_format=number_format)
+    return _ingest(spark, source, output, "schedules", formats)
 
 
 @job

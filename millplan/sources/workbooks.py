@@ -132,7 +132,8 @@ def _with_local_quantities(rows: DataFrame, formats: CellFormats) -> DataFrame:
         name: F.when(F.isnull(text), F.col(name)).otherwise(parse_quantity(F.col(text), formats.scale))
         for name, text in QUANTITY_TEXTS.items()
     }
-    return with_standard_numbers(rows, [*QUANTITY_TEXTS.values()], formats.number_format, FOLDER).withColumns(quantities)
+    rewritten = with_standard_numbers(rows, [*QUANTITY_TEXTS.values()], formats.number_format, FOLDER)
+    return rewritten.withColumns(quantities)
 
 
 def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> DataFrame:

@@ -78,8 +78,8 @@ def test_numbers_written_in_any_style_come_back(spark, tmp_path):
     styles = [(".", ","), (",", "."), (",", " "), (".", "'"), (",", "\N{NO-BREAK SPACE}"), (",", ""), (".", "")]
     for group, (decimal, thousands) in enumerate(styles):
         for _ in range(200):
-            size, sign = Decimal(draw.randrange(1, 10 ** draw.randint(1, 12))), draw.choice(["{}", "-{}", "{}-", "({})"])
-            size = size.scaleb(-draw.randrange(4))
+            size = Decimal(draw.randrange(1, 10 ** draw.randint(1, 12))).scaleb(-draw.randrange(4))
+            sign = draw.choice(["{}", "-{}", "{}-", "({})"])
             text = f"{size:,f}".translate(str.maketrans({".": decimal, ",": thousands}))
             texts.setdefault(group, []).append(sign.format(text))
             wanted.append((group, size if sign == "{}" else -size))
@@ -105,7 +105,8 @@ def test_each_mark_has_its_own_vote_in_which_repeats_count_and_a_tie_guesses_not
 
 
 def test_random_texts_are_read_as_in_sql(spark, tmp_path):
-    draw, parts = random.Random(1), ["1", "20", "345", "007", "0", ".", ",", ".678", ",901", " 234", "-", "(", ")", "+"]
+    draw = random.Random(1)
+    parts = ["1", "20", "345", "007", "0", ".", ",", ".678", ",901", " 234", "-", "(", ")", "+"]
     source = stock_source(tmp_path, {1: ["".join(draw.choices(parts, k=draw.randint(1, 5))) for _ in range(5000)]})
     read = steps.coerce_number(spark, source, number_format=INFER).select("on_hand_raw", "on_hand_qty").distinct()
     assert_same_rows(read, expected(source, "meant_quantities").select(["raw", "meant_qty"]))
