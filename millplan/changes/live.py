@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.changes.merging import ComponentTable, StockTable
-from millplan.functions.quantities import as_totals
+from millplan.functions.quantities import as_totals, or_zero, total
 from millplan.operators.balance import BALANCE_COLUMNS, ledger, ledger_balance, reversal
 from millplan.operators.demand import DEMAND_KEY, open_lines, order_dates, signed_pending
 from millplan.operators.joins import stack
 from millplan.operators.netting import net_requirements
 from millplan.operators.supply import available_stock, open_supply, typed_stock
 from millplan.plans.rules import PLAN_COLUMNS, with_inbound
+from millplan.session import task_count
 from millplan.sources.tables import Tables
 from millplan.storage.batches import KeyedTable
 from millplan.storage.scratch import concurrently, materialize, scratch_step
@@ -26,12 +27,13 @@ class LiveResult(ABC):
     """
 
     name: str
+    grouped = False
 
     def __init__(self, tables: Tables, folder: str):
         self.tables = tables
         self.stock = StockTable(tables.spark, f"{folder}/stock")
         self.components = ComponentTable(tables.spark, f"{folder}/components")
-        self.result = KeyedTable(tables.spark, f"{folder}/{self.name}", ["material_id"])
+        self.result = KeyedTable(tables.spark, f"{folder}/{self.name}", ["material_id"], grouped=self.grouped)
 
     def start(self) -> None:
         """Store the exports and their result, as far as that has not been done."""
@@ -72,6 +74,7 @@ class LivePlan(LiveResult):
     """
 
     name = "plan"
+    grouped = True
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
@@ -98,18 +101,21 @@ class LivePlan(LiveResult):
         touched = materialize(stack(lines.select("material_id"), stock.select("material_id")).distinct())
         booked = F.when(F.col("is_new"), signed_pending()).otherwise(-signed_pending())
         changed = open_lines(lines).select(*DEMAND_KEY, booked.alias("pending_qty"))
-        # A material with several stock rows has each demand in the plan several times.
-        before = self.result.rows_of(touched).select(*DEMAND_KEY, "pending_qty", "sequenced_at").distinct()
-        demand = (
-            stack(before, changed.join(self._dates.read(near=changed), "order_id", "left"))
-            .groupBy(*DEMAND_KEY, "sequenced_at")
-            .agg(F.sum("pending_qty").alias("pending_qty"))
-            .where(F.col("pending_qty") > 0)
-        )
+        demand = self._demand(self.result.rows_of(touched), changed)
         strips = available_stock(typed_stock(self.stock.rows_of(touched)))
         plan = net_requirements(demand, strips, self._inbound.rows_of(touched)).select(*PLAN_COLUMNS)
         self.result.upsert(version, as_totals(plan), cleared=touched)
 
+    def _demand(self, planned: DataFrame, changed: DataFrame) -> DataFrame:
+        """The dated demand of stored plan rows, with the changed lines booked into it."""
+        before = planned.select(*DEMAND_KEY, "sequenced_at", F.col("pending_qty").alias("planned_qty"))
+        entries = stack(before, changed.join(self._dates.read(near=changed), "order_id", "left"))
+        # Stored rows arrive by material, so they are dealt out before any task starts to total them.
+        dealt = entries.repartition(task_count(self.tables.spark, before.count() + changed.count()), *DEMAND_KEY)
+        # A material with several stock rows has each demand in the plan several times.
+        pending = (or_zero(F.max("planned_qty")) + total("pending_qty")).alias("pending_qty")
+        return dealt.groupBy(*DEMAND_KEY, "sequenced_at").agg(pending).where(F.col("pending_qty") > 0)
+
 
 class LiveBalance(LiveResult):
     """The material balance. A change is booked as a difference, so no other line is summed again."""

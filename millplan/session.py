@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.millplan.taskRows"
 DEFAULT_TASK_ROWS = 100_000
+HELD_ROWS_SETTING = "spark.millplan.heldRows"
+DEFAULT_HELD_ROWS = 500_000
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,6 +63,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks for a step that holds its rows in memory. More rows make more tasks, not larger ones."""
+    held_rows = int(spark.conf.get(HELD_ROWS_SETTING, str(DEFAULT_HELD_ROWS)))
+    return max(parallelism(spark), -(-row_count // held_rows))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -72,6 +72,9 @@ class KeyedTable:
     rows, a read can be narrowed to the buckets of some keys, and a bucket gets a new snapshot once
     ``compact_after`` versions have changed it. All three therefore cost what they touch. There are as many
     buckets as the session that started the table had shuffle partitions. Rows with a null key are never replaced.
+
+    A table is ``grouped`` if its keys have many rows each. Its reads hash the keys and stream the rows past
+    them, where a sort would hold all stored versions of a large key in one task.
     """
 
     def __init__(
@@ -81,6 +84,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 32,
         bucket_by: Sequence[str] = (),
+        grouped: bool = False,
     ):
         self.keys = list(keys)
         self._spark, self._folder = spark, folder
@@ -88,6 +92,7 @@ class KeyedTable:
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", _BUCKET)
         self._changes = BatchLog(spark, f"{folder}/changes", _BUCKET)
         self._compact_after = compact_after
+        self._grouped = grouped
         self._listed: dict[str, set[int]] = {}
         self._schema = None
 
@@ -120,7 +125,8 @@ class KeyedTable:
 
     def rows_of(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with one of ``wanted`` in the columns that decide the bucket."""
-        return self.read(version, wanted).join(wanted.select(*self._bucket_by), self._bucket_by, "left_semi")
+        keys = self._for_join(wanted.select(*self._bucket_by))
+        return self.read(version, wanted).join(keys, self._bucket_by, "left_semi")
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys named by the versions after ``since``."""
@@ -193,6 +199,9 @@ class KeyedTable:
         return reader.parquet(*paths) if paths else reader.parquet(layout).limit(0)
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest"))
+        newest = self._for_join(changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest")))
         current = lookup(rows, newest, self.keys).where("_live AND batch_no = coalesce(_newest, batch_no)")
         return current.select(*rows.drop("_live", "batch_no").columns)
+
+    def _for_join(self, keys: DataFrame) -> DataFrame:
+        return keys.hint("shuffle_hash") if self._grouped else keys

@@ -1,8 +1,9 @@
 """Helpers for building small export tables and for comparing results."""
 
+import io
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,26 @@ def parquet_reads():
         yield paths
 
 
+def physical_plan(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue()
+
+
+@contextmanager
+def parquet_writes():
+    """Collect all DataFrames that are written as Parquet within a block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 def rows_in(paths, below):
     """How many rows lie in those of the paths that are below a folder."""
     files = {file for path in paths if str(path).startswith(str(below)) for file in Path(path).rglob("part-*.parquet")}

@@ -1,5 +1,6 @@
 """Merged tables and the live plan do not depend on how, how often or how completely deliveries were applied."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,13 +8,17 @@ import pytest
 from millplan.changes import jobs
 from millplan.changes.live import LiveBalance, LivePlan
 from millplan.changes.merging import ComponentTable, deliveries
+from millplan.session import HELD_ROWS_SETTING
 from millplan.sources.tables import Tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    configured,
     expected,
     parquet_reads,
+    parquet_writes,
+    physical_plan,
     query,
     rows_in,
     tuples,
@@ -91,3 +96,18 @@ def test_a_delivery_of_one_row_reads_a_small_part_of_what_is_stored(spark, tmp_p
         live.apply(*delivery)
     assert rows_in(paths, source) == 0 and 0 < rows_in(paths, store) < rows_in([store], store) / 5
     assert_same_rows(live.read(), expected(source, name))
+
+
+def test_no_task_holds_all_stored_rows_of_a_large_material(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        components=[("M", order, 7, "x", "10", 5, 0) for order in range(999)],
+        component_changes=[(1, "M", 1, 7, "x", "10", 9, 0, False, "03-05", "03-05")],
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HELD_ROWS_SETTING: "25"}):
+        with parquet_writes() as written:
+            plan = jobs.incremental_replan(spark, source, cutoffs=())
+        assert "Sort" not in physical_plan(plan)
+        steps = "".join(map(physical_plan, written))
+    assert max(map(int, re.findall(r"hashpartitioning\(order_id[^)]*, (\d+)\)", steps))) >= 1000 / 25
+    assert_matches_sql(plan, source, "incremental_replan")
