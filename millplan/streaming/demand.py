@@ -10,12 +10,18 @@ from millplan.functions.quantities import total
 from millplan.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
 from millplan.operators.demand import DEMAND_KEY, demand_lines, line_pending
 from millplan.operators.filters import with_values
+from millplan.operators.joins import stack
+from millplan.session import task_count
 from millplan.storage.batches import BatchLog
-from millplan.streaming.runner import append_to_table, drain, for_each_batch, no_rows_like, upsert_into_table
+from millplan.storage.filesystem import exists
+from millplan.streaming.runner import drain, for_each_batch, no_rows_like, upsert_into_table
 
 SHIFT_HOURS, FIRST_SHIFT_HOUR = 8, 6
 LATE_AFTER_HOURS = 24
 
+_SLOT_KEY = ("machine", "order_id")
+_LINE_VALUES = ("material_id", "item_no", "required_qty")
+
 
 def follow_pending_demand(components: DataFrame, folder: str) -> DataFrame:
     """Keep the pending quantity and the number of lines per order, material and description."""
@@ -28,17 +34,44 @@ def follow_pending_demand(components: DataFrame, folder: str) -> DataFrame:
 def follow_dated_lines(components: DataFrame, schedules: DataFrame, folder: str, salts: int) -> DataFrame:
     """Pair each line with every dated slot of its order on its machine, whichever arrives first.
 
-    Spark cannot split a skewed key of a streaming join, so an order's lines are spread over
-    ``salts`` keys and its slots are copied to each. The number must not change for one folder.
+    No row ever expires, so the rows wait in the table ``arrivals`` rather than one by one in a state store.
+    A pair is appended to ``pairs`` by the batch that brings the later of its two rows. Spark cannot foresee
+    how an order's rows multiply, so its lines are spread over ``salts`` keys and its slots are copied to each.
     """
-    keys, shown = ["machine", "order_id"], ["material_id", "item_no", "required_qty"]
-    # The place of a line in its file spreads even exact copies, and is the same in a replayed batch.
-    salt = F.pmod(F.xxhash64(*shown, "_metadata.row_index"), F.lit(salts)).cast("int").alias("salt")
-    lines = with_values(components, "order_id").where(F.col("required_qty") > 0).select(*keys, *shown, salt)
-    slots = with_values(schedules, "order_id", "sequenced_at").select(
-        *keys, "sequenced_at", F.explode(F.lit(list(range(salts)))).alias("salt")
+    spark = components.sparkSession
+    if exists(spark, f"{folder}/table"):
+        raise FileExistsError(f"{folder} keeps its waiting rows in a state store. Start anew in another folder.")
+    arrivals, pairs = BatchLog(spark, f"{folder}/arrivals"), BatchLog(spark, f"{folder}/pairs")
+    stream = stack(
+        with_values(components, "order_id").where(F.col("required_qty") > 0).select(*_SLOT_KEY, *_LINE_VALUES),
+        with_values(schedules, "order_id", "sequenced_at").select(*_SLOT_KEY, "sequenced_at"),
     )
-    return append_to_table(lines.join(slots, [*keys, "salt"]).drop("salt"), folder)
+    keys = [*_SLOT_KEY, "salt"]
+
+    def pair(arrived: DataFrame, batch_no: int) -> None:
+        arrivals.append(batch_no, arrived)
+        earlier = [batch for batch in arrivals.batches() if batch < batch_no]
+        new, known = arrivals.read([batch_no]), arrivals.read([*earlier, batch_no])
+        tasks = task_count(spark, known.select(F.count("required_qty") + salts * F.count("sequenced_at")).first()[0])
+        found = [_salted_lines(new, salts).repartition(tasks, *keys).join(_salted_slots(known, salts), keys)]
+        if earlier:
+            new_slots = _salted_slots(new, salts).repartition(tasks, *keys)
+            found.append(_salted_lines(arrivals.read(earlier), salts).join(new_slots, keys))
+        pairs.append(batch_no, stack(*found).drop("salt"))
+
+    for_each_batch(stream, folder, pair)
+    return pairs.read().drop("batch_no") if pairs.batches() else no_rows_like(stream)
+
+
+def _salted_lines(arrivals: DataFrame, salts: int) -> DataFrame:
+    # The place of a line in its file spreads even exact copies, and is the same in a repeated task.
+    salt = F.pmod(F.xxhash64(*_LINE_VALUES, "_metadata.row_index"), F.lit(salts)).cast("int")
+    return with_values(arrivals, "required_qty").select(*_SLOT_KEY, *_LINE_VALUES, salt.alias("salt"))
+
+
+def _salted_slots(arrivals: DataFrame, salts: int) -> DataFrame:
+    salt = F.explode(F.lit(list(range(salts))))
+    return with_values(arrivals, "sequenced_at").select(*_SLOT_KEY, "sequenced_at", salt.alias("salt"))
 
 
 def follow_shift_changes(component_changes: DataFrame, folder: str) -> DataFrame:

@@ -38,12 +38,6 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
-    """Append the stream's new rows to the folder's table, exactly once, and return the table."""
-    _run(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
-
-
 def upsert_into_table(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the folder's table, and return the table."""
     table = KeyedTable(totals.sparkSession, f"{folder}/table", keys)

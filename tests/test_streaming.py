@@ -58,6 +58,8 @@ def test_rows_arriving_out_of_order_over_several_batches_and_runs(followed, name
     ("name", "last_write"),
     [
         ("stream_pending_demand", "table/snapshots"),
+        ("stream_dated_lines", "arrivals/_committed"),
+        ("stream_dated_lines", "pairs/_committed"),
         ("stream_shift_changes", "late_changes"),
         ("stream_material_balance", "balance/changes"),
         ("stream_shortage_alerts", "readings"),
@@ -98,6 +100,21 @@ def test_one_late_update_replays_a_small_part_of_the_history(spark, tmp_path):
     assert_matches_sql(alerts, source, "stream_shortage_alerts")
 
 
+def test_waiting_lines_and_slots_are_stored_once_and_in_bulk(spark, tmp_path):
+    source = write_tables(tmp_path / "source", components=[("M", 1, None, None, None, 5, 0)] * 3)
+    assert jobs.stream_dated_lines(spark, source, tmp_path).count() == 0
+    add_rows(source, "schedules", [("M", 1, "03-03", 1)] * 2)
+    assert_matches_sql(jobs.stream_dated_lines(spark, source, tmp_path, salts=3), source, "stream_dated_lines")
+    folder = tmp_path / "dated_lines"
+    assert rows_in([folder / "arrivals"], folder) == 5 and not list(folder.glob("checkpoint/state/*"))
+
+
+def test_lines_that_wait_in_a_state_store_are_not_silently_lost(spark, odd_source, tmp_path):
+    (tmp_path / "dated_lines" / "table").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="state store"):
+        jobs.stream_dated_lines(spark, odd_source, tmp_path)
+
+
 def test_late_changes_are_set_aside_once(spark, odd_source, tmp_path):
     jobs.stream_shift_changes(spark, odd_source, tmp_path)
     late = query(odd_source, "SELECT DISTINCT * FROM component_changes WHERE arrived_at > changed_at + INTERVAL 1 DAY")
