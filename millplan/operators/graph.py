@@ -7,7 +7,7 @@ the cost of losing an executor grows with the number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millplan.operators.joins import stack
+from millplan.operators.joins import shuffled, stack
 from millplan.storage.scratch import Accumulated, materialize
 
 ENDS = ("source", "target")
@@ -24,7 +24,7 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     edge_count, level = left.count(), 1
     while edge_count:
         level += 1
-        fed = left.join(left.select(F.col("target").alias("source")), "source", "left_semi")
+        fed = left.join(shuffled(left.select(F.col("target").alias("source"))), "source", "left_semi")
         left = passes.add(fed.withColumn("level", F.lit(level)))
         before, edge_count = edge_count, left.count()
         if edge_count == before:

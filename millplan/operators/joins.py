@@ -20,6 +20,14 @@ def lookup(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(totals.hint("rebalance"), list(keys), how)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have a table that grows with the exports joined by a shuffle, so that neither side passes through the driver.
+
+    Ids compress so well that Spark takes millions of them for a small table, and a loop would send them in every pass.
+    """
+    return table.hint("merge")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,7 +7,7 @@ from millplan.functions.quantities import floor_at_zero, or_zero, total
 from millplan.operators.demand import material_lines, pending_totals
 from millplan.operators.filters import with_values
 from millplan.operators.graph import longest_path_levels, shortest_paths
-from millplan.operators.joins import lookup, stack
+from millplan.operators.joins import lookup, shuffled, stack
 from millplan.operators.supply import open_quantity
 from millplan.storage.scratch import Accumulated, materialize
 
@@ -20,7 +20,7 @@ def links(components: DataFrame, receipts: DataFrame) -> DataFrame:
         .groupBy("order_id", F.col("material_id").alias("target"))
         .agg(F.sum("required_qty").alias("required_qty"))
     )
-    pairs = used.join(made.distinct(), "order_id").where(F.col("source") != F.col("target"))
+    pairs = used.join(shuffled(made.distinct()), "order_id").where(F.col("source") != F.col("target"))
     return pairs.groupBy("source", "target").agg(F.sum("required_qty").alias("input_qty"))
 
 
@@ -42,12 +42,13 @@ def where_used(components: DataFrame, receipts: DataFrame) -> DataFrame:
 def usages(components: DataFrame, receipts: DataFrame) -> DataFrame:
     """The links with their ``usage``: how much input goes into one ordered unit of the product."""
     ordered = (
-        lookup(receipts, components.select("order_id").distinct(), ["order_id"], "left_semi")
+        lookup(receipts, shuffled(components.select("order_id").distinct()), ["order_id"], "left_semi")
         .groupBy(F.col("material_id").alias("source"))
         .agg(total("ordered_qty").cast("double").alias("ordered_qty"))
     )
     usage = F.when(F.col("ordered_qty") > 0, F.col("input_qty") / F.col("ordered_qty")).otherwise(0.0)
-    return lookup(links(components, receipts), ordered, ["source"]).select("source", "target", usage.alias("usage"))
+    recipe = lookup(links(components, receipts), shuffled(ordered), ["source"])
+    return recipe.select("source", "target", usage.alias("usage"))
 
 
 def multi_level_requirements(components: DataFrame, stock: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def requirements(recipe: DataFrame, components: DataFrame, stock: DataFrame, rec
         products = planned.read().select(F.col("material_id").alias("source"), "planned_qty")
         inputs = (
             materials.where(F.col("chain_level") == level)
-            .join(recipe.withColumnRenamed("target", "material_id"), "material_id")
-            .join(products, "source")
+            .join(shuffled(recipe.withColumnRenamed("target", "material_id")), "material_id")
+            .join(shuffled(products), "source")
             .groupBy(*materials.columns)
             .agg(F.sum(F.col("usage") * F.col("planned_qty")).alias("dependent_qty"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millplan.functions.quantities import or_zero
-from millplan.operators.joins import lookup
+from millplan.operators.joins import lookup, shuffled
 from millplan.operators.supply import supply_terms
 from millplan.storage.scratch import Accumulated, materialize
 
@@ -24,7 +24,7 @@ def recovery_dates(
     or behind a loop has no inputs. All other inputs lie on deeper levels, so one pass per level settles them.
     """
     short = requirements.where(F.col("planned_qty") >= MIN_MISSING_QTY)
-    wanted = short.join(supply_terms(master), "material_id", "left")
+    wanted = short.join(shuffled(supply_terms(master)), "material_id", "left")
     lead_days = F.coalesce("lead_days", F.lit(default_lead_days)).alias("lead_days")
     missing = materialize(wanted.select("material_id", "planned_qty", "looped", lead_days, "chain_level"))
 
@@ -33,13 +33,14 @@ def recovery_dates(
     timed.add(_timed(missing.where(F.isnull("chain_level")).withColumns(no_inputs)))
     for level in range(missing.agg(or_zero(F.max("chain_level"))).first()[0], -1, -1):
         products = missing.where(F.col("chain_level") == level)
-        timed.add(_timed(lookup(products, _critical_inputs(products, links, timed.read()), ["material_id"])))
+        critical = _critical_inputs(products, links, timed.read())
+        timed.add(_timed(lookup(products, shuffled(critical), ["material_id"])))
     return timed.read().withColumn("ready_date", F.date_add(F.lit(today), "total_lead_days"))
 
 
 def _critical_inputs(products: DataFrame, links: DataFrame, timed: DataFrame) -> DataFrame:
-    own = links.join(products.select(F.col("material_id").alias("source")), "source", "left_semi")
-    inputs = own.join(timed.withColumnRenamed("material_id", "target"), "target")
+    own = links.join(shuffled(products.select(F.col("material_id").alias("source"))), "source", "left_semi")
+    inputs = own.join(shuffled(timed.withColumnRenamed("material_id", "target")), "target")
     slowest = F.struct(-F.col("total_lead_days"), "target")
     return inputs.groupBy(F.col("source").alias("material_id")).agg(
         F.max("total_lead_days").alias("input_days"),

@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from millplan.structure import jobs
-from tests.support import assert_same_rows, expected, query, records, write_tables
+from tests.support import assert_same_rows, expected, parquet_writes, physical_plan, query, records, write_tables
 
 
 def test_a_worked_example(spark, tmp_path):
@@ -64,3 +64,14 @@ def test_against_plain_recursion(spark, request, name):
         for one, quantity in missing.items()
     ]
     assert_same_rows(jobs.shortage_recovery_dates(spark, source), wanted, 1e-9)
+
+
+def test_no_table_of_orders_or_materials_passes_through_the_driver(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        components=[("M", 1, 2, "x", "10", 10, 0), ("M", 9, 1, "x", "10", 30, 0)],
+        receipts=[(1, "10", "0", 1, None)],
+    )
+    with parquet_writes() as written:
+        assert jobs.shortage_recovery_dates(spark, source).count() == 2
+    assert written and not any("Broadcast" in physical_plan(step) for step in written)
