@@ -6,6 +6,7 @@ sequences, and gives its pieces, longest first, to the cheapest sequence that st
 """
 
 import heapq
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from millplan.llm.frames import text_or_empty
 from millplan.llm.tasks import cut_bytes, offsets_of, per_worker, text_batches
@@ -30,6 +32,12 @@ MODEL_WIDTH = 768
 POOL_BYTES = 2 << 20
 ID_BYTES = 4
 
+# The byte-level pre-tokenizer never splits this. Latin, Greek and Cyrillic letters are letters in any Unicode version.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x500))))}]*")
+# The character for each byte in a byte-level vocabulary: its own if that is visible, else the next from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
 _CUT_SCHEMA = "doc_id bigint, row_hash bigint, repeat bigint, start bigint, doc_tokens bigint, ids binary"
 _PACKED_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -135,11 +143,33 @@ def balance(
     return placed
 
 
+def word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function that gives the ids of a short text, without special tokens.
+
+    On one word, most of a tokenizer's time goes into splitting it and tracking offsets. A plain word therefore goes
+    straight to the tokenizer's model, if the steps before that would do nothing but spell it in bytes.
+    """
+    splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    only_spells = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and not splitter.add_prefix_space
+        and not any(_PLAIN_WORD.fullmatch(added.content) for added in tokenizer.get_added_tokens_decoder().values())
+    )
+
+    def encode(word: str) -> list[int]:
+        if only_spells and word and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return encode
+
+
 def _cached_tokenizer(tokenizer_json: str) -> WordCache:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCache(lambda words: [tokenizer.encode(word, add_special_tokens=False).ids for word in words])
+    return WordCache(partial(map, word_encoder(tokenizer)))
 
 
 def _cut_documents(texts: DataFrame, tokenizer_json: str, capacity: int, separator_id: int) -> DataFrame:

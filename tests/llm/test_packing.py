@@ -3,12 +3,13 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from millplan.llm import jobs, packing
 from millplan.llm.word_cache import read_tokenizer
@@ -93,6 +94,31 @@ def test_odd_rows_come_back_whole_from_many_pools(spark, definition):
         assert np.frombuffer(sequences[number]["ids"], "<u4")[length:].tolist() == padding
 
 
+def test_plain_words_go_straight_to_the_model(definition):
+    library = Tokenizer.from_str(definition)
+    words = [" ", "The", " the", " éouèou", " Straße", " привет", "λόγος"]
+    wanted = [ids_of(library, word)[:-1] for word in words]
+    with patch.object(Tokenizer, "encode", side_effect=AssertionError):
+        assert list(map(packing.word_encoder(library), words)) == wanted
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda library: None,
+        lambda library: library.add_tokens(["he"]),
+        lambda library: setattr(library, "normalizer", normalizers.Lowercase()),
+        lambda library: setattr(library, "pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=True)),
+        lambda library: setattr(library, "pre_tokenizer", pre_tokenizers.Whitespace()),
+    ],
+)
+def test_any_word_gets_the_ids_of_the_library(definition, change):
+    library = Tokenizer.from_str(definition)
+    change(library)
+    words = ["", *(form.replace("_", chr(code)) for code in range(0x600) for form in ("_", " __", "The_s"))]
+    assert list(map(packing.word_encoder(library), words)) == [ids_of(library, word)[:-1] for word in words]
+
+
 def test_partitioning_changes_nothing(spark, definition):
     docs = documents(spark, [(n, prose(n, 5 + n % 3)) for n in range(60)])
     one, other = (packing.pack_documents(docs.repartition(n), definition, 32, pool_bytes=500) for n in (1, 4))
