@@ -13,7 +13,7 @@ from millplan.operators.netting import is_short
 from millplan.operators.sequence import Slicing, row_number
 from millplan.session import parallelism
 from millplan.sinks.ordering import report_order
-from millplan.sinks.xlsx import MAX_DATA_ROWS, header_xml, row_xml, workbook_bytes
+from millplan.sinks.xlsx import MAX_DATA_ROWS, header_xml, rows_xml, stored_value, workbook_bytes
 from millplan.sources.folders import files_in_folders, single_folder
 from millplan.sources.manifest import HEADERS
 from millplan.sources.workbooks import HEADER_ROW, cell_value, is_header_row, sheet_rows, typed_column
@@ -24,6 +24,7 @@ from millplan.storage.task_files import write_file
 
 PREFIX, SUFFIX = "plan", ".xlsx"
 CURRENT_EXPORT = "CURRENT"
+_ROWS_AT_ONCE = 2048
 _CONTINUATION = r"\Aplan_[0-9]+\.xlsx\z"
 
 
@@ -51,8 +52,9 @@ def write_workbooks(
 
     book_no = (F.floor((F.col("row_no") - 1) / rows_per_book) + 1).cast("int")
     file_name = F.concat(F.concat_ws("_", name, F.when(book_no > 1, book_no.cast("string"))), F.lit(SUFFIX))
-    named = rows.withColumns({"book_no": book_no, "file_name": file_name})
-    return _write_books(named, folder, shown, [*by, "book_no", "file_name"])
+    opens_book = (F.col("row_no") - 1) % rows_per_book == 0
+    named = rows.withColumns({"book_no": book_no, "file_name": F.when(opens_book, file_name)})
+    return _write_books(named, folder, shown, [*by, "book_no"])
 
 
 def export_by_group(plan: DataFrame, folder: str, by: str, rows_per_book: int = MAX_DATA_ROWS) -> tuple[DataFrame, str]:
@@ -118,18 +120,23 @@ def workbook_figures(books: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_books(rows: DataFrame, folder: str, shown: Sequence[StructField], book: Sequence[str]) -> DataFrame:
-    """Write the rows of each ``file_name`` by ``sheet_row``, and return the ``book`` columns of each file.
+    """Write the rows of each ``book`` by ``sheet_row``, and return those columns and the ``file_name`` of each.
 
-    A row without a ``sheet_row`` only asks for its file. Rows become XML after the shuffle, as that is far larger.
+    One row of a book is enough to name its file. A row without a ``sheet_row`` only asks for its file. Rows
+    become XML after the shuffle, as that is far larger.
     """
     target = qualified(rows.sparkSession, folder)
     headers = header_xml(HEADERS[field.name] for field in shown)
+    values = {f"_value_{field.name}": stored_value(field.name, field.dataType) for field in shown}
+    names, described = list(values), list(dict.fromkeys([*book, "file_name"]))
 
     def write_book(sheet: pa.Table) -> pa.Table:
-        cells = sheet.sort_by("sheet_row")["cells"].drop_null().to_pylist()
-        write_file(f"{target}/{sheet['file_name'][0].as_py()}", workbook_bytes([headers, *cells]))
-        return sheet.select(book).slice(0, 1)
+        filled = sheet.select(["sheet_row", *names]).filter(sheet["sheet_row"].is_valid()).sort_by("sheet_row")
+        runs = (rows_xml(run["sheet_row"], run.columns[1:], shown) for run in filled.to_batches(_ROWS_AT_ONCE))
+        file = sheet.select(described).filter(sheet["file_name"].is_valid()).slice(0, 1)
+        write_file(f"{target}/{file['file_name'][0].as_py()}", workbook_bytes(headers, runs))
+        return file
 
     by_book = rows.repartition(parallelism(rows.sparkSession), *book).sortWithinPartitions(*book)
-    rendered = by_book.select(*book, "sheet_row", F.when(F.isnotnull("sheet_row"), row_xml(shown)).alias("cells"))
-    return materialize(rendered.groupBy(*book).applyInArrow(write_book, rows.select(*book).schema.toNullable()))
+    prepared = by_book.withColumns(values).select(*described, "sheet_row", *names)
+    return materialize(prepared.groupBy(*book).applyInArrow(write_book, rows.select(*described).schema.toNullable()))

@@ -1,4 +1,4 @@
-"""The xlsx encoding: Spark expressions render the rows, and a task zips them into a workbook."""
+"""The xlsx encoding: Spark expressions prepare the values, and a task sets them into a workbook column by column."""
 
 import io
 import zipfile
@@ -7,6 +7,8 @@ from functools import cache
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType
@@ -64,38 +66,50 @@ _ESCAPES = _ENTITIES | {chr(code): f"_x{code:04X}_" for code in _NOT_IN_XML}
 _NEEDS_ESCAPE = r"[&<>\x00-\x08\x0B-\x1F\uFFFE\uFFFF]|_x"
 
 
-def row_xml(fields: Iterable[StructField]) -> Column:
-    """The fields' values as typed cells of the sheet row whose number is in the column ``sheet_row``."""
-    return F.concat_ws("", *(_cell(letter, field.name, field.dataType) for letter, field in _lettered(fields)))
+@cache
+def stored_value(name: str, data_type: DataType) -> Column:
+    """A column as its cells hold it: a time as its serial day, a number as it is, anything else as escaped text."""
+    value = F.col(name)
+    if isinstance(data_type, TimestampNTZType):
+        days = seconds_between(plant_time(EPOCH_1900), value).cast("double") / SECONDS_PER_DAY
+        return F.when((days > 1) & (days < PHANTOM_LEAP_DAY + 1), days - 1).otherwise(days)
+    return value if isinstance(data_type, NumericType) else _escaped(value.cast("string"))
+
+
+def rows_xml(row_numbers: pa.Array, columns: Iterable[pa.Array], fields: Iterable[StructField]) -> pa.Buffer:
+    """Sheet rows of typed cells, from the :func:`stored_value` of each field. A null is left blank."""
+    numbers = row_numbers.cast(pa.string())
+    cells = [
+        _cells(letter, numbers, values, field.dataType).fill_null("")
+        for letter, (values, field) in _lettered(zip(columns, fields, strict=True))
+    ]
+    rows = _joined('<row r="', numbers, '">', *cells, "</row>")
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), "")[0].as_buffer()
 
 
 def _lettered(items: Iterable) -> Iterator[tuple]:
     return ((ascii_uppercase[place], item) for place, item in enumerate(items))
 
 
-@cache
-def _cell(letter: str, name: str, data_type: DataType) -> Column:
-    """Null, and so left blank, for a null value."""
-    value = F.col(name)
-    text = value.cast("string")
-    if isinstance(data_type, TimestampNTZType):
-        days = seconds_between(plant_time(EPOCH_1900), value).cast("double") / SECONDS_PER_DAY
-        serial = F.when((days > 1) & (days < PHANTOM_LEAP_DAY + 1), days - 1).otherwise(days)
-        content = _wrap(' s="1"><v>', serial.cast("string"), "</v>")
-    elif isinstance(data_type, NumericType):
-        is_finite = F.abs(value.cast("double")) < float("inf")
-        content = F.when(is_finite, _wrap("><v>", text, "</v>")).otherwise(_inline_text(text))
-    else:
-        content = _inline_text(_escaped(text))
-    return F.concat(_wrap(f'<c r="{letter}', F.col("sheet_row").cast("string"), '"'), content, F.lit("</c>"))
-
+def _cells(letter: str, numbers: pa.Array, values: pa.Array, data_type: DataType) -> pa.Array:
+    def inline(texts: pa.Array) -> pa.Array:
+        opening = '" t="inlineStr"><is><t xml:space="preserve">'
+        return _joined(f'<c r="{letter}', numbers, opening, texts, "</t></is></c>")
 
-def _wrap(before: str, content: Column, after: str) -> Column:
-    return F.concat(F.lit(before), content, F.lit(after))
+    if not isinstance(data_type, NumericType | TimestampNTZType):
+        # Spark lets bytes pass that are no UTF-8, and they would make the whole sheet unreadable.
+        values.validate(full=True)
+        return inline(values.cast(pa.string()))
+    style, texts = ' s="1"' if isinstance(data_type, TimestampNTZType) else "", values.cast(pa.string())
+    cells = _joined(f'<c r="{letter}', numbers, f'"{style}><v>', texts, "</v></c>")
+    if pa.types.is_floating(values.type) and pc.is_finite(values).false_count:
+        words = pc.if_else(pc.is_nan(values), "NaN", pc.if_else(pc.greater(values, 0), "Infinity", "-Infinity"))
+        return pc.if_else(pc.is_finite(values), cells, inline(words))
+    return cells
 
 
-def _inline_text(text: Column) -> Column:
-    return _wrap(' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is>")
+def _joined(*parts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")
 
 
 def _escaped(text: Column) -> Column:
@@ -113,15 +127,16 @@ def header_xml(headers: Iterable[str]) -> str:
     )
 
 
-def workbook_bytes(rows: Iterable[str]) -> bytes:
-    """A workbook with one sheet, from the joined cells of each row, starting with the headers."""
+def workbook_bytes(headers: str, rows: Iterable[pa.Buffer]) -> bytes:
+    """A workbook with one sheet, from its :func:`header_xml` and the :func:`rows_xml` of each run of rows."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in _FIXED_PARTS.items():
             package.writestr(name, _DECLARATION + xml)
-        with io.TextIOWrapper(package.open(_SHEET_PART, "w"), encoding="utf-8", newline="") as sheet:
-            sheet.write(f"{_DECLARATION}<worksheet {_MAIN}>")
-            sheet.write('<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/><sheetData>')
-            sheet.writelines(f'<row r="{row_no}">{cells}</row>' for row_no, cells in enumerate(rows, 1))
-            sheet.write("</sheetData></worksheet>")
+        with package.open(_SHEET_PART, "w") as sheet:
+            sheet.write(f"{_DECLARATION}<worksheet {_MAIN}>".encode())
+            sheet.write(b'<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/><sheetData>')
+            sheet.write(f'<row r="1">{headers}</row>'.encode())
+            sheet.writelines(rows)
+            sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

@@ -5,6 +5,7 @@ from dataclasses import replace
 from functools import cache, partial
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from millplan.sources.date_formats import with_inferred_times
 from millplan.sources.folders import FOLDER
 from millplan.sources.manifest import EXPORT_COLUMNS, HEADERS, Manifest
 from millplan.sources.number_formats import with_standard_numbers
-from millplan.sources.xlsx import NUMBER, TEXT, TIME, read_first_sheet
+from millplan.sources.xlsx import NUMBER, TEXT, TIME, Columns, read_first_sheet, read_plain_columns
 from millplan.storage.scratch import materialize
 from millplan.storage.task_files import read_file
 
@@ -42,7 +43,7 @@ def sheet_rows(files: DataFrame, headers: Collection[str] | None = None, ignore_
     A row's cells stay together, so typing them needs no shuffle.
     """
     schema = f"{files.drop(*_CONTENT).schema.toDDL()}, row_no int, cells {_CELLS_TYPE}"
-    decode = partial(_headed_rows, wanted=headers, ignore_others=ignore_others)
+    decode = partial(_row_batches, wanted=headers, ignore_others=ignore_others)
     return files.mapInArrow(partial(_decode_batches, decode=decode), schema)
 
 
@@ -153,18 +154,31 @@ def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> D
 def _decode_batches(batches: Iterator[pa.RecordBatch], decode: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.drop_columns(list(_CONTENT))
-        rows = (
-            (place, row_no, cells)
-            for place, (content, path) in enumerate(zip(batch["file_bytes"], batch["file_path"]))
-            for row_no, cells in decode(content.as_py() if content.is_valid else read_file(path.as_py()))
-        )
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            places, row_numbers, cells = zip(*chunk)
-            yield (
-                described.take(pa.array(places))
-                .append_column("row_no", pa.array(row_numbers, pa.int32()))
-                .append_column("cells", pa.array(cells, _CELLS))
-            )
+        for place, (content, path) in enumerate(zip(batch["file_bytes"], batch["file_path"])):
+            for row_numbers, cells in decode(content.as_py() if content.is_valid else read_file(path.as_py())):
+                file = described.take(np.full(len(cells), place))
+                yield file.append_column("row_no", row_numbers).append_column("cells", cells)
+
+
+def _row_batches(
+    content: bytes, wanted: Collection[str] | None, ignore_others: bool
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    if ignore_others and wanted and (columns := read_plain_columns(content, wanted)):
+        yield from _rows_of_columns(columns)
+        return
+    rows = _headed_rows(content, wanted, ignore_others)
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        row_numbers, cells = zip(*chunk)
+        yield pa.array(row_numbers, pa.int32()), pa.array(cells, _CELLS)
+
+
+def _rows_of_columns(columns: Columns) -> Iterator[tuple[pa.Array, pa.Array]]:
+    distinct = pa.array(columns.cells, _CELLS.value_type)
+    filled = np.flatnonzero((columns.places >= 0).any(axis=1))
+    for rows in np.split(filled, range(ROWS_PER_BATCH, len(filled), ROWS_PER_BATCH)):
+        places = columns.places[rows]
+        offsets = pa.array(np.append(0, (places >= 0).sum(axis=1).cumsum()), pa.int32())
+        yield pa.array(columns.row_numbers[rows]), pa.ListArray.from_arrays(offsets, distinct.take(places[places >= 0]))
 
 
 def _headed_rows(content: bytes, wanted: Collection[str] | None, ignore_others: bool) -> Iterator[tuple]:

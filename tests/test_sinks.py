@@ -1,6 +1,7 @@
 """CSV reports and workbooks hold exactly what was written."""
 
 import csv
+import io
 import zipfile
 from collections import defaultdict
 from datetime import datetime
@@ -13,7 +14,8 @@ from millplan.sinks import jobs
 from millplan.sinks.csv_report import write_csv_report
 from millplan.sinks.workbooks import export_by_group, replace_workbooks
 from millplan.sources.manifest import HEADERS
-from millplan.sources.xlsx import read_first_sheet
+from millplan.sources.workbooks import sheet_rows
+from millplan.sources.xlsx import read_first_sheet, read_plain_columns
 from tests.odd_exports import ODD_TEXTS
 from tests.support import assert_same_rows, expected, records
 
@@ -116,6 +118,55 @@ def test_a_workbook_is_sound_to_a_plain_xml_parser(spark, tmp_path):
     assert parts[f"xl/{targets['styles']}"].findall("{*}cellXfs/{*}xf")[1].get("numFmtId") == "22"
 
 
+@pytest.fixture(scope="module")
+def odd_workbook(spark, tmp_path_factory):
+    sizes = [None, 0.1 + 0.2, float("inf"), -1e-300, float("nan"), 1e21, -float("inf")]
+    moments = [None, datetime(2025, 3, 9, 2, 30, 1), datetime(1900, 2, 28, 12)]
+    rows = [(n, text, sizes[n % 7], moments[n % 3]) for n, text in enumerate([None, "</row>", *TEXTS] * 2)]
+    folder = tmp_path_factory.mktemp("workbook")
+    replace_workbooks(spark.createDataFrame(rows, SCHEMA), str(folder))
+    return (folder / "plan.xlsx").read_bytes()
+
+
+def test_numbers_keep_every_digit_and_infinity_becomes_text(odd_workbook):
+    _, *rows = read_first_sheet(odd_workbook, [HEADERS["thickness_mm"]]).values()
+    sizes = {float(value) if kind == "number" else value for cells in rows for _, kind, value in cells}
+    assert sizes == {0.1 + 0.2, -1e-300, 1e21, "Infinity", "-Infinity"}
+
+
+@pytest.mark.parametrize("names", [["description"], ["thickness_mm", "sequenced_at", "status"]])
+def test_a_report_is_read_back_by_columns_with_the_cells_of_a_full_parse(spark, odd_workbook, names):
+    headers = [HEADERS[name] for name in names]
+    wanted = {row_no: cells for row_no, cells in read_first_sheet(odd_workbook, headers).items() if cells}
+    wanted[1] = [cell for cell in wanted[1] if cell[2] in headers]
+    assert len(read_plain_columns(odd_workbook, headers).cells) < sum(map(len, wanted.values()))
+
+    files = spark.createDataFrame([(1, odd_workbook, None)], "file_id int, file_bytes binary, file_path string")
+    rows = records(sheet_rows(files, headers, ignore_others=True))
+    assert {row["row_no"]: [tuple(cell.values())[:3] for cell in row["cells"]] for row in rows} == wanted
+
+
+# Deliberate damage and unusual markup, made up for the test.
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [
+        (b'<c r="A3">', b'<c r="A3"><f>1+1</f>'),
+        (b'<c r="A3">', b'<c r="A3"><'),
+        (b'<row r="3">', b'<row r="2">'),
+        (b'<row r="3">', b'<!-- </row> --><row r="3">'),
+        (b"</sheetData>", b'<row r="999"/></sheetData>'),
+        (b"</worksheet>", b""),
+        (b"xxxx", b"\xff"),
+    ],
+)
+def test_any_other_sheet_is_left_to_the_full_parse(odd_workbook, old, new):
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(odd_workbook)) as package, zipfile.ZipFile(changed, "w") as copy:
+        for name in package.namelist():
+            copy.writestr(name, package.read(name).replace(old, new))
+    assert read_plain_columns(changed.getvalue(), [HEADERS["thickness_mm"]]) is None
+
+
 def test_a_workbook_cannot_be_larger_than_a_sheet(spark, tmp_path):
     with pytest.raises(ValueError, match="1048575"):
         replace_workbooks(spark.createDataFrame([], SCHEMA), str(tmp_path), rows_per_book=1_048_576)
