@@ -1,13 +1,20 @@
 """DataFrame helpers that the operators share."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millplan.llm.tasks import SLICE_BYTES
 from millplan.storage.scratch import materialize
 
 BROADCAST_SETTING = "spark.millplan.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SCAN_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+SCAN_ROWS = 128
 
 # What a row costs in the hash table of a broadcast join, on top of its values.
 _ROW_OVERHEAD = 128
@@ -33,14 +40,17 @@ def store_releasing_shuffles(rows: DataFrame) -> DataFrame:
 
     Spark would otherwise keep them until some later garbage collection, so that the steps' needs for disk add up.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _defaults_for_block(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
         return materialize(rows)
-    finally:
-        settings.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of a block read long rows, and hand them to Python, a few at a time. A session's own sizes stay.
+
+    Spark's usual batches hold tens of megabytes of texts. A task keeps each several times over, in its Python
+    worker and in buffers outside the heap, none of which Spark counts or can spill.
+    """
+    return _defaults_for_block(spark, {BATCH_BYTES_SETTING: str(SLICE_BYTES), SCAN_ROWS_SETTING: str(SCAN_ROWS)})
 
 
 def text_or_empty(column: Column | str = "text") -> Column:
@@ -59,3 +69,15 @@ def free_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+@contextmanager
+def _defaults_for_block(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    unstated = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unstated:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unstated:
+            spark.conf.unset(name)

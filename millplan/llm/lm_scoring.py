@@ -25,7 +25,7 @@ from millplan.llm.count_filter import (
     total_counts,
     unpacked,
 )
-from millplan.llm.frames import may_broadcast, store_releasing_shuffles, text_or_empty
+from millplan.llm.frames import may_broadcast, small_batches, store_releasing_shuffles, text_or_empty
 from millplan.llm.lots import unfold_copies
 from millplan.llm.ngrams import SUCCESSOR_BITS, Layout, Lookups, Tokens, distinct_values, hash_words
 from millplan.llm.tasks import cut_bytes, cut_lists, offsets_of, per_worker, raw_bytes, text_batches
@@ -40,6 +40,8 @@ LOT_BYTES = 8 << 20
 COMMON_WORDS = 2_000_000
 LONGEST_COMMON_WORD = 24
 
+# Scoring takes some forty times a slice's size, in a worker that also holds the whole filter.
+_SCORED_SLICE_BYTES = 1 << 20
 _LOT_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 _PARTIAL_SCHEMA = (
     "doc_id bigint, n_tokens bigint, score double, known bigint, log_counts double, rare array<string>, copies bigint"
@@ -68,7 +70,7 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER, grams_per_shard: int = GRAMS
         raise ValueError("The order must be at least 1.")
     texts = docs.select("text")
     counted = texts.mapInArrow(_count_words, "word string, count bigint")
-    vocabulary = store_releasing_shuffles(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = _store(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     layout = Layout(order, tokens, distinct, (distinct + (order - 1) * tokens) // grams_per_shard + 1)
 
@@ -79,9 +81,9 @@ def fit_ngrams(docs: DataFrame, order: int = ORDER, grams_per_shard: int = GRAMS
             yield blocks(shards, keys=keys, counts=successors)
 
     by_shard = _gram_blocks(texts, vocabulary, layout).groupBy("shard")
-    grams = store_releasing_shuffles(by_shard.applyInArrow(_build_gram_shard, f"{BLOCK_SCHEMA}, words binary"))
+    grams = _store(by_shard.applyInArrow(_build_gram_shard, f"{BLOCK_SCHEMA}, words binary"))
     successors = grams.select("keys", "counts").mapInArrow(successor_blocks, BLOCK_SCHEMA)
-    histories = store_releasing_shuffles(build_shards(successors))
+    histories = _store(build_shards(successors))
     return NgramModel(layout, grams.select("shard", "words").unionByName(histories), vocabulary)
 
 
@@ -98,7 +100,7 @@ def score_texts(docs: DataFrame, model: NgramModel, common_words: int = COMMON_W
     size = model.shards.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     score = _score_by_broadcast if may_broadcast(docs.sparkSession, size) else _score_by_routing
     partial = score(texts, model, _scorer(model, common_words))
-    partial = store_releasing_shuffles(partial.withColumn("row", F.monotonically_increasing_id()))
+    partial = _store(partial.withColumn("row", F.monotonically_increasing_id()))
 
     rare = partial.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word").groupBy("row")
     rest = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
@@ -112,6 +114,11 @@ def score_texts(docs: DataFrame, model: NgramModel, common_words: int = COMMON_W
     )
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    with small_batches(rows.sparkSession):
+        return store_releasing_shuffles(rows)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         tokens = Tokens(batch["text"])
@@ -190,7 +197,7 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, rows: _Scorer) -> D
     counts = broadcast_filter(model.shards, layout.shards)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, max_bytes=_SCORED_SLICE_BYTES):
             tokens = Tokens(batch["text"])
             lookups = Lookups(tokens, layout)
             levels = counts().levels(lookups.shards, lookups.tags)

@@ -44,10 +44,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end]
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of text, none of them empty."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to about ``max_bytes`` of text, none of them empty."""
     for batch in batches:
-        for rows in slices(batch[column]):
+        for rows in slices(batch[column], max_bytes):
             yield batch[rows]
 
 

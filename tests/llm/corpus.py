@@ -7,6 +7,7 @@ import string
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +78,26 @@ def awkward_texts(count):
     return ["".join(draw.choices(parts + ["\u2581"] * (n % 9 == 0), k=draw.randint(1, 25))) for n in range(count)]
 
 
+def largest_input(spark, monkeypatch, module, name):
+    """An accumulator for the bytes of the largest array that tasks give to a function of the module."""
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, one, other):
+            return max(one, other)
+
+    largest, original = spark.sparkContext.accumulator(0, Largest()), getattr(module, name)
+
+    def watched(values, *args):
+        largest.add(values.nbytes)
+        return original(values, *args)
+
+    monkeypatch.setattr(module, name, watched)
+    return largest
+
+
 def assert_matches_statement(spark, job, source, name):
     """Compare a job's columns, types and rows with its SQL statement over the table of that name."""
     with duckdb.connect() as connection:

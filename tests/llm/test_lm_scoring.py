@@ -7,10 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from millplan.llm import jobs, lm_scoring, lots
+from millplan.llm import jobs, lm_scoring, lots, tasks
 from millplan.llm.count_filter import LEVEL_COUNTS, LEVEL_STARTS, CountFilter, build_shard, mix, tags
 from millplan.llm.frames import BROADCAST_SETTING
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, largest_input, numbered, prose, sample_rows, words_of
 from tests.support import assert_same_rows, configured, records, tuples
 
 END = object()
@@ -92,6 +92,18 @@ def test_a_row_with_many_copies_is_routed_once_and_returned_as_often(spark, mode
     assert_same_rows(lm_scoring.score_texts(docs, model), routed, 1e-12)
 
 
+def test_a_large_partition_is_learnt_and_scored_a_little_at_a_time(spark, monkeypatch):
+    body = prose(0, 1000)
+    docs = documents(spark, [(n, f"{n} {body}") for n in range(2500)]).coalesce(1)
+    batch = largest_input(spark, monkeypatch, tasks, "slices")
+    fitted = lm_scoring.fit_ngrams(docs)
+    scored_at_once = largest_input(spark, monkeypatch, lm_scoring, "Tokens")
+    scored = lm_scoring.score_texts(docs, fitted).select("doc_id", "n_tokens", "n_known")
+    assert_same_rows(scored, [(n, 1002, 1002) for n in range(2500)])
+    assert fitted.layout.tokens == 2500 * 1002
+    assert 0 < batch.value < 4.5e6 and 0 < scored_at_once.value < 1.2e6
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     untrained = lm_scoring.fit_ngrams(documents(spark, []))
     assert_same_rows(lm_scoring.score_texts(documents(spark, [(1, "a b")]), untrained), [(1, 3, 0, 0.0, 0.0)])
