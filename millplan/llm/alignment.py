@@ -5,8 +5,7 @@ link. The rows are shuffled by their full text, so that each distinct text is to
 links count as often as it has copies, and only its measures are joined back to the ids of its rows.
 """
 
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millplan.llm.frames import text_digest, text_or_empty
+from millplan.llm.frames import small_batches, text_digest, text_or_empty
 from millplan.llm.tasks import cut_bytes, offsets_of, per_worker, raw_bytes, slices, text_batches
 from millplan.llm.token_pairs import Definitions, TokenizerPair
 from millplan.operators.joins import lookup
@@ -28,7 +27,7 @@ TOKEN_COLUMNS = ("ids_a", "closes_a", "ids_b", "closes_b")
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 # A slice takes some forty times its size while it is worked on.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 512 << 10
 
 
 def align_distinct_texts(docs: DataFrame, definitions: Definitions) -> DataFrame:
@@ -51,7 +50,8 @@ def align_distinct_texts(docs: DataFrame, definitions: Definitions) -> DataFrame
 
     distinct = docs.groupBy(text_or_empty().alias("text")).agg(F.count("*").alias("copies"))
     schema = "digest binary, copies bigint, " + ", ".join(f"{name} binary" for name in TOKEN_COLUMNS)
-    return materialize(distinct.withColumn("digest", text_digest()).mapInArrow(align, schema), compression="zstd")
+    with small_batches(docs.sparkSession):
+        return materialize(distinct.withColumn("digest", text_digest()).mapInArrow(align, schema), compression="zstd")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def with_measures(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
     They are the numbers of tokens on each side, of groups, of links and of best links, and the sum of the links'
     counts. A pair that was not counted has the count 0.
     """
-    index = per_worker(aligned.sparkSession, _indexed, pairs.select("id_a", "id_b", "count", "is_best").toArrow())
+    with small_batches(pairs.sparkSession):
+        counted = pairs.select("id_a", "id_b", "count", "is_best").toArrow()
+    index = per_worker(aligned.sparkSession, _indexed, counted)
 
     def measure_some(texts: pa.RecordBatch) -> pa.Array:
         (known, counts, is_best), (linked, offsets) = index(), _links(texts)
@@ -99,18 +101,23 @@ def with_measures(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def written_groups() -> Column:
     """The groups of an aligned text with decimal ids, like ``a1,a2|b1;a3|b2,b3``. It is empty without tokens."""
+    spellings: dict[int, pa.Array] = {}
 
     @F.arrow_udf("string")
     def write(*columns: pa.Array) -> pa.Array:
-        spellings = cache(_spellings)
         return pa.concat_arrays([_written(texts, spellings) for texts in _in_slices(columns)])
 
     return write(*TOKEN_COLUMNS)
 
 
 def per_document(docs: DataFrame, figures: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, null or repeated as it may be, with the figures that have the ``digest`` of its text."""
-    return lookup(docs.select("doc_id", text_digest().alias("digest")), figures, ["digest"]).drop("digest")
+    """Each row's ``doc_id``, null or repeated as it may be, with the figures that have the ``digest`` of its text.
+
+    The figures are stored first, so that the long rows of tokens behind them are read in small batches.
+    """
+    with small_batches(figures.sparkSession):
+        stored = materialize(figures)
+    return lookup(docs.select("doc_id", text_digest().alias("digest")), stored, ["digest"]).drop("digest")
 
 
 def _in_slices(columns: tuple[pa.Array, ...]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +153,14 @@ def _spellings(bits: int) -> pa.Array:
     return pa.array([f"{token}{mark}" for token in range(1 << bits) for mark in ",|;"], pa.large_string())
 
 
-def _written(texts: pa.RecordBatch, spellings: Callable[[int], pa.Array]) -> pa.Array:
+def _written(texts: pa.RecordBatch, spellings: dict[int, pa.Array]) -> pa.Array:
     (ids_a, closes_a, offsets_a), (ids_b, closes_b, offsets_b) = _side(texts, "a"), _side(texts, "b")
     sizes = np.diff([np.flatnonzero(closes_a), np.flatnonzero(closes_b)], prepend=-1).T
     is_a = np.repeat(np.tile([True, False], len(sizes)), sizes.ravel())
     codes = np.empty(len(is_a), np.int32)
     codes[is_a], codes[~is_a] = 3 * ids_a + closes_a, 3 * ids_b + 2 * closes_b
-    content, starts = raw_bytes(spellings(int(codes.max(initial=0) // 3).bit_length()).take(codes))
+    bits = int(codes.max(initial=0) // 3).bit_length()
+    if bits not in spellings:
+        spellings[bits] = _spellings(bits)
+    content, starts = raw_bytes(spellings[bits].take(codes))
     return pc.ascii_rtrim(cut_bytes(content, starts[offsets_a + offsets_b]).cast(pa.string()), ";")

@@ -8,11 +8,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from millplan.llm import alignment, jobs
+from millplan.llm import alignment, jobs, tasks, token_pairs
 from millplan.llm.token_pairs import Definitions
 from millplan.llm.word_cache import read_tokenizer, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, numbered, prose, sample_rows
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, awkward_texts, documents, largest_input, numbered, prose, sample_rows
+from tests.support import assert_same_rows, configured
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,20 @@ def test_texts_measured_by_the_pairs_of_another_corpus(spark, definitions):
     assert_same_rows(measured.select(*alignment.MEASURES), [(2, 3, 2, 2, 1, 2)])
 
 
+def test_a_large_partition_is_aligned_counted_and_measured_a_little_at_a_time(spark, tmp_path, monkeypatch):
+    # Each of these words is one token on either side, so that a text's ids take as many bytes as the text.
+    lengths = range(500, 2500)
+    rows = [(length, " ".join(["the"] * length)) for length in lengths]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    batches = [largest_input(spark, monkeypatch, module, "slices") for module in (alignment, tasks)]
+    tokens = largest_input(spark, monkeypatch, alignment, "_links")
+    aligned_at_once = largest_input(spark, monkeypatch, token_pairs, "strings")
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        measured = jobs.tokenizer_alignment(spark, tmp_path).drop("groups_sha256")
+        assert_same_rows(measured, [(*[length] * 6, length * sum(lengths)) for length in lengths])
+    assert all(0 < largest.value < 4.5e6 for largest in (*batches, tokens)) and 0 < aligned_at_once.value < 0.6e6
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, "▁")]], ids=["no_rows", "no_tokens"])
 def test_nothing_to_align(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
