@@ -15,7 +15,7 @@ from millplan.operators.supply import available_stock, open_supply, typed_stock
 from millplan.plans.rules import PLAN_COLUMNS, with_inbound
 from millplan.session import task_count
 from millplan.sources.tables import Tables
-from millplan.storage.batches import KeyedTable
+from millplan.storage.batches import KeyedTable, Keys
 from millplan.storage.scratch import concurrently, materialize, scratch_step
 
 
@@ -98,20 +98,22 @@ class LivePlan(LiveResult):
 
     def _refresh(self, version: int, lines: DataFrame, stock: DataFrame) -> None:
         lines = materialize(lines)
-        touched = materialize(stack(lines.select("material_id"), stock.select("material_id")).distinct())
+        touched = Keys(materialize(stack(lines.select("material_id"), stock.select("material_id")).distinct()))
         booked = F.when(F.col("is_new"), signed_pending()).otherwise(-signed_pending())
         changed = open_lines(lines).select(*DEMAND_KEY, booked.alias("pending_qty"))
-        demand = self._demand(self.result.rows_of(touched), changed)
+        demand = self._demand(touched, Keys(changed))
         strips = available_stock(typed_stock(self.stock.rows_of(touched)))
         plan = net_requirements(demand, strips, self._inbound.rows_of(touched)).select(*PLAN_COLUMNS)
-        self.result.upsert(version, as_totals(plan), cleared=touched)
+        self.result.upsert(version, as_totals(plan), cleared=touched.rows)
 
-    def _demand(self, planned: DataFrame, changed: DataFrame) -> DataFrame:
-        """The dated demand of stored plan rows, with the changed lines booked into it."""
+    def _demand(self, touched: Keys, changed: Keys) -> DataFrame:
+        """The dated demand of the touched materials' stored plan rows, with the changed lines booked into it."""
+        planned = self.result.rows_of(touched)
         before = planned.select(*DEMAND_KEY, "sequenced_at", F.col("pending_qty").alias("planned_qty"))
-        entries = stack(before, changed.join(self._dates.read(near=changed), "order_id", "left"))
+        entries = stack(before, changed.rows.join(self._dates.read(near=changed), "order_id", "left"))
+        most_entries = self.result.size_near(touched) + sum(self._dates.buckets_of(changed).values())
         # Stored rows arrive by material, so they are dealt out before any task starts to total them.
-        dealt = entries.repartition(task_count(self.tables.spark, before.count() + changed.count()), *DEMAND_KEY)
+        dealt = entries.repartition(task_count(self.tables.spark, most_entries), *DEMAND_KEY)
         # A material with several stock rows has each demand in the plan several times.
         pending = (or_zero(F.max("planned_qty")) + total("pending_qty")).alias("pending_qty")
         return dealt.groupBy(*DEMAND_KEY, "sequenced_at").agg(pending).where(F.col("pending_qty") > 0)

@@ -13,7 +13,7 @@ from millplan.functions.times import plant_time
 from millplan.operators.filters import with_values
 from millplan.operators.grouping import last_per_key
 from millplan.operators.joins import stack
-from millplan.storage.batches import KeyedTable
+from millplan.storage.batches import KeyedTable, Keys
 from millplan.storage.scratch import concurrently
 
 LINE_KEY = ("machine", "order_id", "item_no")
@@ -61,13 +61,13 @@ class MergedTable:
         """The rows as they are, or as they were at a version."""
         return self._shown(self._table.read(version))
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
+    def rows_of(self, keys: DataFrame | Keys) -> DataFrame:
         """The present rows of some keys, read from their buckets alone."""
         return self._shown(self._table.rows_of(keys))
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that later versions replaced and, marked ``is_new``, those that stand in their place."""
-        old = self._shown(self._table.rows_of(self._table.changed_keys(version), version))
+        old = self._shown(self._table.replaced_rows(version))
         new = self._shown(self._table.changed_rows(version))
         return stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
 

@@ -6,7 +6,6 @@ retention policy.
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +64,33 @@ class BatchLog:
         return f"{self.folder}/batch-{batch_no:08d}"
 
 
+class Keys:
+    """Repeatable rows that name keys. They are scanned once for all tables that are bucketed alike."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._counts: dict[tuple, dict[int, int]] = {}
+
+    def per_bucket(self, columns: Sequence[str], bucket_count: int) -> dict[int, int]:
+        """The number of rows in each bucket that has any."""
+        layout = (bucket_count, *columns)
+        if layout not in self._counts:
+            self._counts[layout] = dict(self.rows.groupBy(_bucket_of(columns, bucket_count)).count().collect())
+        return self._counts[layout]
+
+
+def _bucket_of(columns: Sequence[str], bucket_count: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(bucket_count))
+
+
+def _live_rows(stored: DataFrame) -> DataFrame:
+    return stored.where("_live").drop("_live", "batch_no")
+
+
+def _as_keys(rows: DataFrame | Keys) -> Keys:
+    return rows if isinstance(rows, Keys) else Keys(rows)
+
+
 class KeyedTable:
     """A table in which each version replaces all rows of the keys that it names.
 
@@ -74,7 +100,8 @@ class KeyedTable:
     buckets as the session that started the table had shuffle partitions. Rows with a null key are never replaced.
 
     A table is ``grouped`` if its keys have many rows each. Its reads hash the keys and stream the rows past
-    them, where a sort would hold all stored versions of a large key in one task.
+    them, where a sort would hold all stored versions of a large key in one task. A version of it clears all the
+    keys that it writes, so their dead rows, which lie first in each file, tell what it replaced.
     """
 
     def __init__(
@@ -105,10 +132,15 @@ class KeyedTable:
         return self.version() != NO_BATCH
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Replace the rows of the keys in ``rows`` and in ``cleared``. A version that exists is skipped."""
+        """Replace the rows of the keys in ``rows`` and in ``cleared``. A version that exists is skipped.
+
+        If a grouped table is given ``cleared``, that must name the keys of ``rows`` too.
+        """
         if not self.exists():
             self._write_snapshot(version, rows, [_LAYOUT_BUCKET])
         elif version > self.version():
+            if self._grouped and cleared is None:
+                cleared = rows.select(*self.keys).distinct()
             change = rows.withColumn("_live", F.lit(True))
             change = change if cleared is None else stack(change, cleared.select(*self.keys))
             self._write(self._changes, version, change.withColumn(_BUCKET, self._bucket()))
@@ -116,26 +148,41 @@ class KeyedTable:
             if due := [bucket for bucket, (_, later) in sources.items() if len(later) >= self._compact_after]:
                 self._write_snapshot(version, self._read(version, due), due)
 
-    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, near: DataFrame | Keys | None = None) -> DataFrame:
         """The table as it is, or as it was at a version. ``near`` narrows it to the buckets of those rows' keys."""
         version = self.version() if version is None else version
         if near is None:
             return self._read(version, range(self._bucket_count))
-        return self._read(version, [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()])
+        return self._read(version, self.buckets_of(_as_keys(near)))
+
+    def buckets_of(self, keys: Keys) -> dict[int, int]:
+        """The buckets that the keys fall into, each with the number of rows that name one."""
+        return keys.per_bucket(self._bucket_by, self._bucket_count)
 
-    def rows_of(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+    def rows_of(self, wanted: DataFrame | Keys, version: int | None = None) -> DataFrame:
         """The rows that agree with one of ``wanted`` in the columns that decide the bucket."""
-        keys = self._for_join(wanted.select(*self._bucket_by))
-        return self.read(version, wanted).join(keys, self._bucket_by, "left_semi")
+        wanted = _as_keys(wanted)
+        return self._matching(self.read(version, wanted), wanted.rows)
+
+    def size_near(self, keys: Keys) -> int:
+        """How many rows the keys have at most: those in their buckets' files, counted without reading a column."""
+        snapshots, changes = self._parts(self.version(), self.buckets_of(keys))
+        return stack(self._scan(self._snapshots, snapshots), self._scan(self._changes, changes)).count()
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys named by the versions after ``since``."""
-        return self._changes_after(since).select(*self.keys)
+        return self._naming(self._scan(self._changes, self._changes_after(since))).select(*self.keys)
+
+    def replaced_rows(self, since: int) -> DataFrame:
+        """The rows that those keys had at ``since``. The folders of the changes tell which buckets to read."""
+        buckets = sorted({bucket for _, bucket in self._changes_after(since)})
+        return self._matching(self._read(since, buckets), self.changed_keys(since))
 
     def changed_rows(self, since: int) -> DataFrame:
         """The present rows of those keys, read from the changes alone."""
-        changes = self._changes_after(since)
-        return self._merged(changes, changes)
+        parts = self._changes_after(since)
+        changes = self._scan(self._changes, parts)
+        return self._merged(changes, changes) if len({batch for batch, _ in parts}) > 1 else _live_rows(changes)
 
     @cached_property
     def _bucket_count(self) -> int:
@@ -144,10 +191,11 @@ class KeyedTable:
         return int(child_names(self._spark, f"{self._folder}/_buckets")[0])
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._bucket_count))
+        return _bucket_of(self._bucket_by, self._bucket_count)
 
     def _write(self, log: BatchLog, version: int, rows: DataFrame) -> None:
-        log.append(version, rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self.keys))
+        order = ["_live", *self.keys] if self._grouped else self.keys
+        log.append(version, rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *order))
 
     def _write_snapshot(self, version: int, rows: DataFrame, marked: list[int]) -> None:
         """Store rows as a snapshot, which holds the ``marked`` buckets even if they have no rows."""
@@ -176,18 +224,23 @@ class KeyedTable:
                     sources[bucket][1].append(batch)
         return sources
 
-    def _read(self, version: int, buckets: Iterable[int]) -> DataFrame:
+    def _parts(self, version: int, buckets: Iterable[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+        """The pairs of batch and bucket that make up a version: those of snapshots, and those of changes."""
         sources = self._sources(version, buckets).items()
-        snapshot = self._scan(self._snapshots, [(base, bucket) for bucket, (base, _) in sources])
         changed = [(batch, bucket) for bucket, (_, later) in sources for batch in later]
+        return [(base, bucket) for bucket, (base, _) in sources], changed
+
+    def _read(self, version: int, buckets: Iterable[int]) -> DataFrame:
+        bases, changed = self._parts(version, buckets)
+        snapshot = self._scan(self._snapshots, bases)
         if not changed:
-            return snapshot.where("_live").drop("_live", "batch_no")
+            return _live_rows(snapshot)
         changes = self._scan(self._changes, changed)
         return self._merged(stack(snapshot, changes), changes)
 
-    def _changes_after(self, since: int) -> DataFrame:
+    def _changes_after(self, since: int) -> list[tuple[int, int]]:
         batches = [batch for batch in self._changes.batches() if batch > since]
-        return self._scan(self._changes, list(product(batches, range(self._bucket_count))))
+        return [(batch, bucket) for batch in batches for bucket in sorted(self._buckets_in(self._changes, batch))]
 
     def _scan(self, log: BatchLog, parts: Sequence[tuple[int, int]]) -> DataFrame:
         """The stored rows of some pairs of batch and bucket."""
@@ -199,9 +252,16 @@ class KeyedTable:
         return reader.parquet(*paths) if paths else reader.parquet(layout).limit(0)
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = self._for_join(changes.groupBy(*self.keys).agg(F.max("batch_no").alias("_newest")))
+        newest = self._for_join(self._naming(changes).groupBy(*self.keys).agg(F.max("batch_no").alias("_newest")))
         current = lookup(rows, newest, self.keys).where("_live AND batch_no = coalesce(_newest, batch_no)")
         return current.select(*rows.drop("_live", "batch_no").columns)
 
+    def _naming(self, changes: DataFrame) -> DataFrame:
+        """Enough rows to name all the keys that the changes replace."""
+        return changes.where(F.isnull("_live")) if self._grouped else changes
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.join(self._for_join(wanted.select(*self._bucket_by)), self._bucket_by, "left_semi")
+
     def _for_join(self, keys: DataFrame) -> DataFrame:
         return keys.hint("shuffle_hash") if self._grouped else keys

@@ -3,11 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millplan.storage.batches import KeyedTable
+from millplan.storage.batches import KeyedTable, Keys
 from millplan.storage.filesystem import exists
 from millplan.storage.scratch import (
     CHECKPOINT_SETTING,
@@ -17,7 +18,7 @@ from millplan.storage.scratch import (
     scratch_folder,
     scratch_step,
 )
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def rows(spark, *pairs):
@@ -56,6 +57,40 @@ def test_a_bucket_stays_empty_when_it_is_compacted_to_nothing(spark, tmp_path):
     assert table.read().count() == 0
 
 
+def test_a_grouped_table_finds_what_was_replaced_in_the_first_rows_of_its_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], grouped=True)
+    table.upsert(0, rows(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")))
+    table.upsert(1, rows(spark, (1, "e"), (1, "e"), (None, "f")))
+    cleared = rows(spark, *((key, None) for key in (2, *range(3, 40))))
+    table.upsert(2, cleared.where("key > 2").withColumn("value", F.lit("g")), cleared=cleared)
+    assert tuples(table.read()) == [(1, "e"), (1, "e"), *((key, "g") for key in range(3, 40)), (None, "d"), (None, "f")]
+    assert "IsNull(_live)" in physical_plan(table.read())
+    for file in tmp_path.glob("changes/*/*/part-*.parquet"):
+        live = pq.ParquetFile(file).read()["_live"].to_pylist()
+        assert live == sorted(live, key=bool)
+
+
+def test_the_rows_that_later_versions_replaced_and_their_successors(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(0, rows(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")))
+    table.upsert(1, rows(spark, (1, "e"), (None, "f")), cleared=rows(spark, (2, None)))
+    table.upsert(2, rows(spark, (1, "g"), (1, "g")))
+    table.upsert(3, rows(spark))
+    assert tuples(table.replaced_rows(0)) == [(1, "a"), (1, "a"), (2, "b")]
+    assert tuples(table.changed_rows(0)) == [(1, "g"), (1, "g"), (None, "f")]
+    assert tuples(table.replaced_rows(1)) == [(1, "e")]
+    assert tuples(table.changed_rows(1)) == [(1, "g"), (1, "g")] and "Join" not in physical_plan(table.changed_rows(1))
+    assert tuples(table.replaced_rows(2)) == tuples(table.changed_rows(2)) == []
+
+
+def test_keys_are_scanned_once_for_tables_that_are_bucketed_alike(spark, tmp_path):
+    first, second = (KeyedTable(spark, f"{tmp_path}/{name}", ["key"]) for name in ("first", "second"))
+    keys = Keys(rows(spark, (1, None), (1, None), (None, None)))
+    assert first.buckets_of(keys) is second.buckets_of(keys) and sum(first.buckets_of(keys).values()) == 3
+    first.upsert(0, rows(spark, (1, "a"), (1, "b"), (None, "c")))
+    assert tuples(first.rows_of(keys)) == [(1, "a"), (1, "b")] and first.size_near(keys) == 3
+
+
 def test_a_failed_write_leaves_the_last_version_readable_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(0, rows(spark, (1, "old")))
