stream_pending_demand: write one file per bucket in each batch

Symptom: Every task of the streaming aggregation wrote a file into every bucket of the demand table, so files and CPU grew with the square of the partition count.
Evidence: Spark ignores the rebalance hint in a stateful stream. On 351,244 lines, 12 partitions left 145 files; with 211, the writing stage had used 198 JVM CPU seconds (874 in tasks) and left 37,591 files when the run was ended after 177 of its 212 tasks.
Fix: Bucket the table by the hash and partition count of the aggregation's own shuffle, so each task writes one bucket without a further shuffle. Existing tables keep their buckets. stream_stale_stock shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1523 -> 553 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.93 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3707 -> 2477 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 5.58 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1514 -> 572 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.90 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,6 +20,7 @@ NO_BATCH = -1
 _BUCKET = "_bucket"
 # A bucket of the first snapshot whose one dead row keeps the table's columns known even if it is empty.
 _LAYOUT_BUCKET = -1
+_BY_SHUFFLE_HASH = "-murmur3"
 
 
 class BatchLog:
@@ -265,3 +266,32 @@ class KeyedTable:
 
     def _for_join(self, keys: DataFrame) -> DataFrame:
         return keys.hint("shuffle_hash") if self._grouped else keys
+
+
+class CoPartitionedTable(KeyedTable):
+    """A keyed table whose buckets are the partitions of a shuffle by its keys, such as a streaming aggregation's.
+
+    Spark does not rebalance the rows of a stateful stream, so with any other buckets each task would write a file
+    into every one of them. Rows that are partitioned otherwise still reach their buckets, only in more files.
+    A table that was started as a plain :class:`KeyedTable` keeps the buckets that it has.
+    """
+
+    def buckets_of(self, keys: Keys) -> dict[int, int]:
+        return dict(keys.rows.groupBy(self._bucket()).count().collect())
+
+    @cached_property
+    def _layout(self) -> str:
+        folder = f"{self._folder}/_buckets"
+        if not child_names(self._spark, folder):
+            partitions = self._spark.conf.get("spark.sql.shuffle.partitions")
+            touch(self._spark, f"{folder}/{partitions}{_BY_SHUFFLE_HASH}")
+        return child_names(self._spark, folder)[0]
+
+    @property
+    def _bucket_count(self) -> int:
+        return int(self._layout.removesuffix(_BY_SHUFFLE_HASH))
+
+    def _bucket(self) -> Column:
+        if self._layout.endswith(_BY_SHUFFLE_HASH):
+            return F.pmod(F.hash(*self._bucket_by), F.lit(self._bucket_count))
+        return super()._bucket()

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from millplan.storage.batches import KeyedTable
+from millplan.storage.batches import CoPartitionedTable
 from millplan.storage.scratch import scratch_step
 
 
@@ -40,7 +40,7 @@ def drain(batch: DataFrame) -> None:
 
 def upsert_into_table(totals: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into the folder's table, and return the table."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", keys)
+    table = CoPartitionedTable(totals.sparkSession, f"{folder}/table", keys)
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
         if batch_no > table.version():

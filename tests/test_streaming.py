@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from millplan.operators.supply import STRIP_GROUP
 from millplan.storage import batches
-from millplan.storage.batches import BatchLog
+from millplan.storage.batches import BatchLog, CoPartitionedTable, KeyedTable
 from millplan.streaming import jobs
 from tests.odd_exports import odd_tables
 from tests.support import (
@@ -83,6 +83,27 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, monk
     assert_matches_sql(run(spark, source, output), source, name)
 
 
+def test_each_batch_of_totals_is_stored_in_one_file_per_bucket(spark, tmp_path):
+    lines = [("M", order, order % 7, "x", "10", 5, order % 6) for order in range(400)]
+    odd = [("M", None, 1, "x", "10", 5, 0), ("M", 1, 1, None, "10", 5, 0), ("M", 1, 1, "", "10", 5, None), lines[1]]
+    source = write_tables(tmp_path / "source", components=lines + odd)
+    jobs.stream_pending_demand(spark, source, tmp_path)
+    add_rows(source, "components", [(*line[:-1], 1) for line in lines + odd])
+    assert_matches_sql(jobs.stream_pending_demand(spark, source, tmp_path), source, "stream_pending_demand")
+    for log in ("snapshots", "changes"):
+        buckets = tmp_path.glob(f"live_demand/table/{log}/batch-*/_bucket=[0-9]*")
+        assert {len(list(bucket.glob("part-*"))) for bucket in buckets} == {1}
+
+
+@pytest.mark.parametrize("started_as", [KeyedTable, CoPartitionedTable])
+def test_a_table_of_totals_keeps_the_buckets_that_it_was_started_with(spark, tmp_path, started_as):
+    started_as(spark, str(tmp_path), ["id"]).upsert(0, spark.range(40).selectExpr("id", "0 AS total"))
+    table = CoPartitionedTable(spark, str(tmp_path), ["id"], compact_after=1)
+    table.upsert(1, spark.range(3).selectExpr("id", "1 AS total"))
+    assert sorted(table.read().collect()) == [(key, int(key < 3)) for key in range(40)]
+    assert sorted(table.rows_of(spark.range(2, 4)).collect()) == [(2, 1), (3, 0)]
+
+
 def test_one_late_update_replays_a_small_part_of_the_history(spark, tmp_path):
     def update(number, material, day, on_hand):
         return number, material, str(on_hand), STRIP_GROUP, None, None, f"03-{day}", f"03-{day}"
