@@ -25,7 +25,7 @@ from millplan.sources.manifest import EXPORT_COLUMNS, Manifest
 from millplan.sources.workbooks import export_rows, is_header_row
 from millplan.storage.batches import BatchLog
 from millplan.storage.filesystem import claim
-from millplan.storage.scratch import cached, concurrently, materialize
+from millplan.storage.scratch import cached, concurrently, materialize, materialize_clustered
 
 
 class FolderRuns(NamedTuple):
@@ -72,7 +72,7 @@ def read_folders(
     missing = missing_inputs(listing, manifest)
     if check_missing:
         check_missing(missing)
-    rows = materialize(export_rows(lookup(files, missing, FOLDER, "left_anti"), manifest, formats))
+    rows = materialize_clustered(export_rows(lookup(files, missing, FOLDER, "left_anti"), manifest, formats))
     verdicts = materialize(folder_verdicts(listing, rows, manifest).select(*FOLDER, "verdict"))
 
     data = rows.where(~is_header_row()).join(verdicts.where(F.col("verdict") != VALID), list(FOLDER), "left_anti")

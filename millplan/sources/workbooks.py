@@ -1,6 +1,6 @@
 """Bulk decoding of workbooks. Tasks unpack the files; Spark expressions type the cells."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import replace
 from functools import cache, partial
 from itertools import islice
@@ -34,17 +34,23 @@ _CELLS = pa.list_(
 _CELLS_TYPE = "array<struct<col_no:int,kind:string,value:string,header:string>>"
 
 
-def sheet_rows(files: DataFrame, headers: Collection[str] | None = None, ignore_others: bool = False) -> DataFrame:
+def sheet_rows(
+    files: DataFrame,
+    headers: Collection[str] | None = None,
+    ignore_others: bool = False,
+    kinds: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace each file's content with the ``row_no`` and ``cells`` of the rows of its first sheet.
 
     Every file has a header row, whose cells are null if the file cannot be read. The rows below it
     appear if they have a value under any header. ``headers`` narrows the cells to the leftmost
     column under each of these, and with ``ignore_others`` the other columns are not even decoded.
-    A row's cells stay together, so typing them needs no shuffle.
+    A row's cells stay together, so typing them needs no shuffle. Given the ``kinds`` of all file names,
+    each batch of files is decoded kind by kind, so the rows of a kind come in long runs without being sorted.
     """
     schema = f"{files.drop(*_CONTENT).schema.toDDL()}, row_no int, cells {_CELLS_TYPE}"
     decode = partial(_row_batches, wanted=headers, ignore_others=ignore_others)
-    return files.mapInArrow(partial(_decode_batches, decode=decode), schema)
+    return files.mapInArrow(partial(_decode_batches, decode=decode, kinds=kinds), schema)
 
 
 @cache
@@ -140,7 +146,8 @@ def _with_local_quantities(rows: DataFrame, formats: CellFormats) -> DataFrame:
 def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> DataFrame:
     columns = dict.fromkeys(name for names in EXPORT_COLUMNS.values() for name in names)
     wanted = {HEADERS[name] for name in columns} | {header for _, header in manifest.needed_headers()}
-    rows = sheet_rows(files.where(manifest.lists_file), wanted)
+    kinds = {entry.file_name: entry.export_kind for entry in manifest.entries}
+    rows = sheet_rows(files.where(manifest.lists_file), wanted, kinds=kinds)
     return rows.withColumns(
         {
             "export_kind": manifest.file_entry["export_kind"],
@@ -151,10 +158,16 @@ def _typed_rows(files: DataFrame, manifest: Manifest, formats: CellFormats) -> D
     )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], decode: Callable) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], decode: Callable, kinds: Mapping[str, str] | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.drop_columns(list(_CONTENT))
-        for place, (content, path) in enumerate(zip(batch["file_bytes"], batch["file_path"])):
+        places = range(len(batch))
+        if kinds:
+            places = np.argsort([kinds[name] for name in batch["file_name"].to_pylist()], kind="stable").tolist()
+        for place in places:
+            content, path = batch["file_bytes"][place], batch["file_path"][place]
             for row_numbers, cells in decode(content.as_py() if content.is_valid else read_file(path.as_py())):
                 file = described.take(np.full(len(cells), place))
                 yield file.append_column("row_no", row_numbers).append_column("cells", cells)

@@ -14,6 +14,7 @@ from millplan.session import is_local
 from millplan.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLUSTERED_PAGE_ROWS = 1000
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
@@ -78,6 +79,17 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return Accumulated().add(rows, compression)
 
 
+def materialize_clustered(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, for rows that come in runs of a value that later steps filter by.
+
+    Parquet skips the pages that a filter rules out. Short pages let it skip most of the other values' rows,
+    where a partitioned table would have each task hold and sort all that it writes.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def in_stages(rows: DataFrame, stages: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the stages in turn, storing each result for the next to read. Only the last result is kept.
 
